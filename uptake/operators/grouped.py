@@ -1,0 +1,27 @@
+"""Running a numpy function on groups whose size the caller has bounded."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from uptake.session import ship_package
+
+
+def apply_to_groups(
+    df: DataFrame, groups: Sequence[str], function: Callable[[pa.Table], Mapping[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """The `groups` columns followed by the columns of `schema`, which `function` computes from a group."""
+    ship_package(df.sparkSession)
+
+    def with_group_columns(table):
+        columns = function(table)
+        first_row = np.zeros(len(next(iter(columns.values()))), dtype=np.intp)
+        return pa.table({name: table[name].take(first_row) for name in groups} | dict(columns))
+
+    fields = [*(df.schema[name] for name in groups), *StructType.fromDDL(schema)]
+    return df.groupBy(*groups).applyInArrow(with_group_columns, StructType(fields).toNullable())

@@ -1,0 +1,18 @@
+"""Keeping all cores busy when the input is small but the work per row is not."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_SMALL_BYTES_PER_CORE = 32 * 2**20
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores if their files are too small to give each core a scan task.
+
+    Larger inputs are returned as they are, so the extra shuffle never grows beyond a few blocks per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    source_bytes = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return df.repartition(cores) if source_bytes < cores * _SMALL_BYTES_PER_CORE else df

@@ -1,0 +1,155 @@
+"""Rows packed into blocks of numpy arrays, for jobs that pass over the same rows hundreds of times."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
+from typing import Any, Generic, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+
+from uptake.session import ship_package
+from uptake.sources.storage import scratch_folder
+
+Block = TypeVar("Block")
+Key = tuple[int, ...]
+
+_PICKLED = StructType().add("pickled", BinaryType())
+_SPARSE_VECTOR = (
+    StructType()
+    .add("key", ArrayType(IntegerType()))
+    .add("size", IntegerType())
+    .add("positions", BinaryType())
+    .add("entries", BinaryType())
+)
+
+# Blocks are megabytes each, so the writer must weigh every row before it closes a page or a row group.
+_BLOCK_FILE_OPTIONS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
+_MIN_WORK_PER_TASK = 8_192
+_MAX_ROWS_PER_TASK = 1_000_000
+
+# No task adds up the partial sums of more than this many others; beyond it they are added in levels.
+FAN_IN = 128
+
+
+def task_count(spark: SparkSession, rows: int, work: float) -> int:
+    """How many tasks a pass is worth: few while starting one costs more than its share of `work`, then more.
+
+    `work` counts rows that are tallied for one model.
+    """
+    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_WORK_PER_TASK))
+    return max(2, wanted, math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
+class WorkingSet(Generic[Block]):
+    """A cached table with one block per row.
+
+    It is backed by files in the shared folder, so losing an executor costs a re-read of its blocks and no
+    recomputation. Use it in a ``with`` block, which frees the cache and the files.
+    """
+
+    def __init__(self, source: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]]):
+        spark = source.sparkSession
+        ship_package(spark)
+        with ExitStack() as resources:
+            folder = resources.enter_context(scratch_folder(spark, "blocks"))
+            blocks = source.mapInArrow(lambda batches: _pickled(to_blocks(batches)), _PICKLED)
+            blocks.write.mode("append").options(**_BLOCK_FILE_OPTIONS).parquet(folder)
+            stored = spark.read.schema(_PICKLED).parquet(folder)
+            self._tasks = len(stored.inputFiles())
+            self._blocks = stored.persist()
+            resources.callback(self._blocks.unpersist)
+            self._resources = resources.pop_all()
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, make_block: Callable[[pa.RecordBatch], Block]) -> WorkingSet[Block]:
+        """One block for each Arrow batch of `rows`."""
+        return cls(rows, lambda batches: map(make_block, batches))
+
+    def changed(self, change: Callable[[Block], Block]) -> WorkingSet[Block]:
+        """A new set, independent of this one, with every block changed."""
+        return WorkingSet(self._blocks, lambda batches: map(change, _unpickled(batches)))
+
+    def __enter__(self) -> WorkingSet[Block]:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._resources.close()
+
+    def sum(self, tally: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        """One pass without a shuffle: add up the small array that `tally` makes of each task's blocks."""
+        partial = self._blocks.mapInArrow(lambda batches: _pickled([tally(_unpickled(batches))]), _PICKLED)
+        return sum((pickle.loads(row.pickled) for row in partial.collect()), start=tally(iter(())))
+
+    def sum_by_key(
+        self,
+        tally: Callable[[Iterator[Block]], Iterable[tuple[Key, np.ndarray]]],
+        conclude: Callable[[Key, np.ndarray], Any],
+    ) -> dict[Key, Any]:
+        """One pass: add up keyed complex vectors over all blocks and return a conclusion for each key.
+
+        `tally` sums the blocks of one task. Only the non-zero entries are shuffled, by key; `conclude` runs
+        on the executors too, so that only its small results are collected.
+        """
+
+        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _sparse(tally(_unpickled(batches)))
+
+        def conclude_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _pickled([{key: conclude(key, total) for key, total in _summed(batches).items()}])
+
+        partial, senders = self._blocks.mapInArrow(tally_task, _SPARSE_VECTOR), self._tasks
+        while senders > FAN_IN:
+            senders = math.ceil(senders / FAN_IN)
+            salted = partial.withColumn("salt", F.spark_partition_id() % senders)
+            partial = salted.repartition(self._tasks, "key", "salt").mapInArrow(_combine_task, _SPARSE_VECTOR)
+        concluded = partial.repartition(min(self._tasks, FAN_IN), "key").mapInArrow(conclude_task, _PICKLED)
+        return {key: result for row in concluded.collect() for key, result in pickle.loads(row.pickled).items()}
+
+
+def _pickled(items: Iterable) -> Iterator[pa.RecordBatch]:
+    for item in items:
+        yield pa.RecordBatch.from_pydict({"pickled": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpickled(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for batch in batches:
+        for item in batch["pickled"]:
+            yield pickle.loads(item.as_buffer())
+
+
+def _sparse(vectors: Iterable[tuple[Key, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for key, vector in vectors:
+        positions = np.flatnonzero(vector != 0).astype(np.int32)
+        rows.append((key, len(vector), positions.tobytes(), vector[positions].tobytes()))
+    if rows:
+        types = (pa.list_(pa.int32()), pa.int32(), pa.binary(), pa.binary())
+        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), _SPARSE_VECTOR.names)
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> dict[Key, np.ndarray]:
+    totals: dict[Key, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            key = tuple(row["key"])
+            if key not in totals:
+                totals[key] = np.zeros(row["size"], dtype=complex)
+            np.add.at(totals[key], np.frombuffer(row["positions"], np.int32), np.frombuffer(row["entries"], complex))
+    return totals
+
+
+def _combine_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _sparse(_summed(batches).items())

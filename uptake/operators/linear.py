@@ -28,7 +28,7 @@ def logistic_weights(df: DataFrame, features: Sequence[str], label: str, penalty
     vectors = rows.select(label, array_to_vector(double_array(map(quoted, features))).alias("features")).persist()
     try:
         if vectors.isEmpty():
-            raise ValueError(f"no row has {label} 0 or 1")
+            return small_table(df.sparkSession, [(name, None, None, 0.0) for name in (*features, INTERCEPT)], _SCHEMA)
         moments = vectors.select(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
         model = LogisticRegression(labelCol=label, family="binomial", regParam=2 * penalty, maxIter=1000, tol=1e-9)
         fitted = model.fit(vectors)

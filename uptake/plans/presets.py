@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from uptake.functions.cleaning import class_from_count, class_from_label
 from uptake.operators.prepare import TableSpec
@@ -27,6 +29,23 @@ class JobSettings:
     declared_categories: tuple[str, ...] = ()
     fit_encoders_on_test_rows: bool = True
 
+    def updated(self, changes: Mapping[str, Any]) -> JobSettings:
+        """A copy with settings changed by name.
+
+        Names that start with ``table.`` or ``sampling.`` change those parts. Any name that is not one of the
+        job's own goes to the trainer, which reports those it does not know.
+        """
+        job = self
+        for name, value in changes.items():
+            part, _, setting = name.rpartition(".")
+            if part in ("table", "sampling"):
+                job = replace(job, **{part: replace(getattr(job, part), **{setting: value})})
+            elif name in ("category_limit", "fit_encoders_on_test_rows"):
+                job = replace(job, **{name: value})
+            else:
+                job = replace(job, boosting=job.boosting.updated({name: value}))
+        return job
+
 
 # Either job's outcome would give the answer away, should it turn up in the other job's table.
 _OUTCOMES = ("label", "flag", "newflag", IDENTITY_CHECK)

@@ -1,12 +1,46 @@
-"""Reading Arrow batches inside tasks."""
+"""Between Arrow columns and numpy arrays, inside tasks."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def filled_matrix(values: pa.ListArray, width: int) -> np.ndarray:
-    """A column of arrays of `width` doubles as a matrix with a line per row, reading null and NaN as 0."""
-    flat = values.flatten().to_numpy(zero_copy_only=False)
-    return np.where(np.isnan(flat), 0.0, flat).reshape(len(values), width)
+def matrix(arrays: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with a line per row. Null becomes NaN."""
+    flat = arrays.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(arrays), len(flat) // max(len(arrays), 1))
+
+
+def filled_matrix(arrays: pa.ListArray) -> np.ndarray:
+    """Like `matrix`, reading null and NaN as 0."""
+    values = matrix(arrays)
+    return np.where(np.isnan(values), 0.0, values)
+
+
+def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """A column of arrays that takes the next ``lengths[row]`` of `values` for each row."""
+    return pa.ListArray.from_arrays(_offsets(lengths), values.ravel())
+
+
+def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like `list_column`, with each row's numbers as raw bytes, which Spark stores and moves in one go."""
+    buffers = [None, pa.py_buffer(_offsets(lengths * values.itemsize)), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def binary_values(column: pa.Array, kind: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `binary_column`: all numbers end to end, and how many each row has."""
+    whole = pa.ListArray.from_arrays([0, len(column)], column)
+    values = np.frombuffer(pc.binary_join(whole, pa.scalar(b"", column.type))[0].as_buffer(), kind)
+    return values, pc.binary_length(column).to_numpy() // values.itemsize
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a new run of equal values begins."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths)).astype(np.int32)

@@ -1,8 +1,8 @@
-"""Running a numpy function on groups whose size the caller has bounded."""
+"""Running this package's numpy functions inside tasks, on Arrow batches or on groups of a bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 from uptake.session import ship_package
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`DataFrame.mapInArrow` for a function that needs this package on the executors."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def apply_to_groups(
     df: DataFrame, groups: Sequence[str], function: Callable[[pa.Table], Mapping[str, np.ndarray]], schema: str
 ) -> DataFrame:

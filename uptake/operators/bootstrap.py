@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.hashing import uniform_draws
-from uptake.operators.grouped import apply_to_groups
-from uptake.operators.metrics import auc_of_slices, score_counts
+from uptake.operators.batches import apply_to_groups
+from uptake.operators.metrics import auc_of_slices, score_counts, slice_totals
 from uptake.operators.ordering import SLICE, sliced
 
 
@@ -57,9 +57,9 @@ def resampled_aucs(
         counts = counts.sort_by("score")
         ones, zeros, hashes = (counts[name].to_numpy() for name in ("ones", "zeros", "hash"))
         new_ones, new_zeros = PoissonCounts(ones, hashes), PoissonCounts(zeros, hashes)
-        results = [_slice_totals(ones, zeros)]
-        results += [_slice_totals(new_ones.draw(2 * no), new_zeros.draw(2 * no + 1)) for no in range(resamples)]
-        totals = dict(zip(("ones", "zeros", "wins"), np.array(results).T, strict=True))
+        results = [slice_totals(ones, zeros)]
+        results += [slice_totals(new_ones.draw(2 * no), new_zeros.draw(2 * no + 1)) for no in range(resamples)]
+        totals = {name: np.array([result[name] for result in results], dtype=float) for name in results[0]}
         return {"resample": np.arange(resamples + 1), **totals}
 
     counts = sliced(score_counts(df, groups, score, label), groups, ["score"])
@@ -68,10 +68,6 @@ def resampled_aucs(
     return auc_of_slices(apply_to_groups(counts, [*groups, SLICE], resample_slice, schema), [*groups, "resample"])
 
 
-def _slice_totals(ones: np.ndarray, zeros: np.ndarray) -> tuple[float, float, float]:
-    return ones.sum(), zeros.sum(), ones @ (np.cumsum(zeros) - zeros / 2)
-
-
 def auc_interval(
     df: DataFrame, groups: Sequence[str], score: str, label: str, resamples: int, level: float, seed: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.scores import band, log_loss, log_odds, probability_of
-from uptake.operators.grouped import apply_to_groups
+from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import score_counts
 from uptake.operators.ordering import SLICE, sliced
 from uptake.sources.tables import collect_bounded, small_table

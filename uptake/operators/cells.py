@@ -18,7 +18,9 @@ from uptake.functions.sql import double_array, quoted, strings
 def cells(df: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """`carried` columns, ``position`` in `columns`, and ``value`` as a double that may be null or NaN."""
     packed = df.select(*carried, double_array(map(quoted, columns)).alias("values"))
-    return packed.select(*carried, F.posexplode("values").alias("position", "value"))
+    # Before a plain posexplode Spark tests that the array is not empty, which builds it a second time.
+    explode = F.posexplode_outer if columns else F.posexplode
+    return packed.select(*carried, explode("values").alias("position", "value"))
 
 
 def filled_cells(df: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:

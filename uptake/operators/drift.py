@@ -83,7 +83,7 @@ def feature_drift(df: DataFrame, baselines: Sequence[Baseline], record_id: str,
     counted = (
         df.select(record_id, period, bins.alias("bins"))
         .distinct()
-        .select(period, F.posexplode("bins").alias("position", "bin"))
+        .select(period, F.posexplode_outer("bins").alias("position", "bin"))
         .groupBy("position", period)
         .agg(F.count("*").alias("n_records"), _bin_counts(max(len(baseline.counts) for baseline in baselines)))
     )

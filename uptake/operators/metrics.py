@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +68,11 @@ def auc_of_counts(counts: DataFrame, groups: Sequence[str], summed: Sequence[str
     return auc_of_slices(slices, groups, summed)
 
 
+def slice_totals(ones: np.ndarray, zeros: np.ndarray) -> dict[str, float]:
+    """A row for `auc_of_slices`, from the rows of each class at a slice's ascending scores."""
+    return {"ones": ones.sum(), "zeros": zeros.sum(), "wins": (ones * (np.cumsum(zeros) - zeros / 2)).sum()}
+
+
 def auc_of_slices(slices: DataFrame, groups: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """`auc` from each slice's ``ones``, ``zeros`` and ``wins``, the pairs won within the slice."""
     across = F.col("ones").cast("double") * total_of_earlier_slices("zeros", groups)

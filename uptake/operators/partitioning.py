@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+from uptake.sources.storage import Location
+
+# Parquet writers close a row group at this size, and one task reads a row group whole.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if their files are too small to give each core a scan task.
+    """Deal the rows out to all cores if their files are too few and too small to give each core a scan task.
 
-    Larger inputs are returned as they are, so the extra shuffle never grows beyond a few blocks per core.
+    Larger inputs are returned as they are, so the extra shuffle never grows beyond a row group per core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    source_bytes = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return df.repartition(cores) if source_bytes < cores * _SMALL_BYTES_PER_CORE else df
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return df
+    row_groups = sum(Location(spark, unquote(file)).size() // _ROW_GROUP_BYTES + 1 for file in files)
+    return df.repartition(cores) if row_groups < cores else df

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import filled_matrix
 from uptake.functions.sql import double_array, quoted
+from uptake.operators.batches import map_batches
 from uptake.operators.cells import cells, feature_name, row_per_feature
-from uptake.session import ship_package
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,18 +37,34 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row_per_feature(profile, columns).fillna(0, ["n_null", "n_nan", "n_zero"])
 
 
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a whole row. They include where its nulls are, which the hash function would skip."""
+    values = ", ".join(map(quoted, columns))
+    null_masks = ", ".join(
+        " + ".join(f"nvl2({quoted(name)}, 0, {1 << bit})" for bit, name in enumerate(names))
+        for names in batched(columns, 8)
+    )
+    return [F.expr(f"xxhash64({seed}, xxhash64({null_masks}), {values})").alias(f"_hash_{seed}") for seed in (1, 2)]
+
+
 def repeated_keys(df: DataFrame, key: str, label: str) -> DataFrame:
     """For each key with several rows: ``n_rows``, distinct rows (``n_versions``) and ``label_conflict``.
 
-    The keys are counted on their own first, so only rows of repeated keys are compared column by column.
+    Rows are told apart by a 128-bit fingerprint, so a few bytes per row are shuffled instead of hundreds of
+    columns. The fingerprint also spreads the versions of a frequent key over all tasks.
     """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1)
-    versions = df.join(repeated, key, "semi").groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    prints = df.select(key, label, *_fingerprint(df.columns))
     has_class = [F.bool_or(F.col(label).eqNullSafe(value)) for value in (0, 1)]
-    return versions.groupBy(key).agg(
-        F.sum("_copies").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        (has_class[0] & has_class[1]).alias("label_conflict"),
+    return (
+        prints.groupBy(prints.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(key)
+        .agg(
+            F.sum("_copies").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            (has_class[0] & has_class[1]).alias("label_conflict"),
+        )
+        .where(F.col("n_rows") > 1)
     )
 
 
@@ -60,12 +77,11 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     packed = df.select(double_array(map(quoted, columns)).alias("values"))
     origin = np.nan_to_num(np.array([row.values for row in packed.head(1)], dtype=float))
     first, second = np.triu_indices(len(columns), 1)
-    ship_package(df.sparkSession)
 
     def product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, sums, products = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
         for batch in batches:
-            values = filled_matrix(batch["values"], len(columns)) - origin
+            values = filled_matrix(batch["values"]) - origin
             rows, sums, products = rows + len(values), sums + values.sum(axis=0), products + values.T @ values
         if rows:
             yield pa.RecordBatch.from_pydict(
@@ -85,7 +101,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     n, a, b, aa, bb, ab = map(F.sum, ("n", "a", "b", "aa", "bb", "ab"))
     correlation = F.try_divide(ab - a * b / n, F.sqrt((aa - a * a / n) * (bb - b * b / n)))
     return (
-        packed.mapInArrow(product_sums, schema)
+        map_batches(packed, product_sums, schema)
         .groupBy("first", "second")
         .agg(F.nanvl(correlation, F.lit(None)).alias("correlation"))
         .select(

@@ -11,11 +11,13 @@ from uptake.functions.cleaning import is_class
 from uptake.functions.scores import is_probability
 from uptake.operators.encoding import FeatureEncoder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
+from uptake.session import tune_for_wide_tables
+from uptake.sources.schemas import SCORE_LOG_SCHEMA
 from uptake.sources.storage import new_work_folder
 from uptake.sources.tables import collect_bounded, table_path
 from uptake.trees.boosting import Trainer
 from uptake.trees.model import PropensityModel
-from uptake.trees.tree_tables import read_forest, read_forests
+from uptake.trees.tree_tables import TREE_SCHEMA, read_forest, read_forests
 
 LABEL_MODEL = "label_model"
 FLAG_MODEL = "flag_model"
@@ -23,6 +25,13 @@ FLAG_MODEL = "flag_model"
 # The keep list becomes a set literal in every plan, so its length is checked.
 MAX_KEPT_BRANDS = 10_000
 
+# The subscriber tables are not listed, because a column that is added to them joins the models.
+_FIXED_SCHEMAS = {
+    "kept_brands": "brand_name string",
+    "saved_trees": f"model_name string, {TREE_SCHEMA}",
+    "score_log": SCORE_LOG_SCHEMA,
+}
+
 
 def read_keep_list(brands: DataFrame) -> list[str]:
     """The names in a table with the column ``brand_name``."""
@@ -39,10 +48,12 @@ class Inputs:
     """Opens each table on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        tune_for_wide_tables(spark)
         self._spark, self._data_dir = spark, data_dir
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(table_path(self._data_dir, name))
+        reader = self._spark.read.schema(_FIXED_SCHEMAS[name]) if name in _FIXED_SCHEMAS else self._spark.read
+        return reader.parquet(table_path(self._data_dir, name))
 
     @cached_property
     def labeled(self) -> DataFrame:

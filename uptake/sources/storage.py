@@ -40,6 +40,11 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder is missing."""
         system, path = self._resolve()

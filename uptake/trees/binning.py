@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from uptake.functions.arrays import binary_column
 from uptake.functions.cleaning import BRAND
-from uptake.operators.ordering import running_totals
+from uptake.operators.batches import map_batches
 from uptake.trees.forest import FeatureBatch
 
 # A bin's number is stored in one byte.
 MAX_WIDTH = 256
 
+# No window sorts more values of a feature than this; beyond it they are first summarised in shards.
+VALUES_PER_SHARD = 4_000_000
+POINTS_PER_SUMMARY = 4096
+
 
 class Bins:
     """The bins of all numeric features and, last, of the brand, which has one per name.
@@ -29,10 +38,19 @@ class Bins:
         if self.widths.max() > MAX_WIDTH:
             raise ValueError(f"a feature or the brand has more than {MAX_WIDTH} bins")
         self.cell_count = int(self.widths.sum())
+        self.cell_type = np.min_scalar_type(self.cell_count)
         self.first_cells = np.cumsum(self.widths) - self.widths
         self.zero_bins = np.array([np.searchsorted(own, 0.0, side="right") for own in edges], dtype=np.uint8)
         self._upper_edges = np.concatenate([np.empty(0), *(np.append(own, np.inf) for own in edges)])
 
+    @property
+    def brand_feature(self) -> int:
+        """The number under which the brand follows the numeric features."""
+        return len(self.features)
+
+    def feature_of(self, cells: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(len(self.widths), dtype=np.int32), self.widths).take(cells)
+
     def edges(self, feature: int) -> np.ndarray:
         return self._upper_edges[self.first_cells[feature] : self.first_cells[feature + 1] - 1]
 
@@ -45,27 +63,86 @@ class Bins:
         return np.ascontiguousarray(bins.T)
 
 
-def fit_bins(rows: DataFrame, features: Sequence[str], brands: Sequence[str], max_bins: int) -> Bins:
-    """Bin the array column ``values`` at exact quantiles of all rows, so that layout never changes a model.
+def fit_bins(rows: DataFrame, size: int, features: Sequence[str], brands: Sequence[str], max_bins: int) -> Bins:
+    """Bin the array column ``values`` at quantiles of all `size` rows. Their layout never changes the bins.
 
     Zero, which fills most cells of a subscriber table, gets a bin of its own and stays out of the quantiles.
     So does every value of a feature that has no more than `max_bins`.
     """
-    value = F.col("value")
     counts = (
-        rows.select(F.posexplode("values").alias("position", "value"))
-        .where((value != 0) & ~F.isnan(value))
+        rows.select(F.posexplode_outer("values").alias("position", "value"))
+        .where((F.col("value") != 0) & ~F.isnan("value"))
         .groupBy("position", "value")
-        .agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
-    )
-    quantile = F.floor((F.col("rows_through") - F.col("rows")) * max_bins / F.col("rows_total"))
-    slot = F.when(F.col("values_total") <= max_bins, F.col("values_through")).otherwise(quantile)
-    lowest = (
-        running_totals(counts, ["position"], ["value"], ["rows", "values"])
-        .groupBy("position", slot, value > 0)
-        .agg(F.min(value).alias("value"))
+        .agg(F.count("*").alias("rows"))
     )
+    while (shards := math.ceil(size / VALUES_PER_SHARD)) > 1:
+        sharded = counts.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
+        counts, size = _summarised(sharded, ["position", "shard"], POINTS_PER_SUMMARY), shards * POINTS_PER_SUMMARY
+
     starts = [[0.0] for _ in features]
-    for position, start in lowest.select("position", "value").collect():
+    for position, start, _ in _summarised(counts, ["position"], max_bins).collect():
         starts[position].append(start)
     return Bins(features, [np.sort(own)[1:] for own in starts], brands)
+
+
+def _summarised(counts: DataFrame, groups: Sequence[str], points: int) -> DataFrame:
+    """Merge each group's values into about `points` runs with equal rows, each known by its lowest value."""
+    ascending = Window.partitionBy(*groups).orderBy("value")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quantile = F.floor((F.sum("rows").over(so_far) - F.col("rows")) * points / F.sum("rows").over(whole))
+    run = F.when(F.count("*").over(whole) <= points, F.count("*").over(so_far)).otherwise(quantile)
+    return (
+        counts.withColumn("run", run)
+        .groupBy(*groups, "run", F.col("value") > 0)
+        .agg(F.min("value").alias("value"), F.sum("rows").alias("rows"))
+        .select("position", "value", "rows")
+    )
+
+
+def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
+    """Replace ``values`` and the brand by two binary columns of about a fifth of their size.
+
+    ``bins`` has the row's bin in each feature, for routing it. ``cells`` lists the histogram cells of its brand
+    and of its values that are not zero: about a sixth of a subscriber's features, and all that tallying touches.
+    """
+    others = rows.drop("values", BRAND).schema
+
+    def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row_bins = bins.assign(FeatureBatch.from_arrow(bins.features, batch["values"], batch[BRAND]))
+            is_listed = np.ones(row_bins.shape, dtype=bool)
+            is_listed[:, :-1] = row_bins[:, :-1] != bins.zero_bins
+            cells = (row_bins + bins.first_cells.astype(bins.cell_type))[is_listed]
+            yield (
+                batch.select(others.names)
+                .append_column("bins", binary_column(row_bins, np.full(len(batch), len(bins.widths))))
+                .append_column("cells", binary_column(cells, is_listed.sum(axis=1)))
+            )
+
+    return map_batches(rows, bin_batches, StructType(list(others)).add("bins", "binary").add("cells", "binary"))
+
+
+class CellLists(NamedTuple):
+    """The ``cells`` of some rows end to end, and how many each row has."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def take(self, rows: np.ndarray) -> CellLists:
+        """The lists of the ascending `rows`."""
+        if len(rows) == len(self.counts):
+            return self
+        counts = self.counts[rows]
+        places = np.repeat(np.cumsum(self.counts)[rows] - np.cumsum(counts), counts)
+        places += np.arange(len(places))
+        return CellLists(self.cells.take(places), counts)
+
+    def chunks(self, size: int) -> Iterator[tuple[slice, CellLists]]:
+        """Stretches of `size` rows with their lists."""
+        start = 0
+        for first_row in range(0, len(self.counts), size):
+            rows = slice(first_row, first_row + size)
+            end = start + self.counts[rows].sum()
+            yield rows, CellLists(self.cells[start:end], self.counts[rows])
+            start = end

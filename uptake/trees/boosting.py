@@ -1,8 +1,8 @@
 """Training boosted trees as a series of Spark aggregations.
 
-In each pass every task sums loss derivatives over its own rows, a shuffle adds the sums up node by node, and
-only the chosen splits are collected. Passes are the cost that matters on a cluster, so each does as much as it
-can:
+The training rows are binned once into a cached table. In each pass every task sums loss derivatives over its own
+rows, a shuffle adds the sums up node by node, and only what decides the splits is collected. Passes are the cost
+that matters on a cluster, so each does as much as it can:
 
 * Models that train on the same table (folds, segments, candidate settings) share their passes.
 * Trees overlap. A new tree starts in every pass and sees the trees before it as far as they have grown, which
@@ -20,22 +20,21 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import BRAND, is_class
+from uptake.operators.batches import map_batches
 from uptake.operators.encoding import FeatureEncoder
-from uptake.trees.binning import Bins, fit_bins
+from uptake.trees.binning import Bins, binned_rows, fit_bins
 from uptake.trees.forest import Forest, Tree
 from uptake.trees.growth import BinnedTree, in_steps, newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import ModelState, Role, Sum, TrainingBlock, TrainingPass
+from uptake.trees.passes import ModelState, Role, Sum, TrainingPass, gradient_cutoff, validation_metrics
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import Key, WorkingSet, task_count
+from uptake.trees.working_set import NO_SUMS, Key, Sums, WorkingSet, task_count, working_set
 
 logger = logging.getLogger(__name__)
 
@@ -98,21 +97,16 @@ class Trainer:
 
         Split points come from the feature values of all rows of `df`; labels play no part in them.
         """
-        rows = self._rows(df, fits).persist()
-        try:
-            bins = fit_bins(rows, self.encoder.features, self.encoder.possible_brands(), self.max_bins)
-            taking_part = rows.where(F.array_max("roles") > Role.UNUSED.value)
-            census = _census(taking_part, len(fits))
-            fit_rows = sum(counts[Role.FIT, label] for counts in census for label in (0, 1))
-            tasks = task_count(df.sparkSession, rows=census[0].total(), work=fit_rows)
-            blocks = WorkingSet.of_rows(taking_part.repartition(tasks), partial(TrainingBlock.from_arrow, bins=bins))
-        finally:
-            rows.unpersist()
-        with blocks:
-            yield TrainingSet(self.encoder, bins, blocks, census)
+        rows, takes_part = self._rows(df, fits), F.array_max("roles") > Role.UNUSED.value
+        census = _Census.of(rows, takes_part)
+        bins = fit_bins(rows, census.all_rows, self.encoder.features, self.encoder.possible_brands(), self.max_bins)
+        work = sum(count for (_, role, _), count in census.rows.items() if role == Role.FIT)
+        tasks = task_count(df.sparkSession, census.taking_part, work)
+        with working_set(binned_rows(rows.where(takes_part), bins).repartition(tasks)) as stored:
+            yield TrainingSet(self.encoder, bins, stored, census)
 
     def _rows(self, df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """The columns that `TrainingBlock.from_arrow` reads."""
+        """Each row's class, hash of its key, role and starting margin per model, feature values and brand."""
 
         def role(fit: Fit) -> Column:
             if_used = F.when(F.lit(fit.validation), Role.VALIDATION.value).otherwise(Role.FIT.value)
@@ -132,13 +126,22 @@ class Trainer:
         )
 
 
-def _census(rows: DataFrame, models: int) -> list[Counter]:
-    """For each model, its rows by role and class."""
-    census = [Counter() for _ in range(models)]
-    roles = rows.select(F.posexplode("roles").alias("model", "role"), "label")
-    for model, role, label, count in roles.groupBy("model", "role", "label").count().collect():
-        census[model][role, label] = count
-    return census
+@dataclass(frozen=True)
+class _Census:
+    """How many rows there are, how many of them some model uses, and those by model, role and class."""
+
+    all_rows: int
+    taking_part: int
+    rows: Counter[tuple[int, Role, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, takes_part: Column) -> _Census:
+        label = F.when(takes_part, F.col("label")).alias("label")
+        roles = rows.select(F.posexplode_outer("roles").alias("model", "role"), label)
+        counts = Counter({tuple(group): count for *group, count in roles.groupBy(roles.columns).count().collect()})
+        by_label = [(label, count) for (model, _, label), count in counts.items() if model == 0]
+        taking_part = sum(count for label, count in by_label if label is not None)
+        return cls(sum(count for _, count in by_label), taking_part, counts)
 
 
 @dataclass(frozen=True)
@@ -147,31 +150,31 @@ class TrainingSet:
 
     encoder: FeatureEncoder
     bins: Bins
-    blocks: WorkingSet[TrainingBlock]
-    census: Sequence[Counter]
+    stored: WorkingSet
+    census: _Census
 
     @property
     def size(self) -> int:
-        return self.census[0].total()
+        return self.census.taking_part
 
     def boost(self, fits: Sequence[Fit]) -> list[Training]:
         """Train the models that the set was prepared for. Settings and features may differ from call to call."""
-        runs = [_Run(index, fit, self) for index, fit in enumerate(fits)]
+        runs, stored = [_Run(index, fit, self) for index, fit in enumerate(fits)], self.stored
         with ExitStack() as rewritten:
-            blocks = self.blocks
             while active := [run for run in runs if not run.is_done]:
                 if any(run.needs_rewrite for run in active):
-                    blocks = blocks.changed(self._pass(active).with_current_margins)
-                    rewritten.close()
-                    rewritten.enter_context(blocks)
+                    current = map_batches(stored.rows, self._pass(active).with_current_margins, stored.rows.schema)
+                    # The previous rewrite is freed as soon as this one is stored.
+                    with rewritten.pop_all():
+                        stored = rewritten.enter_context(working_set(current))
                     for run in active:
                         run.margins_rewritten()
                 for run in active:
                     run.plant()
                 training_pass = self._pass(active)
-                conclusions = blocks.sum_by_key(training_pass.tally, training_pass.conclude)
+                totals = training_pass.run(stored)
                 for run in active:
-                    run.advance(conclusions)
+                    run.advance(training_pass, totals)
         return [run.result() for run in runs]
 
     def _pass(self, runs: Sequence[_Run]) -> TrainingPass:
@@ -183,12 +186,12 @@ class _Run:
 
     def __init__(self, index: int, fit: Fit, training_set: TrainingSet):
         self.index, self._fit, self._settings = index, fit, fit.settings
-        self._bins, self._encoder, census = training_set.bins, training_set.encoder, training_set.census[index]
+        self._bins, self._encoder, census = training_set.bins, training_set.encoder, training_set.census.rows
         names = [*self._bins.features, BRAND]
         self._features = np.flatnonzero([fit.features is None or name in fit.features for name in names])
-        ones, zeros = census[Role.FIT, 1], census[Role.FIT, 0]
+        ones, zeros = census[index, Role.FIT, 1], census[index, Role.FIT, 0]
         self._rounds = fit.settings.rounds if ones + zeros else 0
-        self._can_validate = census[Role.VALIDATION, 1] > 0 and census[Role.VALIDATION, 0] > 0
+        self._can_validate = all(census[index, Role.VALIDATION, label] for label in (0, 1))
         # A fresh model starts from the log odds of its rows, which end up in the outputs of its first tree.
         self._prior = 0.0 if fit.start.trees else float(in_steps(math.log((ones + 0.5) / (zeros + 0.5))))
 
@@ -247,30 +250,27 @@ class _Run:
         if started < self._rounds and len(self._growing) < self._settings.trees_in_flight:
             self._growing.append(BinnedTree.seedling(self._fit.start.last_round + started + 1, self._bins))
 
-    def advance(self, conclusions: Mapping[Key, Any]) -> None:
-        """Take in the results of a pass."""
+    def advance(self, training_pass: TrainingPass, totals: Mapping[Key, Sums]) -> None:
+        """Take in the totals of a pass."""
         if self._needs_validation:
-            metrics = conclusions[Sum.VALIDATION_MARGINS, self.index]
+            metrics = validation_metrics(totals[Sum.VALIDATION_MARGINS, self.index])
             self._history.append({"round_no": self._finished[-1].round_no, **metrics})
             logger.debug("model %d: %s", self.index, self._history[-1])
-        if len(self._finished) * self._settings.learning_rate >= 1:
-            self._small_gradient = conclusions.get((Sum.GRADIENT_SIZES, self.index), 0.0)
+        if (Sum.GRADIENT_SIZES, self.index) in totals and len(self._finished) * self._settings.learning_rate >= 1:
+            self._small_gradient = gradient_cutoff(totals[Sum.GRADIENT_SIZES, self.index], self._settings.top_share)
 
         for place, tree in enumerate(self._growing):
-            found = {
-                node: conclusions[Sum.HISTOGRAM, self.index, place, slot]
-                for slot, node in enumerate(tree.open_nodes.tolist())
-            }
-            splits = {node: split for node, split in found.items() if split is not None}
-            self._growing[place] = tree.deepened(splits, self._settings)
+            if len(tree.open_nodes):
+                histogram = totals.get((Sum.HISTOGRAM, self.index, place), NO_SUMS)
+                self._growing[place] = tree.deepened(training_pass.splits(self.index, place, histogram), self._settings)
 
-        if (Sum.LEAF_ROWS, self.index) in conclusions:
-            self._finish_oldest(conclusions)
+        if (Sum.LEAF_ROWS, self.index) in totals:
+            self._finish_oldest(totals)
 
-    def _finish_oldest(self, conclusions: Mapping[Key, Any]) -> None:
+    def _finish_oldest(self, totals: Mapping[Key, Sums]) -> None:
         tree = self._growing.pop(0)
-        derivatives = tree.subtree_sums(conclusions[Sum.LEAF_DERIVATIVES, self.index])
-        covers = tree.subtree_sums(conclusions[Sum.LEAF_ROWS, self.index].real)
+        derivatives = tree.subtree_sums(totals[Sum.LEAF_DERIVATIVES, self.index].dense(tree.size))
+        covers = tree.subtree_sums(totals[Sum.LEAF_ROWS, self.index].dense(tree.size).sum(axis=1))
         tree = tree._replace(value=in_steps(newton_step(derivatives, self._settings)))
         self._recent.append(tree)
         self._finished.append(tree.exported(self._bins, covers, 0.0 if self._finished else self._prior))

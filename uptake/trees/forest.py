@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ from uptake.functions.cleaning import BRAND
 # Trained values are multiples of this step, which makes their sums exact in any order.
 VALUE_STEP = 2.0**-20
 
+# Up to this many nodes, putting every test to every row is faster than following each row's own path.
+_SMALL_TREE = 127
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The chance of class 1 for each margin."""
@@ -36,7 +40,7 @@ class FeatureBatch:
     @classmethod
     def from_arrow(cls, features: Sequence[str], values: pa.ListArray, brands: pa.Array) -> FeatureBatch:
         """Unpack one array of `features` and one brand per row, reading null and NaN as 0."""
-        matrix = np.ascontiguousarray(filled_matrix(values, len(features)).T)
+        matrix = np.ascontiguousarray(filled_matrix(values).T)
         coded = brands.dictionary_encode()
         columns = dict(zip(features, matrix, strict=True))
         return cls(columns | {BRAND: coded.indices.to_numpy().astype(np.intp)}, coded.dictionary.to_pylist())
@@ -44,6 +48,11 @@ class FeatureBatch:
     def __len__(self) -> int:
         return len(self.columns[BRAND])
 
+    @cached_property
+    def by_row(self) -> np.ndarray:
+        """All `columns`, in their order, as a matrix with a line per row."""
+        return np.ascontiguousarray(np.array(list(self.columns.values()), dtype=float).T)
+
     def take(self, rows: np.ndarray) -> FeatureBatch:
         return replace(self, columns={name: column[rows] for name, column in self.columns.items()})
 
@@ -91,7 +100,7 @@ class Tree:
     round_no: int
     nodes: tuple[Node, ...]
 
-    @property
+    @cached_property
     def features(self) -> set[str]:
         return {node.feature for node in self.nodes if not node.is_leaf}
 
@@ -108,18 +117,40 @@ class Tree:
 
     def leaves(self, batch: FeatureBatch) -> np.ndarray:
         """The number of the leaf that each row reaches."""
-        kind = np.int16 if len(self.nodes) < 2**15 else np.int32
+        return self._leaves_by_test(batch) if len(self.nodes) <= _SMALL_TREE else self._leaves_by_level(batch)
 
+    def _leaves_by_test(self, batch: FeatureBatch) -> np.ndarray:
         # Choosing by arithmetic keeps every step a sequential, branch-free pass over the batch.
         def reached(node_no: int):
             node = self.nodes[node_no]
             if node.is_leaf:
-                return kind(node_no)
+                return np.int8(node_no)
             right = reached(node.right_no)
-            return right + node.goes_left(batch) * (reached(node.left_no) - right)
+            return right + node.goes_left(batch).view(np.int8) * (reached(node.left_no) - right)
 
         return np.broadcast_to(reached(0), len(batch))
 
+    def _leaves_by_level(self, batch: FeatureBatch) -> np.ndarray:
+        size, brands = len(self.nodes), len(batch.brand_names)
+        nodes, column_of = Node(*zip(*self.nodes, strict=True)), {name: no for no, name in enumerate(batch.columns)}
+        columns = np.array([column_of[feature or BRAND] for feature in nodes.feature])
+        children = np.column_stack([nodes.right_no, nodes.left_no])
+        children = np.where(children < 0, np.arange(size)[:, None], children)
+        # Every node gets both kinds of test, and the kind that does not apply sends no row left.
+        thresholds = np.where(columns == column_of[BRAND], -np.inf, nodes.threshold)
+        is_listed = np.zeros((size, brands), dtype=bool)
+        for node_no, node in enumerate(self.nodes):
+            if node.feature == BRAND:
+                is_listed[node_no] = [name in node.left_brands for name in batch.brand_names]
+
+        row_starts, reached = np.arange(len(batch)) * len(column_of), np.zeros(len(batch), dtype=np.intp)
+        while True:
+            goes_left = batch.by_row.take(row_starts + columns.take(reached)) < thresholds.take(reached)
+            goes_left |= is_listed.take(reached * brands + batch.columns[BRAND])
+            before, reached = reached, children.take(2 * reached + goes_left)
+            if np.array_equal(before, reached):
+                return reached
+
     def outputs(self, batch: FeatureBatch) -> np.ndarray:
         return np.array([node.node_value for node in self.nodes]).take(self.leaves(batch))
 

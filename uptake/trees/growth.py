@@ -1,12 +1,7 @@
-"""One tree while it grows: choosing splits from histograms and adding them a level at a time.
-
-The first and second derivative of the loss always travel together, as the real and the imaginary part of one
-complex number, so that a single array operation sums both.
-"""
+"""One tree while it grows, a level at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +10,7 @@ from uptake.functions.cleaning import BRAND
 from uptake.trees.binning import Bins
 from uptake.trees.forest import VALUE_STEP, Node, Tree
 from uptake.trees.settings import BoostingSettings
-
-_MIN_GAIN = 1e-6
+from uptake.trees.splitting import Splits
 
 
 def in_steps(values: np.ndarray) -> np.ndarray:
@@ -25,65 +19,9 @@ def in_steps(values: np.ndarray) -> np.ndarray:
 
 
 def newton_step(derivatives: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """The output of nodes whose rows have these summed derivatives."""
-    return -settings.learning_rate * derivatives.real / np.maximum(derivatives.imag + settings.l2, VALUE_STEP)
-
-
-class Split(NamedTuple):
-    """A node's best split: which bins of which feature go right, and each side's summed derivatives."""
-
-    gain: float
-    feature: int
-    goes_right: np.ndarray
-    left: complex
-    right: complex
-
-
-def drawn_features(features: np.ndarray, settings: BoostingSettings, round_no: int) -> np.ndarray:
-    """Those of `features` that the tree of a round may split on."""
-    shuffled = np.random.default_rng([settings.seed, round_no]).permutation(features)
-    return shuffled[: max(1, round(settings.feature_share * len(features)))]
-
-
-def best_split(histogram: np.ndarray, bins: Bins, features: np.ndarray, settings: BoostingSettings) -> Split | None:
-    """The split on one of `features` that lowers a node's loss most, if any does.
-
-    `histogram` has the summed derivatives per cell, except in the cells of value zero: those are never
-    tallied, and follow from the node's total.
-    """
-    brand_cells = slice(bins.first_cells[-1], None)
-    brands = histogram[brand_cells]
-    total = brands.sum()
-
-    cells = histogram.copy()
-    cells[bins.first_cells[:-1] + bins.zero_bins] = total - np.add.reduceat(histogram, bins.first_cells)[:-1]
-    # The best set of brands is a prefix of their order by mean gradient.
-    brand_order = np.argsort(brands.real / (brands.imag + settings.brand_l2 + VALUE_STEP), kind="stable")
-    cells[brand_cells] = brands[brand_order]
-
-    allowed = np.bincount(features, minlength=len(bins.widths)) > 0
-    feature_of_cell = np.repeat(np.arange(len(bins.widths)), bins.widths)
-    left = np.cumsum(cells) - total * feature_of_cell
-    lighter_side = np.minimum(left.imag, total.imag - left.imag)
-    candidates = np.flatnonzero(
-        allowed[feature_of_cell] & (cells.imag > 0) & (lighter_side >= settings.min_child_weight)
-    )
-    if not len(candidates):
-        return None
-
-    left = left[candidates]
-    right = total - left
-    l2 = settings.l2 + settings.brand_l2 * (candidates >= brand_cells.start)
-    gains = left.real**2 / (left.imag + l2) + right.real**2 / (right.imag + l2)
-    best = int(np.argmax(gains))
-    gain = (gains[best] - total.real**2 / (total.imag + settings.l2)) / 2
-    if gain < _MIN_GAIN:
-        return None
-
-    feature = int(feature_of_cell[candidates[best]])
-    places = np.argsort(brand_order) if feature == len(bins.features) else np.arange(bins.widths[feature])
-    goes_right = places > candidates[best] - bins.first_cells[feature]
-    return Split(float(gain), feature, goes_right, complex(left[best]), complex(right[best]))
+    """The output of each node, from the summed first and second derivative of the loss of its rows."""
+    first, second = derivatives.T
+    return -settings.learning_rate * first / np.maximum(second + settings.l2, VALUE_STEP)
 
 
 class BinnedTree(NamedTuple):
@@ -109,6 +47,16 @@ class BinnedTree(NamedTuple):
         no_bins = np.packbits(np.zeros((1, bins.widths.max()), dtype=bool), axis=1)
         return cls(round_no, 0, root, root, root, no_bins, np.zeros(1), np.zeros(1))
 
+    @property
+    def size(self) -> int:
+        return len(self.left)
+
+    def slots(self) -> np.ndarray:
+        """Each node's place among the open nodes, or -1."""
+        slots = np.full(self.size, -1)
+        slots[self.open_nodes] = np.arange(len(self.open_nodes))
+        return slots
+
     def route(self, row_bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf reached by each of `rows`, which are positions in `row_bins`."""
         child = self.left[:, None].astype(np.intp) + np.unpackbits(self.goes_right, axis=1)
@@ -117,53 +65,55 @@ class BinnedTree(NamedTuple):
             nodes = child.take(nodes * child.shape[1] + row_bins.take(row_starts + self.feature.take(nodes)))
         return nodes
 
-    def deepened(self, splits: Mapping[int, Split], settings: BoostingSettings) -> BinnedTree:
+    def deepened(self, splits: Splits, settings: BoostingSettings) -> BinnedTree:
         """The tree after splitting some open nodes; the others become leaves for good."""
-        size = len(self.left)
-        room = (settings.max_leaves or 2**settings.max_depth) - (size + 1) // 2
-        parents = sorted(sorted(splits, key=lambda node: (-splits[node].gain, node))[:room])
-        if not parents:
-            return self._replace(open_nodes=self.open_nodes[:0])
-
-        children = np.arange(size, size + 2 * len(parents), dtype=np.int32)
-        derivatives = np.array([(splits[node].left, splits[node].right) for node in parents]).ravel()
+        room = (settings.max_leaves or 2**settings.max_depth) - (self.size + 1) // 2
+        splits = splits.take(np.sort(np.argsort(-splits.gain, kind="stable")[:room]))
+        parents = self.open_nodes[splits.slot]
+        if not len(parents):
+            return self._replace(open_nodes=parents)
+
+        children = np.arange(self.size, self.size + 2 * len(parents), dtype=np.int32)
+        derivatives = np.stack([splits.left, splits.right], axis=1).reshape(-1, 2)
         may_grow = self.depth + 1 < settings.max_depth and len(parents) < room
-        grown = BinnedTree(
+
+        def extended(per_node: np.ndarray, at_parents: np.ndarray, at_children: np.ndarray | int) -> np.ndarray:
+            longer = np.empty((self.size + len(children), *per_node.shape[1:]), per_node.dtype)
+            longer[: self.size], longer[parents], longer[children] = per_node, at_parents, at_children
+            return longer
+
+        return BinnedTree(
             self.round_no,
             self.depth + 1,
-            open_nodes=children[may_grow & (derivatives.imag >= 2 * settings.min_child_weight)],
-            feature=np.pad(self.feature, (0, len(children))),
-            left=np.append(self.left, children),
-            goes_right=np.pad(self.goes_right, ((0, len(children)), (0, 0))),
+            open_nodes=children[may_grow & (derivatives[:, 1] >= 2 * settings.min_child_weight)],
+            feature=extended(self.feature, splits.feature, 0),
+            left=extended(self.left, children[::2], children),
+            goes_right=extended(self.goes_right, np.packbits(splits.goes_right, axis=1), 0),
             value=np.append(self.value, in_steps(newton_step(derivatives, settings))),
-            gain=np.pad(self.gain, (0, len(children))),
+            gain=extended(self.gain, splits.gain, 0),
         )
-        for node, left in zip(parents, children[::2], strict=True):
-            split = splits[node]
-            packed = np.packbits(split.goes_right)
-            grown.feature[node], grown.left[node], grown.gain[node] = split.feature, left, split.gain
-            grown.goes_right[node, : len(packed)] = packed
-        return grown
 
     def subtree_sums(self, at_leaves: np.ndarray) -> np.ndarray:
         """Extend sums per leaf to all nodes."""
-        sums = at_leaves.copy()
-        for node in np.flatnonzero(self.left > np.arange(len(self.left)))[::-1]:
-            sums[node] = sums[self.left[node]] + sums[self.left[node] + 1]
+        sums, parents = at_leaves.copy(), np.flatnonzero(self.left > np.arange(self.size))
+        for _ in range(self.depth):
+            sums[parents] = sums[self.left[parents]] + sums[self.left[parents] + 1]
         return sums
 
     def exported(self, bins: Bins, covers: np.ndarray, offset: float) -> Tree:
         """The same tree over feature values and brand names, with `offset` added to its outputs."""
-        nodes = []
-        for node_no, (feature, left) in enumerate(zip(self.feature.tolist(), self.left.tolist(), strict=True)):
-            node = Node(float(self.value[node_no] + offset), int(covers[node_no]))
-            if left != node_no:
-                node = node._replace(left_no=left, right_no=left + 1, gain=float(self.gain[node_no]))
-                left_bins = np.flatnonzero(np.unpackbits(self.goes_right[node_no])[: bins.widths[feature]] == 0)
-                if feature == len(bins.features):
-                    node = node._replace(feature=BRAND, left_brands=frozenset(bins.brands[i] for i in left_bins))
-                else:
-                    threshold = float(bins.edges(feature)[left_bins[-1]])
-                    node = node._replace(feature=bins.features[feature], threshold=threshold)
-            nodes.append(node)
-        return Tree(self.round_no, tuple(nodes))
+        goes_right = np.unpackbits(self.goes_right, axis=1)
+        last_left_bins = goes_right.argmax(axis=1) - 1
+
+        def node(node_no: int, value: float, cover: int, feature: int, left: int, gain: float) -> Node:
+            if left == node_no:
+                return Node(value, cover)
+            split = {"left_no": left, "right_no": left + 1, "gain": gain}
+            if feature == bins.brand_feature:
+                sides = zip(bins.brands, goes_right[node_no].tolist(), strict=False)
+                return Node(value, cover, BRAND, left_brands=frozenset(b for b, right in sides if not right), **split)
+            threshold = float(bins.edges(feature)[last_left_bins[node_no]])
+            return Node(value, cover, bins.features[feature], threshold, **split)
+
+        columns = (self.value + offset, covers.astype(np.int64), self.feature, self.left, self.gain)
+        return Tree(self.round_no, tuple(map(node, range(self.size), *(column.tolist() for column in columns))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import BRAND
 from uptake.functions.scores import probability_of
+from uptake.operators.batches import map_batches
 from uptake.operators.encoding import FeatureEncoder
 from uptake.operators.partitioning import spread_if_small
 from uptake.session import ship_package
@@ -21,7 +22,7 @@ from uptake.sources.versions import Version, VersionedFolder
 from uptake.trees.forest import FeatureBatch, Forest
 from uptake.trees.tree_tables import TREE_SCHEMA, read_forest, tree_table
 
-BatchFunction = Callable[[FeatureBatch, pa.RecordBatch], Mapping[str, Any]]
+BatchFunction = Callable[[FeatureBatch, pa.RecordBatch], Mapping[str, Any] | pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -57,16 +58,15 @@ class PropensityModel:
         `spread` is for work that is much heavier than the scan, and gives even a small table to all cores.
         """
         self.encoder.check(df)
-        ship_package(df.sparkSession)
         features = self.forest.numeric_features
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = FeatureBatch.from_arrow(features, batch["values"], batch[BRAND])
-                yield pa.RecordBatch.from_pydict(dict(function(rows, batch)))
+                yield pa.record_batch(function(rows, batch))
 
         inputs = df.select(*carried, self.encoder.model_values(df, features).alias("values"), self.encoder.brand())
-        return (spread_if_small(inputs) if spread else inputs).mapInArrow(run, schema)
+        return map_batches(spread_if_small(inputs) if spread else inputs, run, schema)
 
     def save(self, spark: SparkSession, folder: str, **notes: Any) -> Version:
         """Replace the model in `folder`. Until this one is complete, readers keep getting the old one."""

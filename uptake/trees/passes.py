@@ -1,28 +1,37 @@
-"""What the executors do in one training pass: tally sums over their rows, then conclude from the totals."""
+"""What a task tallies over its rows in one training pass, and what follows from the totals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import IntEnum
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from uptake.functions.cleaning import BRAND
+from uptake.functions.arrays import binary_values, list_column, matrix
 from uptake.functions.hashing import uniform_draws
-from uptake.trees.binning import Bins
-from uptake.trees.forest import VALUE_STEP, FeatureBatch, sigmoid
-from uptake.trees.growth import BinnedTree, best_split, drawn_features, in_steps
+from uptake.trees.binning import Bins, CellLists
+from uptake.trees.forest import VALUE_STEP, sigmoid
+from uptake.trees.growth import BinnedTree, in_steps
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import Key
+from uptake.trees.splitting import Splits, best_splits, decisive_part
+from uptake.trees.working_set import Key, KeyedSums, Sums, Tally, WorkingSet
 
 # Validation margins are counted on a grid of this step, which is far finer than one tree's effect.
 _MARGIN_STEP = 2.0**-10
 _MARGIN_LIMIT = 16
-_MARGIN_GRID = np.arange(-_MARGIN_LIMIT, _MARGIN_LIMIT + _MARGIN_STEP, _MARGIN_STEP)
-_GRADIENT_GRID = 4096
+_MARGIN_POINTS = round(2 * _MARGIN_LIMIT / _MARGIN_STEP) + 1
+_GRADIENT_STEPS = 4096
+
+_NODES_PER_PIECE = 8
+
+# Rows are tallied in chunks whose intermediate arrays stay in the processor's cache.
+_ROWS_PER_CHUNK = 1024
+
+# Skipping the rows that a tree does not use pays off once it uses less than this share.
+_SPARSE_USE = 0.7
 
 
 class Role(IntEnum):
@@ -34,7 +43,10 @@ class Role(IntEnum):
 
 
 class Sum(IntEnum):
-    """The kinds of sums in a pass. A sum's key is its kind and model, and for a histogram its tree and node."""
+    """The kinds of sums in a pass. A sum's key is its kind and model, and for a histogram also its tree's place.
+
+    The first two pair the derivatives of the loss; the others pair the rows of class 0 with those of class 1.
+    """
 
     HISTOGRAM = 0
     LEAF_DERIVATIVES = 1
@@ -43,54 +55,33 @@ class Sum(IntEnum):
     GRADIENT_SIZES = 4
 
 
-class TrainingBlock(NamedTuple):
-    """A batch of binned rows.
-
-    `cells` lists, row after row from `cell_starts`, the histogram cells of the values that are not zero. That
-    is about a sixth of a subscriber's features, and the only part that tallying touches. `roles` and `margins`
-    have one line per model.
-    """
+class TrainingBatch(NamedTuple):
+    """A batch of training rows. `bins` has a column per feature, `roles` and `margins` one per model."""
 
     bins: np.ndarray
-    cells: np.ndarray
-    cell_starts: np.ndarray
+    cells: CellLists
     labels: np.ndarray
     hashes: np.ndarray
     roles: np.ndarray
     margins: np.ndarray
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch, bins: Bins) -> TrainingBlock:
-        def per_model(name: str) -> np.ndarray:
-            return batch[name].flatten().to_numpy().reshape(len(batch), -1).T.copy()
-
-        row_bins = bins.assign(FeatureBatch.from_arrow(bins.features, batch["values"], batch[BRAND]))
-        listed = np.ones(row_bins.shape, dtype=bool)
-        listed[:, :-1] = row_bins[:, :-1] != bins.zero_bins
-        cell_type = np.min_scalar_type(bins.cell_count)
+    def from_arrow(cls, batch: pa.RecordBatch, bins: Bins) -> TrainingBatch:
         return cls(
-            row_bins,
-            cells=(row_bins + bins.first_cells.astype(cell_type))[listed],
-            cell_starts=np.append(0, np.cumsum(listed.sum(axis=1))),
-            labels=batch["label"].to_numpy().astype(np.int8),
+            bins=binary_values(batch["bins"], np.uint8)[0].reshape(len(batch), len(bins.widths)),
+            cells=CellLists(*binary_values(batch["cells"], bins.cell_type)),
+            labels=batch["label"].to_numpy(),
             hashes=batch["hash"].to_numpy(),
-            roles=per_model("roles").astype(np.int8),
-            margins=per_model("margins"),
+            roles=matrix(batch["roles"]),
+            margins=matrix(batch["margins"]),
         )
 
-    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The listed cells of `rows`, end to end, and how many each row has."""
-        starts = self.cell_starts[rows]
-        counts = self.cell_starts[rows + 1] - starts
-        shifts = np.repeat(starts - (np.cumsum(counts) - counts), counts)
-        return self.cells.take(shifts + np.arange(len(shifts))), counts
-
 
 class ModelState(NamedTuple):
     """What a pass needs to know about one model.
 
-    `features` are the numbers of those it may use. The margins stored in the blocks lack `offset` and the finished trees in `recent`. Rows with a gradient
-    below `small_gradient` are thinned by one-side sampling.
+    `features` are the numbers of those it may use. The stored margins lack `offset` and the finished trees in
+    `recent`. Rows with a gradient below `small_gradient` are thinned by one-side sampling.
     """
 
     settings: BoostingSettings
@@ -101,102 +92,134 @@ class ModelState(NamedTuple):
     small_gradient: float
     validate: bool
 
-    def margins(self, block: TrainingBlock, model: int, rows: np.ndarray) -> np.ndarray:
-        margins = block.margins[model, rows] + self.offset
+    def margins(self, batch: TrainingBatch, model: int, rows: np.ndarray) -> np.ndarray:
+        """The margins of `rows` under all finished trees."""
+        margins = batch.margins[rows, model] + self.offset
         for tree in self.recent:
-            margins += tree.value.take(tree.route(block.bins, rows))
+            margins += tree.value.take(tree.route(batch.bins, rows))
         return margins
 
-
-class _Sums(dict):
-    """Complex vectors by key, created on first use."""
-
-    def add(self, key: Key, size: int, positions: np.ndarray, amounts: np.ndarray | complex) -> None:
-        if key not in self:
-            self[key] = np.zeros(size, dtype=complex)
-        np.add.at(self[key], positions, amounts)
+    def drawn_features(self, place: int) -> np.ndarray:
+        """The features that the growing tree at `place` may split on."""
+        draw = np.random.default_rng([self.settings.seed, self.growing[place].round_no])
+        return draw.permutation(self.features)[: max(1, round(self.settings.feature_share * len(self.features)))]
 
 
 @dataclass(frozen=True)
 class TrainingPass:
-    """One scan of the blocks on behalf of all models that are still training, by their number."""
+    """One scan of the training rows on behalf of all models that are still training, by their number."""
 
     bins: Bins
     models: Mapping[int, ModelState]
 
-    def tally(self, blocks: Iterator[TrainingBlock]) -> Iterator[tuple[Key, np.ndarray]]:
-        sums = _Sums()
-        for block in blocks:
+    def run(self, rows: WorkingSet) -> dict[Key, Sums]:
+        """The totals over all rows. A key to which no row added anything is absent."""
+        trees = [tree for state in self.models.values() for tree in state.growing]
+        most_sums = sum(len(tree.open_nodes) * self.bins.cell_count + 2 * tree.size for tree in trees)
+        most_sums += len(self.models) * (_MARGIN_POINTS + _GRADIENT_STEPS + 1)
+        return rows.sum_by_key(self._tally, most_sums, _NODES_PER_PIECE * self.bins.cell_count, self._prune)
+
+    def splits(self, model: int, place: int, histogram: Sums) -> Splits:
+        """The best splits of the open nodes of a growing tree."""
+        state = self.models[model]
+        return best_splits(histogram, self.bins, state.settings, self.bins.brand_feature in state.drawn_features(place))
+
+    def with_current_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with each model's offset and recent trees added to their stored margins."""
+        for stored in batches:
+            batch = TrainingBatch.from_arrow(stored, self.bins)
+            margins = batch.margins.copy()
+            for model, state in self.models.items():
+                rows = np.flatnonzero(batch.roles[:, model] != Role.UNUSED)
+                margins[rows, model] = state.margins(batch, model, rows)
+            column = list_column(margins, np.full(*margins.shape))
+            yield stored.set_column(stored.schema.get_field_index("margins"), "margins", column)
+
+    def _tally(self, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+        tally = Tally()
+        for stored in batches:
+            batch = TrainingBatch.from_arrow(stored, self.bins)
             for model, state in self.models.items():
                 if state.growing:
-                    self._tally_growth(sums, block, model)
+                    self._tally_growth(tally, batch, model)
                 if state.validate:
-                    self._tally_validation(sums, block, model)
-        for key, vector in sums.items():
-            if key[0] == Sum.HISTOGRAM:
-                for slot, histogram in enumerate(vector.reshape(-1, self.bins.cell_count)):
-                    yield (*key, slot), histogram
-            else:
-                yield key, vector
-
-    def conclude(self, key: Key, total: np.ndarray) -> Any:
-        kind, state = key[0], self.models[key[1]]
-        if kind == Sum.HISTOGRAM:
-            features = drawn_features(state.features, state.settings, state.growing[key[2]].round_no)
-            return best_split(total, self.bins, features, state.settings)
-        if kind == Sum.VALIDATION_MARGINS:
-            return _validation_metrics(total.real, total.imag)
-        if kind == Sum.GRADIENT_SIZES:
-            at_or_below = np.cumsum(total.real)
-            return np.searchsorted(at_or_below, (1 - state.settings.top_share) * at_or_below[-1]) / _GRADIENT_GRID
-        return total
-
-    def with_current_margins(self, block: TrainingBlock) -> TrainingBlock:
-        """The block with each model's offset and recent trees added to its stored margins."""
-        margins = block.margins.copy()
-        for model, state in self.models.items():
-            rows = np.flatnonzero(block.roles[model] != Role.UNUSED)
-            margins[model, rows] = state.margins(block, model, rows)
-        return block._replace(margins=margins)
-
-    def _tally_growth(self, sums: _Sums, block: TrainingBlock, model: int) -> None:
-        state, cell_count = self.models[model], self.bins.cell_count
-        rows = np.flatnonzero(block.roles[model] == Role.FIT)
-        labels, hashes, margins = block.labels[rows], block.hashes[rows], state.margins(block, model, rows)
+                    self._tally_validation(tally, batch, model)
+        for key, sums in tally.sums():
+            yield key, self._of_drawn_features(sums, *key[1:]) if key[0] == Sum.HISTOGRAM else sums
+
+    def _tally_growth(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
+        state, rows = self.models[model], np.flatnonzero(batch.roles[:, model] == Role.FIT)
+        labels, hashes, cells = batch.labels[rows], batch.hashes[rows], batch.cells.take(rows)
+        margins = state.margins(batch, model, rows)
         for place, tree in enumerate(state.growing):
-            leaves, chances = tree.route(block.bins, rows), sigmoid(margins)
+            leaves, chances = tree.route(batch.bins, rows), sigmoid(margins)
             if len(tree.open_nodes):
-                slots = np.full(len(tree.left), -1)
-                slots[tree.open_nodes] = np.arange(len(tree.open_nodes))
                 weights = _sample_weights(state, tree.round_no, hashes, np.abs(chances - labels))
-                used = np.flatnonzero((slots[leaves] >= 0) & (weights > 0))
-                cells, counts = block.cells_of(rows[used])
-                sums.add(
-                    (Sum.HISTOGRAM, model, place),
-                    len(tree.open_nodes) * cell_count,
-                    np.repeat(slots[leaves[used]] * cell_count, counts) + cells,
-                    np.repeat(_derivatives(chances[used], labels[used], weights[used]), counts),
-                )
+                key, derivatives = (Sum.HISTOGRAM, model, place), _derivatives(chances, labels, weights)
+                slots = np.where(weights > 0, tree.slots().take(leaves), -1)
+                self._tally_histogram(tally, key, len(tree.open_nodes), slots, cells, derivatives)
             elif place == 0:
-                sums.add((Sum.LEAF_DERIVATIVES, model), len(tree.left), leaves, _derivatives(chances, labels, 1))
-                sums.add((Sum.LEAF_ROWS, model), len(tree.left), leaves, 1 + 0j)
+                tally.add((Sum.LEAF_DERIVATIVES, model), tree.size, leaves, _derivatives(chances, labels, 1))
+                tally.add((Sum.LEAF_ROWS, model), tree.size, leaves, class_pairs(labels))
             margins += tree.value.take(leaves)
         if state.settings.one_side:
-            sizes = (np.abs(sigmoid(margins) - labels) * _GRADIENT_GRID).astype(np.intp)
-            sums.add((Sum.GRADIENT_SIZES, model), _GRADIENT_GRID + 1, sizes, 1 + 0j)
-
-    def _tally_validation(self, sums: _Sums, block: TrainingBlock, model: int) -> None:
-        rows = np.flatnonzero(block.roles[model] == Role.VALIDATION)
-        margins = np.clip(self.models[model].margins(block, model, rows), -_MARGIN_LIMIT, _MARGIN_LIMIT)
-        places = np.rint((margins + _MARGIN_LIMIT) / _MARGIN_STEP).astype(np.intp)
-        by_class = np.where(block.labels[rows] == 1, 1 + 0j, 1j)
-        sums.add((Sum.VALIDATION_MARGINS, model), len(_MARGIN_GRID), places, by_class)
+            sizes = (np.abs(sigmoid(margins) - labels) * _GRADIENT_STEPS).astype(np.intp)
+            tally.add((Sum.GRADIENT_SIZES, model), _GRADIENT_STEPS + 1, sizes, class_pairs(labels))
+
+    def _tally_histogram(
+        self, tally: Tally, key: Key, nodes: int, slots: np.ndarray, cells: CellLists, derivatives: np.ndarray
+    ) -> None:
+        """Add each row's derivatives to its cells in the histogram of its slot; rows of slot -1 add nothing."""
+        used = np.flatnonzero(slots >= 0)
+        if len(used) < _SPARSE_USE * len(slots):
+            slots, cells, derivatives = slots[used], cells.take(used), derivatives.take(used, axis=0)
+        else:
+            derivatives[slots < 0] = 0
+        size, starts = nodes * self.bins.cell_count, np.maximum(slots, 0) * self.bins.cell_count
+        for rows, (own_cells, counts) in cells.chunks(_ROWS_PER_CHUNK):
+            tally.add(key, size, starts[rows].repeat(counts) + own_cells, derivatives[rows].repeat(counts, axis=0))
+
+    def _tally_validation(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
+        rows = np.flatnonzero(batch.roles[:, model] == Role.VALIDATION)
+        margins = np.clip(self.models[model].margins(batch, model, rows), -_MARGIN_LIMIT, _MARGIN_LIMIT)
+        points = np.rint((margins + _MARGIN_LIMIT) / _MARGIN_STEP).astype(np.intp)
+        tally.add((Sum.VALIDATION_MARGINS, model), _MARGIN_POINTS, points, class_pairs(batch.labels[rows]))
+
+    def _of_drawn_features(self, histogram: Sums, model: int, place: int) -> Sums:
+        # The brand always stays, since its cells give each node's total.
+        is_needed = np.zeros(len(self.bins.widths), dtype=bool)
+        is_needed[[*self.models[model].drawn_features(place), self.bins.brand_feature]] = True
+        if is_needed.all():
+            return histogram
+        return histogram.where(np.repeat(is_needed, self.bins.widths).take(histogram.positions % self.bins.cell_count))
+
+    def _prune(self, key: Key, sums: Sums) -> Sums:
+        return decisive_part(sums, self.splits(*key[1:], sums), self.bins) if key[0] == Sum.HISTOGRAM else sums
+
+
+def class_pairs(labels: np.ndarray) -> np.ndarray:
+    """For each row the pair that counts it: (1, 0) for class 0 and (0, 1) for class 1."""
+    return np.eye(2).take(labels, axis=0)
+
+
+def validation_metrics(margin_counts: Sums) -> dict[str, float]:
+    """AUC and mean log loss from the sum of kind `Sum.VALIDATION_MARGINS`."""
+    margins, (zeros, ones) = margin_counts.positions * _MARGIN_STEP - _MARGIN_LIMIT, margin_counts.pairs.T
+    wins = (ones * (np.cumsum(zeros) - zeros / 2)).sum()
+    loss = (ones * np.logaddexp(0, -margins) + zeros * np.logaddexp(0, margins)).sum()
+    return {"auc": float(wins / (ones.sum() * zeros.sum())), "log_loss": float(loss / margin_counts.pairs.sum())}
+
+
+def gradient_cutoff(size_counts: Sums, top_share: float) -> float:
+    """The size of gradient that `top_share` of the rows reach, from the sum of kind `Sum.GRADIENT_SIZES`."""
+    at_or_below = np.cumsum(size_counts.pairs.sum(axis=1))
+    return size_counts.positions[np.searchsorted(at_or_below, (1 - top_share) * at_or_below[-1])] / _GRADIENT_STEPS
 
 
 def _derivatives(chances: np.ndarray, labels: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
-    """Derivatives of the logistic loss in whole steps, so that their sums do not depend on the order."""
+    """Both derivatives of the logistic loss in whole steps, so that their sums do not depend on the order."""
     second = np.maximum(in_steps(chances * (1 - chances) * weights), VALUE_STEP)
-    return in_steps((chances - labels) * weights) + 1j * second
+    return np.column_stack([in_steps((chances - labels) * weights), second])
 
 
 def _sample_weights(state: ModelState, round_no: int, hashes: np.ndarray, gradients: np.ndarray) -> np.ndarray:
@@ -207,10 +230,3 @@ def _sample_weights(state: ModelState, round_no: int, hashes: np.ndarray, gradie
     thinned = np.where(gradients < state.small_gradient, settings.other_share / (1 - settings.top_share), 1.0)
     chances = settings.row_share * thinned
     return (uniform_draws(hashes, settings.seed * 2**32 + round_no) < chances) / chances
-
-
-def _validation_metrics(ones: np.ndarray, zeros: np.ndarray) -> dict[str, float]:
-    """AUC and mean log loss from the rows of each class at each point of the margin grid."""
-    wins = ones @ (np.cumsum(zeros) - zeros / 2)
-    loss = ones @ np.logaddexp(0, -_MARGIN_GRID) + zeros @ np.logaddexp(0, _MARGIN_GRID)
-    return {"auc": float(wins / (ones.sum() * zeros.sum())), "log_loss": float(loss / (ones + zeros).sum())}

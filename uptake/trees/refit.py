@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from uptake.functions.cleaning import BRAND, is_class
+from uptake.functions.arrays import binary_column, binary_values
+from uptake.functions.cleaning import is_class
 from uptake.trees.forest import FeatureBatch, Forest, Tree, sigmoid
 from uptake.trees.growth import newton_step
 from uptake.trees.model import PropensityModel
+from uptake.trees.passes import Sum, class_pairs
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import WorkingSet, task_count
+from uptake.trees.working_set import NO_SUMS, KeyedSums, Tally, task_count, working_set
 
+# Rows are routed through this many trees at a time, which bounds both their size and the work of a pass.
+TREES_PER_ROUTING = 128
 
-class _RoutedBlock(NamedTuple):
-    """A batch of rows: their class, and their leaf in each tree."""
-
-    labels: np.ndarray
-    leaves: np.ndarray
+# A pass over leaf numbers costs about this part of a training pass over the same rows.
+_RELATIVE_WORK = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,47 +38,64 @@ class Refit:
 def refit_leaves(model: PropensityModel, df: DataFrame, label: str, settings: BoostingSettings) -> Refit:
     """Give each tree in turn the Newton step under the refitted trees before it, from rows of class 0 or 1.
 
-    Rows are routed once. Each tree then costs one pass over their leaf numbers, a byte per row and tree.
-    Covers keep their old values, so that a leaf without new rows can still be explained.
+    Rows are routed beforehand, so each tree costs one pass over their leaf numbers: a byte or two per row and
+    tree. Covers keep their old values, so that a leaf without new rows can still be explained.
     """
-    forest, features = model.forest, model.forest.numeric_features
-    leaf_type = np.min_scalar_type(max((len(tree.nodes) for tree in forest.trees), default=0))
-
-    def routed(batch: pa.RecordBatch) -> _RoutedBlock:
-        rows = FeatureBatch.from_arrow(features, batch["values"], batch[BRAND])
-        leaves = np.array([tree.leaves(rows) for tree in forest.trees], dtype=leaf_type)
-        return _RoutedBlock(batch[label].to_numpy().astype(np.int8), leaves)
-
-    model.encoder.check(df)
-    inputs = df.where(is_class(label)).select(
-        label, model.encoder.model_values(df, features).alias("values"), model.encoder.brand()
-    )
-    size = inputs.count()
-    tasks = task_count(df.sparkSession, rows=size, work=size / 10)
-
-    values: list[np.ndarray] = []
-    rows: list[np.ndarray] = []
-    with WorkingSet.of_rows(inputs.repartition(tasks), routed) as blocks:
-        for tree in forest.trees:
-            sums = _subtree_sums(tree, blocks.sum(partial(_leaf_sums, earlier=tuple(values), size=len(tree.nodes))))
-            values.append(newton_step(sums[:, 0] + 1j * sums[:, 1], settings) + 0.0)
-            rows.append(sums[:, 2].astype(np.int64))
-
-    trees = tuple(map(_with_values, forest.trees, values))
-    return Refit(replace(model, forest=Forest(trees)), rows)
+    classed = df.where(is_class(label))
+    size = classed.count()
+    tasks = task_count(df.sparkSession, size, size * _RELATIVE_WORK)
 
-
-def _leaf_sums(blocks: Iterator[_RoutedBlock], earlier: tuple[np.ndarray, ...], size: int) -> np.ndarray:
-    """For each leaf of the tree after those with the `earlier` values: both derivatives and the rows."""
-    sums = np.zeros((size, 3))
-    for labels, leaves in blocks:
-        margins = np.zeros(len(labels))
+    refitted: list[Tree] = []
+    rows: list[np.ndarray] = []
+    for trees in batched(model.forest.trees, TREES_PER_ROUTING):
+        leaf_type, values = np.min_scalar_type(max(len(tree.nodes) for tree in trees)), []
+        routed = _routed_rows(model, classed, label, Forest(tuple(refitted)), trees, leaf_type)
+        with working_set(routed.repartition(tasks)) as stored:
+            for tree in trees:
+                nodes = len(tree.nodes)
+                tally = partial(_leaf_sums, leaf_type=leaf_type, earlier=tuple(values), nodes=nodes)
+                totals = stored.sum_by_key(tally, sums_per_task=2 * nodes, piece_size=nodes)
+                derivatives, by_class = (
+                    _subtree_sums(tree, totals.get((kind,), NO_SUMS).dense(nodes))
+                    for kind in (Sum.LEAF_DERIVATIVES, Sum.LEAF_ROWS)
+                )
+                values.append(newton_step(derivatives, settings) + 0.0)
+                refitted.append(_with_values(tree, values[-1]))
+                rows.append(by_class.sum(axis=1).astype(np.int64))
+    return Refit(replace(model, forest=Forest(tuple(refitted))), rows)
+
+
+def _routed_rows(
+    model: PropensityModel, df: DataFrame, label: str, refitted: Forest, trees: Sequence[Tree], leaf_type: np.dtype
+) -> DataFrame:
+    """Each row's class, its margin under the `refitted` trees, and its leaf in each of `trees`."""
+
+    def route(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
+        leaves = np.array([tree.leaves(batch) for tree in trees], dtype=leaf_type).T
+        return {
+            "label": carried[label].cast(pa.int32()),
+            "margin": refitted.margins(batch),
+            "leaves": binary_column(leaves, np.full(len(batch), len(trees))),
+        }
+
+    return model.map_batches(df, route, "label int, margin double, leaves binary", [label], spread=False)
+
+
+def _leaf_sums(
+    batches: Iterator[pa.RecordBatch], leaf_type: np.dtype, earlier: Sequence[np.ndarray], nodes: int
+) -> KeyedSums:
+    """Derivatives and rows at each leaf of the tree that follows those with the `earlier` node values."""
+    tally = Tally()
+    for batch in batches:
+        leaves = binary_values(batch["leaves"], leaf_type)[0].reshape(len(batch), -1).T
+        labels, margins = batch["label"].to_numpy(), batch["margin"].to_numpy().copy()
         for values, reached in zip(earlier, leaves, strict=False):
             margins += values.take(reached)
-        chances = sigmoid(margins)
-        for column, amounts in enumerate((chances - labels, chances * (1 - chances), None)):
-            sums[:, column] += np.bincount(leaves[len(earlier)], amounts, size)
-    return sums
+        chances, reached = sigmoid(margins), leaves[len(earlier)]
+        derivatives = np.column_stack([chances - labels, chances * (1 - chances)])
+        tally.add((Sum.LEAF_DERIVATIVES,), nodes, reached, derivatives)
+        tally.add((Sum.LEAF_ROWS,), nodes, reached, class_pairs(labels))
+    return tally.sums()
 
 
 def _subtree_sums(tree: Tree, at_leaves: np.ndarray) -> np.ndarray:

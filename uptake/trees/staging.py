@@ -9,33 +9,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.arrays import list_column, run_starts
 from uptake.functions.cleaning import is_class
-from uptake.functions.scores import log_loss
-from uptake.operators.metrics import auc_of_counts, score_counts
+from uptake.operators.batches import apply_to_groups
+from uptake.operators.metrics import auc_of_slices, slice_totals
+from uptake.operators.ordering import SLICE
 from uptake.sources.tables import small_table
-from uptake.trees.forest import FeatureBatch
+from uptake.trees.forest import VALUE_STEP, FeatureBatch
 from uptake.trees.model import PropensityModel
 
+# Slices are as wide as would hold this many rows, were all margins spread evenly over one unit.
+ROWS_PER_SLICE = 500_000
+
+_COUNTS = ("margin", "ones", "zeros")
+_PIECE_SCHEMA = f"round_no int, {SLICE} bigint, margin array<double>, ones array<int>, zeros array<int>"
+
 
 def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataFrame:
-    """For each ``round_no``: the exact ``auc`` and ``log_loss`` of the trees up to it, on rows of class 0 or 1."""
-    trees = model.forest.trees
-    rounds = np.array([tree.round_no for tree in trees], dtype=np.int32)
-
-    def staged_margins(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
-        return {
-            "round_no": np.repeat(rounds, len(batch)),
-            "margin": np.cumsum([tree.outputs(batch) for tree in trees], axis=0).ravel(),
-            "label": np.tile(carried[label].to_numpy(), len(rounds)),
-        }
-
-    staged = model.map_batches(df.where(is_class(label)), staged_margins, "round_no int, margin double, label int", [label])
-    margin, ones, zeros = F.col("score"), F.col("ones"), F.col("zeros")
-    counts = score_counts(staged, ["round_no"], "margin", "label")
-    counts = counts.withColumn("loss", ones * log_loss(margin, 1) + zeros * log_loss(margin, 0))
-    curve = auc_of_counts(counts, ["round_no"], ["loss"])
-    all_rounds = small_table(df.sparkSession, [(tree.round_no,) for tree in trees], "round_no int")
-    return all_rounds.join(curve, "round_no", "left").select("round_no", "auc", (F.col("loss") / (ones + zeros)).alias("log_loss"))
+    """For each ``round_no``: the exact ``auc`` and ``log_loss`` of the trees up to it, on rows of class 0 or 1.
+
+    Every row has a margin per round, so they are shuffled as arrays: one for each batch, round and slice of the
+    margin axis. Slices narrow as the table grows, and each batch counts equal margins once. As trees add whole
+    multiples of `VALUE_STEP`, rows that crowd into a narrow slice must tie, and shrink before the shuffle.
+    """
+    rows, trees = df.where(is_class(label)), model.forest.trees
+    width = max(ROWS_PER_SLICE / max(df.count(), 1), VALUE_STEP)
+
+    def staged_counts(batch: FeatureBatch, carried: pa.RecordBatch) -> pa.RecordBatch:
+        ones, margins, pieces = carried[label].to_numpy(), np.zeros(len(batch)), []
+        for tree in trees:
+            margins += tree.outputs(batch)
+            pieces.append(_cut_into_slices(tree.round_no, width, *_merge_ties(margins, ones, 1 - ones)))
+        return pa.concat_batches(pieces)
+
+    pieces = model.map_batches(rows, staged_counts, _PIECE_SCHEMA, [label])
+    slices = apply_to_groups(pieces, ["round_no", SLICE], _judge_slice, "ones long, zeros long, wins double, loss double")
+    log_loss = F.col("loss") / (F.col("ones") + F.col("zeros"))
+    return (
+        small_table(df.sparkSession, [(tree.round_no,) for tree in trees], "round_no int")
+        .join(auc_of_slices(slices, ["round_no"], ["loss"]), "round_no", "left")
+        .select("round_no", "auc", log_loss.alias("log_loss"))
+    )
+
+
+def _merge_ties(margins: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct margins in ascending order, with the rows of each class at them."""
+    order = np.argsort(margins)
+    starts = run_starts(margins.take(order))
+    return margins.take(order[starts]), *(np.add.reduceat(rows.take(order), starts) for rows in (ones, zeros))
+
+
+def _cut_into_slices(round_no: int, width: float, margins: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    slices = np.floor(margins / width).astype(np.int64)
+    starts = run_starts(slices)
+    lengths = np.diff(starts, append=len(margins))
+    arrays = [list_column(values, lengths) for values in (margins, *(rows.astype(np.int32) for rows in counts))]
+    return pa.record_batch([np.full(len(starts), round_no, np.int32), slices[starts], *arrays], ["round_no", SLICE, *_COUNTS])
+
+
+def _judge_slice(pieces: pa.Table) -> dict[str, list]:
+    margins, ones, zeros = _merge_ties(*(pieces[name].combine_chunks().flatten().to_numpy() for name in _COUNTS))
+    loss = (ones + zeros) * np.log1p(np.exp(-np.abs(margins))) + np.where(margins > 0, zeros, -ones) * margins
+    return {name: [total] for name, total in (slice_totals(ones, zeros) | {"loss": loss.sum()}).items()}
 
 
 def stopping_points(curves: DataFrame, groups: Sequence[str], patience: int) -> DataFrame:

@@ -1,41 +1,28 @@
-"""Rows packed into blocks of numpy arrays, for jobs that pass over the same rows hundreds of times."""
+"""A table that a fit passes over many times, and the sums that one pass makes of it."""
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
-from typing import Any, Generic, TypeVar
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from uptake.session import ship_package
+from uptake.operators.batches import map_batches
 from uptake.sources.storage import scratch_folder
 
-Block = TypeVar("Block")
 Key = tuple[int, ...]
 
-_PICKLED = StructType().add("pickled", BinaryType())
-_SPARSE_VECTOR = (
-    StructType()
-    .add("key", ArrayType(IntegerType()))
-    .add("size", IntegerType())
-    .add("positions", BinaryType())
-    .add("entries", BinaryType())
-)
-
-# Blocks are megabytes each, so the writer must weigh every row before it closes a page or a row group.
-_BLOCK_FILE_OPTIONS = {
-    "parquet.block.size": str(16 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-}
+# A piece of one key's sums. The arrays travel as bytes, which Spark moves without looking at each number.
+_PIECE = pa.schema({"key": pa.list_(pa.int32()), "start": pa.int32(), "positions": pa.binary(), "pairs": pa.binary()})
+_PIECE_SCHEMA = from_arrow_schema(_PIECE)
 
 _MIN_WORK_PER_TASK = 8_192
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -43,6 +30,49 @@ _MAX_ROWS_PER_TASK = 1_000_000
 # No task adds up the partial sums of more than this many others; beyond it they are added in levels.
 FAN_IN = 128
 
+# Up to this many partial sums (20 bytes each) are collected as they are; more are first added up by a shuffle.
+COLLECTED_SUMS = 4_000_000
+
+
+class Sums(NamedTuple):
+    """A pair of sums for each of some ascending positions. At all other positions both are zero."""
+
+    positions: np.ndarray
+    pairs: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> Sums:
+        return Sums(self.positions.compress(is_kept), self.pairs.compress(is_kept, axis=0))
+
+    def dense(self, size: int) -> np.ndarray:
+        pairs = np.zeros((size, 2))
+        pairs[self.positions] = self.pairs
+        return pairs
+
+
+NO_SUMS = Sums(np.empty(0, dtype=np.int32), np.empty((0, 2)))
+
+KeyedSums = Iterable[tuple[Key, Sums]]
+
+
+class Tally:
+    """Adds up pairs of doubles by key and position within one task."""
+
+    def __init__(self):
+        self._tables: dict[Key, np.ndarray] = {}
+
+    def add(self, key: Key, size: int, positions: np.ndarray, pairs: np.ndarray) -> None:
+        """Add each pair at its position, which lies below `size` and may repeat."""
+        # Stored as one complex number, a pair costs one scattered write instead of two.
+        if key not in self._tables:
+            self._tables[key] = np.zeros(size, dtype=complex)
+        np.add.at(self._tables[key], positions, pairs.view(complex).ravel())
+
+    def sums(self) -> KeyedSums:
+        """The sums in the order of their keys."""
+        for key, table in sorted(self._tables.items()):
+            positions = np.flatnonzero(table != 0)
+            yield key, Sums(positions.astype(np.int32), table.take(positions).view(float).reshape(-1, 2))
+
 
 def task_count(spark: SparkSession, rows: int, work: float) -> int:
     """How many tasks a pass is worth: few while starting one costs more than its share of `work`, then more.
@@ -53,103 +83,86 @@ def task_count(spark: SparkSession, rows: int, work: float) -> int:
     return max(2, wanted, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-class WorkingSet(Generic[Block]):
-    """A cached table with one block per row.
+@contextmanager
+def working_set(df: DataFrame) -> Iterator[WorkingSet]:
+    """Compute `df` once, and keep it cached for as long as the block lasts.
 
-    It is backed by files in the shared folder, so losing an executor costs a re-read of its blocks and no
-    recomputation. Use it in a ``with`` block, which frees the cache and the files.
+    The cache is backed by a table in the shared folder, so losing an executor costs a re-read of its rows.
     """
+    spark = df.sparkSession
+    with scratch_folder(spark, "working-set") as folder:
+        df.write.mode("append").parquet(folder)
+        rows = spark.read.schema(df.schema).parquet(folder)
+        tasks = len(rows.inputFiles())
+        try:
+            yield WorkingSet(rows.persist(), tasks)
+        finally:
+            rows.unpersist()
 
-    def __init__(self, source: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]]):
-        spark = source.sparkSession
-        ship_package(spark)
-        with ExitStack() as resources:
-            folder = resources.enter_context(scratch_folder(spark, "blocks"))
-            blocks = source.mapInArrow(lambda batches: _pickled(to_blocks(batches)), _PICKLED)
-            blocks.write.mode("append").options(**_BLOCK_FILE_OPTIONS).parquet(folder)
-            stored = spark.read.schema(_PICKLED).parquet(folder)
-            self._tasks = len(stored.inputFiles())
-            self._blocks = stored.persist()
-            resources.callback(self._blocks.unpersist)
-            self._resources = resources.pop_all()
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, make_block: Callable[[pa.RecordBatch], Block]) -> WorkingSet[Block]:
-        """One block for each Arrow batch of `rows`."""
-        return cls(rows, lambda batches: map(make_block, batches))
-
-    def changed(self, change: Callable[[Block], Block]) -> WorkingSet[Block]:
-        """A new set, independent of this one, with every block changed."""
-        return WorkingSet(self._blocks, lambda batches: map(change, _unpickled(batches)))
-
-    def __enter__(self) -> WorkingSet[Block]:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._resources.close()
-
-    def sum(self, tally: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
-        """One pass without a shuffle: add up the small array that `tally` makes of each task's blocks."""
-        partial = self._blocks.mapInArrow(lambda batches: _pickled([tally(_unpickled(batches))]), _PICKLED)
-        return sum((pickle.loads(row.pickled) for row in partial.collect()), start=tally(iter(())))
+
+@dataclass(frozen=True)
+class WorkingSet:
+    """Cached rows, and about how many tasks a pass over them takes."""
+
+    rows: DataFrame
+    tasks: int
 
     def sum_by_key(
         self,
-        tally: Callable[[Iterator[Block]], Iterable[tuple[Key, np.ndarray]]],
-        conclude: Callable[[Key, np.ndarray], Any],
-    ) -> dict[Key, Any]:
-        """One pass: add up keyed complex vectors over all blocks and return a conclusion for each key.
-
-        `tally` sums the blocks of one task. Only the non-zero entries are shuffled, by key; `conclude` runs
-        on the executors too, so that only its small results are collected.
+        tally: Callable[[Iterator[pa.RecordBatch]], KeyedSums],
+        sums_per_task: int,
+        piece_size: int,
+        prune: Callable[[Key, Sums], Sums] = lambda key, sums: sums,
+    ) -> dict[Key, Sums]:
+        """One pass: add up what `tally` makes of each task's rows, which is at most `sums_per_task` pairs.
+
+        Sums are shuffled in pieces of `piece_size` positions, so a large key is shared among many tasks. `prune`
+        sees whole pieces once they are complete, and may drop what is not worth collecting.
         """
 
         def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _sparse(tally(_unpickled(batches)))
+            return _as_pieces(tally(batches), piece_size)
+
+        def adding_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_pieces(_added(pieces, piece_size), piece_size)
 
-        def conclude_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pickled([{key: conclude(key, total) for key, total in _summed(batches).items()}])
+        def pruning_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_pieces(((key, prune(key, sums)) for key, sums in _added(pieces, piece_size)), piece_size)
 
-        partial, senders = self._blocks.mapInArrow(tally_task, _SPARSE_VECTOR), self._tasks
+        pieces, senders = map_batches(self.rows, tally_task, _PIECE_SCHEMA), self.tasks
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
-            salted = partial.withColumn("salt", F.spark_partition_id() % senders)
-            partial = salted.repartition(self._tasks, "key", "salt").mapInArrow(_combine_task, _SPARSE_VECTOR)
-        concluded = partial.repartition(min(self._tasks, FAN_IN), "key").mapInArrow(conclude_task, _PICKLED)
-        return {key: result for row in concluded.collect() for key, result in pickle.loads(row.pickled).items()}
-
-
-def _pickled(items: Iterable) -> Iterator[pa.RecordBatch]:
-    for item in items:
-        yield pa.RecordBatch.from_pydict({"pickled": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
-
-
-def _unpickled(batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for batch in batches:
-        for item in batch["pickled"]:
-            yield pickle.loads(item.as_buffer())
-
-
-def _sparse(vectors: Iterable[tuple[Key, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for key, vector in vectors:
-        positions = np.flatnonzero(vector != 0).astype(np.int32)
-        rows.append((key, len(vector), positions.tobytes(), vector[positions].tobytes()))
-    if rows:
-        types = (pa.list_(pa.int32()), pa.int32(), pa.binary(), pa.binary())
-        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), _SPARSE_VECTOR.names)
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> dict[Key, np.ndarray]:
-    totals: dict[Key, np.ndarray] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            key = tuple(row["key"])
-            if key not in totals:
-                totals[key] = np.zeros(row["size"], dtype=complex)
-            np.add.at(totals[key], np.frombuffer(row["positions"], np.int32), np.frombuffer(row["entries"], complex))
-    return totals
-
-
-def _combine_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _sparse(_summed(batches).items())
+            salted = pieces.withColumn("salt", F.spark_partition_id() % senders)
+            pieces = map_batches(salted.repartition(self.tasks, "key", "start", "salt"), adding_task, _PIECE_SCHEMA)
+        if senders * sums_per_task > COLLECTED_SUMS:
+            by_piece = pieces.repartition(min(self.tasks, FAN_IN), "key", "start")
+            pieces = map_batches(by_piece, pruning_task, _PIECE_SCHEMA)
+        return dict(_added(pieces.toArrow().to_batches(), piece_size))
+
+
+def _as_pieces(keyed: KeyedSums, piece_size: int) -> Iterator[pa.RecordBatch]:
+    pieces = []
+    for key, (positions, pairs) in keyed:
+        starts = np.arange(0, positions.max(initial=-1) + 1, piece_size, dtype=np.int32)
+        cuts = np.searchsorted(positions, starts[1:])
+        pieces += [
+            {"key": key, "start": start, "positions": (own - start).tobytes(), "pairs": own_pairs.tobytes()}
+            for start, own, own_pairs in zip(starts, np.split(positions, cuts), np.split(pairs, cuts), strict=False)
+            if len(own)
+        ]
+    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+
+
+def _added(pieces: Iterable[pa.RecordBatch], piece_size: int) -> KeyedSums:
+    tally = Tally()
+    for batch in pieces:
+        for key, start, positions, pairs in zip(*(batch[name] for name in _PIECE.names), strict=True):
+            tally.add(
+                (*key.as_py(), start.as_py()),
+                piece_size,
+                np.frombuffer(positions.as_buffer(), np.int32),
+                np.frombuffer(pairs.as_buffer()).reshape(-1, 2),
+            )
+    for key, parts in groupby(tally.sums(), key=lambda part: part[0][:-1]):
+        shifted = [(sums.positions + start, sums.pairs) for (*_, start), sums in parts]
+        yield key, Sums(*map(np.concatenate, zip(*shifted, strict=True)))

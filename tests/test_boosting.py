@@ -108,7 +108,6 @@ def test_trees_do_not_depend_on_layout_merge_levels_rewrites_or_company(table, m
     monkeypatch.setattr(boosting, "task_count", lambda *_, **__: 7)
     monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 2)
     monkeypatch.setattr(working_set, "FAN_IN", 3)
-    monkeypatch.setattr(working_set, "COLLECTED_SUMS", 0)
     fits = [Fit(SMALL, rows=F.col("noise") > 5), Fit(settings)]
     assert TRAINER.train_together(table.repartition(5, "noise"), fits)[1].model.forest == alone.forest
 

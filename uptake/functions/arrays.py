@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Transposing this many lines at a time keeps them in the processor's cache.
+_LINES_PER_STRIP = 256
+
 
 def matrix(arrays: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with a line per row. Null becomes NaN."""
@@ -13,10 +16,20 @@ def matrix(arrays: pa.ListArray) -> np.ndarray:
     return flat.reshape(len(arrays), len(flat) // max(len(arrays), 1))
 
 
-def filled_matrix(arrays: pa.ListArray) -> np.ndarray:
-    """Like `matrix`, reading null and NaN as 0."""
-    values = matrix(arrays)
-    return np.where(np.isnan(values), 0.0, values)
+def transposed(values: np.ndarray) -> np.ndarray:
+    """A copy of a matrix with its axes swapped, stored line by line."""
+    result = np.empty(values.shape[::-1], values.dtype)
+    source, target = (values, result.T) if len(values) >= len(result) else (values.T, result)
+    for start in range(0, len(source), _LINES_PER_STRIP):
+        target[start : start + _LINES_PER_STRIP] = source[start : start + _LINES_PER_STRIP]
+    return result
+
+
+def filled_columns(arrays: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with a line per position, reading null and NaN as 0."""
+    columns = transposed(matrix(arrays))
+    np.putmask(columns, np.isnan(columns), 0.0)
+    return columns
 
 
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -31,9 +31,10 @@ def class_from_label(raw: Column) -> Column:
     """The int that a label holds, or null.
 
     Text must be an optional sign and ASCII digits between optional spaces. The cast alone would also
-    accept tabs and control characters around them.
+    accept tabs and control characters around them. The two usual values are spared the pattern match.
     """
-    is_clean = (F.typeof(raw) != "string") | raw.cast("string").rlike(r"\A *[+-]?[0-9]+ *\z")
+    text = raw.cast("string")
+    is_clean = (F.typeof(raw) != "string") | text.isin("0", "1") | text.rlike(r"\A *[+-]?[0-9]+ *\z")
     return F.when(is_clean, raw.try_cast("int"))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.functions.arrays import filled_columns
 from uptake.functions.cleaning import BRAND, MINOR_BRAND, UNKNOWN_BRAND, normalized_brand, zero_filled_sql
 from uptake.functions.sql import double_array, doubles_sql, quoted, strings
 from uptake.operators.cells import filled_cells
@@ -15,21 +17,34 @@ from uptake.operators.ordering import top_rows
 from uptake.operators.prepare import require_columns, require_numeric
 from uptake.sources.schemas import RAW_BRAND
 
+# So many rows are enough to show that most amounts and counters have too many values to be categories.
+ROWS_GLANCED_AT = 2000
+
 
 def few_valued_features(df: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[float]]:
     """The filled values of each feature that has at most `limit`: zero first, then the others ascending.
 
-    Zero comes first so that numbering leaves a sparse row sparse. No more than ``limit + 1`` values of a
-    feature are ever brought together; that is enough to tell that it has too many.
+    Zero comes first so that numbering leaves a sparse row sparse. The result is exact for the whole table, yet no
+    more than ``limit + 1`` values of a feature are ever brought together, as that shows it has too many.
     """
-    lowest = top_rows(filled_cells(df, features).distinct(), ["position"], ["value"], limit + 1)
+    candidates = _not_ruled_out(df, features, limit)
+    lowest = top_rows(filled_cells(df, candidates).distinct(), ["position"], ["value"], limit + 1)
     listed = lowest.groupBy("position").agg(F.collect_list("value").alias("values"))
     return {
-        features[position]: sorted(values, key=lambda value: (value != 0, value))
+        candidates[position]: sorted(values, key=lambda value: (value != 0, value))
         for position, values in sorted(listed.where(F.size("values") <= limit).collect())
     }
 
 
+def _not_ruled_out(df: DataFrame, features: Sequence[str], limit: int) -> list[str]:
+    """A feature with too many values in some rows has too many in all, so the full scan need not read it."""
+    glance = df.select(double_array(map(quoted, features))).limit(ROWS_GLANCED_AT).toArrow()
+    if not len(glance):
+        return list(features)
+    columns = filled_columns(glance.column(0).combine_chunks())
+    return [name for name, values in zip(features, columns, strict=True) if len(np.unique(values)) <= limit]
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Turns raw subscriber columns into the numbers that a model reads, with built-in expressions only.

@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.arrays import run_starts
+from uptake.operators.batches import apply_to_groups
 from uptake.operators.ordering import SLICE, running_totals, sliced, total_of_earlier_slices
 
 
@@ -68,6 +71,14 @@ def auc_of_counts(counts: DataFrame, groups: Sequence[str], summed: Sequence[str
     return auc_of_slices(slices, groups, summed)
 
 
+def merge_ties(scores: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct scores in ascending order, with the rows of each class at them."""
+    order = np.argsort(scores)
+    ascending = scores[order]
+    starts = run_starts(ascending)
+    return ascending[starts], np.add.reduceat(ones[order], starts), np.add.reduceat(zeros[order], starts)
+
+
 def slice_totals(ones: np.ndarray, zeros: np.ndarray) -> dict[str, float]:
     """A row for `auc_of_slices`, from the rows of each class at a slice's ascending scores."""
     return {"ones": ones.sum(), "zeros": zeros.sum(), "wins": (ones * (np.cumsum(zeros) - zeros / 2)).sum()}
@@ -85,14 +96,31 @@ def auc_of_slices(slices: DataFrame, groups: Sequence[str], summed: Sequence[str
 
 
 def rolling_auc(df: DataFrame, groups: Sequence[str], day: str, score: str, label: str, days: int) -> DataFrame:
-    """For each ``end_day`` on which a group has rows: `auc` of its rows of the last `days` days, pooled."""
-    daily = score_counts(df, [*groups, day], score, label)
-    periods = (
-        daily.withColumn("end_day", F.explode(F.array(*(F.date_add(day, ahead) for ahead in range(days)))))
-        .groupBy(*groups, "end_day", "score")
-        .agg(*_sums("ones", "zeros"), F.count_if(F.col("end_day") == F.col(day)).alias("on_end_day"))
-    )
-    pooled = auc_of_counts(periods, [*groups, "end_day"], ["on_end_day"])
+    """For each ``end_day`` on which a group has rows: `auc` of its rows of the last `days` days, pooled.
+
+    The scores are sliced once for all periods, so the shuffles do not grow with `days`.
+    """
+
+    def totals_by_period(counts: pa.Table) -> dict[str, Sequence]:
+        counts = counts.sort_by(day)
+        day_nos = counts[day].cast(pa.int32()).to_numpy()
+        scores, ones, zeros = (counts[name].to_numpy() for name in ("score", "ones", "zeros"))
+        end_days = np.unique(np.unique(day_nos)[:, None] + np.arange(days, dtype=np.int32))
+        starts, ends = day_nos.searchsorted([end_days - days, end_days], side="right")
+        totals = [
+            slice_totals(*merge_ties(scores[period], ones[period], zeros[period])[1:])
+            for period in map(slice, starts, ends)
+        ]
+        return {
+            "end_day": pa.array(end_days).cast(pa.date32()),
+            "on_end_day": np.isin(end_days, day_nos).astype(np.int64),
+            **pa.Table.from_pylist(totals).to_pydict(),
+        }
+
+    daily = sliced(score_counts(df, [*groups, day], score, label), groups, ["score"])
+    schema = "end_day date, on_end_day bigint, ones bigint, zeros bigint, wins double"
+    slices = apply_to_groups(daily, [*groups, SLICE], totals_by_period, schema)
+    pooled = auc_of_slices(slices, [*groups, "end_day"], ["on_end_day"])
     return pooled.where(F.col("on_end_day") > 0).drop("on_end_day")
 
 

@@ -20,7 +20,8 @@ _IS_ROW = "_is_row"
 def sliced(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add `SLICE`, a number that never falls along the order; rows that tie share a slice.
 
-    The cuts come from a sample and differ between evaluations, so use the result once or store it.
+    Spark finds the cuts by sampling `df`. That runs its last stage twice, so store a costly `df` first, and it
+    gives other cuts each time, so use the result once or store it too.
     """
     return df.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 

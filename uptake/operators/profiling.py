@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.arrays import filled_matrix
+from uptake.functions.arrays import filled_columns
+from uptake.functions.cleaning import is_class
 from uptake.functions.sql import double_array, quoted
 from uptake.operators.batches import map_batches
-from uptake.operators.cells import cells, feature_name, row_per_feature
+from uptake.operators.cells import cells, feature_name, filled_cells, row_per_feature
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,14 +38,32 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row_per_feature(profile, columns).fillna(0, ["n_null", "n_nan", "n_zero"])
 
 
-def _fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two 64-bit hashes of a whole row. They include where its nulls are, which the hash function would skip."""
-    values = ", ".join(map(quoted, columns))
-    null_masks = ", ".join(
-        " + ".join(f"nvl2({quoted(name)}, 0, {1 << bit})" for bit, name in enumerate(names))
-        for names in batched(columns, 8)
+def usage_by_class(df: DataFrame, counters: Sequence[str], label: str) -> DataFrame:
+    """For each counter: ``n_rows``, those above zero (``n_users``), and the ``class_1_rate`` of users with a class."""
+    known_class = F.when(is_class(label), F.col(label)).alias("class")
+    counts = (
+        filled_cells(df.select(known_class, *map(quoted, counters)), counters, ["class"])
+        .where(F.col("value") > 0)
+        .groupBy("position")
+        .agg(F.count("*").alias("n_users"), F.avg("class").alias("class_1_rate"))
     )
-    return [F.expr(f"xxhash64({seed}, xxhash64({null_masks}), {values})").alias(f"_hash_{seed}") for seed in (1, 2)]
+    n_rows = df.select(F.count("*")).scalar()
+    return row_per_feature(counts, counters).fillna(0, ["n_users"]).withColumn("n_rows", n_rows)
+
+
+def _fingerprints(df: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The `carried` columns and two 64-bit hashes of the whole row.
+
+    Columns of one type are hashed as an array, which keeps the generated code small. The hash function skips
+    nulls, so their places are hashed as well.
+    """
+    by_type = defaultdict(list)
+    for name, kind in df.dtypes:
+        by_type[kind].append(quoted(name))
+    lists = [[f"isnull({quoted(name)})" for name in df.columns], *by_type.values()]
+    arrays = {f"_array_{no}": F.expr(f"array({', '.join(items)})") for no, items in enumerate(lists)}
+    hashes = [F.xxhash64(F.lit(seed), *arrays).alias(f"_hash_{seed}") for seed in (1, 2)]
+    return df.withColumns(arrays).select(*carried, *hashes)
 
 
 def repeated_keys(df: DataFrame, key: str, label: str) -> DataFrame:
@@ -53,7 +72,7 @@ def repeated_keys(df: DataFrame, key: str, label: str) -> DataFrame:
     Rows are told apart by a 128-bit fingerprint, so a few bytes per row are shuffled instead of hundreds of
     columns. The fingerprint also spreads the versions of a frequent key over all tasks.
     """
-    prints = df.select(key, label, *_fingerprint(df.columns))
+    prints = _fingerprints(df, [key, label])
     has_class = [F.bool_or(F.col(label).eqNullSafe(value)) for value in (0, 1)]
     return (
         prints.groupBy(prints.columns)
@@ -81,7 +100,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, sums, products = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
         for batch in batches:
-            values = filled_matrix(batch["values"]) - origin
+            values = filled_columns(batch["values"]).T - origin
             rows, sums, products = rows + len(values), sums + values.sum(axis=0), products + values.T @ values
         if rows:
             yield pa.RecordBatch.from_pydict(

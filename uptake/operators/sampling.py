@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.hashing import key_bucket, key_in_share
+from uptake.functions.hashing import key_in_share
 from uptake.functions.scores import probability_of
 from uptake.operators.ordering import ranked
 
@@ -63,7 +63,7 @@ class Sampling:
 
 def fold_of(key: str, folds: int, seed: int) -> Column:
     """The key's cross-validation fold, from 0."""
-    return (key_bucket(key, f"fold-{seed}") % folds).cast("int")
+    return F.pmod(F.xxhash64(F.lit(f"fold-{seed}"), key), F.lit(folds)).cast("int")
 
 
 def split_rows(df: DataFrame, test_share: float, seed: int) -> DataFrame:

@@ -89,27 +89,14 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_app_drop_list(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
     """Find the apps that too few subscribers use to be worth a feature, next to today's drop list."""
     visits = [f"app{app}" for app in APPS]
-    is_user = F.col("value") > 0
-    usage = (
-        filled_cells(Inputs(spark, data_dir).labeled, visits, ["label"])
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_user).alias("n_users"),
-            F.avg(F.when(is_user & is_class("label"), F.col("label"))).alias("class_1_rate"),
-        )
-    )
-    return (
-        row_per_feature(usage, visits)
-        .fillna(0, ["n_rows", "n_users"])
-        .select(
-            F.replace("feature", F.lit("app")).cast("int").alias("app_no"),
-            "n_users",
-            F.try_divide("n_users", "n_rows").alias("user_share"),
-            "class_1_rate",
-            (100 * F.col("n_users") < min_percent * F.col("n_rows")).alias("propose_drop"),
-            F.col("feature").isin(*LABEL_JOB.table.dropped).alias("dropped_now"),
-        )
+    usage = profiling.usage_by_class(Inputs(spark, data_dir).labeled, visits, "label")
+    return usage.select(
+        F.replace("feature", F.lit("app")).cast("int").alias("app_no"),
+        "n_users",
+        F.try_divide("n_users", "n_rows").alias("user_share"),
+        "class_1_rate",
+        (100 * F.col("n_users") < min_percent * F.col("n_rows")).alias("propose_drop"),
+        F.col("feature").isin(*LABEL_JOB.table.dropped).alias("dropped_now"),
     )
 
 

@@ -12,6 +12,7 @@ from uptake.operators.sampling import balance_by_stage, one_side_sample, split_r
 from uptake.plans.inputs import LABEL_MODEL, Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
 from uptake.sources.schemas import KEY
+from uptake.sources.storage import cut_lineage
 from uptake.sources.versions import VersionedFolder
 
 
@@ -61,7 +62,6 @@ def gradient_one_side_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick rows for the saved label model's next round: its worst fifth, and a reweighted sample of the rest."""
     inputs, boosting = Inputs(spark, data_dir), FLAG_JOB.boosting
     scored = inputs.saved_model(LABEL_MODEL).transform(inputs.labeled.where(is_class("label")))
-    sample = one_side_sample(
-        scored.select(KEY, "label", "margin"), KEY, "label", boosting.top_share, boosting.other_share, boosting.seed
-    )
+    margins = cut_lineage(scored.select(KEY, "label", "margin"))
+    sample = one_side_sample(margins, KEY, "label", boosting.top_share, boosting.other_share, boosting.seed)
     return sample.drop("margin")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptake.functions.arrays import binary_column
+from uptake.functions.arrays import binary_column, transposed
 from uptake.functions.cleaning import BRAND
 from uptake.operators.batches import map_batches
 from uptake.trees.forest import FeatureBatch
@@ -48,8 +48,13 @@ class Bins:
         """The number under which the brand follows the numeric features."""
         return len(self.features)
 
+    def slots_and_cells(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which histogram, and which of its cells, each position in a row of histograms stands for."""
+        slots = positions.astype(np.intp) // self.cell_count
+        return slots, positions - slots * self.cell_count
+
     def feature_of(self, cells: np.ndarray) -> np.ndarray:
-        return np.repeat(np.arange(len(self.widths), dtype=np.int32), self.widths).take(cells)
+        return np.repeat(np.arange(len(self.widths)), self.widths)[cells]
 
     def edges(self, feature: int) -> np.ndarray:
         return self._upper_edges[self.first_cells[feature] : self.first_cells[feature + 1] - 1]
@@ -59,8 +64,8 @@ class Bins:
         bins = np.empty((len(self.widths), len(batch)), dtype=np.uint8)
         for feature, name in enumerate(self.features):
             bins[feature] = np.searchsorted(self.edges(feature), batch.columns[name], side="right")
-        bins[-1] = np.array([self.brands.index(name) for name in batch.brand_names])[batch.columns[BRAND]]
-        return np.ascontiguousarray(bins.T)
+        bins[-1] = batch.columns[BRAND]
+        return transposed(bins)
 
 
 def fit_bins(rows: DataFrame, size: int, features: Sequence[str], brands: Sequence[str], max_bins: int) -> Bins:
@@ -110,7 +115,7 @@ def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row_bins = bins.assign(FeatureBatch.from_arrow(bins.features, batch["values"], batch[BRAND]))
+            row_bins = bins.assign(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
             is_listed = np.ones(row_bins.shape, dtype=bool)
             is_listed[:, :-1] = row_bins[:, :-1] != bins.zero_bins
             cells = (row_bins + bins.first_cells.astype(bins.cell_type))[is_listed]

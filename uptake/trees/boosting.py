@@ -1,8 +1,8 @@
 """Training boosted trees as a series of Spark aggregations.
 
 The training rows are binned once into a cached table. In each pass every task sums loss derivatives over its own
-rows, a shuffle adds the sums up node by node, and only what decides the splits is collected. Passes are the cost
-that matters on a cluster, so each does as much as it can:
+rows, a shuffle adds the sums up node by node, and the receiving tasks choose the splits, which are all that is
+collected. Passes are the cost that matters on a cluster, so each does as much as it can:
 
 * Models that train on the same table (folds, segments, candidate settings) share their passes.
 * Trees overlap. A new tree starts in every pass and sees the trees before it as far as they have grown, which
@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -32,9 +32,9 @@ from uptake.trees.binning import Bins, binned_rows, fit_bins
 from uptake.trees.forest import Forest, Tree
 from uptake.trees.growth import BinnedTree, in_steps, newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import ModelState, Role, Sum, TrainingPass, gradient_cutoff, validation_metrics
+from uptake.trees.passes import Findings, ModelState, Role, Sum, TrainingPass
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import NO_SUMS, Key, Sums, WorkingSet, task_count, working_set
+from uptake.trees.working_set import WorkingSet, task_count, working_set
 
 logger = logging.getLogger(__name__)
 
@@ -100,9 +100,9 @@ class Trainer:
         rows, takes_part = self._rows(df, fits), F.array_max("roles") > Role.UNUSED.value
         census = _Census.of(rows, takes_part)
         bins = fit_bins(rows, census.all_rows, self.encoder.features, self.encoder.possible_brands(), self.max_bins)
-        work = sum(count for (_, role, _), count in census.rows.items() if role == Role.FIT)
+        work = sum(sum(census.by_class(no, Role.FIT)) * fit.settings.max_depth for no, fit in enumerate(fits))
         tasks = task_count(df.sparkSession, census.taking_part, work)
-        with working_set(binned_rows(rows.where(takes_part), bins).repartition(tasks)) as stored:
+        with working_set(binned_rows(rows.where(takes_part), bins).repartition(tasks), tasks) as stored:
             yield TrainingSet(self.encoder, bins, stored, census)
 
     def _rows(self, df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -143,6 +143,10 @@ class _Census:
         taking_part = sum(count for label, count in by_label if label is not None)
         return cls(sum(count for _, count in by_label), taking_part, counts)
 
+    def by_class(self, model: int, role: Role) -> tuple[int, int]:
+        """The rows of class 0 and of class 1 that have `role` for the model."""
+        return self.rows[model, role, 0], self.rows[model, role, 1]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -166,15 +170,14 @@ class TrainingSet:
                     current = map_batches(stored.rows, self._pass(active).with_current_margins, stored.rows.schema)
                     # The previous rewrite is freed as soon as this one is stored.
                     with rewritten.pop_all():
-                        stored = rewritten.enter_context(working_set(current))
+                        stored = rewritten.enter_context(working_set(current, stored.tasks))
                     for run in active:
                         run.margins_rewritten()
                 for run in active:
                     run.plant()
-                training_pass = self._pass(active)
-                totals = training_pass.run(stored)
+                findings = self._pass(active).run(stored)
                 for run in active:
-                    run.advance(training_pass, totals)
+                    run.advance(findings[run.index])
         return [run.result() for run in runs]
 
     def _pass(self, runs: Sequence[_Run]) -> TrainingPass:
@@ -186,12 +189,12 @@ class _Run:
 
     def __init__(self, index: int, fit: Fit, training_set: TrainingSet):
         self.index, self._fit, self._settings = index, fit, fit.settings
-        self._bins, self._encoder, census = training_set.bins, training_set.encoder, training_set.census.rows
+        self._bins, self._encoder = training_set.bins, training_set.encoder
         names = [*self._bins.features, BRAND]
         self._features = np.flatnonzero([fit.features is None or name in fit.features for name in names])
-        ones, zeros = census[index, Role.FIT, 1], census[index, Role.FIT, 0]
+        zeros, ones = training_set.census.by_class(index, Role.FIT)
         self._rounds = fit.settings.rounds if ones + zeros else 0
-        self._can_validate = all(census[index, Role.VALIDATION, label] for label in (0, 1))
+        self._can_validate = all(training_set.census.by_class(index, Role.VALIDATION))
         # A fresh model starts from the log odds of its rows, which end up in the outputs of its first tree.
         self._prior = 0.0 if fit.start.trees else float(in_steps(math.log((ones + 0.5) / (zeros + 0.5))))
 
@@ -250,27 +253,23 @@ class _Run:
         if started < self._rounds and len(self._growing) < self._settings.trees_in_flight:
             self._growing.append(BinnedTree.seedling(self._fit.start.last_round + started + 1, self._bins))
 
-    def advance(self, training_pass: TrainingPass, totals: Mapping[Key, Sums]) -> None:
-        """Take in the totals of a pass."""
-        if self._needs_validation:
-            metrics = validation_metrics(totals[Sum.VALIDATION_MARGINS, self.index])
-            self._history.append({"round_no": self._finished[-1].round_no, **metrics})
+    def advance(self, findings: Findings) -> None:
+        """Take in what a pass found."""
+        if findings.validation:
+            self._history.append({"round_no": self._finished[-1].round_no, **findings.validation})
             logger.debug("model %d: %s", self.index, self._history[-1])
-        if (Sum.GRADIENT_SIZES, self.index) in totals and len(self._finished) * self._settings.learning_rate >= 1:
-            self._small_gradient = gradient_cutoff(totals[Sum.GRADIENT_SIZES, self.index], self._settings.top_share)
-
-        for place, tree in enumerate(self._growing):
-            if len(tree.open_nodes):
-                histogram = totals.get((Sum.HISTOGRAM, self.index, place), NO_SUMS)
-                self._growing[place] = tree.deepened(training_pass.splits(self.index, place, histogram), self._settings)
-
-        if (Sum.LEAF_ROWS, self.index) in totals:
-            self._finish_oldest(totals)
-
-    def _finish_oldest(self, totals: Mapping[Key, Sums]) -> None:
-        tree = self._growing.pop(0)
-        derivatives = tree.subtree_sums(totals[Sum.LEAF_DERIVATIVES, self.index].dense(tree.size))
-        covers = tree.subtree_sums(totals[Sum.LEAF_ROWS, self.index].dense(tree.size).sum(axis=1))
+        if len(self._finished) * self._settings.learning_rate >= 1:
+            self._small_gradient = findings.small_gradient
+        self._growing = [
+            tree.deepened(findings.splits[place], self._settings) if place in findings.splits else tree.closed()
+            for place, tree in enumerate(self._growing)
+        ]
+        if findings.leaf_sums:
+            self._finish(self._growing.pop(0), findings)
+
+    def _finish(self, tree: BinnedTree, findings: Findings) -> None:
+        derivatives = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_DERIVATIVES].dense(tree.size))
+        covers = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_ROWS].dense(tree.size).sum(axis=1))
         tree = tree._replace(value=in_steps(newton_step(derivatives, self._settings)))
         self._recent.append(tree)
         self._finished.append(tree.exported(self._bins, covers, 0.0 if self._finished else self._prior))

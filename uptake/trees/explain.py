@@ -26,9 +26,9 @@ def path_contributions(forest: Forest, batch: FeatureBatch) -> np.ndarray:
             for step in steps:
                 parent, child = tree.nodes[step.parent_no], tree.nodes[step.child_no]
                 credit_at_leaf[parent.feature][leaf_no] += child.node_value - parent.node_value
-        leaves = tree.leaves(batch).astype(np.intp)
+        leaves = tree.leaves(batch)
         for feature, credits in credit_at_leaf.items():
-            contributions[feature] += credits.take(leaves)
+            contributions[feature] += credits[leaves]
     return np.array(list(contributions.values())).reshape(len(contributions), len(batch))
 
 
@@ -99,7 +99,7 @@ def _add_tree_attributions(tree: Tree, batch: FeatureBatch, attributions: Mappin
         table = tree.nodes[leaf_no].node_value * _leaf_shapley_table(np.array(list(shares.values())))
         pattern = sum(passed * np.uint16(1 << bit) for bit, passed in enumerate(passes.values())).astype(np.intp)
         for feature, by_pattern in zip(shares, table, strict=True):
-            np.add(attributions[feature], by_pattern.take(pattern), out=attributions[feature])
+            np.add(attributions[feature], by_pattern[pattern], out=attributions[feature])
 
 
 def shapley_values(forest: Forest, batch: FeatureBatch) -> dict[str, np.ndarray]:
@@ -172,7 +172,7 @@ def _rows_per_value(model: PropensityModel, df: DataFrame, values: Mapping[str,
     def batch_counts(batch: FeatureBatch, _: pa.RecordBatch) -> dict:
         def places(feature: str) -> np.ndarray:
             if feature == BRAND:
-                return np.array([values[BRAND].index(name) for name in batch.brand_names])[batch.columns[BRAND]]
+                return batch.columns[BRAND]
             return np.searchsorted(values[feature], batch.columns[feature], side="right") - 1
 
         counts = [np.bincount(places(feature)) for feature in values]

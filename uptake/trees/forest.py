@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from uptake.functions.arrays import filled_matrix
+from uptake.functions.arrays import filled_columns, transposed
 from uptake.functions.cleaning import BRAND
 
 # Trained values are multiples of this step, which makes their sums exact in any order.
@@ -38,12 +39,13 @@ class FeatureBatch:
     brand_names: Sequence[str]
 
     @classmethod
-    def from_arrow(cls, features: Sequence[str], values: pa.ListArray, brands: pa.Array) -> FeatureBatch:
-        """Unpack one array of `features` and one brand per row, reading null and NaN as 0."""
-        matrix = np.ascontiguousarray(filled_matrix(values).T)
-        coded = brands.dictionary_encode()
-        columns = dict(zip(features, matrix, strict=True))
-        return cls(columns | {BRAND: coded.indices.to_numpy().astype(np.intp)}, coded.dictionary.to_pylist())
+    def from_arrow(
+        cls, features: Sequence[str], brand_names: Sequence[str], values: pa.ListArray, brands: pa.Array
+    ) -> FeatureBatch:
+        """Unpack one array of `features` and one of `brand_names` per row, reading null and NaN as 0."""
+        columns = dict(zip(features, filled_columns(values), strict=True))
+        columns[BRAND] = pc.index_in(brands, pa.array(brand_names, brands.type)).to_numpy().astype(np.intp)
+        return cls(columns, brand_names)
 
     def __len__(self) -> int:
         return len(self.columns[BRAND])
@@ -51,7 +53,7 @@ class FeatureBatch:
     @cached_property
     def by_row(self) -> np.ndarray:
         """All `columns`, in their order, as a matrix with a line per row."""
-        return np.ascontiguousarray(np.array(list(self.columns.values()), dtype=float).T)
+        return transposed(np.array(list(self.columns.values()), dtype=float))
 
     def take(self, rows: np.ndarray) -> FeatureBatch:
         return replace(self, columns={name: column[rows] for name, column in self.columns.items()})
@@ -82,7 +84,7 @@ class Node(NamedTuple):
     def goes_left(self, batch: FeatureBatch) -> np.ndarray:
         if self.feature == BRAND:
             listed = np.array([name in self.left_brands for name in batch.brand_names], dtype=bool)
-            return listed.take(batch.columns[BRAND])
+            return listed[batch.columns[BRAND]]
         return batch.columns[self.feature] < self.threshold
 
 
@@ -117,7 +119,23 @@ class Tree:
 
     def leaves(self, batch: FeatureBatch) -> np.ndarray:
         """The number of the leaf that each row reaches."""
-        return self._leaves_by_test(batch) if len(self.nodes) <= _SMALL_TREE else self._leaves_by_level(batch)
+        if len(self.nodes) <= _SMALL_TREE:
+            return self._leaves_by_test(batch)
+        layout = (tuple(batch.columns), tuple(batch.brand_names))
+        if layout not in self._arrays_by_layout:
+            self._arrays_by_layout[layout] = _TreeArrays(self.nodes, *layout)
+        return self._arrays_by_layout[layout].leaves(batch)
+
+    def outputs(self, batch: FeatureBatch) -> np.ndarray:
+        return self._node_values[self.leaves(batch)]
+
+    @cached_property
+    def _node_values(self) -> np.ndarray:
+        return np.array([node.node_value for node in self.nodes])
+
+    @cached_property
+    def _arrays_by_layout(self) -> dict[tuple, _TreeArrays]:
+        return {}
 
     def _leaves_by_test(self, batch: FeatureBatch) -> np.ndarray:
         # Choosing by arithmetic keeps every step a sequential, branch-free pass over the batch.
@@ -128,31 +146,41 @@ class Tree:
             right = reached(node.right_no)
             return right + node.goes_left(batch).view(np.int8) * (reached(node.left_no) - right)
 
-        return np.broadcast_to(reached(0), len(batch))
+        return np.full(len(batch), reached(0), dtype=np.intp)
+
+
+class _TreeArrays:
+    """A large tree with an array entry per node, so that all rows of a batch descend a level at a time."""
+
+    def __init__(self, nodes: Sequence[Node], columns: Sequence[str], brand_names: Sequence[str]):
+        fields = Node(*zip(*nodes, strict=True))
+        column_of = {name: no for no, name in enumerate(columns)}
+        self._column = np.array([column_of[feature or BRAND] for feature in fields.feature])
+
+        # A leaf is its own child, so rows that have arrived stay where they are.
+        children = np.column_stack([fields.right_no, fields.left_no])
+        self._children = np.where(children < 0, np.arange(len(nodes))[:, None], children).ravel()
 
-    def _leaves_by_level(self, batch: FeatureBatch) -> np.ndarray:
-        size, brands = len(self.nodes), len(batch.brand_names)
-        nodes, column_of = Node(*zip(*self.nodes, strict=True)), {name: no for no, name in enumerate(batch.columns)}
-        columns = np.array([column_of[feature or BRAND] for feature in nodes.feature])
-        children = np.column_stack([nodes.right_no, nodes.left_no])
-        children = np.where(children < 0, np.arange(size)[:, None], children)
         # Every node gets both kinds of test, and the kind that does not apply sends no row left.
-        thresholds = np.where(columns == column_of[BRAND], -np.inf, nodes.threshold)
-        is_listed = np.zeros((size, brands), dtype=bool)
-        for node_no, node in enumerate(self.nodes):
+        self._threshold = np.where(self._column == column_of[BRAND], -np.inf, fields.threshold)
+        self._is_listed = np.zeros((len(brand_names), len(nodes)), dtype=bool)
+        for node_no, node in enumerate(nodes):
             if node.feature == BRAND:
-                is_listed[node_no] = [name in node.left_brands for name in batch.brand_names]
+                self._is_listed[:, node_no] = [name in node.left_brands for name in brand_names]
 
-        row_starts, reached = np.arange(len(batch)) * len(column_of), np.zeros(len(batch), dtype=np.intp)
+    def leaves(self, batch: FeatureBatch) -> np.ndarray:
+        values = batch.by_row.ravel()
+        row_starts = np.arange(len(batch)) * len(batch.columns)
+        is_listed = self._is_listed.ravel()
+        brand_starts = batch.columns[BRAND] * len(self._column)
+        reached = np.zeros(1, dtype=np.intp)
         while True:
-            goes_left = batch.by_row.take(row_starts + columns.take(reached)) < thresholds.take(reached)
-            goes_left |= is_listed.take(reached * brands + batch.columns[BRAND])
-            before, reached = reached, children.take(2 * reached + goes_left)
-            if np.array_equal(before, reached):
-                return reached
-
-    def outputs(self, batch: FeatureBatch) -> np.ndarray:
-        return np.array([node.node_value for node in self.nodes]).take(self.leaves(batch))
+            goes_left = values[row_starts + self._column[reached]] < self._threshold[reached]
+            goes_left |= is_listed[brand_starts + reached]
+            below = self._children[2 * reached + goes_left]
+            if (below == reached).all():
+                return below
+            reached = below
 
 
 @dataclass(frozen=True)

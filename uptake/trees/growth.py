@@ -59,11 +59,17 @@ class BinnedTree(NamedTuple):
 
     def route(self, row_bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf reached by each of `rows`, which are positions in `row_bins`."""
-        child = self.left[:, None].astype(np.intp) + np.unpackbits(self.goes_right, axis=1)
-        row_starts, nodes = rows * row_bins.shape[1], np.zeros(len(rows), dtype=np.intp)
+        goes_right = np.unpackbits(self.goes_right)
+        bits_per_node, all_bins = len(goes_right) // self.size, row_bins.ravel()
+        feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
+        row_starts, nodes = rows * row_bins.shape[1], np.zeros(1, dtype=np.intp)
         for _ in range(self.depth):
-            nodes = child.take(nodes * child.shape[1] + row_bins.take(row_starts + self.feature.take(nodes)))
-        return nodes
+            nodes = left[nodes] + goes_right[nodes * bits_per_node + all_bins[row_starts + feature[nodes]]]
+        return nodes if self.depth else np.zeros_like(rows)
+
+    def closed(self) -> BinnedTree:
+        """The tree with all its open nodes turned into leaves for good."""
+        return self._replace(open_nodes=self.open_nodes[:0])
 
     def deepened(self, splits: Splits, settings: BoostingSettings) -> BinnedTree:
         """The tree after splitting some open nodes; the others become leaves for good."""
@@ -71,7 +77,7 @@ class BinnedTree(NamedTuple):
         splits = splits.take(np.sort(np.argsort(-splits.gain, kind="stable")[:room]))
         parents = self.open_nodes[splits.slot]
         if not len(parents):
-            return self._replace(open_nodes=parents)
+            return self.closed()
 
         children = np.arange(self.size, self.size + 2 * len(parents), dtype=np.int32)
         derivatives = np.stack([splits.left, splits.right], axis=1).reshape(-1, 2)

@@ -59,10 +59,11 @@ class PropensityModel:
         """
         self.encoder.check(df)
         features = self.forest.numeric_features
+        brand_names = self.encoder.possible_brands()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = FeatureBatch.from_arrow(features, batch["values"], batch[BRAND])
+                rows = FeatureBatch.from_arrow(features, brand_names, batch["values"], batch[BRAND])
                 yield pa.record_batch(function(rows, batch))
 
         inputs = df.select(*carried, self.encoder.model_values(df, features).alias("values"), self.encoder.brand())
@@ -105,10 +106,11 @@ def chosen_margin(df: DataFrame, models: Sequence[PropensityModel], choice: Colu
     encoder.check(df)
     ship_package(df.sparkSession)
     features = sorted({feature for forest in forests for feature in forest.numeric_features})
+    brand_names = encoder.possible_brands()
 
     @F.arrow_udf("double")
     def margin(values: pa.Array, brands: pa.Array, choices: pa.Array) -> pa.Array:
-        batch = FeatureBatch.from_arrow(features, values, brands)
+        batch = FeatureBatch.from_arrow(features, brand_names, values, brands)
         chosen, margins = choices.to_numpy(), np.empty(len(batch))
         for index in np.unique(chosen):
             rows = np.flatnonzero(chosen == index)

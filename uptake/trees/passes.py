@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from uptake.trees.binning import Bins, CellLists
 from uptake.trees.forest import VALUE_STEP, sigmoid
 from uptake.trees.growth import BinnedTree, in_steps
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.splitting import Splits, best_splits, decisive_part
-from uptake.trees.working_set import Key, KeyedSums, Sums, Tally, WorkingSet
+from uptake.trees.splitting import Splits, best_splits
+from uptake.trees.sums import Key, KeyedSums, Sums, Tally, class_pairs
+from uptake.trees.working_set import Batches, WorkingSet
 
 # Validation margins are counted on a grid of this step, which is far finer than one tree's effect.
 _MARGIN_STEP = 2.0**-10
@@ -25,8 +27,6 @@ _MARGIN_LIMIT = 16
 _MARGIN_POINTS = round(2 * _MARGIN_LIMIT / _MARGIN_STEP) + 1
 _GRADIENT_STEPS = 4096
 
-_NODES_PER_PIECE = 8
-
 # Rows are tallied in chunks whose intermediate arrays stay in the processor's cache.
 _ROWS_PER_CHUNK = 1024
 
@@ -96,7 +96,7 @@ class ModelState(NamedTuple):
         """The margins of `rows` under all finished trees."""
         margins = batch.margins[rows, model] + self.offset
         for tree in self.recent:
-            margins += tree.value.take(tree.route(batch.bins, rows))
+            margins += tree.value[tree.route(batch.bins, rows)]
         return margins
 
     def drawn_features(self, place: int) -> np.ndarray:
@@ -105,6 +105,22 @@ class ModelState(NamedTuple):
         return draw.permutation(self.features)[: max(1, round(self.settings.feature_share * len(self.features)))]
 
 
+@dataclass
+class Findings:
+    """What a pass found out for one model.
+
+    splits: the best splits of each growing tree, by its place.
+    leaf_sums: derivatives and rows at the leaves of the oldest growing tree, once it has no open nodes.
+    validation: the metrics of the finished trees.
+    small_gradient: the size of gradient that the top share of rows reaches.
+    """
+
+    splits: dict[int, Splits] = field(default_factory=dict)
+    leaf_sums: dict[Sum, Sums] = field(default_factory=dict)
+    validation: dict[str, float] | None = None
+    small_gradient: float = 0.0
+
+
 @dataclass(frozen=True)
 class TrainingPass:
     """One scan of the training rows on behalf of all models that are still training, by their number."""
@@ -112,19 +128,23 @@ class TrainingPass:
     bins: Bins
     models: Mapping[int, ModelState]
 
-    def run(self, rows: WorkingSet) -> dict[Key, Sums]:
-        """The totals over all rows. A key to which no row added anything is absent."""
-        trees = [tree for state in self.models.values() for tree in state.growing]
-        most_sums = sum(len(tree.open_nodes) * self.bins.cell_count + 2 * tree.size for tree in trees)
-        most_sums += len(self.models) * (_MARGIN_POINTS + _GRADIENT_STEPS + 1)
-        return rows.sum_by_key(self._tally, most_sums, _NODES_PER_PIECE * self.bins.cell_count, self._prune)
-
-    def splits(self, model: int, place: int, histogram: Sums) -> Splits:
-        """The best splits of the open nodes of a growing tree."""
-        state = self.models[model]
-        return best_splits(histogram, self.bins, state.settings, self.bins.brand_feature in state.drawn_features(place))
-
-    def with_current_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(self, rows: WorkingSet) -> dict[int, Findings]:
+        # A piece holds the histograms of whole nodes, or the whole of any other kind of sum.
+        piece_size = self.bins.cell_count * math.ceil(_MARGIN_POINTS / self.bins.cell_count)
+        findings = {model: Findings() for model in self.models}
+        for key, conclusions in rows.aggregate(self._tally, self._conclude, piece_size).items():
+            match key:
+                case Sum.HISTOGRAM, model, place:
+                    findings[model].splits[place] = Splits.joined(conclusions)
+                case Sum.VALIDATION_MARGINS, model:
+                    (findings[model].validation,) = conclusions
+                case Sum.GRADIENT_SIZES, model:
+                    (findings[model].small_gradient,) = conclusions
+                case kind, model:
+                    (findings[model].leaf_sums[kind],) = conclusions
+        return findings
+
+    def with_current_margins(self, batches: Batches) -> Batches:
         """The rows with each model's offset and recent trees added to their stored margins."""
         for stored in batches:
             batch = TrainingBatch.from_arrow(stored, self.bins)
@@ -135,7 +155,7 @@ class TrainingPass:
             column = list_column(margins, np.full(*margins.shape))
             yield stored.set_column(stored.schema.get_field_index("margins"), "margins", column)
 
-    def _tally(self, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+    def _tally(self, batches: Batches) -> KeyedSums:
         tally = Tally()
         for stored in batches:
             batch = TrainingBatch.from_arrow(stored, self.bins)
@@ -156,12 +176,12 @@ class TrainingPass:
             if len(tree.open_nodes):
                 weights = _sample_weights(state, tree.round_no, hashes, np.abs(chances - labels))
                 key, derivatives = (Sum.HISTOGRAM, model, place), _derivatives(chances, labels, weights)
-                slots = np.where(weights > 0, tree.slots().take(leaves), -1)
+                slots = np.where(weights > 0, tree.slots()[leaves], -1)
                 self._tally_histogram(tally, key, len(tree.open_nodes), slots, cells, derivatives)
             elif place == 0:
                 tally.add((Sum.LEAF_DERIVATIVES, model), tree.size, leaves, _derivatives(chances, labels, 1))
                 tally.add((Sum.LEAF_ROWS, model), tree.size, leaves, class_pairs(labels))
-            margins += tree.value.take(leaves)
+            margins += tree.value[leaves]
         if state.settings.one_side:
             sizes = (np.abs(sigmoid(margins) - labels) * _GRADIENT_STEPS).astype(np.intp)
             tally.add((Sum.GRADIENT_SIZES, model), _GRADIENT_STEPS + 1, sizes, class_pairs(labels))
@@ -191,18 +211,25 @@ class TrainingPass:
         is_needed[[*self.models[model].drawn_features(place), self.bins.brand_feature]] = True
         if is_needed.all():
             return histogram
-        return histogram.where(np.repeat(is_needed, self.bins.widths).take(histogram.positions % self.bins.cell_count))
-
-    def _prune(self, key: Key, sums: Sums) -> Sums:
-        return decisive_part(sums, self.splits(*key[1:], sums), self.bins) if key[0] == Sum.HISTOGRAM else sums
-
+        _, cells = self.bins.slots_and_cells(histogram.positions)
+        return histogram.where(np.repeat(is_needed, self.bins.widths)[cells])
 
-def class_pairs(labels: np.ndarray) -> np.ndarray:
-    """For each row the pair that counts it: (1, 0) for class 0 and (0, 1) for class 1."""
-    return np.eye(2).take(labels, axis=0)
-
-
-def validation_metrics(margin_counts: Sums) -> dict[str, float]:
+    def _conclude(self, key: Key, totals: Sums) -> Splits | Sums | dict[str, float] | float:
+        kind, model, *place = key
+        state = self.models[model]
+        match kind:
+            case Sum.HISTOGRAM:
+                may_use_brand = self.bins.brand_feature in state.drawn_features(*place)
+                return best_splits(totals, self.bins, state.settings, may_use_brand)
+            case Sum.VALIDATION_MARGINS:
+                return _validation_metrics(totals)
+            case Sum.GRADIENT_SIZES:
+                return _gradient_cutoff(totals, state.settings.top_share)
+            case _:
+                return totals
+
+
+def _validation_metrics(margin_counts: Sums) -> dict[str, float]:
     """AUC and mean log loss from the sum of kind `Sum.VALIDATION_MARGINS`."""
     margins, (zeros, ones) = margin_counts.positions * _MARGIN_STEP - _MARGIN_LIMIT, margin_counts.pairs.T
     wins = (ones * (np.cumsum(zeros) - zeros / 2)).sum()
@@ -210,7 +237,7 @@ def validation_metrics(margin_counts: Sums) -> dict[str, float]:
     return {"auc": float(wins / (ones.sum() * zeros.sum())), "log_loss": float(loss / margin_counts.pairs.sum())}
 
 
-def gradient_cutoff(size_counts: Sums, top_share: float) -> float:
+def _gradient_cutoff(size_counts: Sums, top_share: float) -> float:
     """The size of gradient that `top_share` of the rows reach, from the sum of kind `Sum.GRADIENT_SIZES`."""
     at_or_below = np.cumsum(size_counts.pairs.sum(axis=1))
     return size_counts.positions[np.searchsorted(at_or_below, (1 - top_share) * at_or_below[-1])] / _GRADIENT_STEPS

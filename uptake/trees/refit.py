@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -16,16 +15,14 @@ from uptake.functions.cleaning import is_class
 from uptake.trees.forest import FeatureBatch, Forest, Tree, sigmoid
 from uptake.trees.growth import newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import Sum, class_pairs
+from uptake.trees.passes import Sum
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import NO_SUMS, KeyedSums, Tally, task_count, working_set
+from uptake.trees.sums import KeyedSums, Tally, class_pairs
+from uptake.trees.working_set import Batches, WorkingSet, task_count, working_set
 
 # Rows are routed through this many trees at a time, which bounds both their size and the work of a pass.
 TREES_PER_ROUTING = 128
 
-# A pass over leaf numbers costs about this part of a training pass over the same rows.
-_RELATIVE_WORK = 0.1
-
 
 @dataclass(frozen=True)
 class Refit:
@@ -43,22 +40,17 @@ def refit_leaves(model: PropensityModel, df: DataFrame, label: str, settings: Bo
     """
     classed = df.where(is_class(label))
     size = classed.count()
-    tasks = task_count(df.sparkSession, size, size * _RELATIVE_WORK)
+    tasks = task_count(df.sparkSession, size, work=size)
 
     refitted: list[Tree] = []
     rows: list[np.ndarray] = []
     for trees in batched(model.forest.trees, TREES_PER_ROUTING):
-        leaf_type, values = np.min_scalar_type(max(len(tree.nodes) for tree in trees)), []
+        leaf_type = np.min_scalar_type(max(len(tree.nodes) for tree in trees))
         routed = _routed_rows(model, classed, label, Forest(tuple(refitted)), trees, leaf_type)
-        with working_set(routed.repartition(tasks)) as stored:
+        values: list[np.ndarray] = []
+        with working_set(routed.repartition(tasks), tasks) as stored:
             for tree in trees:
-                nodes = len(tree.nodes)
-                tally = partial(_leaf_sums, leaf_type=leaf_type, earlier=tuple(values), nodes=nodes)
-                totals = stored.sum_by_key(tally, sums_per_task=2 * nodes, piece_size=nodes)
-                derivatives, by_class = (
-                    _subtree_sums(tree, totals.get((kind,), NO_SUMS).dense(nodes))
-                    for kind in (Sum.LEAF_DERIVATIVES, Sum.LEAF_ROWS)
-                )
+                derivatives, by_class = _node_sums(stored, leaf_type, values, tree)
                 values.append(newton_step(derivatives, settings) + 0.0)
                 refitted.append(_with_values(tree, values[-1]))
                 rows.append(by_class.sum(axis=1).astype(np.int64))
@@ -81,21 +73,25 @@ def _routed_rows(
     return model.map_batches(df, route, "label int, margin double, leaves binary", [label], spread=False)
 
 
-def _leaf_sums(
-    batches: Iterator[pa.RecordBatch], leaf_type: np.dtype, earlier: Sequence[np.ndarray], nodes: int
-) -> KeyedSums:
-    """Derivatives and rows at each leaf of the tree that follows those with the `earlier` node values."""
-    tally = Tally()
-    for batch in batches:
-        leaves = binary_values(batch["leaves"], leaf_type)[0].reshape(len(batch), -1).T
-        labels, margins = batch["label"].to_numpy(), batch["margin"].to_numpy().copy()
-        for values, reached in zip(earlier, leaves, strict=False):
-            margins += values.take(reached)
-        chances, reached = sigmoid(margins), leaves[len(earlier)]
-        derivatives = np.column_stack([chances - labels, chances * (1 - chances)])
-        tally.add((Sum.LEAF_DERIVATIVES,), nodes, reached, derivatives)
-        tally.add((Sum.LEAF_ROWS,), nodes, reached, class_pairs(labels))
-    return tally.sums()
+def _node_sums(stored: WorkingSet, leaf_type: np.dtype, earlier: Sequence[np.ndarray], tree: Tree) -> list[np.ndarray]:
+    """One pass: derivatives and rows by class at the nodes of `tree`, after trees with the `earlier` node values."""
+    nodes, keys = len(tree.nodes), [(Sum.LEAF_DERIVATIVES,), (Sum.LEAF_ROWS,)]
+
+    def tally_leaves(batches: Batches) -> KeyedSums:
+        tally = Tally()
+        for batch in batches:
+            leaves = binary_values(batch["leaves"], leaf_type)[0].reshape(len(batch), -1).T
+            labels, margins = batch["label"].to_numpy(), batch["margin"].to_numpy().copy()
+            for values, reached in zip(earlier, leaves, strict=False):
+                margins += values.take(reached)
+            chances = sigmoid(margins)
+            derivatives = np.column_stack([chances - labels, chances * (1 - chances)])
+            for key, pairs in zip(keys, (derivatives, class_pairs(labels)), strict=True):
+                tally.add(key, nodes, leaves[len(earlier)], pairs)
+        return tally.sums()
+
+    totals = stored.aggregate(tally_leaves, lambda _, sums: sums.dense(nodes), piece_size=nodes)
+    return [_subtree_sums(tree, sum(totals.get(key, []), np.zeros((nodes, 2)))) for key in keys]
 
 
 def _subtree_sums(tree: Tree, at_leaves: np.ndarray) -> np.ndarray:

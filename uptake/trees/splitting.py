@@ -7,6 +7,7 @@ zero are never tallied; they follow from the node's total, which is the sum of i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from uptake.functions.arrays import run_starts
 from uptake.trees.binning import Bins
 from uptake.trees.forest import VALUE_STEP
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import Sums
+from uptake.trees.sums import Sums
 
 _MIN_GAIN = 1e-6
 
@@ -30,37 +31,34 @@ class Splits(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Splits]) -> Splits:
+        """The entries of all `parts`, ordered by node and otherwise as given."""
+        splits = cls(*map(np.concatenate, zip(*parts, strict=True)))
+        return splits.take(np.argsort(splits.slot, kind="stable"))
+
     def take(self, chosen: np.ndarray) -> Splits:
         return Splits(*(field[chosen] for field in self))
 
 
 def best_splits(histogram: Sums, bins: Bins, settings: BoostingSettings, may_use_brand: bool) -> Splits:
     """For each node that a split improves, the one that lowers its loss most; ties go to the first feature."""
-    slots, cells = np.divmod(histogram.positions, bins.cell_count)
+    slots, cells = bins.slots_and_cells(histogram.positions)
     is_brand = cells >= bins.first_cells[-1]
     by_brand = np.zeros((slots.max(initial=0) + 1, len(bins.brands), 2))
     by_brand[slots[is_brand], cells[is_brand] - bins.first_cells[-1]] = histogram.pairs[is_brand]
 
     splits = _threshold_splits(histogram.where(~is_brand), by_brand.sum(axis=1), bins, settings)
     if may_use_brand:
-        splits = Splits(*map(np.concatenate, zip(splits, _brand_splits(by_brand, bins, settings), strict=True)))
+        splits = Splits.joined([splits, _brand_splits(by_brand, bins, settings)])
     return splits.take(_greatest_gains(splits.slot, splits.gain))
 
 
-def decisive_part(histogram: Sums, splits: Splits, bins: Bins) -> Sums:
-    """The small part of a histogram from which `best_splits` finds the same `splits` again."""
-    slots, cells = np.divmod(histogram.positions, bins.cell_count)
-    chosen = np.full(slots.max(initial=0) + 1, -1)
-    chosen[splits.slot] = splits.feature
-    features, winners = bins.feature_of(cells), chosen.take(slots)
-    return histogram.where((features == winners) | ((features == bins.brand_feature) & (winners >= 0)))
-
-
 def _threshold_splits(histogram: Sums, totals: np.ndarray, bins: Bins, settings: BoostingSettings) -> Splits:
     """Each node's best split on a number. Every tallied cell offers one: the cut on its side towards zero."""
-    slots, cells = np.divmod(histogram.positions, bins.cell_count)
+    slots, cells = bins.slots_and_cells(histogram.positions)
     features = bins.feature_of(cells)
-    is_negative = cells < (bins.first_cells[:-1] + bins.zero_bins).take(features)
+    is_negative = cells < (bins.first_cells[:-1] + bins.zero_bins)[features]
     bounds = np.append(run_starts(slots * len(bins.widths) + features), len(cells))
     lengths = np.diff(bounds)
 
@@ -115,5 +113,5 @@ def _greatest_gains(slots: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """For each slot in ascending order, the position of its first greatest gain, if that is worth a split."""
     greatest = np.full(slots.max(initial=0) + 1, _MIN_GAIN)
     np.maximum.at(greatest, slots, gains)
-    winners = np.flatnonzero(gains == greatest.take(slots))
+    winners = np.flatnonzero(gains == greatest[slots])
     return winners[np.unique(slots[winners], return_index=True)[1]]

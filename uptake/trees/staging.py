@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.arrays import list_column, run_starts
+from uptake.functions.arrays import binary_column, binary_values, run_starts
 from uptake.functions.cleaning import is_class
 from uptake.operators.batches import apply_to_groups
-from uptake.operators.metrics import auc_of_slices, slice_totals
+from uptake.operators.metrics import auc_of_slices, merge_ties, slice_totals
 from uptake.operators.ordering import SLICE
 from uptake.sources.tables import small_table
 from uptake.trees.forest import VALUE_STEP, FeatureBatch
@@ -21,8 +21,10 @@ from uptake.trees.model import PropensityModel
 # Slices are as wide as would hold this many rows, were all margins spread evenly over one unit.
 ROWS_PER_SLICE = 500_000
 
-_COUNTS = ("margin", "ones", "zeros")
-_PIECE_SCHEMA = f"round_no int, {SLICE} bigint, margin array<double>, ones array<int>, zeros array<int>"
+# The arrays that a piece holds as bytes, and the type of their numbers.
+_PIECE_ARRAYS = {"margins": np.float64, "ones": np.int32, "zeros": np.int32}
+_PIECE_SCHEMA = f"round_no int, {SLICE} bigint, margins binary, ones binary, zeros binary"
+_SLICE_SCHEMA = "ones bigint, zeros bigint, wins double, loss double"
 
 
 def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataFrame:
@@ -39,11 +41,11 @@ def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataF
         ones, margins, pieces = carried[label].to_numpy(), np.zeros(len(batch)), []
         for tree in trees:
             margins += tree.outputs(batch)
-            pieces.append(_cut_into_slices(tree.round_no, width, *_merge_ties(margins, ones, 1 - ones)))
+            pieces.append(_cut_into_slices(tree.round_no, width, *merge_ties(margins, ones, 1 - ones)))
         return pa.concat_batches(pieces)
 
     pieces = model.map_batches(rows, staged_counts, _PIECE_SCHEMA, [label])
-    slices = apply_to_groups(pieces, ["round_no", SLICE], _judge_slice, "ones long, zeros long, wins double, loss double")
+    slices = apply_to_groups(pieces, ["round_no", SLICE], _judge_slice, _SLICE_SCHEMA)
     log_loss = F.col("loss") / (F.col("ones") + F.col("zeros"))
     return (
         small_table(df.sparkSession, [(tree.round_no,) for tree in trees], "round_no int")
@@ -52,23 +54,19 @@ def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataF
     )
 
 
-def _merge_ties(margins: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct margins in ascending order, with the rows of each class at them."""
-    order = np.argsort(margins)
-    starts = run_starts(margins.take(order))
-    return margins.take(order[starts]), *(np.add.reduceat(rows.take(order), starts) for rows in (ones, zeros))
-
-
 def _cut_into_slices(round_no: int, width: float, margins: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     slices = np.floor(margins / width).astype(np.int64)
     starts = run_starts(slices)
     lengths = np.diff(starts, append=len(margins))
-    arrays = [list_column(values, lengths) for values in (margins, *(rows.astype(np.int32) for rows in counts))]
-    return pa.record_batch([np.full(len(starts), round_no, np.int32), slices[starts], *arrays], ["round_no", SLICE, *_COUNTS])
+    columns = {"round_no": np.full(len(starts), round_no, np.int32), SLICE: slices[starts]}
+    for (name, kind), values in zip(_PIECE_ARRAYS.items(), (margins, *counts), strict=True):
+        columns[name] = binary_column(values.astype(kind), lengths)
+    return pa.record_batch(columns)
 
 
 def _judge_slice(pieces: pa.Table) -> dict[str, list]:
-    margins, ones, zeros = _merge_ties(*(pieces[name].combine_chunks().flatten().to_numpy() for name in _COUNTS))
+    arrays = (binary_values(pieces[name].combine_chunks(), kind)[0] for name, kind in _PIECE_ARRAYS.items())
+    margins, ones, zeros = merge_ties(*arrays)
     loss = (ones + zeros) * np.log1p(np.exp(-np.abs(margins))) + np.where(margins > 0, zeros, -ones) * margins
     return {name: [total] for name, total in (slice_totals(ones, zeros) | {"loss": loss.sum()}).items()}
 

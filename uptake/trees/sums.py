@@ -1,0 +1,53 @@
+"""Sums of pairs of numbers by position, such as both derivatives of the loss in each cell of a histogram."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+Key = tuple[int, ...]
+
+
+class Sums(NamedTuple):
+    """A pair of sums for each of some ascending positions. At all other positions both are zero."""
+
+    positions: np.ndarray
+    pairs: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> Sums:
+        return Sums(self.positions.compress(is_kept), self.pairs.compress(is_kept, axis=0))
+
+    def dense(self, size: int) -> np.ndarray:
+        pairs = np.zeros((size, 2))
+        pairs[self.positions] = self.pairs
+        return pairs
+
+
+KeyedSums = Iterable[tuple[Key, Sums]]
+
+
+class Tally:
+    """Adds up pairs by key and position within one task."""
+
+    def __init__(self):
+        self._tables: dict[Key, np.ndarray] = {}
+
+    def add(self, key: Key, size: int, positions: np.ndarray, pairs: np.ndarray) -> None:
+        """Add each pair at its position, which lies below `size` and may repeat."""
+        # Stored as one complex number, a pair costs one scattered write instead of two.
+        if key not in self._tables:
+            self._tables[key] = np.zeros(size, dtype=complex)
+        np.add.at(self._tables[key], positions, pairs.view(complex).ravel())
+
+    def sums(self) -> KeyedSums:
+        """The sums in the order of their keys."""
+        for key, table in sorted(self._tables.items()):
+            positions = np.flatnonzero(table != 0)
+            yield key, Sums(positions.astype(np.int32), table[positions].view(float).reshape(-1, 2))
+
+
+def class_pairs(labels: np.ndarray) -> np.ndarray:
+    """For each row the pair that counts it: (1, 0) for class 0 and (0, 1) for class 1."""
+    return np.eye(2).take(labels, axis=0)

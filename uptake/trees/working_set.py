@@ -1,13 +1,15 @@
-"""A table that a fit passes over many times, and the sums that one pass makes of it."""
+"""A table that a fit passes over many times, and the aggregation that one pass makes of it."""
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,143 +19,98 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import scratch_folder
+from uptake.trees.sums import Key, KeyedSums, Sums, Tally
 
-Key = tuple[int, ...]
+Batches = Iterable[pa.RecordBatch]
 
 # A piece of one key's sums. The arrays travel as bytes, which Spark moves without looking at each number.
 _PIECE = pa.schema({"key": pa.list_(pa.int32()), "start": pa.int32(), "positions": pa.binary(), "pairs": pa.binary()})
-_PIECE_SCHEMA = from_arrow_schema(_PIECE)
+_CONCLUSIONS = pa.schema({"conclusions": pa.binary()})
 
-_MIN_WORK_PER_TASK = 8_192
+# Work counts how often a row is added to a histogram. Less than this is done before a shuffle could be.
+_WORK_WORTH_A_SHUFFLE = 300_000
+_MIN_WORK_PER_TASK = 75_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 # No task adds up the partial sums of more than this many others; beyond it they are added in levels.
 FAN_IN = 128
 
-# Up to this many partial sums (20 bytes each) are collected as they are; more are first added up by a shuffle.
-COLLECTED_SUMS = 4_000_000
 
-
-class Sums(NamedTuple):
-    """A pair of sums for each of some ascending positions. At all other positions both are zero."""
-
-    positions: np.ndarray
-    pairs: np.ndarray
-
-    def where(self, is_kept: np.ndarray) -> Sums:
-        return Sums(self.positions.compress(is_kept), self.pairs.compress(is_kept, axis=0))
-
-    def dense(self, size: int) -> np.ndarray:
-        pairs = np.zeros((size, 2))
-        pairs[self.positions] = self.pairs
-        return pairs
-
-
-NO_SUMS = Sums(np.empty(0, dtype=np.int32), np.empty((0, 2)))
-
-KeyedSums = Iterable[tuple[Key, Sums]]
-
-
-class Tally:
-    """Adds up pairs of doubles by key and position within one task."""
-
-    def __init__(self):
-        self._tables: dict[Key, np.ndarray] = {}
-
-    def add(self, key: Key, size: int, positions: np.ndarray, pairs: np.ndarray) -> None:
-        """Add each pair at its position, which lies below `size` and may repeat."""
-        # Stored as one complex number, a pair costs one scattered write instead of two.
-        if key not in self._tables:
-            self._tables[key] = np.zeros(size, dtype=complex)
-        np.add.at(self._tables[key], positions, pairs.view(complex).ravel())
-
-    def sums(self) -> KeyedSums:
-        """The sums in the order of their keys."""
-        for key, table in sorted(self._tables.items()):
-            positions = np.flatnonzero(table != 0)
-            yield key, Sums(positions.astype(np.int32), table.take(positions).view(float).reshape(-1, 2))
-
-
-def task_count(spark: SparkSession, rows: int, work: float) -> int:
-    """How many tasks a pass is worth: few while starting one costs more than its share of `work`, then more.
-
-    `work` counts rows that are tallied for one model.
-    """
-    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_WORK_PER_TASK))
-    return max(2, wanted, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def task_count(spark: SparkSession, rows: int, work: int) -> int:
+    """How many tasks a pass is worth: few while starting one costs more than its share of `work`, then more."""
+    worthwhile = math.ceil(work / _MIN_WORK_PER_TASK) if work > _WORK_WORTH_A_SHUFFLE else 1
+    return max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 @contextmanager
-def working_set(df: DataFrame) -> Iterator[WorkingSet]:
-    """Compute `df` once, and keep it cached for as long as the block lasts.
+def working_set(df: DataFrame, tasks: int) -> Iterator[WorkingSet]:
+    """Compute `df`, which has `tasks` partitions, once and keep it cached for as long as the block lasts.
 
     The cache is backed by a table in the shared folder, so losing an executor costs a re-read of its rows.
     """
     spark = df.sparkSession
     with scratch_folder(spark, "working-set") as folder:
         df.write.mode("append").parquet(folder)
-        rows = spark.read.schema(df.schema).parquet(folder)
-        tasks = len(rows.inputFiles())
+        rows = spark.read.schema(df.schema).parquet(folder).coalesce(tasks).persist()
         try:
-            yield WorkingSet(rows.persist(), tasks)
+            yield WorkingSet(rows, tasks)
         finally:
             rows.unpersist()
 
 
 @dataclass(frozen=True)
 class WorkingSet:
-    """Cached rows, and about how many tasks a pass over them takes."""
+    """Cached rows in at most `tasks` partitions."""
 
     rows: DataFrame
     tasks: int
 
-    def sum_by_key(
-        self,
-        tally: Callable[[Iterator[pa.RecordBatch]], KeyedSums],
-        sums_per_task: int,
-        piece_size: int,
-        prune: Callable[[Key, Sums], Sums] = lambda key, sums: sums,
-    ) -> dict[Key, Sums]:
-        """One pass: add up what `tally` makes of each task's rows, which is at most `sums_per_task` pairs.
-
-        Sums are shuffled in pieces of `piece_size` positions, so a large key is shared among many tasks. `prune`
-        sees whole pieces once they are complete, and may drop what is not worth collecting.
+    def aggregate(
+        self, tally: Callable[[Batches], KeyedSums], conclude: Callable[[Key, Sums], Any], piece_size: int
+    ) -> dict[Key, list]:
+        """One pass: add up what `tally` makes of each task's rows, and collect what `conclude` makes of the totals.
+
+        The sums themselves stay on the executors. They are shuffled in pieces of `piece_size` positions, so a
+        large key is shared among many tasks, and has a conclusion from each about the pieces that it was given.
+        A key to which no row added anything is absent.
         """
 
-        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _as_pieces(tally(batches), piece_size)
+        def added(pieces: Batches) -> KeyedSums:
+            return _added(pieces, piece_size)
+
+        def concluded(totals: KeyedSums) -> Batches:
+            conclusions = [(key, conclude(key, sums)) for key, sums in totals]
+            yield pa.record_batch([[pickle.dumps(conclusions)]], _CONCLUSIONS)
 
-        def adding_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _as_pieces(_added(pieces, piece_size), piece_size)
+        def as_pieces(df: DataFrame, summing: Callable[[Batches], KeyedSums]) -> DataFrame:
+            return map_batches(df, lambda batches: _cut(summing(batches), piece_size), from_arrow_schema(_PIECE))
 
-        def pruning_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _as_pieces(((key, prune(key, sums)) for key, sums in _added(pieces, piece_size)), piece_size)
+        def as_conclusions(df: DataFrame, summing: Callable[[Batches], KeyedSums]) -> DataFrame:
+            return map_batches(df, lambda batches: concluded(summing(batches)), from_arrow_schema(_CONCLUSIONS))
 
-        pieces, senders = map_batches(self.rows, tally_task, _PIECE_SCHEMA), self.tasks
+        if self.tasks == 1:
+            return _collected(as_conclusions(self.rows, tally))
+        pieces, senders = as_pieces(self.rows, tally), self.tasks
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
             salted = pieces.withColumn("salt", F.spark_partition_id() % senders)
-            pieces = map_batches(salted.repartition(self.tasks, "key", "start", "salt"), adding_task, _PIECE_SCHEMA)
-        if senders * sums_per_task > COLLECTED_SUMS:
-            by_piece = pieces.repartition(min(self.tasks, FAN_IN), "key", "start")
-            pieces = map_batches(by_piece, pruning_task, _PIECE_SCHEMA)
-        return dict(_added(pieces.toArrow().to_batches(), piece_size))
+            pieces = as_pieces(salted.repartition(self.tasks, "key", "start", "salt"), added)
+        return _collected(as_conclusions(pieces.repartition(min(self.tasks, FAN_IN), "key", "start"), added))
 
 
-def _as_pieces(keyed: KeyedSums, piece_size: int) -> Iterator[pa.RecordBatch]:
-    pieces = []
+def _cut(keyed: KeyedSums, piece_size: int) -> Batches:
     for key, (positions, pairs) in keyed:
         starts = np.arange(0, positions.max(initial=-1) + 1, piece_size, dtype=np.int32)
         cuts = np.searchsorted(positions, starts[1:])
-        pieces += [
+        pieces = [
             {"key": key, "start": start, "positions": (own - start).tobytes(), "pairs": own_pairs.tobytes()}
             for start, own, own_pairs in zip(starts, np.split(positions, cuts), np.split(pairs, cuts), strict=False)
             if len(own)
         ]
-    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+        yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
 
-def _added(pieces: Iterable[pa.RecordBatch], piece_size: int) -> KeyedSums:
+def _added(pieces: Batches, piece_size: int) -> KeyedSums:
     tally = Tally()
     for batch in pieces:
         for key, start, positions, pairs in zip(*(batch[name] for name in _PIECE.names), strict=True):
@@ -161,8 +118,16 @@ def _added(pieces: Iterable[pa.RecordBatch], piece_size: int) -> KeyedSums:
                 (*key.as_py(), start.as_py()),
                 piece_size,
                 np.frombuffer(positions.as_buffer(), np.int32),
-                np.frombuffer(pairs.as_buffer()).reshape(-1, 2),
+                np.frombuffer(pairs.as_py()).reshape(-1, 2),
             )
     for key, parts in groupby(tally.sums(), key=lambda part: part[0][:-1]):
         shifted = [(sums.positions + start, sums.pairs) for (*_, start), sums in parts]
         yield key, Sums(*map(np.concatenate, zip(*shifted, strict=True)))
+
+
+def _collected(conclusions: DataFrame) -> dict[Key, list]:
+    by_key = defaultdict(list)
+    for of_task in conclusions.toArrow()["conclusions"].to_pylist():
+        for key, conclusion in pickle.loads(of_task):
+            by_key[key].append(conclusion)
+    return dict(by_key)

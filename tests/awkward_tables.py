@@ -37,7 +37,8 @@ def _disturb_labeled(rows: list[dict], draw: random.Random) -> None:
     _disturb_subscribers(rows, draw)
     for row, label in zip(draw.sample(rows, len(_LABELS)), _LABELS, strict=True):
         row["label"] = label
-    rows[0]["mbl_no"], rows[1]["mbl_no"] = -5, 2**63 - 1
+    rows[0]["mbl_no"] = -5
+    rows[1]["mbl_no"] = 2**63 - 1
 
 
 def _disturb_flagged(rows: list[dict], draw: random.Random) -> None:
@@ -77,7 +78,8 @@ def _disturb_score_log(rows: list[dict], draw: random.Random) -> None:
     }
     for model, entries in special.items():
         for probability, label in entries:
-            rows.append(rows[0] | {"score_id": len(rows), "model_name": model, "probability": probability, "label": label})
+            entry = {"score_id": len(rows), "model_name": model, "probability": probability, "label": label}
+            rows.append(rows[0] | entry)
     rows += [rows[1] | {"score_id": 0, "model_name": "champion", "probability": 0.3, "label": 1}] * 500
 
 

@@ -73,7 +73,8 @@ def assert_binomial(hits: int, trials: int, chance: float) -> None:
 
 def pair_auc(scores, labels) -> float:
     """The AUC by comparing every class-1 score with every class-0 score."""
-    scores, labels = np.asarray(scores), np.asarray(labels)
+    scores = np.asarray(scores)
+    labels = np.asarray(labels)
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 

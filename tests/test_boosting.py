@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import chance_of, frame, mean_log_loss, pair_auc, walk
+from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc, sql_frame, walk
 from uptake.operators.encoding import FeatureEncoder
+from uptake.plans.inputs import Inputs
+from uptake.plans.shared_sql import LABELED
 from uptake.trees import boosting, working_set
 from uptake.trees.boosting import Fit, Trainer
 from uptake.trees.forest import Forest
@@ -35,7 +37,8 @@ def rows() -> pd.DataFrame:
             "brand": draw.choice(BRANDS, size),
         }
     )
-    margins = 2 * (rows.signed < -1) + 0.5 * rows["sparse"].fillna(0) + rows.amount / 25 + 2 * rows.brand.isin(["a", "c"]) - 4
+    margins = 2 * (rows.signed < -1) + 0.5 * rows["sparse"].fillna(0) + rows.amount / 25
+    margins += 2 * rows.brand.isin(["a", "c"]) - 4
     return rows.assign(term_brand=rows.brand, label=(draw.random(size) < chance_of(margins)).astype(np.int32))
 
 
@@ -66,7 +69,8 @@ def greedy_outputs(values, first, second, settings, depth=0) -> np.ndarray:
 
 def test_one_tree_at_a_time_equals_exact_greedy_boosting(rows, table):
     settings = replace(SMALL, rounds=3, trees_in_flight=1, l2=4.0, min_child_weight=3.0)
-    labels, values = rows.label.to_numpy(), rows[FEATURES].fillna(0).to_numpy()
+    labels = rows.label.to_numpy()
+    values = rows[FEATURES].fillna(0).to_numpy()
     margins = np.full(len(rows), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     for _ in range(settings.rounds):
         chances = chance_of(margins)
@@ -81,9 +85,11 @@ def test_overlapping_trees_have_exact_leaf_values_and_covers(rows, table):
     prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
     margins = np.full(len(rows), prior)
     for tree in TRAINER.train(table, SMALL).forest.trees:
-        reached, chances = walk([node._asdict() for node in tree.nodes], rows), chance_of(margins)
+        reached = walk([node._asdict() for node in tree.nodes], rows)
+        chances = chance_of(margins)
         for leaf_no, steps in tree.paths():
-            own, leaf = reached == leaf_no, tree.nodes[leaf_no]
+            own = reached == leaf_no
+            leaf = tree.nodes[leaf_no]
             step = 0.3 * (labels - chances)[own].sum() / ((chances * (1 - chances))[own].sum() + 1)
             assert leaf.node_value == pytest.approx(step + (prior if tree.round_no == 1 else 0), abs=1e-4)
             assert leaf.cover == own.sum() > 0
@@ -112,6 +118,24 @@ def test_trees_do_not_depend_on_layout_merge_levels_rewrites_or_company(table, m
     assert TRAINER.train_together(table.repartition(5, "noise"), fits)[1].model.forest == alone.forest
 
 
+def test_deep_trees_are_the_same_when_their_nodes_are_shared_among_tasks(spark, data_dir, monkeypatch):
+    inputs = Inputs(spark, data_dir)
+    settings = BoostingSettings(rounds=2, max_depth=8, min_child_weight=0.5)
+    model = inputs.label_trainer.train(inputs.labeled, settings)
+    monkeypatch.setattr(boosting, "task_count", lambda *_, **__: 4)
+    assert inputs.label_trainer.train(inputs.labeled, settings) == model
+
+    trees = [[node._asdict() for node in tree.nodes] for tree in model.forest.trees]
+    scored = frame(model.transform(inputs.labeled).select("mbl_no", "margin")).sort_values("mbl_no")
+    assert min(map(len, trees)) > 200
+    assert list(scored.margin) == list(margins_of(trees, sql_frame(data_dir, f"FROM {LABELED} ORDER BY mbl_no")))
+
+
+def test_losing_the_cached_rows_during_training_changes_nothing(spark, table):
+    (training,) = TRAINER.train_together(table, [Fit(SMALL, on_round=lambda _: spark.catalog.clearCache())])
+    assert training.model == TRAINER.train(table, SMALL)
+
+
 @pytest.mark.parametrize("metric", ["auc", "log_loss"])
 def test_early_stopping_keeps_the_best_round(rows, table, metric):
     settings = BoostingSettings(rounds=60, max_depth=5, learning_rate=0.7, patience=3, stop_metric=metric)
@@ -121,8 +145,10 @@ def test_early_stopping_keeps_the_best_round(rows, table, metric):
     assert (len(training.model.forest.trees), len(history)) == (best, best + 3)
     assert training.model.forest.trees[0].nodes[0].cover == 500
 
-    margins, labels = margins_by_id(training.model, table)[500:], rows.label[500:]
-    assert list(history.loc[best]) == pytest.approx([pair_auc(margins, labels), mean_log_loss(margins, labels)], abs=3e-4)
+    margins = margins_by_id(training.model, table)[500:]
+    labels = rows.label[500:]
+    exact = [pair_auc(margins, labels), mean_log_loss(margins, labels)]
+    assert list(history.loc[best]) == pytest.approx(exact, abs=3e-4)
 
 
 def test_brands_are_split_as_sets(table):
@@ -135,7 +161,8 @@ def test_limits_on_leaves_and_features_hold_in_every_tree(table):
         table, [Fit(replace(SMALL, max_leaves=5, growth="gain")), Fit(replace(SMALL, feature_share=0.34))]
     )
     assert {len(list(tree.paths())) for tree in few_leaves.model.forest.trees} == {5}
-    assert max(len(tree.features) for tree in few_features.model.forest.trees) == 2 < len(few_features.model.forest.features)
+    assert max(len(tree.features) for tree in few_features.model.forest.trees) == 2
+    assert len(few_features.model.forest.features) > 2
     assert (list(few_leaves.not_honoured), few_features.not_honoured) == (["growth"], {})
 
 
@@ -148,7 +175,8 @@ def test_continuing_equals_training_straight_through(table):
 
 def test_one_class_or_no_rows_still_give_a_model_and_say_what_was_not_honoured(table):
     settings = SMALL.updated({"patience": 2, "external_memory": True})
-    one_class, nothing = TRAINER.train_together(table, [Fit(settings, rows=F.col("label") == 1), Fit(SMALL, rows=False)])
+    fits = [Fit(settings, rows=F.col("label") == 1), Fit(SMALL, rows=False)]
+    one_class, nothing = TRAINER.train_together(table, fits)
     assert margins_by_id(one_class.model, table).min() > 5
     assert set(one_class.not_honoured) == {"patience", "external_memory"}
     assert set(margins_by_id(nothing.model, table)) == {0.0}

@@ -27,7 +27,8 @@ def pooled_one_by_one(points):
         low = score
         while blocks and Fraction(blocks[-1][3], blocks[-1][2]) >= Fraction(ones, rows):
             low, _, more_rows, more_ones = blocks.pop()
-            rows, ones = rows + more_rows, ones + more_ones
+            rows = rows + more_rows
+            ones = ones + more_ones
         blocks.append((low, score, rows, ones))
     return blocks
 
@@ -37,7 +38,8 @@ def assert_best_fit(fit, probabilities, labels):
     design = np.stack([np.log(clipped / (1 - clipped)), np.ones(len(clipped))], axis=1)
     margins = design @ [fit.slope, fit.intercept]
     chances = np.exp(-np.logaddexp(0, -margins))
-    gradient, hessian = design.T @ (chances - labels), design.T * (chances * (1 - chances)) @ design
+    gradient = design.T @ (chances - labels)
+    hessian = design.T * (chances * (1 - chances)) @ design
     assert gradient @ np.linalg.solve(hessian, gradient) / len(labels) < 1e-10
     assert fit.log_loss == pytest.approx(mean_log_loss(margins, labels), abs=1e-10)
 

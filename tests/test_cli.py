@@ -23,7 +23,8 @@ def test_run_passes_arguments_and_writes_the_result(spark, tiny_dir, tmp_path):
 
 
 def test_a_trained_model_serves_batch_and_stream_scoring(spark, tiny_dir, tmp_path, capsys):
-    model, feed = f"--model-folder {tmp_path}/model", f"--source {tiny_dir}/subscriber_feed.parquet"
+    model = f"--model-folder {tmp_path}/model"
+    feed = f"--source {tiny_dir}/subscriber_feed.parquet"
     tables = f"--source {tiny_dir}/vip_labeled.parquet --kept-brands {tiny_dir}/kept_brands.parquet"
     main(f"label-job {tables} {model} {BRIEF} --set sampling.fit_share=1 --set threads=4".split())
     shown = capsys.readouterr().out

@@ -5,14 +5,14 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 
 from uptake.operators.dictionaries import encode_by_frequency
-from uptake.operators.encoding import FeatureEncoder, few_valued_features
+from uptake.operators.encoding import ROWS_GLANCED_AT, FeatureEncoder, few_valued_features
 from uptake.plans import features
 from uptake.plans.inputs import Inputs
 from uptake.sources.tables import small_table
+from uptake.trees.spark_ml import encoder_stages
 
 SCHEMA = "code int, amount double, term_brand string"
 
@@ -32,6 +32,14 @@ def test_the_limit_is_inclusive_and_zero_comes_first(spark):
     assert few_valued_features(table, table.columns, 3) == {"three": [0.0, -1.0, 2.0]}
 
 
+def test_values_that_turn_up_late_in_the_table_count(spark):
+    late = f"greatest(id - {2 * ROWS_GLANCED_AT}, 0)"
+    table = spark.range(0, 3 * ROWS_GLANCED_AT, numPartitions=1)
+    table = table.selectExpr("id as many_at_once", f"{late} as many_later", f"{late} % 3 as few_later")
+    assert few_valued_features(table, table.columns, 3) == {"few_later": [0.0, 1.0, 2.0]}
+    assert few_valued_features(table, ["many_at_once"], 3) == {}
+
+
 def test_unseen_values_get_the_next_number_even_if_they_are_zero(spark, encoder):
     new = small_table(spark, [(None, float("nan"), "d"), (5, 7.0, "a")], SCHEMA)
     vectors = new.select(encoder.indexed_vector(new).alias("vector"))
@@ -45,25 +53,23 @@ def test_missing_columns_are_named(spark, encoder):
 
 
 def test_vectors_equal_those_of_the_spark_ml_encoders(spark, tiny_dir):
-    names = [*Inputs(spark, tiny_dir).label_features, "brand_index"]
-    stages = [
-        StringIndexer(inputCol="brand", outputCol="brand_index"),
-        VectorAssembler(inputCols=names, outputCol="raw"),
-        VectorIndexer(inputCol="raw", outputCol="indexed", maxCategories=10),
-    ]
+    names = Inputs(spark, tiny_dir).label_features
     table = features.label_model_table(spark, tiny_dir)
-    expected = Pipeline(stages=stages).fit(table).transform(table)
-    expected = expected.select("mbl_no", "label", vector_to_array("raw"), vector_to_array("indexed"))
+    expected = Pipeline(stages=encoder_stages(names, category_limit=10)).fit(table).transform(table)
+    expected = expected.select("mbl_no", "label", vector_to_array("features"), vector_to_array("indexed_features"))
 
     vectors = features.label_feature_vectors(spark, tiny_dir)
     assert sorted(map(tuple, vectors.collect())) == sorted(map(tuple, expected.collect()))
-    assert vectors.schema["features"].metadata["names"] == names
+    assert vectors.schema["features"].metadata["names"] == [*names, "brand_index"]
 
 
 @pytest.mark.parametrize("inlined", [3, 1000])
 def test_frequency_encoding_is_the_same_with_and_without_a_join(spark, inlined):
     draw = random.Random(3)
-    rows = [(no % 250, draw.choice([None, 0, draw.randrange(-40, 40)]), draw.randrange(2), draw.random()) for no in range(300)]
+    rows = [
+        (no % 250, draw.choice([None, 0, draw.randrange(-40, 40)]), draw.randrange(2), draw.random())
+        for no in range(300)
+    ]
 
     def indexes(column):
         counts = Counter(row[column] or 0 for row in rows)

@@ -65,7 +65,8 @@ def test_estimated_auc_is_near_the_exact_one(spark, tables):
     periods = f"(SELECT *, unnest([strftime(scored_at, '%Y-%m'), 'all']) AS period FROM {JUDGED_SCORES})"
     statement = f"""SELECT * FROM (SELECT model_name, period, count(*) AS n_rows FROM {periods} GROUP BY ALL)
         JOIN {auc(periods, "model_name, period", "probability", "label")} USING (model_name, period) ORDER BY ALL"""
-    exact, result = sql_frame(tables, statement), frame(evaluation.approx_auc(spark, tables).orderBy("model_name", "period"))
+    exact = sql_frame(tables, statement)
+    result = frame(evaluation.approx_auc(spark, tables).orderBy("model_name", "period"))
     assert result.drop(columns="auc").equals(exact.drop(columns="auc"))
     np.testing.assert_allclose(result.auc, exact.auc, atol=0.0012)
 
@@ -92,12 +93,14 @@ def test_bootstrap_agrees_with_the_analytic_standard_error_and_repeats_itself(sp
     assert set(result.index) == set(entries.model_name)
     for model, own in entries.groupby("model_name"):
         ones, zeros = (own.probability[own.label == value].to_numpy() for value in (1, 0))
-        won, row = (np.sign(ones[:, None] - zeros) + 1) / 2, result.loc[model]
+        won = (np.sign(ones[:, None] - zeros) + 1) / 2
+        row = result.loc[model]
         error = np.sqrt(won.mean(axis=1).var() / len(ones) + won.mean(axis=0).var() / len(zeros))
         assert row.auc == pytest.approx(pair_auc(own.probability, own.label))
         if min(len(ones), len(zeros)) >= 100:
             assert row.std_error == pytest.approx(error, rel=0.3)
-            assert (row.auc_low, row.auc_high) == pytest.approx((row.auc - 1.96 * error, row.auc + 1.96 * error), abs=error)
+            assert row.auc_low == pytest.approx(row.auc - 1.96 * error, abs=error)
+            assert row.auc_high == pytest.approx(row.auc + 1.96 * error, abs=error)
     again = frame(evaluation.auc_bootstrap_interval(spark, data_dir)).set_index("model_name").sort_index()
     np.testing.assert_allclose(again, result, rtol=1e-12)
 

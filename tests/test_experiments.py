@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_binomial, chance_of, frame, pair_auc, sql_frame
 from uptake.operators.sampling import fold_of
-from uptake.plans import experiments
+from uptake.plans import experiments, features
 from uptake.plans.inputs import Inputs
-from uptake.plans.presets import QUICK_BOOSTING
+from uptake.plans.presets import LABEL_JOB, QUICK_BOOSTING
 from uptake.plans.shared_sql import FLAGGED, LABEL_FEATURES, LABELED, bucket
 from uptake.sources.versions import VersionedFolder
-from uptake.trees import selection
+from uptake.trees import selection, spark_ml
 from uptake.trees.model import PropensityModel
 
 BRIEF = replace(QUICK_BOOSTING, rounds=3, max_depth=2)
@@ -40,7 +40,8 @@ def test_cross_validation_scores_everybody_once(spark, data_dir, classed):
 
 
 def test_a_fold_s_own_labels_do_not_reach_its_scores(spark, tiny_dir):
-    inputs, label = Inputs(spark, tiny_dir), F.col("label")
+    inputs = Inputs(spark, tiny_dir)
+    label = F.col("label")
     in_fold = fold_of("mbl_no", 5, BRIEF.seed) == 2
     falsified = inputs.labeled.withColumn("label", F.when(~in_fold, label).when(F.col("mbl_no") % 3 > 0, 1 - label))
     before, after = (
@@ -61,18 +62,21 @@ def test_parameter_search_marks_and_saves_the_best(spark, data_dir, classed, tmp
     assert result.setting_auc.min() > 0.85
 
     depth, rate = by_setting.setting_auc.first().idxmax()
-    best, saved = result[result.is_best], VersionedFolder(spark, f"{tmp_path}/model").current()
+    best = result[result.is_best]
+    saved = VersionedFolder(spark, f"{tmp_path}/model").current()
     assert set(zip(best.max_depth, best.rate_percent)) == {(depth, rate)}
     assert (saved.notes["settings"]["max_depth"], saved.notes["settings"]["learning_rate"]) == (depth, rate / 100)
     rescored = PropensityModel.load_version(saved).transform(Inputs(spark, data_dir).labeled)
-    assert set(zip(best.mbl_no, best.probability)) <= set(map(tuple, rescored.select("mbl_no", "probability").collect()))
+    assert set(zip(best.mbl_no, best.probability)) <= set(rescored.select("mbl_no", "probability").collect())
 
 
 def test_keeping_less_of_the_majority_predicts_the_minority_more(spark, data_dir):
     result = frame(experiments.downsample_rate_search(spark, data_dir)).set_index("keep_percent").sort_index()
-    statement = f"SELECT newflag, {bucket('888888')} >= 800000 AS is_test, {bucket('keep-888888')} AS draw FROM {FLAGGED}"
+    statement = f"""SELECT newflag, {bucket("888888")} >= 800000 AS is_test, {bucket("keep-888888")} AS draw
+        FROM {FLAGGED}"""
     rows = sql_frame(data_dir, statement)
-    train, test = rows[~rows.is_test], rows[rows.is_test]
+    train = rows[~rows.is_test]
+    test = rows[rows.is_test]
     assert list(result.index) == [1, 2, 10, 30, 100]
     for percent, row in result.iterrows():
         assert row.n_train_0 == (train.newflag == 0).sum()
@@ -125,17 +129,45 @@ def test_one_side_sampling_comes_close_to_all_rows(spark, large_dir):
     assert (result.training_seconds > 0).all()
 
 
+def test_more_training_rows_give_a_better_model(spark, data_dir, classed):
+    result = frame(experiments.learning_curve(spark, data_dir)).set_index("train_percent").sort_index()
+    for percent, row in result.iterrows():
+        assert_binomial(row.n_train, (~classed.is_test).sum(), percent / 100)
+    assert set(result.n_test) == {classed.is_test.sum()}
+    assert result.test_auc[100] > 0.85 > result.test_auc[3]
+    assert result.test_log_loss[100] < result.test_log_loss[3]
+
+
+def test_the_stock_pipeline_learns_reloads_and_is_no_better_than_our_trainer(spark, data_dir, labeled, tmp_path):
+    result = frame(experiments.spark_ml_baseline(spark, data_dir, str(tmp_path), rounds=10)).sort_values("mbl_no")
+    assert list(result.mbl_no) == sorted(labeled.mbl_no[labeled.is_test])
+    assert "l2" in dict(VersionedFolder(spark, f"{tmp_path}/reports/settings_not_honoured").read_table().collect())
+
+    is_test = LABEL_JOB.sampling.is_test("mbl_no")
+    reloaded = spark_ml.load_pipeline(spark, f"{tmp_path}/model")
+    rescored = spark_ml.with_scores(reloaded, features.label_model_table(spark, data_dir).where(is_test))
+    assert sorted(rescored.select("mbl_no", "probability").collect()) == list(zip(result.mbl_no, result.probability))
+
+    inputs = Inputs(spark, data_dir)
+    same_rows = inputs.labeled.where(~is_test & LABEL_JOB.sampling.is_kept("mbl_no", "label"))
+    model = inputs.label_trainer.train(same_rows, replace(QUICK_BOOSTING, rounds=10))
+    ours = frame(model.transform(inputs.labeled.where(is_test)).select("probability", "label"))
+    assert 0.8 < pair_auc(result.probability, result.label) < pair_auc(ours.probability, ours.label) + 0.01
+
+
 def test_logistic_weights_reach_the_minimum(spark, awkward_dir):
     rows = sql_frame(awkward_dir, f"SELECT * FROM {LABELED} WHERE label IN (0, 1)")
     values = rows[LABEL_FEATURES].fillna(0)
     result = frame(experiments.logistic_baseline(spark, awkward_dir)).set_index("feature")
-    fitted, is_constant = result.loc[LABEL_FEATURES], values.nunique() == 1
+    fitted = result.loc[LABEL_FEATURES]
+    is_constant = values.nunique() == 1
     assert len(result) == 178 and result.loc["(intercept)", ["center", "spread"]].isna().all()
     assert is_constant.any() and (fitted.loc[is_constant, ["spread", "weight"]] == 0).all(axis=None)
     np.testing.assert_allclose(fitted[["center", "spread"]], np.stack([values.mean(), values.std()], 1), atol=1e-9)
 
     design = np.column_stack([(values - fitted.center) / fitted.spread.replace(0, np.inf), np.ones(len(rows))])
-    weights, penalties = np.append(fitted.weight, result.weight["(intercept)"]), np.append(np.full(177, 0.01), 0)
+    weights = np.append(fitted.weight, result.weight["(intercept)"])
+    penalties = np.append(np.full(177, 0.01), 0)
     chances = chance_of(design @ weights)
     gradient = design.T @ (chances - rows.label) / len(rows) + penalties * weights
     hessian = design.T * (chances * (1 - chances)) @ design / len(rows) + np.diag(penalties)

@@ -48,7 +48,8 @@ def test_shapley_importance_equals_the_sum_over_all_subsets(spark, awkward_dir,
     trees = pq.read_table(f"{awkward_dir}/saved_trees.parquet")
     few_players = trees.filter([len(features_of(nodes)) <= 9 for nodes in trees["nodes"].to_pylist()])
     tables = with_tables(awkward_dir, tmp_path, saved_trees=few_players)
-    rows, expected = sql_frame(tables, f"SELECT * FROM {LABELED}"), {}
+    rows = sql_frame(tables, f"SELECT * FROM {LABELED}")
+    expected = {}
     for nodes in saved_trees(tables):
         for feature, values in shapley_by_subsets(nodes, rows).items():
             expected[feature] = expected.get(feature, 0) + values
@@ -56,11 +57,13 @@ def test_shapley_importance_equals_the_sum_over_all_subsets(spark, awkward_dir,
     result = saved_models.shapley_importance(spark, tables).collect()
     assert len(result) == len(expected) > 20
     for feature, mean_abs, max_abs in result:
-        assert (mean_abs, max_abs) == pytest.approx((abs(expected[feature]).mean(), abs(expected[feature]).max()), rel=1e-9)
+        sizes = abs(expected[feature])
+        assert (mean_abs, max_abs) == pytest.approx((sizes.mean(), sizes.max()), rel=1e-9)
 
 
 def test_all_contributions_and_the_roots_add_up_to_the_margin(spark, tiny_dir):
-    inputs, trees = Inputs(spark, tiny_dir), saved_trees(tiny_dir)
+    inputs = Inputs(spark, tiny_dir)
+    trees = saved_trees(tiny_dir)
     reasons = frame(explain.top_reasons(inputs.saved_model(LABEL_MODEL), inputs.labeled, "mbl_no", count=1000))
     margins = margins_of(trees, sql_frame(tiny_dir, f"SELECT * FROM {LABELED} ORDER BY mbl_no"))
     roots = sum(nodes[0]["node_value"] for nodes in trees)
@@ -77,8 +80,10 @@ def test_a_model_without_splits_scores_but_explains_nothing(spark, tiny_dir):
 
 
 def test_permutation_importance_is_near_its_mean_over_many_donors(spark, data_dir):
-    trees, rows = saved_trees(data_dir), sql_frame(data_dir, f"SELECT * FROM {LABELED} WHERE label IN (0, 1)")
-    margins, draw = margins_of(trees, rows), np.random.default_rng(0)
+    trees = saved_trees(data_dir)
+    rows = sql_frame(data_dir, f"SELECT * FROM {LABELED} WHERE label IN (0, 1)")
+    margins = margins_of(trees, rows)
+    draw = np.random.default_rng(0)
     losses = (chance_of(margins) - rows.label) ** 2
     result = frame(saved_models.permutation_importance(spark, data_dir)).set_index("feature").sort_index()
     assert set(result.index) == set().union(*map(features_of, trees))
@@ -88,8 +93,10 @@ def test_permutation_importance_is_near_its_mean_over_many_donors(spark, data_di
         affected = [nodes for nodes in trees if feature in features_of(nodes)]
         rest = margins - margins_of(affected, rows)
         shuffles = (rows.assign(**{feature: draw.choice(rows[feature], len(rows))}) for _ in range(8))
-        changes = np.array([(chance_of(rest + margins_of(affected, other)) - rows.label) ** 2 - losses for other in shuffles])
-        assert result.loss_increase[feature] == pytest.approx(changes.mean(), abs=4 * changes.std() / math.sqrt(len(rows)))
+        chances = [chance_of(rest + margins_of(affected, shuffled)) for shuffled in shuffles]
+        changes = np.array([(chance - rows.label) ** 2 - losses for chance in chances])
+        error = changes.std() / math.sqrt(len(rows))
+        assert result.loss_increase[feature] == pytest.approx(changes.mean(), abs=4 * error)
 
     again = frame(saved_models.permutation_importance(spark, data_dir)).set_index("feature").sort_index()
     np.testing.assert_allclose(again, result, atol=1e-12)
@@ -99,7 +106,8 @@ def test_leaf_refit_equals_a_sequential_refit_and_saves_it(spark, awkward_dir, t
     rows = sql_frame(awkward_dir, f"SELECT * FROM {LABELED} WHERE label IN (0, 1) ORDER BY mbl_no")
     margins, expected = np.zeros(len(rows)), []
     for round_no, nodes in enumerate(saved_trees(awkward_dir), start=1):
-        reached, chances = walk(nodes, rows), chance_of(margins)
+        reached = walk(nodes, rows)
+        chances = chance_of(margins)
         for leaf in (node for node in nodes if node["left_no"] < 0):
             own = reached == leaf["node_no"]
             value = 0.1 * (rows.label - chances)[own].sum() / ((chances * (1 - chances))[own].sum() + 1)
@@ -109,4 +117,5 @@ def test_leaf_refit_equals_a_sequential_refit_and_saves_it(spark, awkward_dir, t
     result = model_upkeep.leaf_refit(spark, awkward_dir, str(tmp_path))
     np.testing.assert_allclose(sorted(result.collect()), expected, atol=1e-12)
     scored = PropensityModel.load(spark, str(tmp_path)).transform(Inputs(spark, awkward_dir).labeled)
-    np.testing.assert_allclose(frame(scored.where("label in (0, 1)").orderBy("mbl_no").select("margin")).margin, margins)
+    saved_margins = frame(scored.where("label in (0, 1)").orderBy("mbl_no").select("margin")).margin
+    np.testing.assert_allclose(saved_margins, margins)

@@ -19,7 +19,8 @@ from uptake.trees.settings import BoostingSettings
 
 @pytest.fixture(scope="module")
 def classed(data_dir):
-    statement = f"SELECT *, {bucket('888888')} >= 800000 AS is_test FROM {LABELED} WHERE label IN (0, 1) ORDER BY mbl_no"
+    statement = f"""SELECT *, {bucket("888888")} >= 800000 AS is_test
+        FROM {LABELED} WHERE label IN (0, 1) ORDER BY mbl_no"""
     return sql_frame(data_dir, statement)
 
 
@@ -68,7 +69,8 @@ def test_a_stop_while_saving_leaves_the_old_model(spark, strong, weak, tmp_path,
 
 def test_added_rounds_improve_the_saved_model_and_are_saved_with_it(spark, data_dir, classed, tmp_path):
     result = frame(model_upkeep.resume_boosting(spark, data_dir, str(tmp_path)).orderBy("mbl_no"))
-    start, total = margins_of(saved_trees(data_dir), classed), result.start_margin + result.added_margin
+    start = margins_of(saved_trees(data_dir), classed)
+    total = result.start_margin + result.added_margin
     assert list(result.start_margin) == list(start)
     np.testing.assert_allclose(result.probability, chance_of(total))
     assert mean_log_loss(total, result.label) < 0.9 * mean_log_loss(start, result.label)
@@ -91,7 +93,8 @@ def test_stopped_boosting_resumes_from_its_last_saved_round(spark, inputs, weak,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PropensityModel, "save", save_then_stop)
         run()
-    partial, finished = PropensityModel.load(spark, str(tmp_path)).forest, run().forest
+    partial = PropensityModel.load(spark, str(tmp_path)).forest
+    finished = run().forest
     assert (len(partial.trees), len(finished.trees), finished.trees[:3]) == (3, 6, partial.trees)
     assert run().forest == finished
     assert VersionedFolder(spark, str(tmp_path)).current().number == 3
@@ -135,7 +138,8 @@ def test_exported_nodes_can_be_walked_without_the_library(spark, data_dir, class
             covers[node["node_no"]] = covers[node["left_no"]] + covers[node["right_no"]]
         assert [node["cover"] for node in tree] == list(covers)
 
-    margins, rate = margins_of(trees, classed, "leaf_value"), classed.label.mean()
+    margins = margins_of(trees, classed, "leaf_value")
+    rate = classed.label.mean()
     assert pair_auc(margins, classed.label) > 0.9
     assert mean_log_loss(margins, classed.label) < mean_log_loss(np.log(rate / (1 - rate)), classed.label)
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from uptake.operators.ordering import SLICE, latest_rows, ranked, running_totals, sliced, top_rows
+from uptake.operators.ordering import SLICE, latest_rows, ranked, running_totals, sliced, task_per_slice, top_rows
 from uptake.sources.tables import small_table
 
 GROUPS = ["hot", "other", None]
@@ -15,7 +15,9 @@ GROUPS = ["hot", "other", None]
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(1)
-    return [(draw.choices(GROUPS, [8, 1, 1])[0], draw.choice([0, 0, 0, 1, 2]), no, draw.randrange(9)) for no in range(900)]
+    return [
+        (draw.choices(GROUPS, [8, 1, 1])[0], draw.choice([0, 0, 0, 1, 2]), no, draw.randrange(9)) for no in range(900)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,11 @@ def test_a_hot_group_is_spread_over_many_slices(table):
     assert max(row["count"] for row in sizes) < 200
 
 
+def test_no_two_slices_share_a_task(table):
+    placed = task_per_slice(sliced(table, [], ["id"])).select(SLICE, F.spark_partition_id()).collect()
+    assert len({slice_no for slice_no, _ in placed}) == len({task for _, task in placed}) == 8
+
+
 def test_running_totals_equal_a_sequential_sum(table, rows):
     result = {row.id: row for row in running_totals(table, ["grp"], [F.desc("score"), "id"], ["amount"]).collect()}
     assert len(result) == len(rows)
@@ -60,7 +67,8 @@ def test_top_rows_for_short_and_long_lists(table, rows, count):
 
 
 def test_latest_rows_with_a_further_aggregate(table, rows):
-    result = {row.grp: row for row in latest_rows(table, ["grp"], ["score", "id"], F.sum("amount").alias("amount")).collect()}
+    latest = latest_rows(table, ["grp"], ["score", "id"], F.sum("amount").alias("amount"))
+    result = {row.grp: row for row in latest.collect()}
     for group in GROUPS:
         own = in_order(rows, group)
         assert (result[group].score, result[group].id) == max(row[1:3] for row in own)

@@ -78,6 +78,8 @@ def test_drop_lists_leave_the_known_features_in_table_order(spark, tiny_dir):
     assert (len(LABEL_JOB.declared_categories), len(FLAG_JOB.declared_categories)) == (30, 52)
 
 
-@pytest.mark.parametrize(("table", "schema"), [("subscriber_feed", FEED_SCHEMA), ("score_log", SCORE_LOG_SCHEMA)], ids=["feed", "log"])
+@pytest.mark.parametrize(
+    ("table", "schema"), [("subscriber_feed", FEED_SCHEMA), ("score_log", SCORE_LOG_SCHEMA)], ids=["feed", "log"]
+)
 def test_declared_schemas_match_the_tables(spark, tiny_dir, table, schema):
     assert dict(small_table(spark, [], schema).dtypes) == dict(Inputs(spark, tiny_dir).table(table).dtypes)

@@ -30,7 +30,8 @@ def test_label_job_learns_saves_and_reports(spark, data_dir, tmp_path):
     result = propensity_jobs.label_propensity_job(spark, data_dir, str(tmp_path))
     assert_same_rows(result.select("mbl_no", "label"), sql_table(data_dir, f"SELECT mbl_no, label FROM {LABELED}"))
     rows = frame(result)
-    test, others = checked_test_rows(rows), rows[rows.subset != "test"]
+    test = checked_test_rows(rows)
+    others = rows[rows.subset != "test"]
     kept = others[others.subset != "unused"]
     assert pair_auc(test.probability, test.label) > 0.82
     assert set(kept.label) == {0, 1} and (kept.label == 1).sum() == (others.label == 1).sum()
@@ -57,7 +58,9 @@ def test_flag_job_learns_and_reports(spark, large_dir, tmp_path):
     source = f"SELECT mbl_no, newflag, coalesce(is_fins_face_rec, 0) AS is_fins_face_rec FROM {FLAGGED}"
     assert_same_rows(result.select("mbl_no", "newflag", "is_fins_face_rec"), sql_table(large_dir, source))
     rows = frame(result)
-    test, others, train = checked_test_rows(rows), rows[rows.subset != "test"], rows[rows.subset == "train"]
+    test = checked_test_rows(rows)
+    others = rows[rows.subset != "test"]
+    train = rows[rows.subset == "train"]
     assert pair_auc(test.probability, test.newflag) > 0.8
     assert set(rows.subset) == {"train", "test", "unused"} and rows.groupby("mbl_no").subset.apply(
         lambda subsets: (subsets == "test").nunique()
@@ -67,16 +70,21 @@ def test_flag_job_learns_and_reports(spark, large_dir, tmp_path):
 
     assert set(report(spark, tmp_path, "feature_importance").feature) == {*FLAG_FEATURES, "brand"}
     cells = test.groupby(["is_fins_face_rec", "prediction"]).size()
-    tp, fp, tn, fn = cells[1, 1], cells[0, 1], cells[0, 0], cells[1, 0]
+    tp = cells[1, 1]
+    fp = cells[0, 1]
+    tn = cells[0, 0]
+    fn = cells[1, 0]
     assert list(report(spark, tmp_path, "precision_recall").iloc[0]) == [tp, fp, tn, fn, tp / (tp + fp), tp / (tp + fn)]
 
 
 def test_labels_of_test_rows_never_influence_the_model(spark, awkward_dir, tmp_path):
-    inputs, settings = Inputs(spark, awkward_dir), LABEL_JOB.updated(BRIEF)
+    inputs = Inputs(spark, awkward_dir)
+    settings = LABEL_JOB.updated(BRIEF)
     source = inputs.table("vip_labeled")
     falsified = source.withColumn("label", F.when(settings.sampling.is_test("mbl_no"), "1").otherwise(F.col("label")))
     first, second = (
-        propensity_jobs.run_label_job(table, inputs.kept_brands, str(tmp_path), settings) for table in (source, falsified)
+        propensity_jobs.run_label_job(table, inputs.kept_brands, str(tmp_path), settings)
+        for table in (source, falsified)
     )
     assert first.model.forest.features and first.model == second.model
 

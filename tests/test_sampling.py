@@ -15,7 +15,8 @@ from uptake.sources.tables import small_table
 
 
 def flagged_rows(tables):
-    return Counter(tuple(row.values()) for row in sql_table(tables, f"SELECT mbl_no, newflag FROM {FLAGGED}").to_pylist())
+    rows = sql_table(tables, f"SELECT mbl_no, newflag FROM {FLAGGED}").to_pylist()
+    return Counter(tuple(row.values()) for row in rows)
 
 
 def test_bucket_is_reproducible_outside_spark(spark):
@@ -61,10 +62,24 @@ def test_random_split_keeps_every_row_and_repeats_itself(spark, request, folder)
         assert_binomial(subsets.count("test"), len(subsets), 0.2)
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_only_the_split_by_row_leaks_subscribers(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = frame(splits.random_split(spark, tables))
+    is_leaked = rows.mbl_no[rows.subset == "test"].isin(rows.mbl_no[rows.subset == "train"])
+    held_out = splits.keyed_split(spark, tables).where("subset = 'test'").count()
+    assert is_leaked.any()
+    assert sorted(splits.split_leakage_audit(spark, tables).collect()) == [
+        ("by_row", len(is_leaked), is_leaked.sum(), is_leaked.mean()),
+        ("by_subscriber", held_out, 0, 0.0),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_downsampling_thins_only_the_majority(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    source, kept = flagged_rows(tables), Counter(map(tuple, splits.majority_downsample(spark, tables).collect()))
+    source = flagged_rows(tables)
+    kept = Counter(map(tuple, splits.majority_downsample(spark, tables).collect()))
     before, after = (Counter(newflag for _, newflag in rows.elements()) for rows in (source, kept))
     assert kept <= source
     assert (after[0], after[None]) == (before[0], 0)

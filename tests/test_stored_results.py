@@ -90,7 +90,8 @@ def test_merged_table_is_right_after_every_merge(spark, tmp_path, max_parts):
     def greatest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value"))
 
-    table, expected = MergedTable(spark, str(tmp_path), greatest, max_parts), {}
+    table = MergedTable(spark, str(tmp_path), greatest, max_parts)
+    expected = {}
     for key, value in [(1, 5), (2, 1), (1, 3), (2, 4), (2, 4), (3, 0), (1, 9), (4, 4)]:
         table.merge(small_table(spark, [(key, value)], "key int, value int"))
         expected[key] = max(value, expected.get(key, value))
@@ -119,7 +120,8 @@ def test_exports_hold_filled_features(spark, awkward_dir, tmp_path):
 
 def test_loads_may_be_stopped_reordered_and_replayed(spark, awkward_dir, tmp_path, stop_at_commit):
     inputs = Inputs(spark, awkward_dir)
-    model, month = inputs.saved_model(LABEL_MODEL), F.month("loaded_at")
+    model = inputs.saved_model(LABEL_MODEL)
+    month = F.month("loaded_at")
     late_loads = scoring.merge_loads(inputs.feed.where(month.between(5, 9)), model, str(tmp_path)).toArrow()
 
     stop_at_commit(f"current/v{VersionedFolder(spark, f'{tmp_path}/current').current().number + 1:06d}")
@@ -130,11 +132,13 @@ def test_loads_may_be_stopped_reordered_and_replayed(spark, awkward_dir, tmp_pat
     final = scoring.merge_loads(inputs.feed.where(month != 6), model, str(tmp_path))
     assert_same_rows(final, sql_table(awkward_dir, scoring_sql.CURRENT_SCORE_UPSERT))
     quarantined = PartitionedTable(spark, f"{tmp_path}/quarantine", "load_month").read().select("feed_id", "imei")
-    assert_same_rows(quarantined, sql_table(awkward_dir, "SELECT feed_id, imei FROM subscriber_feed WHERE mbl_no IS NULL"))
+    without_number = "SELECT feed_id, imei FROM subscriber_feed WHERE mbl_no IS NULL"
+    assert_same_rows(quarantined, sql_table(awkward_dir, without_number))
 
 
 def test_backfill_resumes_and_redoes_single_months(spark, awkward_dir, tmp_path, stop_at_commit):
-    expected, folder = sql_table(awkward_dir, scoring_sql.MONTHLY_SCORE_BACKFILL), str(tmp_path)
+    expected = sql_table(awkward_dir, scoring_sql.MONTHLY_SCORE_BACKFILL)
+    folder = str(tmp_path)
     stop_at_commit("v000002")
     with pytest.raises(InterruptedError):
         scoring.monthly_score_backfill(spark, awkward_dir, folder)

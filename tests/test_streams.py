@@ -47,7 +47,9 @@ def forget_last_commit(output: Path) -> None:
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_stream_is_right_after_every_restart(spark, awkward_dir, tmp_path, stream):
-    (table, statement), data, output = STREAMS[stream], tmp_path / "data", tmp_path / "output"
+    (table, statement) = STREAMS[stream]
+    data = tmp_path / "data"
+    output = tmp_path / "output"
     arrivals = awaiting(table, awkward_dir, data)
     for part in range(3):
         deliver(awkward_dir, arrivals, part)
@@ -61,7 +63,9 @@ def test_stream_is_right_after_every_restart(spark, awkward_dir, tmp_path, strea
 
 
 def test_a_running_stream_switches_to_the_newly_saved_model(spark, awkward_dir, tmp_path):
-    inputs, models, output = Inputs(spark, awkward_dir), str(tmp_path / "models"), str(tmp_path / "output")
+    inputs = Inputs(spark, awkward_dir)
+    models = str(tmp_path / "models")
+    output = str(tmp_path / "output")
     old = inputs.saved_model(LABEL_MODEL)
     new = replace(old, forest=Forest(old.forest.trees[:5]))
     arrivals = awaiting("subscriber_feed", awkward_dir, tmp_path / "data")

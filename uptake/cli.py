@@ -93,13 +93,15 @@ def _deliver(result: propensity_jobs.JobResult, output: str | None) -> None:
 
 
 def _label_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    source, kept = read_source(spark, options.source), read_keep_list(read_source(spark, options.kept_brands))
+    source = read_source(spark, options.source)
+    kept = read_keep_list(read_source(spark, options.kept_brands))
     settings = LABEL_JOB.updated(dict(options.set))
     _deliver(propensity_jobs.run_label_job(source, kept, options.model_folder, settings), options.output)
 
 
 def _flag_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    source, kept = read_source(spark, options.source), read_keep_list(read_source(spark, options.kept_brands))
+    source = read_source(spark, options.source)
+    kept = read_keep_list(read_source(spark, options.kept_brands))
     settings = FLAG_JOB.updated(dict(options.set))
     result = propensity_jobs.run_flag_job(source, kept, options.truth_column, settings)
     if options.model_folder:
@@ -171,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True)
     score.add_argument("--keep", nargs="+", default=[KEY], help="the columns to write next to the scores")
 
-    streams = command("stream", _stream, "follow a folder of arriving files").add_subparsers(dest="stream", required=True)
+    follow = command("stream", _stream, "follow a folder of arriving files")
+    streams = follow.add_subparsers(dest="stream", required=True)
     for name in ("scores", "health", "confusion", "prospects", "disagreements"):
         stream = streams.add_parser(name)
         stream.add_argument("--source", required=True, help="the folder in which Parquet files arrive")

@@ -55,7 +55,8 @@ def zero_filled(value: Column) -> Column:
 
 def zero_filled_sql(field: StructField) -> str:
     """`zero_filled` as SQL for one column of a wide table, keeping the column's type."""
-    name, zero = quoted(field.name), f"cast(0 as {field.dataType.simpleString()})"
+    name = quoted(field.name)
+    zero = f"cast(0 as {field.dataType.simpleString()})"
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return f"(coalesce(nanvl({name}, {zero}), {zero}) + {zero})"
     return f"coalesce({name}, {zero})"

@@ -23,6 +23,15 @@ def double_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({items})" if items else "cast(array() as array<double>)")
 
 
+def nonzero_positions(vector: str, size: int) -> Column:
+    """The ascending positions at which the named array of `size` numbers is not zero.
+
+    Spelled out per position, this is compiled, whereas a lambda in ``filter`` would be interpreted.
+    """
+    marked = ", ".join(f"if({quoted(vector)}[{position}] != 0, {position}, -1)" for position in range(size))
+    return F.array_remove(F.expr(f"array({marked})"), -1)
+
+
 def doubles_sql(values: Iterable[float]) -> str:
     """SQL for a non-empty constant ``array<double>``; the optimizer folds it into a single literal."""
     listed = ",".join(repr(float(value)) for value in values)

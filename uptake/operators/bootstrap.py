@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from uptake.functions.hashing import uniform_draws
 from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import auc_of_slices, score_counts, slice_totals
-from uptake.operators.ordering import SLICE, sliced
+from uptake.operators.ordering import SLICE, sliced, task_per_slice
 
 
 class PoissonCounts:
     """Redraws counts from Poisson distributions with those means, as a function of their hashes alone."""
 
     def __init__(self, counts: np.ndarray, hashes: np.ndarray):
-        self._size, self._present = len(counts), np.flatnonzero(counts)
+        self._size = len(counts)
+        self._present = np.flatnonzero(counts)
         self._hashes = hashes[self._present]
         means, self._table_no = np.unique(counts[self._present], return_inverse=True)
         tables = [_poisson_distribution(int(mean)) for mean in means]
@@ -56,13 +57,14 @@ def resampled_aucs(
     def resample_slice(counts: pa.Table) -> dict[str, np.ndarray]:
         counts = counts.sort_by("score")
         ones, zeros, hashes = (counts[name].to_numpy() for name in ("ones", "zeros", "hash"))
-        new_ones, new_zeros = PoissonCounts(ones, hashes), PoissonCounts(zeros, hashes)
+        new_ones = PoissonCounts(ones, hashes)
+        new_zeros = PoissonCounts(zeros, hashes)
         results = [slice_totals(ones, zeros)]
         results += [slice_totals(new_ones.draw(2 * no), new_zeros.draw(2 * no + 1)) for no in range(resamples)]
         totals = {name: np.array([result[name] for result in results], dtype=float) for name in results[0]}
         return {"resample": np.arange(resamples + 1), **totals}
 
-    counts = sliced(score_counts(df, groups, score, label), groups, ["score"])
+    counts = task_per_slice(sliced(score_counts(df, groups, score, label), groups, ["score"]))
     counts = counts.withColumn("hash", F.xxhash64(*groups, "score", F.lit(seed)))
     schema = "resample bigint, ones double, zeros double, wins double"
     return auc_of_slices(apply_to_groups(counts, [*groups, SLICE], resample_slice, schema), [*groups, "resample"])

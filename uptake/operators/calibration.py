@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from uptake.functions.scores import band, log_loss, log_odds, probability_of
 from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import score_counts
-from uptake.operators.ordering import SLICE, sliced
+from uptake.operators.ordering import SLICE, sliced, task_per_slice
 from uptake.sources.tables import collect_bounded, small_table
 
 # The parameters of all groups are sent to every task in each Newton pass.
@@ -49,8 +49,10 @@ def pool_violators(blocks: pa.Table) -> dict[str, np.ndarray]:
         if rises.all():
             return {"min_score": lows, "max_score": highs, "n_rows": rows, "ones": ones}
         starts = np.flatnonzero(np.append(True, rises))
-        lows, highs = lows[starts], np.maximum.reduceat(highs, starts)
-        rows, ones = np.add.reduceat(rows, starts), np.add.reduceat(ones, starts)
+        lows = lows[starts]
+        highs = np.maximum.reduceat(highs, starts)
+        rows = np.add.reduceat(rows, starts)
+        ones = np.add.reduceat(ones, starts)
 
 
 def isotonic_blocks(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -68,7 +70,7 @@ def isotonic_blocks(df: DataFrame, groups: Sequence[str], score: str, label: str
         (F.col("ones") + F.col("zeros")).alias("n_rows"),
         "ones",
     )
-    within_slices = apply_to_groups(points, [*groups, SLICE], pool_violators, schema)
+    within_slices = apply_to_groups(task_per_slice(points), [*groups, SLICE], pool_violators, schema)
     return apply_to_groups(within_slices, groups, pool_violators, schema).select(
         *groups,
         F.row_number().over(Window.partitionBy(*groups).orderBy("min_score")).alias("block_no"),
@@ -99,7 +101,8 @@ class _SigmoidSearch:
         if sums.loss / self._rows > self.loss + _LOSS_TOLERANCE:
             self.step /= 2
             return
-        self.best, self.loss = self.best + self.step, sums.loss / self._rows
+        self.best = self.best + self.step
+        self.loss = sums.loss / self._rows
         gradient = np.array(sums.gradient) / self._rows
         self.step = -np.linalg.solve(np.array(sums.hessian).reshape(2, 2) / self._rows, gradient)
         self.converged = -gradient @ self.step < _LOSS_TOLERANCE
@@ -116,6 +119,7 @@ def sigmoid_fits(df: DataFrame, group: str, score: str, label: str, clip: float
     best fit exists, and the three values are null.
     """
     group_field = f"{group} {df.schema[group].dataType.simpleString()}"
+    trial_schema = f"{group_field}, center double, slope double, level double"
     points = score_counts(df.withColumn("x", log_odds(F.col(score), clip)), [group], "x", label).persist()
     try:
         summaries = collect_bounded(_overlap_summary(points, group), MAX_SIGMOID_GROUPS, "groups to calibrate")
@@ -124,7 +128,7 @@ def sigmoid_fits(df: DataFrame, group: str, score: str, label: str, clip: float
             trials = [(key, search.center, *search.trial) for key, search in searches.items() if not search.converged]
             if not trials:
                 break
-            trial_table = small_table(df.sparkSession, trials, f"{group_field}, center double, slope double, level double")
+            trial_table = small_table(df.sparkSession, trials, trial_schema)
             for row in _newton_sums(points, trial_table, group).collect():
                 searches[row[group]].observe(row)
         else:
@@ -139,8 +143,10 @@ def sigmoid_fits(df: DataFrame, group: str, score: str, label: str, clip: float
 
 
 def _overlap_summary(points: DataFrame, group: str) -> DataFrame:
-    x, rows = F.col("score"), F.col("ones") + F.col("zeros")
-    of_ones, of_zeros = F.when(F.col("ones") > 0, x), F.when(F.col("zeros") > 0, x)
+    x = F.col("score")
+    rows = F.col("ones") + F.col("zeros")
+    of_ones = F.when(F.col("ones") > 0, x)
+    of_zeros = F.when(F.col("zeros") > 0, x)
     return points.groupBy(group).agg(
         F.sum("ones").alias("ones"),
         F.sum("zeros").alias("zeros"),
@@ -150,10 +156,14 @@ def _overlap_summary(points: DataFrame, group: str) -> DataFrame:
 
 
 def _newton_sums(points: DataFrame, trials: DataFrame, group: str) -> DataFrame:
-    x, ones, zeros = F.col("score") - F.col("center"), F.col("ones"), F.col("zeros")
+    x = F.col("score") - F.col("center")
+    ones = F.col("ones")
+    zeros = F.col("zeros")
     margin = F.col("slope") * x + F.col("level")
-    chance, against = probability_of(margin), probability_of(-margin)
-    first, second = zeros * chance - ones * against, (ones + zeros) * chance * against
+    chance = probability_of(margin)
+    against = probability_of(-margin)
+    first = zeros * chance - ones * against
+    second = (ones + zeros) * chance * against
     return (
         points.join(F.broadcast(trials), points[group].eqNullSafe(trials[group]))
         .groupBy(points[group])

@@ -93,4 +93,5 @@ def feature_drift(df: DataFrame, baselines: Sequence[Baseline], record_id: str,
         "position int, feature string, baseline array<bigint>",
     )
     psi = stability_index(F.slice("counts", 1, F.size("baseline")), F.col("baseline"))
-    return counted.join(F.broadcast(one_per_feature), "position").select("feature", period, "n_records", psi.alias("psi"))
+    with_baseline = counted.join(F.broadcast(one_per_feature), "position")
+    return with_baseline.select("feature", period, "n_records", psi.alias("psi"))

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.arrays import filled_columns
 from uptake.functions.cleaning import BRAND, MINOR_BRAND, UNKNOWN_BRAND, normalized_brand, zero_filled_sql
 from uptake.functions.sql import double_array, doubles_sql, quoted, strings
 from uptake.operators.cells import filled_cells
@@ -38,11 +37,10 @@ def few_valued_features(df: DataFrame, features: Sequence[str], limit: int) -> d
 
 def _not_ruled_out(df: DataFrame, features: Sequence[str], limit: int) -> list[str]:
     """A feature with too many values in some rows has too many in all, so the full scan need not read it."""
-    glance = df.select(double_array(map(quoted, features))).limit(ROWS_GLANCED_AT).toArrow()
-    if not len(glance):
-        return list(features)
-    columns = filled_columns(glance.column(0).combine_chunks())
-    return [name for name, values in zip(features, columns, strict=True) if len(np.unique(values)) <= limit]
+    rows = df.select(double_array(map(quoted, features))).take(ROWS_GLANCED_AT)
+    columns = np.array(rows, dtype=float).reshape(len(rows), len(features)).T
+    counts = [len(np.unique(np.where(np.isnan(values), 0.0, values))) for values in columns]
+    return [name for name, count in zip(features, counts, strict=True) if count <= limit]
 
 
 @dataclass(frozen=True)

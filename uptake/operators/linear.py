@@ -36,7 +36,9 @@ def logistic_weights(df: DataFrame, features: Sequence[str], label: str, penalty
         vectors.unpersist()
 
     # Spark penalises the standardised weights but reports them on the scale of the raw features.
-    centers, spreads, slopes = moments.mean.toArray(), moments.std.toArray(), fitted.coefficients.toArray()
+    centers = moments.mean.toArray()
+    spreads = moments.std.toArray()
+    slopes = fitted.coefficients.toArray()
     table = list(zip(features, centers.tolist(), spreads.tolist(), (slopes * spreads).tolist(), strict=True))
     table.append((INTERCEPT, None, None, fitted.intercept + float(slopes @ centers)))
     return small_table(df.sparkSession, table, _SCHEMA)

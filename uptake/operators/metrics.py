@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.arrays import run_starts
 from uptake.operators.batches import apply_to_groups
-from uptake.operators.ordering import SLICE, running_totals, sliced, total_of_earlier_slices
+from uptake.operators.ordering import SLICE, running_totals, sliced, task_per_slice, total_of_earlier_slices
 
 
 def outcome_counts(truth: Column, prediction: Column) -> list[Column]:
@@ -63,7 +63,7 @@ def auc_of_counts(counts: DataFrame, groups: Sequence[str], summed: Sequence[str
     lower = Window.partitionBy(*groups, SLICE).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     beaten = F.sum("zeros").over(lower) - F.col("zeros") / 2
     slices = (
-        sliced(counts, groups, ["score"])
+        task_per_slice(sliced(counts, groups, ["score"]))
         .withColumn("wins", F.col("ones") * beaten)
         .groupBy(*groups, SLICE)
         .agg(*_sums("ones", "zeros", "wins", *summed))
@@ -119,7 +119,7 @@ def rolling_auc(df: DataFrame, groups: Sequence[str], day: str, score: str, labe
 
     daily = sliced(score_counts(df, [*groups, day], score, label), groups, ["score"])
     schema = "end_day date, on_end_day bigint, ones bigint, zeros bigint, wins double"
-    slices = apply_to_groups(daily, [*groups, SLICE], totals_by_period, schema)
+    slices = apply_to_groups(task_per_slice(daily), [*groups, SLICE], totals_by_period, schema)
     pooled = auc_of_slices(slices, [*groups, "end_day"], ["on_end_day"])
     return pooled.where(F.col("on_end_day") > 0).drop("on_end_day")
 
@@ -136,7 +136,9 @@ def threshold_counts(df: DataFrame, groups: Sequence[str], score: str, label: st
 
 def curve_areas(thresholds: DataFrame, groups: Sequence[str]) -> DataFrame:
     """From `threshold_counts`: each group's ``ones``, ``zeros``, ``auc`` and ``average_precision``."""
-    ones, zeros, tp = F.col("ones"), F.col("zeros"), F.col("tp")
+    ones = F.col("ones")
+    zeros = F.col("zeros")
+    tp = F.col("tp")
     return thresholds.groupBy(*groups).agg(
         *_sums("ones", "zeros"),
         F.try_divide(F.sum(zeros * (tp - ones / 2)), F.sum(ones).cast("double") * F.sum(zeros)).alias("auc"),
@@ -201,7 +203,8 @@ def lift_table(
         )
     )
     group = Window.partitionBy(*groups)
-    all_ones, rate = F.sum("n_class_1").over(group), F.col("n_class_1") / F.col("n_rows")
+    all_ones = F.sum("n_class_1").over(group)
+    rate = F.col("n_class_1") / F.col("n_rows")
     return table.select(
         "*",
         F.try_divide(rate, all_ones / F.sum("n_rows").over(group)).alias("lift"),

@@ -26,6 +26,11 @@ def sliced(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column])
     return df.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(df: DataFrame) -> DataFrame:
+    """Partition a `sliced` table for work by slice. Spark's own hashing would pile several slices on one task."""
+    return df.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def total_of_earlier_slices(column: str, groups: Sequence[str]) -> Column:
     """On a table with one row per group and slice: the sum of `column` over the group's earlier slices."""
     earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,6 +62,7 @@ def running_totals(
     return (
         rows.withColumn(_IS_ROW, F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
+        .transform(task_per_slice)
         .withColumns(sums | totals)
         .where(_IS_ROW)
         .drop(SLICE, _IS_ROW)

@@ -17,7 +17,8 @@ def spread_if_small(df: DataFrame) -> DataFrame:
 
     Larger inputs are returned as they are, so the extra shuffle never grows beyond a row group per core.
     """
-    spark, files = df.sparkSession, df.inputFiles()
+    spark = df.sparkSession
+    files = df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return df

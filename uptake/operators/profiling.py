@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import filled_columns
-from uptake.functions.cleaning import is_class
+from uptake.functions.cleaning import is_class, zero_filled_sql
 from uptake.functions.sql import double_array, quoted
 from uptake.operators.batches import map_batches
-from uptake.operators.cells import cells, feature_name, filled_cells, row_per_feature
+from uptake.operators.cells import cells, feature_name, row_per_feature
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,15 +40,22 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def usage_by_class(df: DataFrame, counters: Sequence[str], label: str) -> DataFrame:
     """For each counter: ``n_rows``, those above zero (``n_users``), and the ``class_1_rate`` of users with a class."""
-    known_class = F.when(is_class(label), F.col(label)).alias("class")
-    counts = (
-        filled_cells(df.select(known_class, *map(quoted, counters)), counters, ["class"])
-        .where(F.col("value") > 0)
+    fields = {field.name: field for field in df.schema}
+    users = ", ".join(f"count_if({zero_filled_sql(fields[name])} > 0)" for name in counters)
+    known_class = F.col("class")
+    users_with_class = F.sum(F.when(known_class.isNotNull(), F.col("n_users")))
+    usage = (
+        df.groupBy(F.when(is_class(label), F.col(label)).alias("class"))
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({users})").alias("users"))
+        .select("class", "n_rows", F.posexplode_outer("users").alias("position", "n_users"))
         .groupBy("position")
-        .agg(F.count("*").alias("n_users"), F.avg("class").alias("class_1_rate"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_users").alias("n_users"),
+            F.try_divide(F.sum(known_class * F.col("n_users")), users_with_class).alias("class_1_rate"),
+        )
     )
-    n_rows = df.select(F.count("*")).scalar()
-    return row_per_feature(counts, counters).fillna(0, ["n_users"]).withColumn("n_rows", n_rows)
+    return row_per_feature(usage, counters).fillna(0, ["n_rows", "n_users"])
 
 
 def _fingerprints(df: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -98,10 +105,14 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     first, second = np.triu_indices(len(columns), 1)
 
     def product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, sums, products = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+        rows = 0
+        sums = np.zeros(len(columns))
+        products = np.zeros((len(columns), len(columns)))
         for batch in batches:
             values = filled_columns(batch["values"]).T - origin
-            rows, sums, products = rows + len(values), sums + values.sum(axis=0), products + values.T @ values
+            rows = rows + len(values)
+            sums = sums + values.sum(axis=0)
+            products = products + values.T @ values
         if rows:
             yield pa.RecordBatch.from_pydict(
                 {

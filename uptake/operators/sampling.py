@@ -95,6 +95,22 @@ def balance_by_stage(df: DataFrame, key: str, label: str, sampling: Sampling) ->
     )
 
 
+def split_leakage(df: DataFrame, key: str, splits: Mapping[str, Column]) -> DataFrame:
+    """For each ``split``, given as the condition of its test rows: those rows, and how many are ``n_leaked``.
+
+    A test row has leaked if its key also has a training row.
+    """
+    rows = F.count("*").alias("_rows")
+    per_key = df.groupBy(key).agg(rows, *(F.count_if(is_test).alias(name) for name, is_test in splits.items()))
+    leaked = F.when(F.col("tested") < F.col("_rows"), F.col("tested")).otherwise(0)
+    return (
+        per_key.unpivot("_rows", list(splits), "split", "tested")
+        .groupBy("split")
+        .agg(F.sum("tested").alias("n_test"), F.sum(leaked).alias("n_leaked"))
+        .withColumn("leaked_share", F.try_divide("n_leaked", "n_test"))
+    )
+
+
 def one_side_sample(
     scored: DataFrame, key: str, label: str, top_share: float, other_share: float, seed: int
 ) -> DataFrame:
@@ -104,7 +120,8 @@ def one_side_sample(
     ``gradient`` get ``is_top`` and ``weight`` 1. Among the rest, `other_share` of all rows is drawn and
     weighted to stand for them, so that sums of gradients stay unbiased; the others get weight 0.
     """
-    margin, top = F.col("margin"), Fraction(str(top_share))
+    margin = F.col("margin")
+    top = Fraction(str(top_share))
     chance = float(Fraction(str(other_share)) / (1 - top))
     # Margins still tell rows apart where their probabilities have rounded to 0 or 1.
     wrongness = margin * (1 - 2 * F.col(label)) + 0.0

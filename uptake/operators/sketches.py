@@ -80,7 +80,8 @@ def auc_of_summaries(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:
     points = summaries.select(
         *groups, "label", "n_rows", F.size("points").alias("size"), F.posexplode("points").alias("place", "score")
     )
-    weight, label = F.col("n_rows") / F.col("size"), F.col("label")
+    weight = F.col("n_rows") / F.col("size")
+    label = F.col("label")
     counts = points.groupBy(*groups, "score").agg(
         F.sum(weight * label).alias("ones"),
         F.sum(weight * (1 - label)).alias("zeros"),

@@ -45,7 +45,8 @@ def repeated_subscriber_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the brand that each raw spelling becomes, and which miss the keep list only by case or spaces."""
     inputs = Inputs(spark, data_dir)
-    raw, kept = F.col(RAW_BRAND), inputs.kept_brands
+    raw = F.col(RAW_BRAND)
+    kept = inputs.kept_brands
     spellings = inputs.labeled.select(raw, F.lit(True).alias("is_labeled")).union(
         inputs.flagged.select(raw, F.lit(False))
     )
@@ -67,7 +68,8 @@ def brand_keep_list_refresh(spark: SparkSession, data_dir: str, size: int = 50)
         .agg(F.count_distinct(KEY).alias("n_subscribers"))
     )
     listed = small_table(spark, [(name, True) for name in inputs.kept_brands], "brand_name string, is_listed boolean")
-    is_proposed, is_listed = F.col("rank") <= size, F.col("is_listed")
+    is_proposed = F.col("rank") <= size
+    is_listed = F.col("is_listed")
     return (
         ranked(subscribers, [], [F.desc("n_subscribers"), "brand_name"])
         .where(is_proposed | F.col("brand_name").isin(inputs.kept_brands))

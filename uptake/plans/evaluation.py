@@ -138,7 +138,8 @@ def champion_challenger_comparison(spark: SparkSession, data_dir: str) -> DataFr
     scores = F.array(*(F.struct(F.lit(side).alias("side"), f"{side}.probability") for side in sides))
     by_side = pairs.select("*", month_start("champion.scored_at").alias("month_start"), F.inline(scores))
 
-    champion, challenger = F.col("champion.right"), F.col("challenger.right")
+    champion = F.col("champion.right")
+    challenger = F.col("challenger.right")
     tallies = {
         "both_right": champion & challenger,
         "only_champion": champion & ~challenger,
@@ -161,7 +162,8 @@ def submission_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["scored_at", "score_id"]
     entries = inputs.valid_scores.where(F.col(KEY).isNotNull()).select(*_MODEL, KEY, *order, "probability")
     truth = inputs.labeled.select(KEY, "label", F.lit(True).alias("is_known"))
-    submitted = latest_rows(entries, [*_MODEL, KEY], order).join(truth, KEY, "left")
+    # Two columns of a wide table look small enough to broadcast long after they have ceased to be.
+    submitted = latest_rows(entries, [*_MODEL, KEY], order).join(truth.hint("merge"), KEY, "left")
 
     tallies = {"n_submitted": F.lit(True), "n_unknown": F.col("is_known").isNull()}
     judged = F.col("ones") + F.col("zeros")

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import is_class
-from uptake.functions.scores import log_loss
+from uptake.functions.hashing import key_in_share
 from uptake.operators.linear import logistic_weights
 from uptake.operators.metrics import auc, outcome_counts
+from uptake.operators.prepare import model_table
 from uptake.plans.inputs import Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB, QUICK_BOOSTING
-from uptake.plans.reporting import publish_reports
+from uptake.plans.reporting import publish_reports, settings_report
 from uptake.sources.schemas import KEY
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
-from uptake.trees import selection
+from uptake.trees import selection, spark_ml
 from uptake.trees.boosting import Fit
 
 SEARCHED_DEPTHS = (3, 6, 10)
 SEARCHED_RATE_PERCENTS = (10, 30)
 SEARCHED_KEEP_PERCENTS = (1, 2, 10, 30, 100)
+LEARNING_PERCENTS = (3, 10, 30, 100)
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -43,9 +46,13 @@ def boosting_parameter_search(
 
     Ties go to the smaller depth, then rate. Returns the held-out scores of every setting.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "parameter-search")
-    is_test, grid = LABEL_JOB.sampling.is_test(KEY), list(product(SEARCHED_DEPTHS, SEARCHED_RATE_PERCENTS))
-    settings = [replace(QUICK_BOOSTING, rounds=rounds, max_depth=depth, learning_rate=rate / 100) for depth, rate in grid]
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output, "parameter-search")
+    is_test = LABEL_JOB.sampling.is_test(KEY)
+    grid = list(product(SEARCHED_DEPTHS, SEARCHED_RATE_PERCENTS))
+    settings = [
+        replace(QUICK_BOOSTING, rounds=rounds, max_depth=depth, learning_rate=rate / 100) for depth, rate in grid
+    ]
     trainings = inputs.label_trainer.train_together(inputs.labeled.where(~is_test), list(map(Fit, settings)))
     models = [training.model for training in trainings]
 
@@ -65,20 +72,30 @@ def boosting_parameter_search(
     )
 
 
+def _class_sizes(table: DataFrame, label: str, is_test: Column, kept: Sequence[Column]) -> DataFrame:
+    """Training and test rows of each class for each ``model_no``, the position of its condition in `kept`."""
+    is_kept = F.posexplode_outer(F.array(*kept)).alias("model_no", "is_kept")
+    parts = {"train": ~F.col("is_test") & F.col("is_kept"), "test": F.col("is_test")}
+    counts = [
+        F.count_if(in_part & (F.col(label) == value)).alias(f"n_{part}_{value}")
+        for part, in_part in parts.items()
+        for value in (0, 1)
+    ]
+    return table.withColumn("is_test", is_test).select(label, "is_test", is_kept).groupBy("model_no").agg(*counts)
+
+
 def downsample_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the share kept of the flag job's majority class trades its two kinds of error."""
-    inputs, newflag = Inputs(spark, data_dir), F.col("newflag")
-    table, is_test = inputs.flagged.where(is_class("newflag")), FLAG_JOB.sampling.is_test(KEY)
+    inputs = Inputs(spark, data_dir)
+    newflag = F.col("newflag")
+    table = inputs.flagged.where(is_class("newflag"))
+    is_test = FLAG_JOB.sampling.is_test(KEY)
     samplings = [replace(FLAG_JOB.sampling, class_shares={0: 1.0, 1: keep / 100}) for keep in SEARCHED_KEEP_PERCENTS]
     kept = [sampling.is_kept(KEY, "newflag") for sampling in samplings]
     settings = replace(QUICK_BOOSTING, min_child_weight=1.0, feature_share=FLAG_JOB.boosting.feature_share)
     trainings = inputs.flag_trainer.train_together(table.where(~is_test), [Fit(settings, rows) for rows in kept])
 
-    by_model = table.select(newflag, is_test.alias("is_test"), F.posexplode(F.array(*kept)).alias("model_no", "is_kept"))
-    parts = {"train": ~F.col("is_test") & F.col("is_kept"), "test": F.col("is_test")}
-    sizes = by_model.groupBy("model_no").agg(
-        *(F.count_if(rows & (newflag == value)).alias(f"n_{part}_{value}") for part, rows in parts.items() for value in (0, 1))
-    )
+    sizes = _class_sizes(table, "newflag", is_test, kept)
     models = [training.model for training in trainings]
     scored = cut_lineage(selection.score_with_each(models, table.where(is_test), ["newflag"]))
     outcomes = scored.groupBy("model_no").agg(*outcome_counts(newflag, F.col("prediction")))
@@ -90,8 +107,10 @@ def downsample_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_elimination(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """Retrain repeatedly on the more important half of the label features, to propose a longer drop list."""
-    inputs, is_test = Inputs(spark, data_dir), LABEL_JOB.sampling.is_test(KEY)
-    found = list(selection.eliminate_features(inputs.label_trainer, inputs.labeled.where(~is_test), QUICK_BOOSTING, steps))
+    inputs = Inputs(spark, data_dir)
+    is_test = LABEL_JOB.sampling.is_test(KEY)
+    training_rows = inputs.labeled.where(~is_test)
+    found = list(selection.eliminate_features(inputs.label_trainer, training_rows, QUICK_BOOSTING, steps))
     scored = selection.score_with_each([step.model for step in found], inputs.labeled.where(is_test), ["label"])
     aucs = selection.auc_by_number(scored, "model_no", steps, "label")
     rows = [
@@ -104,7 +123,8 @@ def feature_elimination(spark: SparkSession, data_dir: str, steps: int = 5) -> D
 
 def segment_models(spark: SparkSession, data_dir: str, min_rows_per_class: int = 100) -> DataFrame:
     """Score held-out subscribers with their city tier's own model, or a shared one where labels are too few."""
-    inputs, is_test = Inputs(spark, data_dir), LABEL_JOB.sampling.is_test(KEY)
+    inputs = Inputs(spark, data_dir)
+    is_test = LABEL_JOB.sampling.is_test(KEY)
     model = selection.train_segments(
         inputs.label_trainer, inputs.labeled.where(~is_test), QUICK_BOOSTING, "city_level", min_rows_per_class
     )
@@ -117,7 +137,8 @@ def one_side_boosting_comparison(spark: SparkSession, data_dir: str) -> DataFram
     One row per method: the share of training rows in which a sampled round looks for splits, held-out quality,
     and the seconds spent boosting. Both use the same binned rows, whose preparation is not timed.
     """
-    inputs, is_test = Inputs(spark, data_dir), FLAG_JOB.sampling.is_test(KEY)
+    inputs = Inputs(spark, data_dir)
+    is_test = FLAG_JOB.sampling.is_test(KEY)
     table = inputs.flagged.where(is_class("newflag"))
     methods = {"all_rows": QUICK_BOOSTING, "one_side": replace(QUICK_BOOSTING, one_side=True)}
     models, rows = [], []
@@ -131,12 +152,55 @@ def one_side_boosting_comparison(spark: SparkSession, data_dir: str) -> DataFram
             rows.append((no, method, settings.rounds, training_set.size, share, time.perf_counter() - started))
 
     schema = "model_no int, method string, n_rounds int, n_train bigint, row_share double, training_seconds double"
-    scored = cut_lineage(selection.score_with_each(models, table.where(is_test), ["newflag"]))
-    aucs = auc(scored, ["model_no"], "margin", "newflag").select("model_no", F.col("auc").alias("test_auc"))
-    losses = scored.groupBy("model_no").agg(
-        F.count("*").alias("n_test"), F.avg(log_loss(F.col("margin"), F.col("newflag"))).alias("test_log_loss")
+    quality = selection.held_out_quality(models, table.where(is_test), "newflag")
+    return small_table(spark, rows, schema).join(quality, "model_no", "left").drop("model_no")
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how held-out quality grows with the share of labeled subscribers that the trees are fitted on.
+
+    The label job fits on only 30% of its training rows; this tells what that costs, and whether more labels
+    would help. Each share contains the smaller ones.
+    """
+    inputs = Inputs(spark, data_dir)
+    sampling = LABEL_JOB.sampling
+    is_test = sampling.is_test(KEY)
+    fits = [Fit(QUICK_BOOSTING, key_in_share(KEY, sampling.fit_seed, percent / 100)) for percent in LEARNING_PERCENTS]
+    trainings = inputs.label_trainer.train_together(inputs.labeled.where(~is_test), fits)
+
+    sizes = [(no, LEARNING_PERCENTS[no], training.fit_rows) for no, training in enumerate(trainings)]
+    models = [training.model for training in trainings]
+    return (
+        small_table(spark, sizes, "model_no int, train_percent int, n_train bigint")
+        .join(selection.held_out_quality(models, inputs.labeled.where(is_test), "label"), "model_no", "left")
+        .drop("model_no")
     )
-    return small_table(spark, rows, schema).join(losses, "model_no", "left").join(aucs, "model_no", "left").drop("model_no")
+
+
+def spark_ml_baseline(spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = 20) -> DataFrame:
+    """Fit Spark ML's stock pipeline on the label job's rebalanced rows, and score the held-out subscribers.
+
+    Leaves the ``PipelineModel`` in ``model`` and the settings it could not follow in ``reports``. Without rows
+    to learn from there is no model, and the scores are null.
+    """
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output, "spark-ml-baseline")
+    encoder = inputs.label_encoder
+    table = model_table(inputs.table("vip_labeled"), LABEL_JOB.table, inputs.kept_brands)
+    is_test = LABEL_JOB.sampling.is_test(KEY)
+    training_rows = table.where(~is_test & LABEL_JOB.sampling.is_kept(KEY, "label"))
+    if training_rows.isEmpty():
+        return table.where(is_test).selectExpr(KEY, "label", "double(null) probability", "double(null) prediction")
+
+    settings = replace(QUICK_BOOSTING, rounds=rounds)
+    brand_count = len(encoder.possible_brands())
+    pipeline = spark_ml.stock_pipeline(encoder.features, "label", brand_count, LABEL_JOB.category_limit, settings)
+    # Every stage reads the rows again, so they are prepared only once.
+    model = pipeline.fit(cut_lineage(training_rows))
+    spark_ml.save_pipeline(spark, model, f"{folder}/model")
+    report = settings_report(spark, spark_ml.not_honoured(settings))
+    publish_reports({"settings_not_honoured": report}, f"{folder}/reports")
+    return spark_ml.with_scores(model, table.where(is_test)).select(KEY, "label", "probability", "prediction")
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.sql import nonzero_positions
 from uptake.operators.cells import feature_name
 from uptake.operators.dictionaries import encode_by_frequency, frequency_dictionaries
 from uptake.operators.prepare import model_table
@@ -45,7 +46,8 @@ def declared_category_dictionaries(spark: SparkSession, data_dir: str) -> DataFr
 
 def declared_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the label job's declared categories and the brand by their frequency indexes."""
-    inputs, columns = Inputs(spark, data_dir), LABEL_JOB.declared_categories
+    inputs = Inputs(spark, data_dir)
+    columns = LABEL_JOB.declared_categories
     encoder = inputs.label_encoder.fit_brands(inputs.labeled)
     declared = inputs.labeled.select(KEY, *columns, encoder.brand_index().alias("brand_index"))
     encoded = encode_by_frequency(declared, columns, KEY)
@@ -92,12 +94,11 @@ def flag_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = inputs.flagged
     encoder = inputs.flag_encoder.fit(table, FLAG_JOB.category_limit)
-    vector, every_position = F.col("vector"), F.sequence(F.lit(0), F.lit(len(encoder.features)))
     return table.select(KEY, "newflag", encoder.indexed_vector(table).alias("vector")).select(
         KEY,
         "newflag",
-        F.filter(every_position, lambda position: vector[position] != 0).alias("positions"),
-        F.array_remove(vector, 0.0).alias("entries"),
+        nonzero_positions("vector", len(encoder.vector_names)).alias("positions"),
+        F.array_remove("vector", 0.0).alias("entries"),
     )
 
 

@@ -49,7 +49,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         tune_for_wide_tables(spark)
-        self._spark, self._data_dir = spark, data_dir
+        self._spark = spark
+        self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
         reader = self._spark.read.schema(_FIXED_SCHEMAS[name]) if name in _FIXED_SCHEMAS else self._spark.read
@@ -119,5 +120,8 @@ class Inputs:
         return PropensityModel.on_raw_values(forest, self.kept_brands)
 
     def saved_models(self) -> dict[str, PropensityModel]:
+        """All saved models by name, with one encoder for the features that any of them splits on."""
         forests = read_forests(self.table("saved_trees"))
-        return {name: PropensityModel.on_raw_values(forest, self.kept_brands) for name, forest in forests.items()}
+        features = sorted({feature for forest in forests.values() for feature in forest.numeric_features})
+        encoder = FeatureEncoder(features, self.kept_brands)
+        return {name: PropensityModel(forest, encoder) for name, forest in forests.items()}

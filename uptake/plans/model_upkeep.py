@@ -16,7 +16,7 @@ from uptake.sources.tables import small_table
 from uptake.sources.versions import VersionedFolder
 from uptake.trees.forest import Forest
 from uptake.trees.lifecycle import continue_boosting, export_nodes, promote_if_better
-from uptake.trees.model import PropensityModel
+from uptake.trees.model import PropensityModel, all_margins
 from uptake.trees.refit import refit_leaves
 from uptake.trees.settings import BoostingSettings
 
@@ -25,7 +25,8 @@ TWENTY_ROUNDS = BoostingSettings(rounds=20, max_depth=6, learning_rate=0.1)
 
 def model_save_reload_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a model, save it over the old one, load it back, and score each feed record with both copies."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "model")
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output, "model")
     encoder = inputs.label_encoder.fit(inputs.labeled, LABEL_JOB.category_limit)
     trained = replace(inputs.label_trainer, encoder=encoder).train(inputs.labeled, QUICK_BOOSTING)
     trained.save(spark, folder, settings=QUICK_BOOSTING.as_notes())
@@ -42,12 +43,17 @@ def resume_boosting(spark: SparkSession, data_dir: str, output: str | None = Non
     Started again with the same `output`, it resumes from the last saved round.
     """
     inputs = Inputs(spark, data_dir)
-    rows, start = inputs.labeled.where(is_class("label")), inputs.saved_model(LABEL_MODEL)
+    rows = inputs.labeled.where(is_class("label"))
+    start = inputs.saved_model(LABEL_MODEL)
     folder = output_folder(spark, output, "continued-model")
     model = continue_boosting(inputs.label_trainer, rows, start.forest, TWENTY_ROUNDS, folder)
-    added = replace(model, forest=Forest(model.forest.trees[len(start.forest.trees) :]))
-    margins = rows.select(KEY, "label", start.margin(rows).alias("start_margin"), added.margin(rows).alias("added_margin"))
-    return margins.withColumn("probability", probability_of(F.col("start_margin") + F.col("added_margin")))
+    added = Forest(model.forest.trees[len(start.forest.trees) :])
+    margins = all_margins(rows, [replace(model, forest=forest) for forest in (start.forest, added)])
+    return (
+        rows.select(KEY, "label", margins.alias("margins"))
+        .selectExpr(KEY, "label", "margins[0] as start_margin", "margins[1] as added_margin")
+        .withColumn("probability", probability_of(F.col("start_margin") + F.col("added_margin")))
+    )
 
 
 def leaf_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,8 +76,10 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
 
     `output` holds ``service``, which starts out with the saved label model, and ``decisions``.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "promotion")
-    service, is_test = f"{folder}/service", LABEL_JOB.sampling.is_test(KEY)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output, "promotion")
+    service = f"{folder}/service"
+    is_test = LABEL_JOB.sampling.is_test(KEY)
     if VersionedFolder(spark, service).is_empty():
         inputs.saved_model(LABEL_MODEL).save(spark, service)
     candidate = inputs.label_trainer.train(inputs.labeled.where(~is_test), QUICK_BOOSTING)

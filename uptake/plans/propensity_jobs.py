@@ -14,7 +14,7 @@ from uptake.operators.metrics import confusion_table, outcome_counts, with_preci
 from uptake.operators.prepare import require_numeric
 from uptake.plans.inputs import Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB, JobSettings
-from uptake.plans.reporting import publish_reports
+from uptake.plans.reporting import publish_reports, settings_report
 from uptake.sources.schemas import IDENTITY_CHECK
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
@@ -43,13 +43,16 @@ def train_and_test(
     source: DataFrame, kept_brands: Sequence[str], settings: JobSettings, carried: Sequence[str] = ()
 ) -> JobResult:
     """The steps that both jobs share. `carried` columns are never features and come back with the rows."""
-    spark, spec = source.sparkSession, settings.table
+    spark = source.sparkSession
+    spec = settings.table
     encoder = FeatureEncoder(spec.features(source.drop(*carried)), kept_brands, spec.raw_brand)
     table = spec.with_label(source).withColumn("subset", settings.sampling.subset(spec.key, spec.label))
     subset = F.col("subset")
-    is_test, is_training = subset == "test", subset.isin("fit", "validation")
+    is_test = subset == "test"
+    is_training = subset.isin("fit", "validation")
 
-    encoder = encoder.fit(table if settings.fit_encoders_on_test_rows else table.where(~is_test), settings.category_limit)
+    seen_by_encoders = table if settings.fit_encoders_on_test_rows else table.where(~is_test)
+    encoder = encoder.fit(seen_by_encoders, settings.category_limit)
     fit = Fit(settings.boosting, validation=subset == "validation")
     (training,) = Trainer(encoder, spec.label, spec.key).train_together(table.where(is_training), [fit])
 
@@ -58,7 +61,7 @@ def train_and_test(
     rows = cut_lineage(scored.unionByName(table.where(~is_test).select(columns), allowMissingColumns=True))
     reports = {
         "training_rows": rows.where(is_training).groupBy(spec.label).agg(F.count("*").alias("n_rows")),
-        "settings_not_honoured": small_table(spark, training.not_honoured.items(), "setting string, reason string"),
+        "settings_not_honoured": settings_report(spark, training.not_honoured),
         "validation_curve": small_table(spark, training.history, "round_no int, auc double, log_loss double"),
         "feature_importance": importance_of_all(spark, training.model.forest, [*encoder.features, BRAND]),
     }
@@ -93,7 +96,8 @@ def run_flag_job(
 
 def label_propensity_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the label job, leaving ``model`` and ``reports`` in `output`; returns every subscriber's outcome."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "label-job")
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output, "label-job")
     result = run_label_job(inputs.table("vip_labeled"), inputs.kept_brands, f"{folder}/model")
     publish_reports(result.reports, f"{folder}/reports")
     return result.rows

@@ -69,7 +69,8 @@ def downsampling_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the bias that thinning a class put into each saved model's probabilities, and show the effect."""
 
     def effect(model: PropensityModel, rows: DataFrame, job: JobSettings) -> DataFrame:
-        label, raw = F.col(job.table.label), F.col("margin")
+        label = F.col(job.table.label)
+        raw = F.col("margin")
         margins = {"raw": raw, "corrected": raw + thinning_correction(job.sampling.class_shares)}
         return model.transform(rows).agg(
             F.count("*").alias("n_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import month_start
 from uptake.functions.scores import probability_of
-from uptake.functions.sql import quoted
+from uptake.functions.sql import quoted, strings
 from uptake.operators.ordering import latest_rows, ranked, top_rows
 from uptake.operators.prepare import fill_with_zero
 from uptake.plans.inputs import FLAG_MODEL, LABEL_MODEL, Inputs, output_folder
@@ -21,21 +21,26 @@ from uptake.sources.schemas import KEY
 from uptake.sources.storage import cut_lineage, scratch_folder
 from uptake.sources.stored_tables import MergedTable, PartitionedTable
 from uptake.sources.versions import VersionedFolder
-from uptake.trees.model import PropensityModel, with_decision
+from uptake.trees.model import PropensityModel, all_margins, with_decision
 
 # A correction repeats a snapshot's time under a greater id, and wins over it.
 _SNAPSHOT_ORDER = ["snapshot_at", "feed_id"]
 
 
 def score_with_features(snapshots: DataFrame, models: Mapping[str, PropensityModel]) -> DataFrame:
-    """One row per snapshot row and model: its ids, the prepared features that any tree names, and the scores."""
-    features = sorted({feature for model in models.values() for feature in model.encoder.features})
-    scores = [
-        F.struct(F.lit(name).alias("model_name"), model.encoder.brand(), model.margin(snapshots).alias("margin"))
-        for name, model in models.items()
-    ]
-    scored = snapshots.withColumn("scores", F.array(*scores)).selectExpr("feed_id", KEY, *map(quoted, features), "scores")
-    return with_decision(fill_with_zero(scored, features).select("*", F.inline("scores")).drop("scores"))
+    """One row per snapshot row and model: its ids, prepared features and brand, and the scores.
+
+    The models must share their encoder.
+    """
+    margins = all_margins(snapshots, list(models.values()))
+    encoder = next(iter(models.values())).encoder
+    rows = snapshots.select("feed_id", KEY, *map(quoted, encoder.features), encoder.brand(), margins.alias("margins"))
+    return with_decision(
+        fill_with_zero(rows, encoder.features)
+        .select("*", F.posexplode_outer("margins").alias("model_no", "margin"))
+        .withColumn("model_name", strings(models)[F.col("model_no")])
+        .drop("margins", "model_no")
+    )
 
 
 def scored_rows_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,7 +110,8 @@ def merge_loads(snapshots: DataFrame, model: PropensityModel, folder: str) -> Da
     The snapshots are scored in one scan and then merged a month of ``loaded_at`` at a time, each merge being
     committed on its own. Rows without a number go to ``quarantine``. Loads may come in any order, or twice.
     """
-    spark, has_number = snapshots.sparkSession, F.col(KEY).isNotNull()
+    spark = snapshots.sparkSession
+    has_number = F.col(KEY).isNotNull()
     loads = snapshots.withColumn("load_month", month_start("loaded_at"))
     months = _months(loads, F.col("load_month"))
     scored = model.transform(loads.where(has_number)).select(
@@ -144,7 +150,8 @@ def backfill_scores(
     its months together, so `months_per_scan` trades reading against the work that a stop can lose.
     """
     table = PartitionedTable(snapshots.sparkSession, folder, "month_start")
-    complete, months = table.complete_partitions(), _months(snapshots, month_start("snapshot_at"))
+    complete = table.complete_partitions()
+    months = _months(snapshots, month_start("snapshot_at"))
     pending = [month for month in months if str(month) not in complete or month in redo]
     scans = [pending[start : start + months_per_scan] for start in range(0, len(pending), months_per_scan)]
     scored = model.transform(snapshots).withColumn("month_start", month_start("snapshot_at"))
@@ -161,7 +168,8 @@ def monthly_score_backfill(spark: SparkSession, data_dir: str, output: str | Non
     Started again with the same `output`, it resumes where it stopped.
     """
     inputs = Inputs(spark, data_dir)
-    stored = backfill_scores(inputs.feed, inputs.saved_model(FLAG_MODEL), output_folder(spark, output, "monthly-scores"))
+    folder = output_folder(spark, output, "monthly-scores")
+    stored = backfill_scores(inputs.feed, inputs.saved_model(FLAG_MODEL), folder)
     return stored.groupBy("month_start").agg(
         F.count("*").alias("n_records"),
         F.count_distinct(KEY).alias("n_subscribers"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from uptake.functions.cleaning import BRAND, is_class
 from uptake.functions.hashing import key_bucket
 from uptake.operators.prepare import model_table
-from uptake.operators.sampling import balance_by_stage, one_side_sample, split_rows, thin_rows
+from uptake.operators.sampling import balance_by_stage, one_side_sample, split_leakage, split_rows, thin_rows
 from uptake.plans.inputs import LABEL_MODEL, Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
 from uptake.sources.schemas import KEY
@@ -30,6 +30,15 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).flagged.select(KEY, bucket.alias("split_bucket"), subset.alias("subset"))
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flag table's test rows whose subscriber is also trained on, splitting by row and by subscriber.
+
+    The table repeats subscribers, so a split by row lets a model be tested on people it has seen.
+    """
+    splits = {"by_row": F.col("subset") == "test", "by_subscriber": FLAG_JOB.sampling.is_test(KEY)}
+    return split_leakage(random_split(spark, data_dir), KEY, splits)
+
+
 def majority_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalance the flag table: keep the whole rare class and a random 2% of the common one."""
     rows = Inputs(spark, data_dir).flagged.select(KEY, "newflag")
@@ -60,7 +69,8 @@ def training_set_export(spark: SparkSession, data_dir: str, output: str | None =
 
 def gradient_one_side_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick rows for the saved label model's next round: its worst fifth, and a reweighted sample of the rest."""
-    inputs, boosting = Inputs(spark, data_dir), FLAG_JOB.boosting
+    inputs = Inputs(spark, data_dir)
+    boosting = FLAG_JOB.boosting
     scored = inputs.saved_model(LABEL_MODEL).transform(inputs.labeled.where(is_class("label")))
     margins = cut_lineage(scored.select(KEY, "label", "margin"))
     sample = one_side_sample(margins, KEY, "label", boosting.top_share, boosting.other_share, boosting.seed)

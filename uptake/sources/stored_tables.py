@@ -18,7 +18,8 @@ class PartitionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
-        self._folder, self._column = VersionedFolder(spark, path), column
+        self._folder = VersionedFolder(spark, path)
+        self._column = column
 
     def complete_partitions(self) -> set[str]:
         return {name for version in self._folder.history() for name in version.notes["partitions"]}
@@ -28,7 +29,8 @@ class PartitionedTable:
         self._folder.write_table(rows, [self._column], partitions=list(partitions))
 
     def read(self) -> DataFrame:
-        table, seen = self._folder.current().read_table().limit(0), set()
+        table = self._folder.current().read_table().limit(0)
+        seen = set()
         for version in self._folder.history():
             if newest := sorted(set(version.notes["partitions"]) - seen):
                 table = table.unionByName(version.read_table().where(F.col(self._column).cast("string").isin(newest)))
@@ -47,7 +49,9 @@ class MergedTable:
     def __init__(
         self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 1
     ):
-        self._folder, self._combine, self._max_parts = VersionedFolder(spark, path), combine, max_parts
+        self._folder = VersionedFolder(spark, path)
+        self._combine = combine
+        self._max_parts = max_parts
 
     def _parts(self) -> list[Version]:
         """The versions back to the last that holds the whole table, newest first."""
@@ -82,7 +86,8 @@ class AppendedTable:
     """A table that grows by numbered batches, each of which is stored once however often it is offered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, VersionedFolder(spark, path)
+        self._spark = spark
+        self._folder = VersionedFolder(spark, path)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         if self._folder.is_empty() or self._folder.current().notes["batch_id"] < batch_id:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from uptake.sources.storage import Location
 
+# A backlog is worked off in batches of this size, so that a stop loses no more than one of them.
+_BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet path or, if `source` does not look like one, the catalog table of that name."""
@@ -24,18 +27,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_arriving(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     if Location(spark, path).is_file():
         # A file stream takes only folders and patterns, so name the file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

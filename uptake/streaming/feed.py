@@ -40,7 +40,8 @@ def scoring_writers(snapshots: DataFrame, model: PropensityModel, folder: str) -
 
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score snapshots with the saved label model as they arrive, each exactly once, across restarts."""
-    folder, model = output_folder(spark, output, "feed-scoring"), Inputs(spark, data_dir).saved_model(LABEL_MODEL)
+    folder = output_folder(spark, output, "feed-scoring")
+    model = Inputs(spark, data_dir).saved_model(LABEL_MODEL)
     catch_up(*scoring_writers(_arriving_feed(spark, data_dir), model, folder))
     return spark.read.parquet(f"{folder}/scores")
 
@@ -49,13 +50,15 @@ class _CurrentModelScorer:
     """Scores each batch with the newest committed model of a folder, loading it only when it has changed."""
 
     def __init__(self, spark: SparkSession, model_folder: str, scores_folder: str):
-        self._models, self._scores = VersionedFolder(spark, model_folder), AppendedTable(spark, scores_folder)
+        self._models = VersionedFolder(spark, model_folder)
+        self._scores = AppendedTable(spark, scores_folder)
         self._version_no, self._model = 0, None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = self._models.current()
         if version.number != self._version_no:
-            self._version_no, self._model = version.number, PropensityModel.load_version(version)
+            self._version_no = version.number
+            self._model = PropensityModel.load_version(version)
         scored = self._model.transform(batch).select(*_SCORE_COLUMNS, F.lit(version.number).alias("model_version"))
         self._scores.append(scored, batch_id)
 
@@ -67,7 +70,8 @@ def model_swap_writers(snapshots: DataFrame, model_folder: str, folder: str) ->
     is never seen, and a record keeps its first score even if it comes again under a newer model.
     """
     # The next model may read any model column, so all of them pass through the removal of copies.
-    needed = snapshots.where(F.col(KEY).isNotNull()).selectExpr("feed_id", KEY, "snapshot_at", RAW_BRAND, *MODEL_COLUMNS)
+    with_number = snapshots.where(F.col(KEY).isNotNull())
+    needed = with_number.selectExpr("feed_id", KEY, "snapshot_at", RAW_BRAND, *MODEL_COLUMNS)
     scorer = _CurrentModelScorer(snapshots.sparkSession, model_folder, f"{folder}/scores")
     scores = once_per_id(needed, "feed_id").writeStream.foreachBatch(scorer)
     return [scores.option("checkpointLocation", checkpoint_of(folder, "scores")), _quarantine_writer(snapshots, folder)]

@@ -76,7 +76,8 @@ def prospect_writers(entries: DataFrame, folder: str) -> list[DataStreamWriter]:
     through one task.
     """
     table = _recent_scores(entries.sparkSession, folder)
-    scores = _valid(entries).where(F.col(KEY).isNotNull()).select("model_name", KEY, "score_id", "scored_at", "probability")
+    with_number = _valid(entries).where(F.col(KEY).isNotNull())
+    scores = with_number.select("model_name", KEY, "score_id", "scored_at", "probability")
     writer = scores.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
     return [writer.option("checkpointLocation", checkpoint_of(folder, "recent_scores"))]
 
@@ -129,11 +130,14 @@ def disagreements(entries: DataFrame) -> DataFrame:
         (F.col("challenger_probability") <= DECISION_THRESHOLD).alias("champion_accepts"),
         two_day_period("challenger").alias("period"),
     )
-    day, logged = F.expr("interval 24 hours"), F.col("champion_logged_at")
+    day = F.expr("interval 24 hours")
+    logged = F.col("champion_logged_at")
     return (
         champions.join(challengers, ["request_id", "champion_accepts", "period"])
         .where(F.col("challenger_logged_at").between(logged - day, logged + day))
-        .select("request_id", "champion_score_id", "challenger_score_id", "champion_probability", "challenger_probability")
+        .select(
+            "request_id", "champion_score_id", "challenger_score_id", "champion_probability", "challenger_probability"
+        )
     )
 
 

@@ -33,7 +33,8 @@ class Bins:
     """
 
     def __init__(self, features: Sequence[str], edges: Sequence[np.ndarray], brands: Sequence[str]):
-        self.features, self.brands = list(features), list(brands)
+        self.features = list(features)
+        self.brands = list(brands)
         self.widths = np.array([len(own) + 1 for own in edges] + [len(brands)])
         if self.widths.max() > MAX_WIDTH:
             raise ValueError(f"a feature or the brand has more than {MAX_WIDTH} bins")
@@ -82,7 +83,8 @@ def fit_bins(rows: DataFrame, size: int, features: Sequence[str], brands: Sequen
     )
     while (shards := math.ceil(size / VALUES_PER_SHARD)) > 1:
         sharded = counts.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-        counts, size = _summarised(sharded, ["position", "shard"], POINTS_PER_SUMMARY), shards * POINTS_PER_SUMMARY
+        counts = _summarised(sharded, ["position", "shard"], POINTS_PER_SUMMARY)
+        size = shards * POINTS_PER_SUMMARY
 
     starts = [[0.0] for _ in features]
     for position, start, _ in _summarised(counts, ["position"], max_bins).collect():

@@ -63,9 +63,10 @@ class Fit:
 
 @dataclass(frozen=True)
 class Training:
-    """A trained model, its validation metrics after each round, and the settings that were not followed."""
+    """A model, the rows it was fitted on, its validation metrics by round, and the settings not followed."""
 
     model: PropensityModel
+    fit_rows: int
     history: list[dict[str, float]]
     not_honoured: dict[str, str]
 
@@ -97,7 +98,8 @@ class Trainer:
 
         Split points come from the feature values of all rows of `df`; labels play no part in them.
         """
-        rows, takes_part = self._rows(df, fits), F.array_max("roles") > Role.UNUSED.value
+        rows = self._rows(df, fits)
+        takes_part = F.array_max("roles") > Role.UNUSED.value
         census = _Census.of(rows, takes_part)
         bins = fit_bins(rows, census.all_rows, self.encoder.features, self.encoder.possible_brands(), self.max_bins)
         work = sum(sum(census.by_class(no, Role.FIT)) * fit.settings.max_depth for no, fit in enumerate(fits))
@@ -163,7 +165,8 @@ class TrainingSet:
 
     def boost(self, fits: Sequence[Fit]) -> list[Training]:
         """Train the models that the set was prepared for. Settings and features may differ from call to call."""
-        runs, stored = [_Run(index, fit, self) for index, fit in enumerate(fits)], self.stored
+        runs = [_Run(index, fit, self) for index, fit in enumerate(fits)]
+        stored = self.stored
         with ExitStack() as rewritten:
             while active := [run for run in runs if not run.is_done]:
                 if any(run.needs_rewrite for run in active):
@@ -188,12 +191,16 @@ class _Run:
     """The progress of one model between passes."""
 
     def __init__(self, index: int, fit: Fit, training_set: TrainingSet):
-        self.index, self._fit, self._settings = index, fit, fit.settings
-        self._bins, self._encoder = training_set.bins, training_set.encoder
+        self.index = index
+        self._fit = fit
+        self._settings = fit.settings
+        self._bins = training_set.bins
+        self._encoder = training_set.encoder
         names = [*self._bins.features, BRAND]
         self._features = np.flatnonzero([fit.features is None or name in fit.features for name in names])
         zeros, ones = training_set.census.by_class(index, Role.FIT)
-        self._rounds = fit.settings.rounds if ones + zeros else 0
+        self._fit_rows = zeros + ones
+        self._rounds = fit.settings.rounds if self._fit_rows else 0
         self._can_validate = all(training_set.census.by_class(index, Role.VALIDATION))
         # A fresh model starts from the log odds of its rows, which end up in the outputs of its first tree.
         self._prior = 0.0 if fit.start.trees else float(in_steps(math.log((ones + 0.5) / (zeros + 0.5))))
@@ -286,4 +293,4 @@ class _Run:
         for setting, reason in not_honoured.items():
             logger.warning("setting %s is not honoured: %s", setting, reason)
         size = self._best_size if self._stops_early else len(self._finished)
-        return Training(self._model(size), self._history, not_honoured)
+        return Training(self._model(size), self._fit_rows, self._history, not_honoured)

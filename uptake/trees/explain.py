@@ -24,7 +24,8 @@ def path_contributions(forest: Forest, batch: FeatureBatch) -> np.ndarray:
         credit_at_leaf = {feature: np.zeros(len(tree.nodes)) for feature in tree.features}
         for leaf_no, steps in tree.paths():
             for step in steps:
-                parent, child = tree.nodes[step.parent_no], tree.nodes[step.child_no]
+                parent = tree.nodes[step.parent_no]
+                child = tree.nodes[step.child_no]
                 credit_at_leaf[parent.feature][leaf_no] += child.node_value - parent.node_value
         leaves = tree.leaves(batch)
         for feature, credits in credit_at_leaf.items():
@@ -38,11 +39,13 @@ def top_reasons(model: PropensityModel, df: DataFrame, record_id: str, count: in
     Gives ``reason_rank``, ``feature`` and the signed ``contribution``. Rows with one `record_id` must be copies;
     they are merged after scoring, when they are narrow.
     """
-    forest, names = model.forest, model.forest.features
+    forest = model.forest
+    names = model.forest.features
 
     def reasons(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
         contributions = np.ascontiguousarray(path_contributions(forest, batch).T)
-        sizes, rows = np.abs(contributions), np.arange(len(batch))
+        sizes = np.abs(contributions)
+        rows = np.arange(len(batch))
         leading = np.zeros((len(batch), min(count, len(names))), dtype=np.intp)
         for rank in range(leading.shape[1]):
             leading[:, rank] = sizes.argmax(axis=1)
@@ -89,7 +92,8 @@ def _add_tree_attributions(tree: Tree, batch: FeatureBatch, attributions: Mappin
             takes_step[node.right_no] = ~takes_step[node.left_no]
 
     for leaf_no, steps in tree.paths():
-        shares, passes = defaultdict(lambda: 1.0), defaultdict(lambda: True)
+        shares = defaultdict(lambda: 1.0)
+        passes = defaultdict(lambda: True)
         for step in steps:
             parent = tree.nodes[step.parent_no]
             shares[parent.feature] *= tree.nodes[step.child_no].cover / parent.cover
@@ -138,7 +142,9 @@ def partial_dependence(model: PropensityModel, df: DataFrame, grids: Mapping[str
     forest = model.forest
 
     def batch_totals(batch: FeatureBatch, _: pa.RecordBatch) -> dict:
-        margins, first_choice, totals = forest.margins(batch), np.zeros(len(batch), dtype=np.intp), []
+        margins = forest.margins(batch)
+        first_choice = np.zeros(len(batch), dtype=np.intp)
+        totals = []
         for feature, grid in grids.items():
             affected = forest.splitting_on(feature)
             unaffected = margins - affected.margins(batch)
@@ -193,11 +199,14 @@ def permutation_importance(model: PropensityModel, df: DataFrame, key: str, labe
     thresholds that value lies in, so drawing a range by its number of rows is the same as drawing a donor, and
     no rows have to be shuffled.
     """
-    forest, values = model.forest, _distinguishable_values(model)
+    forest = model.forest
+    values = _distinguishable_values(model)
     rows_up_to = {feature: np.cumsum(rows) for feature, rows in _rows_per_value(model, df, values).items()}
 
     def batch_losses(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
-        labels, hashes, margins = carried[label].to_numpy(), carried["hash"].to_numpy(), forest.margins(batch)
+        labels = carried[label].to_numpy()
+        hashes = carried["hash"].to_numpy()
+        margins = forest.margins(batch)
 
         def loss(of_margins: np.ndarray) -> float:
             return np.square(sigmoid(of_margins) - labels).sum()

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from uptake.functions.arrays import filled_columns, transposed
+from uptake.functions.arrays import filled_columns
 from uptake.functions.cleaning import BRAND
 
 # Trained values are multiples of this step, which makes their sums exact in any order.
@@ -51,9 +51,9 @@ class FeatureBatch:
         return len(self.columns[BRAND])
 
     @cached_property
-    def by_row(self) -> np.ndarray:
-        """All `columns`, in their order, as a matrix with a line per row."""
-        return transposed(np.array(list(self.columns.values()), dtype=float))
+    def stacked(self) -> np.ndarray:
+        """All `columns` end to end, in their order."""
+        return np.concatenate(list(self.columns.values()), dtype=float)
 
     def take(self, rows: np.ndarray) -> FeatureBatch:
         return replace(self, columns={name: column[rows] for name, column in self.columns.items()})
@@ -169,13 +169,13 @@ class _TreeArrays:
                 self._is_listed[:, node_no] = [name in node.left_brands for name in brand_names]
 
     def leaves(self, batch: FeatureBatch) -> np.ndarray:
-        values = batch.by_row.ravel()
-        row_starts = np.arange(len(batch)) * len(batch.columns)
+        rows = np.arange(len(batch))
+        column_starts = self._column * len(batch)
         is_listed = self._is_listed.ravel()
         brand_starts = batch.columns[BRAND] * len(self._column)
         reached = np.zeros(1, dtype=np.intp)
         while True:
-            goes_left = values[row_starts + self._column[reached]] < self._threshold[reached]
+            goes_left = batch.stacked[column_starts[reached] + rows] < self._threshold[reached]
             goes_left |= is_listed[brand_starts + reached]
             below = self._children[2 * reached + goes_left]
             if (below == reached).all():

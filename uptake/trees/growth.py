@@ -60,9 +60,12 @@ class BinnedTree(NamedTuple):
     def route(self, row_bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf reached by each of `rows`, which are positions in `row_bins`."""
         goes_right = np.unpackbits(self.goes_right)
-        bits_per_node, all_bins = len(goes_right) // self.size, row_bins.ravel()
-        feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        row_starts, nodes = rows * row_bins.shape[1], np.zeros(1, dtype=np.intp)
+        bits_per_node = len(goes_right) // self.size
+        all_bins = row_bins.ravel()
+        feature = self.feature.astype(np.intp)
+        left = self.left.astype(np.intp)
+        row_starts = rows * row_bins.shape[1]
+        nodes = np.zeros(1, dtype=np.intp)
         for _ in range(self.depth):
             nodes = left[nodes] + goes_right[nodes * bits_per_node + all_bins[row_starts + feature[nodes]]]
         return nodes if self.depth else np.zeros_like(rows)
@@ -85,7 +88,9 @@ class BinnedTree(NamedTuple):
 
         def extended(per_node: np.ndarray, at_parents: np.ndarray, at_children: np.ndarray | int) -> np.ndarray:
             longer = np.empty((self.size + len(children), *per_node.shape[1:]), per_node.dtype)
-            longer[: self.size], longer[parents], longer[children] = per_node, at_parents, at_children
+            longer[: self.size] = per_node
+            longer[parents] = at_parents
+            longer[children] = at_children
             return longer
 
         return BinnedTree(
@@ -101,7 +106,8 @@ class BinnedTree(NamedTuple):
 
     def subtree_sums(self, at_leaves: np.ndarray) -> np.ndarray:
         """Extend sums per leaf to all nodes."""
-        sums, parents = at_leaves.copy(), np.flatnonzero(self.left > np.arange(self.size))
+        sums = at_leaves.copy()
+        parents = np.flatnonzero(self.left > np.arange(self.size))
         for _ in range(self.depth):
             sums[parents] = sums[self.left[parents]] + sums[self.left[parents] + 1]
         return sums

@@ -27,7 +27,8 @@ def continue_boosting(
 
     If `folder` already holds part of that work, training goes on from there.
     """
-    spark, wanted = df.sparkSession, len(start.trees) + settings.rounds
+    spark = df.sparkSession
+    wanted = len(start.trees) + settings.rounds
     reached = start
     if not VersionedFolder(spark, folder).is_empty():
         reached = PropensityModel.load(spark, folder).forest
@@ -65,7 +66,8 @@ def promote_if_better(
 
     Either way both AUCs and the decision become a new version of `decision_folder`.
     """
-    spark, rows = held_out.sparkSession, held_out.where(is_class(label))
+    spark = held_out.sparkSession
+    rows = held_out.where(is_class(label))
     models = {"old_probability": PropensityModel.load(spark, service_folder), "new_probability": candidate}
     scores = [probability_of(model.margin(rows)).alias(name) for name, model in models.items()]
     scored = cut_lineage(rows.select(key, label, *scores))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.arrays import list_column
 from uptake.functions.cleaning import BRAND
 from uptake.functions.scores import probability_of
 from uptake.operators.batches import map_batches
@@ -39,7 +40,7 @@ class PropensityModel:
 
     def margin(self, df: DataFrame) -> Column:
         """The margin of each row of `df`, which may be a stream."""
-        return chosen_margin(df, [self], F.lit(0))
+        return _scoring_column(df, [self], self.forest.margins, "double")
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` of class 1, and ``prediction``."""
@@ -98,23 +99,44 @@ def with_decision(df: DataFrame) -> DataFrame:
     return df.withColumns({"probability": probability_of(margin), "prediction": (margin > 0).cast("double")})
 
 
+def all_margins(df: DataFrame, models: Sequence[PropensityModel]) -> Column:
+    """Each row's margins under all `models`, as an array. The models must share their encoder."""
+
+    def margins(batch: FeatureBatch) -> pa.Array:
+        by_model = np.column_stack([model.forest.margins(batch) for model in models])
+        return list_column(by_model, np.full(len(batch), len(models)))
+
+    return _scoring_column(df, models, margins, "array<double>")
+
+
 def chosen_margin(df: DataFrame, models: Sequence[PropensityModel], choice: Column) -> Column:
     """Each row's margin under ``models[choice]``. The models must share their encoder."""
-    encoder, forests = models[0].encoder, [model.forest for model in models]
+
+    def margin(batch: FeatureBatch, choices: pa.Array) -> np.ndarray:
+        chosen = choices.to_numpy()
+        margins = np.empty(len(batch))
+        for index in np.unique(chosen):
+            rows = np.flatnonzero(chosen == index)
+            margins[rows] = models[index].forest.margins(batch.take(rows))
+        return margins
+
+    return _scoring_column(df, models, margin, "double", choice)
+
+
+def _scoring_column(
+    df: DataFrame, models: Sequence[PropensityModel], score: Callable, result_type: str, *arguments: Column
+) -> Column:
+    """`score` applied to each batch of the features that any of `models` names, and to the further `arguments`."""
+    encoder = models[0].encoder
     if any(model.encoder != encoder for model in models):
         raise ValueError("the models have different encoders")
     encoder.check(df)
     ship_package(df.sparkSession)
-    features = sorted({feature for forest in forests for feature in forest.numeric_features})
+    features = sorted({feature for model in models for feature in model.forest.numeric_features})
     brand_names = encoder.possible_brands()
 
-    @F.arrow_udf("double")
-    def margin(values: pa.Array, brands: pa.Array, choices: pa.Array) -> pa.Array:
-        batch = FeatureBatch.from_arrow(features, brand_names, values, brands)
-        chosen, margins = choices.to_numpy(), np.empty(len(batch))
-        for index in np.unique(chosen):
-            rows = np.flatnonzero(chosen == index)
-            margins[rows] = forests[index].margins(batch if len(rows) == len(batch) else batch.take(rows))
-        return pa.array(margins)
+    @F.arrow_udf(result_type)
+    def scores(values: pa.Array, brands: pa.Array, *others: pa.Array) -> pa.Array:
+        return pa.array(score(FeatureBatch.from_arrow(features, brand_names, values, brands), *others))
 
-    return margin(encoder.model_values(df, features), encoder.brand(), choice)
+    return scores(encoder.model_values(df, features), encoder.brand(), *arguments)

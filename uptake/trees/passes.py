@@ -168,14 +168,19 @@ class TrainingPass:
             yield key, self._of_drawn_features(sums, *key[1:]) if key[0] == Sum.HISTOGRAM else sums
 
     def _tally_growth(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
-        state, rows = self.models[model], np.flatnonzero(batch.roles[:, model] == Role.FIT)
-        labels, hashes, cells = batch.labels[rows], batch.hashes[rows], batch.cells.take(rows)
+        state = self.models[model]
+        rows = np.flatnonzero(batch.roles[:, model] == Role.FIT)
+        labels = batch.labels[rows]
+        hashes = batch.hashes[rows]
+        cells = batch.cells.take(rows)
         margins = state.margins(batch, model, rows)
         for place, tree in enumerate(state.growing):
-            leaves, chances = tree.route(batch.bins, rows), sigmoid(margins)
+            leaves = tree.route(batch.bins, rows)
+            chances = sigmoid(margins)
             if len(tree.open_nodes):
                 weights = _sample_weights(state, tree.round_no, hashes, np.abs(chances - labels))
-                key, derivatives = (Sum.HISTOGRAM, model, place), _derivatives(chances, labels, weights)
+                key = (Sum.HISTOGRAM, model, place)
+                derivatives = _derivatives(chances, labels, weights)
                 slots = np.where(weights > 0, tree.slots()[leaves], -1)
                 self._tally_histogram(tally, key, len(tree.open_nodes), slots, cells, derivatives)
             elif place == 0:
@@ -192,10 +197,13 @@ class TrainingPass:
         """Add each row's derivatives to its cells in the histogram of its slot; rows of slot -1 add nothing."""
         used = np.flatnonzero(slots >= 0)
         if len(used) < _SPARSE_USE * len(slots):
-            slots, cells, derivatives = slots[used], cells.take(used), derivatives.take(used, axis=0)
+            slots = slots[used]
+            cells = cells.take(used)
+            derivatives = derivatives.take(used, axis=0)
         else:
             derivatives[slots < 0] = 0
-        size, starts = nodes * self.bins.cell_count, np.maximum(slots, 0) * self.bins.cell_count
+        size = nodes * self.bins.cell_count
+        starts = np.maximum(slots, 0) * self.bins.cell_count
         for rows, (own_cells, counts) in cells.chunks(_ROWS_PER_CHUNK):
             tally.add(key, size, starts[rows].repeat(counts) + own_cells, derivatives[rows].repeat(counts, axis=0))
 
@@ -231,7 +239,8 @@ class TrainingPass:
 
 def _validation_metrics(margin_counts: Sums) -> dict[str, float]:
     """AUC and mean log loss from the sum of kind `Sum.VALIDATION_MARGINS`."""
-    margins, (zeros, ones) = margin_counts.positions * _MARGIN_STEP - _MARGIN_LIMIT, margin_counts.pairs.T
+    margins = margin_counts.positions * _MARGIN_STEP - _MARGIN_LIMIT
+    (zeros, ones) = margin_counts.pairs.T
     wins = (ones * (np.cumsum(zeros) - zeros / 2)).sum()
     loss = (ones * np.logaddexp(0, -margins) + zeros * np.logaddexp(0, margins)).sum()
     return {"auc": float(wins / (ones.sum() * zeros.sum())), "log_loss": float(loss / margin_counts.pairs.sum())}

@@ -75,13 +75,15 @@ def _routed_rows(
 
 def _node_sums(stored: WorkingSet, leaf_type: np.dtype, earlier: Sequence[np.ndarray], tree: Tree) -> list[np.ndarray]:
     """One pass: derivatives and rows by class at the nodes of `tree`, after trees with the `earlier` node values."""
-    nodes, keys = len(tree.nodes), [(Sum.LEAF_DERIVATIVES,), (Sum.LEAF_ROWS,)]
+    nodes = len(tree.nodes)
+    keys = [(Sum.LEAF_DERIVATIVES,), (Sum.LEAF_ROWS,)]
 
     def tally_leaves(batches: Batches) -> KeyedSums:
         tally = Tally()
         for batch in batches:
             leaves = binary_values(batch["leaves"], leaf_type)[0].reshape(len(batch), -1).T
-            labels, margins = batch["label"].to_numpy(), batch["margin"].to_numpy().copy()
+            labels = batch["label"].to_numpy()
+            margins = batch["margin"].to_numpy().copy()
             for values, reached in zip(earlier, leaves, strict=False):
                 margins += values.take(reached)
             chances = sigmoid(margins)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import BRAND, is_class
+from uptake.functions.scores import log_loss
 from uptake.functions.sql import strings
 from uptake.operators.metrics import auc
 from uptake.operators.sampling import fold_of
+from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import collect_bounded
 from uptake.trees.boosting import Fit, Trainer
-from uptake.trees.model import PropensityModel, chosen_margin, with_decision
+from uptake.trees.model import PropensityModel, all_margins, chosen_margin, with_decision
 from uptake.trees.settings import BoostingSettings
 
 # Scoring tasks hold the models of all segments, and a training pass holds a margin per row and model.
@@ -25,8 +27,19 @@ _SEGMENTS_PER_TRAINING = 32
 
 def score_with_each(models: Sequence[PropensityModel], df: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per row and ``model_no``, the model's position, with `carried` columns and its scores."""
-    margins = df.select(*carried, F.array(*(model.margin(df) for model in models)).alias("margins"))
-    return with_decision(margins.select(*carried, F.posexplode("margins").alias("model_no", "margin")))
+    margins = df.select(*carried, all_margins(df, models).alias("margins"))
+    return with_decision(margins.select(*carried, F.posexplode_outer("margins").alias("model_no", "margin")))
+
+
+def held_out_quality(models: Sequence[PropensityModel], held_out: DataFrame, label: str) -> DataFrame:
+    """For each ``model_no``: ``n_test`` rows of class 0 or 1, and their ``test_log_loss`` and ``test_auc``."""
+    scored = score_with_each(models, held_out.where(is_class(label)), [label])
+    margins = cut_lineage(scored.select("model_no", label, "margin"))
+    losses = margins.groupBy("model_no").agg(
+        F.count("*").alias("n_test"), F.avg(log_loss(F.col("margin"), F.col(label))).alias("test_log_loss")
+    )
+    aucs = auc(margins, ["model_no"], "margin", label).select("model_no", F.col("auc").alias("test_auc"))
+    return losses.join(aucs, "model_no")
 
 
 def auc_by_number(scored: DataFrame, number: str, count: int, label: str) -> list[float | None]:
@@ -37,7 +50,8 @@ def auc_by_number(scored: DataFrame, number: str, count: int, label: str) -> lis
 
 def out_of_fold_scores(trainer: Trainer, df: DataFrame, settings: BoostingSettings, folds: int) -> DataFrame:
     """The rows of class 0 or 1 with their ``fold`` and the scores of the model trained on all other folds."""
-    table, fold = df.withColumn("fold", fold_of(trainer.key, folds, settings.seed)), F.col("fold")
+    table = df.withColumn("fold", fold_of(trainer.key, folds, settings.seed))
+    fold = F.col("fold")
     trainings = trainer.train_together(table, [Fit(settings, rows=fold != no) for no in range(folds)])
     margin = chosen_margin(table, [training.model for training in trainings], fold)
     return with_decision(table.where(is_class(trainer.label)).withColumn("margin", margin))
@@ -51,7 +65,9 @@ class EliminationStep:
     gain_shares: list[tuple[str, float]]
 
 
-def eliminate_features(trainer: Trainer, df: DataFrame, settings: BoostingSettings, steps: int) -> Iterator[EliminationStep]:
+def eliminate_features(
+    trainer: Trainer, df: DataFrame, settings: BoostingSettings, steps: int
+) -> Iterator[EliminationStep]:
     """Train `steps` models, each on the more important half of the features of the one before."""
     features = [*trainer.encoder.features, BRAND]
     with trainer.prepared(df, [Fit(settings)]) as training_set:

@@ -74,7 +74,8 @@ def _threshold_splits(histogram: Sums, totals: np.ndarray, bins: Bins, settings:
 
     first_right = cells[best] - bins.first_cells[features[best]] + is_negative[best]
     goes_right = np.arange(bins.widths.max()) >= first_right[:, None]
-    whole, side = totals[slots[best]], outer.T[best]
+    whole = totals[slots[best]]
+    side = outer.T[best]
     left = np.where(is_negative[best, None], side, whole - side)
     return Splits(slots[best], gains[best], features[best], goes_right, left, whole - left)
 
@@ -82,7 +83,8 @@ def _threshold_splits(histogram: Sums, totals: np.ndarray, bins: Bins, settings:
 def _brand_splits(by_brand: np.ndarray, bins: Bins, settings: BoostingSettings) -> Splits:
     """Each node's best set of brands, which is a prefix of their order by mean gradient (Fisher, 1958)."""
     slots = np.flatnonzero(by_brand.any(axis=(1, 2)))
-    sums, nodes = by_brand[slots].transpose(2, 0, 1), np.arange(len(slots))
+    sums = by_brand[slots].transpose(2, 0, 1)
+    nodes = np.arange(len(slots))
     order = np.argsort(sums[0] / (sums[1] + settings.brand_l2 + VALUE_STEP), axis=1, kind="stable")
     prefixes = np.cumsum(sums[:, nodes[:, None], order], axis=2)
     gains = _gains(prefixes, prefixes[:, :, -1:], settings.l2 + settings.brand_l2, settings)
@@ -90,7 +92,8 @@ def _brand_splits(by_brand: np.ndarray, bins: Bins, settings: BoostingSettings)
 
     goes_right = np.ones((len(slots), bins.widths.max()), dtype=bool)
     goes_right[nodes[:, None], order] = np.arange(len(bins.brands)) > last_left[:, None]
-    left, whole = prefixes[:, nodes, last_left].T, prefixes[:, :, -1].T
+    left = prefixes[:, nodes, last_left].T
+    whole = prefixes[:, :, -1].T
     features = np.full(len(slots), bins.brand_feature)
     return Splits(slots, gains[nodes, last_left], features, goes_right, left, whole - left)
 

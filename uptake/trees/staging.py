@@ -34,11 +34,14 @@ def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataF
     margin axis. Slices narrow as the table grows, and each batch counts equal margins once. As trees add whole
     multiples of `VALUE_STEP`, rows that crowd into a narrow slice must tie, and shrink before the shuffle.
     """
-    rows, trees = df.where(is_class(label)), model.forest.trees
+    rows = df.where(is_class(label))
+    trees = model.forest.trees
     width = max(ROWS_PER_SLICE / max(df.count(), 1), VALUE_STEP)
 
     def staged_counts(batch: FeatureBatch, carried: pa.RecordBatch) -> pa.RecordBatch:
-        ones, margins, pieces = carried[label].to_numpy(), np.zeros(len(batch)), []
+        ones = carried[label].to_numpy()
+        margins = np.zeros(len(batch))
+        pieces = []
         for tree in trees:
             margins += tree.outputs(batch)
             pieces.append(_cut_into_slices(tree.round_no, width, *merge_ties(margins, ones, 1 - ones)))
@@ -76,7 +79,8 @@ def stopping_points(curves: DataFrame, groups: Sequence[str], patience: int) ->
 
     Gives ``best_round``, ``stop_round``, ``best_auc`` and ``stopped_early``; all null where the AUC is.
     """
-    so_far, round_no = Window.partitionBy(*groups).orderBy("round_no"), F.col("round_no")
+    so_far = Window.partitionBy(*groups).orderBy("round_no")
+    round_no = F.col("round_no")
     best = F.max(F.struct("auc", (-round_no).alias("earliness"))).over(so_far)
     progress = curves.select(
         *groups,
@@ -87,4 +91,5 @@ def stopping_points(curves: DataFrame, groups: Sequence[str], patience: int) ->
     )
     may_stop = (F.col("stop_round") - F.col("best_round") >= patience) | ~F.col("stopped_early")
     point = F.when(F.col("best_auc").isNotNull(), F.struct("best_round", "stop_round", "best_auc", "stopped_early"))
-    return progress.where(may_stop).groupBy(*groups).agg(F.min_by(point, "stop_round").alias("point")).select(*groups, "point.*")
+    first_stops = progress.where(may_stop).groupBy(*groups).agg(F.min_by(point, "stop_round").alias("point"))
+    return first_stops.select(*groups, "point.*")

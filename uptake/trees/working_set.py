@@ -90,7 +90,8 @@ class WorkingSet:
 
         if self.tasks == 1:
             return _collected(as_conclusions(self.rows, tally))
-        pieces, senders = as_pieces(self.rows, tally), self.tasks
+        pieces = as_pieces(self.rows, tally)
+        senders = self.tasks
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
             salted = pieces.withColumn("salt", F.spark_partition_id() % senders)

@@ -12,9 +12,10 @@ from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc,
 from uptake.operators.encoding import FeatureEncoder
 from uptake.plans.inputs import Inputs
 from uptake.plans.shared_sql import LABELED
-from uptake.trees import boosting, working_set
-from uptake.trees.boosting import Fit, Trainer
+from uptake.trees import boosting, progress, working_set
+from uptake.trees.boosting import Trainer
 from uptake.trees.forest import Forest
+from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
 
 FEATURES = ["signed", "sparse", "amount", "noise", "empty"]
@@ -112,7 +113,7 @@ def test_trees_do_not_depend_on_layout_merge_levels_rewrites_or_company(table, m
     alone = TRAINER.train(table, settings)
 
     monkeypatch.setattr(boosting, "task_count", lambda *_, **__: 7)
-    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 2)
+    monkeypatch.setattr(progress, "TREES_PER_REWRITE", 2)
     monkeypatch.setattr(working_set, "FAN_IN", 3)
     fits = [Fit(SMALL, rows=F.col("noise") > 5), Fit(settings)]
     assert TRAINER.train_together(table.repartition(5, "noise"), fits)[1].model.forest == alone.forest
@@ -151,6 +152,17 @@ def test_early_stopping_keeps_the_best_round(rows, table, metric):
     assert list(history.loc[best]) == pytest.approx(exact, abs=3e-4)
 
 
+def test_the_validation_curve_is_the_same_however_often_it_is_brought_up_to_date(table, monkeypatch):
+    settings = replace(SMALL, rounds=10, learning_rate=0.9)
+    fits = [Fit(replace(settings, patience=patience), validation=F.col("id") >= 500) for patience in (2, None)]
+    stopped, whole = TRAINER.train_together(table, fits)
+    assert len(stopped.history) < len(whole.history) == 10
+    assert stopped.history == whole.history[: len(stopped.history)]
+
+    monkeypatch.setattr(progress, "TREES_PER_REWRITE", 3)
+    assert TRAINER.train_together(table, fits) == [stopped, whole]
+
+
 def test_brands_are_split_as_sets(table):
     (training,) = TRAINER.train_together(table, [Fit(replace(SMALL, rounds=1, max_depth=1), features=["brand"])])
     assert training.model.forest.trees[0].nodes[0].left_brands & set(BRANDS) == {"a", "c"}

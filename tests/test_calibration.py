@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import chance_of, frame, mean_log_loss, sql_frame
+from tests.support import frame, mean_log_loss, sql_frame
 from uptake.operators.calibration import pool_violators, sigmoid_fits
 from uptake.plans import evaluation
 from uptake.plans.shared_sql import JUDGED_SCORES

@@ -1,5 +1,7 @@
 """The command line, from training a model to scoring with it."""
 
+import logging
+
 import pytest
 
 from uptake.cli import folder_jobs, main
@@ -10,6 +12,12 @@ from uptake.trees.model import PropensityModel
 BRIEF = "--set rounds=2 --set max_depth=2 --set patience=None"
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    yield
+    logging.getLogger("uptake").setLevel(logging.NOTSET)
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -22,6 +30,11 @@ def test_run_passes_arguments_and_writes_the_result(spark, tiny_dir, tmp_path):
     assert {row.city_rank for row in VersionedFolder(spark, str(tmp_path)).read_table().collect()} == {1}
 
 
+def test_run_shows_what_the_job_reports(spark, tiny_dir, caplog):
+    main(f"run label_feature_vectors --data {tiny_dir}".split())
+    assert ["177", "brand_index"] in [line.split() for line in caplog.text.splitlines()]
+
+
 def test_a_trained_model_serves_batch_and_stream_scoring(spark, tiny_dir, tmp_path, capsys):
     model = f"--model-folder {tmp_path}/model"
     feed = f"--source {tiny_dir}/subscriber_feed.parquet"

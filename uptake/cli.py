@@ -79,6 +79,7 @@ def _write(table: DataFrame, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    logging.getLogger("uptake").setLevel(logging.INFO)
     result = folder_jobs()[options.job](spark, options.data, **dict(options.set))
     (_write(result, options.result) if options.result else result).show(truncate=40)
 
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", None, "list the jobs that 'run' knows")
 
-    run = command("run", _run, "run one job on a folder of tables and show its first rows")
+    run = command("run", _run, "run one job on a folder of tables and show its reports and first rows")
     run.add_argument("job", choices=folder_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--result", help="a folder for the whole result")

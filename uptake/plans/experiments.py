@@ -22,7 +22,7 @@ from uptake.sources.schemas import KEY
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
 from uptake.trees import selection, spark_ml
-from uptake.trees.boosting import Fit
+from uptake.trees.progress import Fit
 
 SEARCHED_DEPTHS = (3, 6, 10)
 SEARCHED_RATE_PERCENTS = (10, 30)

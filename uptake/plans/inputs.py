@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from uptake.trees.boosting import Trainer
 from uptake.trees.model import PropensityModel
 from uptake.trees.tree_tables import TREE_SCHEMA, read_forest, read_forests
 
+logger = logging.getLogger(__name__)
+
 LABEL_MODEL = "label_model"
 FLAG_MODEL = "flag_model"
 
@@ -41,7 +44,9 @@ def read_keep_list(brands: DataFrame) -> list[str]:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: the folder it was given, or else a new one in the shared folder."""
-    return output.rstrip("/") if output else new_work_folder(spark, job)
+    folder = output.rstrip("/") if output else new_work_folder(spark, job)
+    logger.info("writing to %s", folder)
+    return folder
 
 
 class Inputs:

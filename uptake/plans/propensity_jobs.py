@@ -18,8 +18,9 @@ from uptake.plans.reporting import publish_reports, settings_report
 from uptake.sources.schemas import IDENTITY_CHECK
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
-from uptake.trees.boosting import Fit, Trainer
+from uptake.trees.boosting import Trainer
 from uptake.trees.model import PropensityModel
+from uptake.trees.progress import Fit
 from uptake.trees.tree_tables import importance_of_all
 
 

@@ -14,62 +14,24 @@ The result does not depend on how the rows are partitioned or on which tasks are
 
 from __future__ import annotations
 
-import logging
-import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.cleaning import BRAND, is_class
+from uptake.functions.cleaning import is_class
 from uptake.operators.batches import map_batches
 from uptake.operators.encoding import FeatureEncoder
 from uptake.trees.binning import Bins, binned_rows, fit_bins
-from uptake.trees.forest import Forest, Tree
-from uptake.trees.growth import BinnedTree, in_steps, newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import Findings, ModelState, Role, Sum, TrainingPass
+from uptake.trees.passes import Role, TrainingPass
+from uptake.trees.progress import Fit, Progress, Training
 from uptake.trees.settings import BoostingSettings
 from uptake.trees.working_set import WorkingSet, task_count, working_set
 
-logger = logging.getLogger(__name__)
-
-# Finished trees are applied anew in every pass until this many are folded into the stored margins.
-TREES_PER_REWRITE = 24
-
-
-@dataclass(frozen=True, eq=False)
-class Fit:
-    """One model to train. Only rows of class 0 or 1 ever take part.
-
-    rows: which rows it may learn from; all by default.
-    validation: which of those are set aside to judge each round instead.
-    features: the only features it may split on; by default all, and the brand.
-    start: trees to continue from; they stay unchanged.
-    on_round: called with the model so far whenever a tree is finished.
-    """
-
-    settings: BoostingSettings
-    rows: Column | bool = True
-    validation: Column | bool = False
-    features: Collection[str] | None = None
-    start: Forest = Forest()
-    on_round: Callable[[PropensityModel], None] | None = None
-
-
-@dataclass(frozen=True)
-class Training:
-    """A model, the rows it was fitted on, its validation metrics by round, and the settings not followed."""
-
-    model: PropensityModel
-    fit_rows: int
-    history: list[dict[str, float]]
-    not_honoured: dict[str, str]
-
 
 @dataclass(frozen=True)
 class Trainer:
@@ -165,132 +127,21 @@ class TrainingSet:
 
     def boost(self, fits: Sequence[Fit]) -> list[Training]:
         """Train the models that the set was prepared for. Settings and features may differ from call to call."""
-        runs = [_Run(index, fit, self) for index, fit in enumerate(fits)]
+        models = [self._progress(no, fit) for no, fit in enumerate(fits)]
         stored = self.stored
         with ExitStack() as rewritten:
-            while active := [run for run in runs if not run.is_done]:
-                if any(run.needs_rewrite for run in active):
-                    current = map_batches(stored.rows, self._pass(active).with_current_margins, stored.rows.schema)
+            while active := {no: model for no, model in enumerate(models) if not model.is_done}:
+                if any(model.needs_rewrite for model in active.values()):
+                    rewrite = TrainingPass(self.bins, {no: model.begin_rewrite() for no, model in active.items()})
+                    current = map_batches(stored.rows, rewrite.with_current_margins, stored.rows.schema)
                     # The previous rewrite is freed as soon as this one is stored.
                     with rewritten.pop_all():
                         stored = rewritten.enter_context(working_set(current, stored.tasks))
-                    for run in active:
-                        run.margins_rewritten()
-                for run in active:
-                    run.plant()
-                findings = self._pass(active).run(stored)
-                for run in active:
-                    run.advance(findings[run.index])
-        return [run.result() for run in runs]
-
-    def _pass(self, runs: Sequence[_Run]) -> TrainingPass:
-        return TrainingPass(self.bins, {run.index: run.state() for run in runs})
-
-
-class _Run:
-    """The progress of one model between passes."""
-
-    def __init__(self, index: int, fit: Fit, training_set: TrainingSet):
-        self.index = index
-        self._fit = fit
-        self._settings = fit.settings
-        self._bins = training_set.bins
-        self._encoder = training_set.encoder
-        names = [*self._bins.features, BRAND]
-        self._features = np.flatnonzero([fit.features is None or name in fit.features for name in names])
-        zeros, ones = training_set.census.by_class(index, Role.FIT)
-        self._fit_rows = zeros + ones
-        self._rounds = fit.settings.rounds if self._fit_rows else 0
-        self._can_validate = all(training_set.census.by_class(index, Role.VALIDATION))
-        # A fresh model starts from the log odds of its rows, which end up in the outputs of its first tree.
-        self._prior = 0.0 if fit.start.trees else float(in_steps(math.log((ones + 0.5) / (zeros + 0.5))))
-
-        self._offset = self._prior
-        self._finished: list[Tree] = []
-        self._recent: list[BinnedTree] = []
-        self._growing: list[BinnedTree] = []
-        self._history: list[dict[str, float]] = []
-        self._small_gradient = 0.0
-
-    @property
-    def is_done(self) -> bool:
-        return self._is_out_of_patience or (len(self._finished) == self._rounds and not self._needs_validation)
-
-    @property
-    def needs_rewrite(self) -> bool:
-        rounds_left = self._rounds - len(self._finished)
-        return len(self._recent) >= TREES_PER_REWRITE and rounds_left > TREES_PER_REWRITE // 3
-
-    @property
-    def _needs_validation(self) -> bool:
-        return self._can_validate and len(self._history) < len(self._finished)
-
-    @property
-    def _best_size(self) -> int:
-        """The earliest number of trees with the best validation metric."""
-        metric = self._settings.stop_metric
-        values = [entry[metric] for entry in self._history]
-        return values.index(max(values) if metric == "auc" else min(values)) + 1
-
-    @property
-    def _stops_early(self) -> bool:
-        return self._settings.patience is not None and bool(self._history)
-
-    @property
-    def _is_out_of_patience(self) -> bool:
-        return self._stops_early and len(self._history) - self._best_size >= self._settings.patience
-
-    def state(self) -> ModelState:
-        return ModelState(
-            self._settings,
-            self._features,
-            self._offset,
-            tuple(self._recent),
-            tuple(self._growing),
-            self._small_gradient,
-            self._needs_validation,
-        )
-
-    def margins_rewritten(self) -> None:
-        self._offset, self._recent = 0.0, []
-
-    def plant(self) -> None:
-        """Start the next tree if there is room for it."""
-        started = len(self._finished) + len(self._growing)
-        if started < self._rounds and len(self._growing) < self._settings.trees_in_flight:
-            self._growing.append(BinnedTree.seedling(self._fit.start.last_round + started + 1, self._bins))
-
-    def advance(self, findings: Findings) -> None:
-        """Take in what a pass found."""
-        if findings.validation:
-            self._history.append({"round_no": self._finished[-1].round_no, **findings.validation})
-            logger.debug("model %d: %s", self.index, self._history[-1])
-        if len(self._finished) * self._settings.learning_rate >= 1:
-            self._small_gradient = findings.small_gradient
-        self._growing = [
-            tree.deepened(findings.splits[place], self._settings) if place in findings.splits else tree.closed()
-            for place, tree in enumerate(self._growing)
-        ]
-        if findings.leaf_sums:
-            self._finish(self._growing.pop(0), findings)
-
-    def _finish(self, tree: BinnedTree, findings: Findings) -> None:
-        derivatives = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_DERIVATIVES].dense(tree.size))
-        covers = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_ROWS].dense(tree.size).sum(axis=1))
-        tree = tree._replace(value=in_steps(newton_step(derivatives, self._settings)))
-        self._recent.append(tree)
-        self._finished.append(tree.exported(self._bins, covers, 0.0 if self._finished else self._prior))
-        if self._fit.on_round:
-            self._fit.on_round(self._model(len(self._finished)))
-
-    def _model(self, size: int) -> PropensityModel:
-        return PropensityModel(Forest((*self._fit.start.trees, *self._finished[:size])), self._encoder)
-
-    def result(self) -> Training:
-        not_honoured = self._settings.not_honoured(self._can_validate)
-        if self._rounds < self._settings.rounds:
-            not_honoured["rounds"] = "there are no rows to learn from"
-        for setting, reason in not_honoured.items():
-            logger.warning("setting %s is not honoured: %s", setting, reason)
-        size = self._best_size if self._stops_early else len(self._finished)
-        return Training(self._model(size), self._fit_rows, self._history, not_honoured)
+                training_pass = TrainingPass(self.bins, {no: model.begin_pass() for no, model in active.items()})
+                for no, findings in training_pass.run(stored).items():
+                    active[no].advance(findings)
+        return [model.result() for model in models]
+
+    def _progress(self, no: int, fit: Fit) -> Progress:
+        fit_rows = self.census.by_class(no, Role.FIT)
+        return Progress(fit, self.encoder, self.bins, fit_rows, self.census.by_class(no, Role.VALIDATION))

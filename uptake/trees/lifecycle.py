@@ -12,9 +12,10 @@ from uptake.functions.scores import probability_of
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
 from uptake.sources.versions import VersionedFolder
-from uptake.trees.boosting import Fit, Trainer
+from uptake.trees.boosting import Trainer
 from uptake.trees.forest import Forest
 from uptake.trees.model import PropensityModel
+from uptake.trees.progress import Fit
 from uptake.trees.selection import auc_by_number
 from uptake.trees.settings import BoostingSettings
 from uptake.trees.tree_tables import node_table, read_forest, tree_table, trees_of_nodes

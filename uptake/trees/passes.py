@@ -6,10 +6,12 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import IntEnum
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from uptake.functions.arrays import binary_values, list_column, matrix
 from uptake.functions.hashing import uniform_draws
@@ -43,7 +45,7 @@ class Role(IntEnum):
 
 
 class Sum(IntEnum):
-    """The kinds of sums in a pass. A sum's key is its kind and model, and for a histogram also its tree's place.
+    """The kinds of sums in a pass. A sum's key is its kind, its model and, where it matters, its tree's place.
 
     The first two pair the derivatives of the loss; the others pair the rows of class 0 with those of class 1.
     """
@@ -81,7 +83,8 @@ class ModelState(NamedTuple):
     """What a pass needs to know about one model.
 
     `features` are the numbers of those it may use. The stored margins lack `offset` and the finished trees in
-    `recent`. Rows with a gradient below `small_gradient` are thinned by one-side sampling.
+    `recent`, of which the last `to_validate` are judged on the validation rows. Rows with a gradient below
+    `small_gradient` are thinned by one-side sampling.
     """
 
     settings: BoostingSettings
@@ -90,14 +93,16 @@ class ModelState(NamedTuple):
     recent: tuple[BinnedTree, ...]
     growing: tuple[BinnedTree, ...]
     small_gradient: float
-    validate: bool
+    to_validate: int
+
+    def staged_margins(self, batch: TrainingBatch, model: int, rows: np.ndarray) -> list[np.ndarray]:
+        """The margins of `rows` before the recent trees, and after each of them."""
+        outputs = (tree.value[tree.route(batch.bins, rows)] for tree in self.recent)
+        return list(accumulate(outputs, initial=batch.margins[rows, model] + self.offset))
 
     def margins(self, batch: TrainingBatch, model: int, rows: np.ndarray) -> np.ndarray:
         """The margins of `rows` under all finished trees."""
-        margins = batch.margins[rows, model] + self.offset
-        for tree in self.recent:
-            margins += tree.value[tree.route(batch.bins, rows)]
-        return margins
+        return self.staged_margins(batch, model, rows)[-1]
 
     def drawn_features(self, place: int) -> np.ndarray:
         """The features that the growing tree at `place` may split on."""
@@ -111,13 +116,13 @@ class Findings:
 
     splits: the best splits of each growing tree, by its place.
     leaf_sums: derivatives and rows at the leaves of the oldest growing tree, once it has no open nodes.
-    validation: the metrics of the finished trees.
+    validation: the metrics after each tree that was judged, by its place among those.
     small_gradient: the size of gradient that the top share of rows reaches.
     """
 
     splits: dict[int, Splits] = field(default_factory=dict)
     leaf_sums: dict[Sum, Sums] = field(default_factory=dict)
-    validation: dict[str, float] | None = None
+    validation: dict[int, dict[str, float]] = field(default_factory=dict)
     small_gradient: float = 0.0
 
 
@@ -129,6 +134,8 @@ class TrainingPass:
     models: Mapping[int, ModelState]
 
     def run(self, rows: WorkingSet) -> dict[int, Findings]:
+        if not any(state.to_validate for state in self.models.values()):
+            rows = rows.where(F.array_contains("roles", Role.FIT.value))
         # A piece holds the histograms of whole nodes, or the whole of any other kind of sum.
         piece_size = self.bins.cell_count * math.ceil(_MARGIN_POINTS / self.bins.cell_count)
         findings = {model: Findings() for model in self.models}
@@ -136,8 +143,8 @@ class TrainingPass:
             match key:
                 case Sum.HISTOGRAM, model, place:
                     findings[model].splits[place] = Splits.joined(conclusions)
-                case Sum.VALIDATION_MARGINS, model:
-                    (findings[model].validation,) = conclusions
+                case Sum.VALIDATION_MARGINS, model, place:
+                    (findings[model].validation[place],) = conclusions
                 case Sum.GRADIENT_SIZES, model:
                     (findings[model].small_gradient,) = conclusions
                 case kind, model:
@@ -162,7 +169,7 @@ class TrainingPass:
             for model, state in self.models.items():
                 if state.growing:
                     self._tally_growth(tally, batch, model)
-                if state.validate:
+                if state.to_validate:
                     self._tally_validation(tally, batch, model)
         for key, sums in tally.sums():
             yield key, self._of_drawn_features(sums, *key[1:]) if key[0] == Sum.HISTOGRAM else sums
@@ -208,10 +215,12 @@ class TrainingPass:
             tally.add(key, size, starts[rows].repeat(counts) + own_cells, derivatives[rows].repeat(counts, axis=0))
 
     def _tally_validation(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
+        state = self.models[model]
         rows = np.flatnonzero(batch.roles[:, model] == Role.VALIDATION)
-        margins = np.clip(self.models[model].margins(batch, model, rows), -_MARGIN_LIMIT, _MARGIN_LIMIT)
-        points = np.rint((margins + _MARGIN_LIMIT) / _MARGIN_STEP).astype(np.intp)
-        tally.add((Sum.VALIDATION_MARGINS, model), _MARGIN_POINTS, points, class_pairs(batch.labels[rows]))
+        classes = class_pairs(batch.labels[rows])
+        for place, margins in enumerate(state.staged_margins(batch, model, rows)[-state.to_validate :]):
+            points = np.rint((np.clip(margins, -_MARGIN_LIMIT, _MARGIN_LIMIT) + _MARGIN_LIMIT) / _MARGIN_STEP)
+            tally.add((Sum.VALIDATION_MARGINS, model, place), _MARGIN_POINTS, points.astype(np.intp), classes)
 
     def _of_drawn_features(self, histogram: Sums, model: int, place: int) -> Sums:
         # The brand always stays, since its cells give each node's total.

@@ -16,8 +16,9 @@ from uptake.operators.metrics import auc
 from uptake.operators.sampling import fold_of
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import collect_bounded
-from uptake.trees.boosting import Fit, Trainer
+from uptake.trees.boosting import Trainer
 from uptake.trees.model import PropensityModel, all_margins, chosen_margin, with_decision
+from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
 
 # Scoring tasks hold the models of all segments, and a training pass holds a margin per row and model.

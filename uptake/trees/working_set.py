@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,6 +65,9 @@ class WorkingSet:
     rows: DataFrame
     tasks: int
 
+    def where(self, condition: Column) -> WorkingSet:
+        return WorkingSet(self.rows.where(condition), self.tasks)
+
     def aggregate(
         self, tally: Callable[[Batches], KeyedSums], conclude: Callable[[Key, Sums], Any], piece_size: int
     ) -> dict[Key, list]:

@@ -13,7 +13,9 @@ from uptake.sources.schemas import MODEL_COLUMNS
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
-def tables(request):
+def tables(request, monkeypatch):
+    # The awkward tables have three files, whose summaries then meet only in the second merge.
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
     return request.getfixturevalue(request.param)
 
 

@@ -1,4 +1,4 @@
-"""Cleaning expressions and the model table."""
+"""Cleaning expressions and the model table. The dirty values are made up for the tests."""
 
 from decimal import Decimal
 

@@ -1,15 +1,18 @@
-"""Estimates from summaries of a fixed size, which tasks build on their own rows and Spark merges."""
+"""Estimates from summaries of a fixed size, which tasks build on their own rows and Spark merges.
+
+A plain aggregate would send the summaries of all tasks to one task. Here neighbouring tasks merge theirs first.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import zero_filled_sql
-from uptake.functions.sql import doubles_sql
-from uptake.operators.cells import feature_name
+from uptake.functions.sql import doubles_sql, quoted
+from uptake.operators.cells import feature_name, row_per_feature
 from uptake.operators.metrics import auc_of_counts
 
 # A theta sketch counts exactly up to 2**14 values; beyond that its standard error is 0.8%.
@@ -21,53 +24,74 @@ _KLL_SIZE = 8192
 # percentile_approx never misses a rank by more than this part of the rows.
 _PERCENTILE_ACCURACY = 10_000
 
+TASKS_PER_MERGE = 128
+
+
+def _by_neighbouring_tasks(df: DataFrame, *groups: str) -> GroupedData:
+    return df.withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy(*groups, "_tasks")
+
 
-def _aggregate_each(df: DataFrame, columns: Sequence[str], template: str, name: str) -> DataFrame:
-    """One row per ``feature`` with the SQL aggregate `template` applied to its filled values.
+def _column_sketches(df: DataFrame, columns: Sequence[str], aggregate: str, size: int) -> DataFrame:
+    """For each ``position`` in `columns`, a few rows with a ``sketch`` that together cover its filled values.
 
     Sketches are aggregated side by side: grouped by column they would push Spark into sorting every cell.
     """
-    fields = {field.name: field for field in df.schema}
-    aggregates = ", ".join(template.format(f"double({zero_filled_sql(fields[column])})") for column in columns)
-    results = df.selectExpr(f"array({aggregates}) as results")
-    return results.select(F.posexplode("results").alias("position", name)).select(feature_name(columns), name)
+    chosen = df.selectExpr(*map(quoted, columns))
+    sketches = ", ".join(f"{aggregate}(double({zero_filled_sql(field)}), {size})" for field in chosen.schema)
+    side_by_side = _by_neighbouring_tasks(chosen).agg(F.expr(f"array({sketches})").alias("sketches"))
+    return side_by_side.select(F.posexplode_outer("sketches").alias("position", "sketch"))
+
+
+def _merged_quantiles(ranks: Sequence[float]) -> Column:
+    """An aggregate: the values at `ranks` of all that the KLL sketches in ``sketch`` have seen."""
+    return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.expr(doubles_sql(ranks)))
 
 
 def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_distinct`` filled values of each ``feature``: exact up to 16,384, and unaffected by repeated rows."""
-    return _aggregate_each(df, columns, f"theta_sketch_estimate(theta_sketch_agg({{}}, {_THETA_BITS}))", "n_distinct")
+    estimates = (
+        _column_sketches(df, columns, "theta_sketch_agg", _THETA_BITS)
+        .groupBy("position")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_BITS)).alias("n_distinct"))
+    )
+    return row_per_feature(estimates, columns).fillna(0)
 
 
 def quantile_estimates(df: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
     """For each ``feature``, the filled values (``cut_value``) that cut it into `parts`, by ``cut_no`` from 1."""
-    sketches = _aggregate_each(df, columns, f"kll_sketch_agg_double({{}}, {_KLL_SIZE})", "sketch")
-    cuts = f"kll_sketch_get_quantile_double(sketch, {doubles_sql(no / parts for no in range(1, parts))})"
     return (
-        sketches.where("kll_sketch_get_n_double(sketch) > 0")
-        .select("feature", F.posexplode(F.expr(cuts)).alias("cut_no", "cut_value"))
+        _column_sketches(df, columns, "kll_sketch_agg_double", _KLL_SIZE)
+        .groupBy("position")
+        .agg(_merged_quantiles([no / parts for no in range(1, parts)]).alias("cuts"))
+        .select(feature_name(columns), F.posexplode("cuts").alias("cut_no", "cut_value"))
         .withColumn("cut_no", F.col("cut_no") + 1)
     )
 
 
 def top_share_cutoffs(df: DataFrame, groups: Sequence[str], score: str, percents: Sequence[int]) -> DataFrame:
     """For each group and ``top_percent``: ``n_rows``, and a score (``cutoff``) that about that share reaches."""
-    cutoffs = F.percentile_approx(score, [1 - percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
+    cutoffs = _merged_quantiles([1 - percent / 100 for percent in percents])
     return (
-        df.groupBy(*groups)
-        .agg(F.count("*").alias("n_rows"), cutoffs.alias("cutoffs"))
+        _by_neighbouring_tasks(df.select(*groups, score), *groups)
+        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_double(score, _KLL_SIZE).alias("sketch"))
+        .groupBy(*groups)
+        .agg(F.sum("n_rows").alias("n_rows"), cutoffs.alias("cutoffs"))
         .select(*groups, "n_rows", F.posexplode("cutoffs").alias("position", "cutoff"))
         .select(*groups, F.lit(list(percents))[F.col("position")].alias("top_percent"), "n_rows", "cutoff")
     )
 
 
 def score_summaries(df: DataFrame, groups: Sequence[str], score: str, label: str, size: int = 1000) -> DataFrame:
-    """For each group and ``label``: ``n_rows`` and `size` evenly spaced quantiles of the score (``points``).
+    """For each group and ``label``, a few summaries: ``n_rows`` and `size` quantiles of their scores (``points``).
 
     Quantiles adapt to wherever the scores lie and keep ties as ties, which fixed bins do not.
     """
     ranks = F.expr(doubles_sql((no + 0.5) / size for no in range(size)))
-    return df.groupBy(*groups, F.col(label).alias("label")).agg(
-        F.count("*").alias("n_rows"), F.percentile_approx(score, ranks, _PERCENTILE_ACCURACY).alias("points")
+    points = F.percentile_approx(score, ranks, _PERCENTILE_ACCURACY)
+    return (
+        _by_neighbouring_tasks(df.select(*groups, F.col(label).alias("label"), score), *groups, "label")
+        .agg(F.count("*").alias("n_rows"), points.alias("points"))
+        .select(*groups, "label", "n_rows", "points")
     )
 
 

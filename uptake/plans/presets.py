@@ -54,8 +54,10 @@ _OUTCOMES = ("label", "flag", "newflag", IDENTITY_CHECK)
 _NEVER_FEATURES = (*DESCRIPTIVE, "is_cunt", *_OUTCOMES)
 
 # The apps whose two counters each job leaves out.
-_LABEL_DROPPED_APPS = "1 13 22 23 30 37 38 40 43 44 45 55 59 60 61 71 72 74 75 76 77 79 80 85 86 88"
-_FLAG_DROPPED_APPS = "6 10 11 18 22 30 34 36 37 38 40 42 44 47 53 61 62 63 66 68 73"
+_LABEL_DROPPED_APPS = (
+    1, 13, 22, 23, 30, 37, 38, 40, 43, 44, 45, 55, 59, 60, 61, 71, 72, 74, 75, 76, 77, 79, 80, 85, 86, 88
+)
+_FLAG_DROPPED_APPS = (6, 10, 11, 18, 22, 30, 34, 36, 37, 38, 40, 42, 44, 47, 53, 61, 62, 63, 66, 68, 73)
 
 # Who takes the offer? About a fifth do, so the decliners are thinned to 30%.
 LABEL_JOB = JobSettings(
@@ -63,7 +65,7 @@ LABEL_JOB = JobSettings(
         label="label",
         label_source="label",
         label_rule=class_from_label,
-        dropped=(*_NEVER_FEATURES, *app_counters(map(int, _LABEL_DROPPED_APPS.split()))),
+        dropped=(*_NEVER_FEATURES, *app_counters(_LABEL_DROPPED_APPS)),
     ),
     sampling=Sampling(class_shares={1: 1.0, 0: 0.3}, fit_share=0.3),
     boosting=BoostingSettings(
@@ -86,7 +88,7 @@ FLAG_JOB = JobSettings(
         label="newflag",
         label_source="flag",
         label_rule=class_from_count,
-        dropped=(*_NEVER_FEATURES, "cm_sms_use_cnt", *app_counters(map(int, _FLAG_DROPPED_APPS.split()))),
+        dropped=(*_NEVER_FEATURES, "cm_sms_use_cnt", *app_counters(_FLAG_DROPPED_APPS)),
     ),
     sampling=Sampling(class_shares={0: 1.0, 1: 0.02}, fit_share=0.8),
     boosting=BoostingSettings(

@@ -69,7 +69,7 @@ class EliminationStep:
 def eliminate_features(
     trainer: Trainer, df: DataFrame, settings: BoostingSettings, steps: int
 ) -> Iterator[EliminationStep]:
-    """Train `steps` models, each on the more important half of the features of the one before."""
+    """Give `steps` models, each trained on the more important half of the features of the one before."""
     features = [*trainer.encoder.features, BRAND]
     with trainer.prepared(df, [Fit(settings)]) as training_set:
         for _ in range(steps):

@@ -11,8 +11,8 @@ from tests.support import chance_of, frame, goes_left, margins_of, saved_trees,
 from uptake.plans import model_upkeep, saved_models
 from uptake.plans.inputs import LABEL_MODEL, Inputs
 from uptake.plans.shared_sql import LABELED
-from uptake.trees import explain
-from uptake.trees.forest import Forest, Node, Tree
+from uptake.trees import explain, shapley
+from uptake.trees.forest import FeatureBatch, Forest, Node, Tree
 from uptake.trees.model import PropensityModel
 
 
@@ -61,6 +61,20 @@ def test_shapley_importance_equals_the_sum_over_all_subsets(spark, awkward_dir,
         assert (mean_abs, max_abs) == pytest.approx((sizes.mean(), sizes.max()), rel=1e-9)
 
 
+@pytest.mark.parametrize("kept_tables", [0, 500, 100_000])
+def test_shapley_values_lead_from_the_mean_margin_to_the_row_s_own(spark, tiny_dir, monkeypatch, kept_tables):
+    monkeypatch.setattr(shapley, "KEPT_LEAF_TABLES", kept_tables)
+    trees = saved_trees(tiny_dir)
+    rows = sql_frame(tiny_dir, f"SELECT * FROM {LABELED}")
+    forest = Inputs(spark, tiny_dir).saved_model(LABEL_MODEL).forest
+    brand_nos, brand_names = rows.brand.factorize()
+    columns = {feature: rows[feature].fillna(0).to_numpy(float) for feature in forest.numeric_features}
+
+    values = shapley.ShapleyExplainer(forest).values(FeatureBatch(columns | {"brand": brand_nos}, list(brand_names)))
+    mean_margin = sum(worth(nodes, {}, set()) for nodes in trees)
+    np.testing.assert_allclose(mean_margin + sum(values.values()), margins_of(trees, rows), atol=1e-12)
+
+
 def test_all_contributions_and_the_roots_add_up_to_the_margin(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     trees = saved_trees(tiny_dir)
@@ -75,7 +89,7 @@ def test_a_model_without_splits_scores_but_explains_nothing(spark, tiny_dir):
     model = PropensityModel.on_raw_values(Forest((Tree(1, (Node(0.25, cover=1),)),)), [])
     assert {row.margin for row in model.transform(table).select("margin").collect()} == {0.25}
     assert explain.top_reasons(model, table, "mbl_no", 3).collect() == []
-    assert explain.shapley_importance(model, table).collect() == []
+    assert shapley.shapley_importance(model, table).collect() == []
     assert explain.permutation_importance(model, table.where("label = 1"), "mbl_no", "label", 1).collect() == []
 
 

@@ -14,7 +14,7 @@ from uptake.operators.metrics import outcome_counts, with_precision_recall
 from uptake.plans.inputs import FLAG_MODEL, LABEL_MODEL, Inputs
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB, JobSettings
 from uptake.sources.schemas import IDENTITY_CHECK, KEY
-from uptake.trees import explain
+from uptake.trees import explain, shapley
 from uptake.trees.model import PropensityModel
 from uptake.trees.staging import stopping_points, validation_curve
 from uptake.trees.tree_tables import split_importance
@@ -91,7 +91,7 @@ def score_reasons(spark: SparkSession, data_dir: str, count: int = 3) -> DataFra
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved label model's features by their exact Shapley values over all labeled subscribers."""
     inputs = Inputs(spark, data_dir)
-    return explain.shapley_importance(inputs.saved_model(LABEL_MODEL), inputs.labeled)
+    return shapley.shapley_importance(inputs.saved_model(LABEL_MODEL), inputs.labeled)
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:

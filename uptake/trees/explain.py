@@ -1,10 +1,9 @@
-"""Why a model scores as it does: per-row reasons, Shapley values, partial dependence and permutation."""
+"""Why a model scores as it does: per-row reasons, partial dependence and permutation importance."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import BRAND
 from uptake.functions.hashing import uniform_draws
-from uptake.trees.forest import FeatureBatch, Forest, Tree, sigmoid
+from uptake.trees.forest import FeatureBatch, Forest, sigmoid
 from uptake.trees.model import PropensityModel
 
 
@@ -64,92 +63,42 @@ def top_reasons(model: PropensityModel, df: DataFrame, record_id: str, count: in
     return model.map_batches(df, reasons, schema, [record_id]).distinct()
 
 
-@cache
-def _patterns_and_quadrature(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All patterns of `size` bits, and a rule on [0, 1] that is exact for polynomials of lower degree."""
-    points, weights = np.polynomial.legendre.leggauss((size + 1) // 2)
-    return (np.arange(2**size) >> np.arange(size)[:, None]) & 1, (points + 1) / 2, weights / 2
+class _WhatIf:
+    """The margins of a batch, and what they become when one feature is changed.
 
-
-def _leaf_shapley_table(cover_shares: np.ndarray) -> np.ndarray:
-    """The Shapley value of each feature on the path to a leaf of value 1, for each pattern of tests passed.
-
-    A leaf's weight is a product with a factor per feature: 0 or 1 if the feature follows the row, else its share
-    of the cover. For such a game the Shapley value is the integral of the partial derivative along the diagonal
-    (Owen, 1972).
+    Each tree is evaluated once for the batch as it is, and again only where it splits on the changed feature.
     """
-    passed, points, weights = _patterns_and_quadrature(len(cover_shares))
-    gaps = passed - cover_shares[:, None]
-    factors = cover_shares[:, None, None] + gaps[:, :, None] * points
-    return gaps * ((factors.prod(axis=0) / factors) @ weights)
-
-
-def _add_tree_attributions(tree: Tree, batch: FeatureBatch, attributions: Mapping[str, np.ndarray]) -> None:
-    takes_step = {}
-    for node in tree.nodes:
-        if not node.is_leaf:
-            takes_step[node.left_no] = node.goes_left(batch)
-            takes_step[node.right_no] = ~takes_step[node.left_no]
-
-    for leaf_no, steps in tree.paths():
-        shares = defaultdict(lambda: 1.0)
-        passes = defaultdict(lambda: True)
-        for step in steps:
-            parent = tree.nodes[step.parent_no]
-            shares[parent.feature] *= tree.nodes[step.child_no].cover / parent.cover
-            passes[parent.feature] = passes[parent.feature] & takes_step[step.child_no]
-        if not steps:
-            continue
-        table = tree.nodes[leaf_no].node_value * _leaf_shapley_table(np.array(list(shares.values())))
-        pattern = sum(passed * np.uint16(1 << bit) for bit, passed in enumerate(passes.values())).astype(np.intp)
-        for feature, by_pattern in zip(shares, table, strict=True):
-            np.add(attributions[feature], by_pattern[pattern], out=attributions[feature])
-
-
-def shapley_values(forest: Forest, batch: FeatureBatch) -> dict[str, np.ndarray]:
-    """Each feature's exact Shapley value for each row; splits on absent features average by cover."""
-    attributions = {feature: np.zeros(len(batch)) for feature in forest.features}
-    for tree in forest.trees:
-        _add_tree_attributions(tree, batch, attributions)
-    return attributions
-
-
-def shapley_importance(model: PropensityModel, df: DataFrame) -> DataFrame:
-    """For each ``feature`` that is split on: ``mean_abs`` and ``max_abs`` of its Shapley value over all rows."""
-    forest = model.forest
 
-    def batch_totals(batch: FeatureBatch, _: pa.RecordBatch) -> dict:
-        sizes = {feature: np.abs(values) for feature, values in shapley_values(forest, batch).items()}
-        return {
-            "feature": pa.array(list(sizes), pa.string()),
-            "rows": np.full(len(sizes), len(batch)),
-            "total": np.array([values.sum() for values in sizes.values()]),
-            "largest": np.array([values.max() for values in sizes.values()]),
-        }
+    def __init__(self, forest: Forest, batch: FeatureBatch):
+        self._forest = forest
+        self._batch = batch
+        self._affected_outputs = defaultdict(float)
+        self.margins = np.zeros(len(batch))
+        for tree in forest.trees:
+            outputs = tree.outputs(batch)
+            self.margins += outputs
+            for feature in tree.features:
+                self._affected_outputs[feature] += outputs
 
-    return (
-        model.map_batches(df, batch_totals, "feature string, rows bigint, total double, largest double")
-        .groupBy("feature")
-        .agg((F.sum("total") / F.sum("rows")).alias("mean_abs"), F.max("largest").alias("max_abs"))
-    )
+    def margins_with(self, feature: str, choices: Sequence, chosen: np.ndarray) -> np.ndarray:
+        """The margins with `feature` set to ``choices[chosen[row]]``."""
+        changed = self._batch.with_feature(feature, choices, chosen)
+        return self.margins - self._affected_outputs[feature] + self._forest.splitting_on(feature).margins(changed)
 
 
 def partial_dependence(model: PropensityModel, df: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
     """``mean_probability`` and ``n_predicted_1`` with one ``feature`` set to a ``grid_value`` in every row.
 
-    The table is read once, and only the trees that split on the feature are evaluated again.
+    The table is read once for all grids.
     """
     forest = model.forest
 
     def batch_totals(batch: FeatureBatch, _: pa.RecordBatch) -> dict:
-        margins = forest.margins(batch)
-        first_choice = np.zeros(len(batch), dtype=np.intp)
+        what_if = _WhatIf(forest, batch)
         totals = []
         for feature, grid in grids.items():
-            affected = forest.splitting_on(feature)
-            unaffected = margins - affected.margins(batch)
-            for value in grid:
-                changed = unaffected + affected.margins(batch.with_feature(feature, [value], first_choice))
+            for place, value in enumerate(grid):
+                changed = what_if.margins_with(feature, grid, np.full(len(batch), place))
                 totals.append((feature, float(value), len(batch), sigmoid(changed).sum(), (changed > 0).sum()))
         return dict(zip(("feature", "grid_value", "rows", "total", "ones"), zip(*totals, strict=True), strict=True))
 
@@ -206,21 +155,20 @@ def permutation_importance(model: PropensityModel, df: DataFrame, key: str, labe
     def batch_losses(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
         labels = carried[label].to_numpy()
         hashes = carried["hash"].to_numpy()
-        margins = forest.margins(batch)
+        what_if = _WhatIf(forest, batch)
 
-        def loss(of_margins: np.ndarray) -> float:
-            return np.square(sigmoid(of_margins) - labels).sum()
+        def loss(margins: np.ndarray) -> float:
+            return np.square(sigmoid(margins) - labels).sum()
 
         def shuffled_loss(stream: int, feature: str) -> float:
             donors = uniform_draws(hashes, stream) * rows_up_to[feature][-1]
-            shuffled = batch.with_feature(feature, values[feature], rows_up_to[feature].searchsorted(donors, "right"))
-            affected = forest.splitting_on(feature)
-            return loss(margins - affected.margins(batch) + affected.margins(shuffled))
+            chosen = rows_up_to[feature].searchsorted(donors, side="right")
+            return loss(what_if.margins_with(feature, values[feature], chosen))
 
         return {
             "feature": pa.array(list(values), pa.string()),
             "rows": np.full(len(values), len(batch)),
-            "before": np.full(len(values), loss(margins)),
+            "before": np.full(len(values), loss(what_if.margins)),
             "after": np.array([shuffled_loss(*item) for item in enumerate(values)]),
         }
 

@@ -24,6 +24,34 @@ MAX_WIDTH = 256
 VALUES_PER_SHARD = 4_000_000
 POINTS_PER_SUMMARY = 4096
 
+# Cells are worked on in chunks whose intermediate arrays stay in the processor's cache.
+_ROWS_PER_CHUNK = 1024
+
+
+class CellLists(NamedTuple):
+    """The histogram cells of some rows end to end, and how many each row has."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def take(self, rows: np.ndarray) -> CellLists:
+        """The lists of the ascending `rows`."""
+        if len(rows) == len(self.counts):
+            return self
+        counts = self.counts[rows]
+        places = np.repeat(np.cumsum(self.counts)[rows] - np.cumsum(counts), counts)
+        places += np.arange(len(places))
+        return CellLists(self.cells.take(places), counts)
+
+    def chunks(self) -> Iterator[tuple[slice, CellLists]]:
+        """Short stretches of rows with their lists."""
+        start = 0
+        for first_row in range(0, len(self.counts), _ROWS_PER_CHUNK):
+            rows = slice(first_row, first_row + _ROWS_PER_CHUNK)
+            end = start + self.counts[rows].sum()
+            yield rows, CellLists(self.cells[start:end], self.counts[rows])
+            start = end
+
 
 class Bins:
     """The bins of all numeric features and, last, of the brand, which has one per name.
@@ -60,13 +88,29 @@ class Bins:
     def edges(self, feature: int) -> np.ndarray:
         return self._upper_edges[self.first_cells[feature] : self.first_cells[feature + 1] - 1]
 
-    def assign(self, batch: FeatureBatch) -> np.ndarray:
-        """The bin of each row (first axis) in each feature (second axis)."""
-        bins = np.empty((len(self.widths), len(batch)), dtype=np.uint8)
+    def cells_of(self, batch: FeatureBatch) -> CellLists:
+        """Each row's cells, leaving out those of value zero: about a sixth of a subscriber's features remain."""
+        by_feature = np.empty((len(self.widths), len(batch)), dtype=np.uint8)
         for feature, name in enumerate(self.features):
-            bins[feature] = np.searchsorted(self.edges(feature), batch.columns[name], side="right")
-        bins[-1] = batch.columns[BRAND]
-        return transposed(bins)
+            by_feature[feature] = np.searchsorted(self.edges(feature), batch.columns[name], side="right")
+        by_feature[self.brand_feature] = batch.columns[BRAND]
+
+        row_bins = transposed(by_feature)
+        is_listed = np.ones(row_bins.shape, dtype=bool)
+        is_listed[:, :-1] = row_bins[:, :-1] != self.zero_bins
+        return CellLists((row_bins + self.first_cells.astype(self.cell_type))[is_listed], is_listed.sum(axis=1))
+
+    def row_bins(self, lists: CellLists) -> np.ndarray:
+        """The bin of each row (first axis) in each feature (second axis), from the result of `cells_of`."""
+        feature_of_cell = self.feature_of(np.arange(self.cell_count))
+        bin_of_cell = (np.arange(self.cell_count) - self.first_cells[feature_of_cell]).astype(np.uint8)
+        row_bins = np.empty((len(lists.counts), len(self.widths)), dtype=np.uint8)
+        row_bins[:, :-1] = self.zero_bins
+        row_starts = np.arange(0, row_bins.size, len(self.widths))
+        for rows, chunk in lists.chunks():
+            cells = chunk.cells.astype(np.intp)
+            row_bins.ravel()[row_starts[rows].repeat(chunk.counts) + feature_of_cell[cells]] = bin_of_cell[cells]
+        return row_bins
 
 
 def fit_bins(rows: DataFrame, size: int, features: Sequence[str], brands: Sequence[str], max_bins: int) -> Bins:
@@ -108,48 +152,12 @@ def _summarised(counts: DataFrame, groups: Sequence[str], points: int) -> DataFr
 
 
 def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
-    """Replace ``values`` and the brand by two binary columns of about a fifth of their size.
-
-    ``bins`` has the row's bin in each feature, for routing it. ``cells`` lists the histogram cells of its brand
-    and of its values that are not zero: about a sixth of a subscriber's features, and all that tallying touches.
-    """
+    """Replace ``values`` and the brand by the binary column ``cells``, which is about a twentieth of their size."""
     others = rows.drop("values", BRAND).schema
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row_bins = bins.assign(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
-            is_listed = np.ones(row_bins.shape, dtype=bool)
-            is_listed[:, :-1] = row_bins[:, :-1] != bins.zero_bins
-            cells = (row_bins + bins.first_cells.astype(bins.cell_type))[is_listed]
-            yield (
-                batch.select(others.names)
-                .append_column("bins", binary_column(row_bins, np.full(len(batch), len(bins.widths))))
-                .append_column("cells", binary_column(cells, is_listed.sum(axis=1)))
-            )
-
-    return map_batches(rows, bin_batches, StructType(list(others)).add("bins", "binary").add("cells", "binary"))
-
+            lists = bins.cells_of(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
+            yield batch.select(others.names).append_column("cells", binary_column(*lists))
 
-class CellLists(NamedTuple):
-    """The ``cells`` of some rows end to end, and how many each row has."""
-
-    cells: np.ndarray
-    counts: np.ndarray
-
-    def take(self, rows: np.ndarray) -> CellLists:
-        """The lists of the ascending `rows`."""
-        if len(rows) == len(self.counts):
-            return self
-        counts = self.counts[rows]
-        places = np.repeat(np.cumsum(self.counts)[rows] - np.cumsum(counts), counts)
-        places += np.arange(len(places))
-        return CellLists(self.cells.take(places), counts)
-
-    def chunks(self, size: int) -> Iterator[tuple[slice, CellLists]]:
-        """Stretches of `size` rows with their lists."""
-        start = 0
-        for first_row in range(0, len(self.counts), size):
-            rows = slice(first_row, first_row + size)
-            end = start + self.counts[rows].sum()
-            yield rows, CellLists(self.cells[start:end], self.counts[rows])
-            start = end
+    return map_batches(rows, bin_batches, StructType(list(others)).add("cells", "binary"))

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from uptake.functions.arrays import binary_values, list_column, matrix
 from uptake.functions.hashing import uniform_draws
@@ -29,9 +28,6 @@ _MARGIN_LIMIT = 16
 _MARGIN_POINTS = round(2 * _MARGIN_LIMIT / _MARGIN_STEP) + 1
 _GRADIENT_STEPS = 4096
 
-# Rows are tallied in chunks whose intermediate arrays stay in the processor's cache.
-_ROWS_PER_CHUNK = 1024
-
 # Skipping the rows that a tree does not use pays off once it uses less than this share.
 _SPARSE_USE = 0.7
 
@@ -69,9 +65,10 @@ class TrainingBatch(NamedTuple):
 
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch, bins: Bins) -> TrainingBatch:
+        cells = CellLists(*binary_values(batch["cells"], bins.cell_type))
         return cls(
-            bins=binary_values(batch["bins"], np.uint8)[0].reshape(len(batch), len(bins.widths)),
-            cells=CellLists(*binary_values(batch["cells"], bins.cell_type)),
+            bins=bins.row_bins(cells),
+            cells=cells,
             labels=batch["label"].to_numpy(),
             hashes=batch["hash"].to_numpy(),
             roles=matrix(batch["roles"]),
@@ -134,8 +131,6 @@ class TrainingPass:
     models: Mapping[int, ModelState]
 
     def run(self, rows: WorkingSet) -> dict[int, Findings]:
-        if not any(state.to_validate for state in self.models.values()):
-            rows = rows.where(F.array_contains("roles", Role.FIT.value))
         # A piece holds the histograms of whole nodes, or the whole of any other kind of sum.
         piece_size = self.bins.cell_count * math.ceil(_MARGIN_POINTS / self.bins.cell_count)
         findings = {model: Findings() for model in self.models}
@@ -164,7 +159,7 @@ class TrainingPass:
 
     def _tally(self, batches: Batches) -> KeyedSums:
         tally = Tally()
-        for stored in batches:
+        for stored in filter(len, map(self._rows_in_use, batches)):
             batch = TrainingBatch.from_arrow(stored, self.bins)
             for model, state in self.models.items():
                 if state.growing:
@@ -174,6 +169,13 @@ class TrainingPass:
         for key, sums in tally.sums():
             yield key, self._of_drawn_features(sums, *key[1:]) if key[0] == Sum.HISTOGRAM else sums
 
+    def _rows_in_use(self, stored: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch without the rows that only serve validation, if no model is being validated."""
+        is_fit = (matrix(stored["roles"]) == Role.FIT).any(axis=1)
+        if is_fit.all() or any(state.to_validate for state in self.models.values()):
+            return stored
+        return stored.filter(is_fit)
+
     def _tally_growth(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
         state = self.models[model]
         rows = np.flatnonzero(batch.roles[:, model] == Role.FIT)
@@ -211,7 +213,7 @@ class TrainingPass:
             derivatives[slots < 0] = 0
         size = nodes * self.bins.cell_count
         starts = np.maximum(slots, 0) * self.bins.cell_count
-        for rows, (own_cells, counts) in cells.chunks(_ROWS_PER_CHUNK):
+        for rows, (own_cells, counts) in cells.chunks():
             tally.add(key, size, starts[rows].repeat(counts) + own_cells, derivatives[rows].repeat(counts, axis=0))
 
     def _tally_validation(self, tally: Tally, batch: TrainingBatch, model: int) -> None:

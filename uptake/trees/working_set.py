@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,28 +46,28 @@ def task_count(spark: SparkSession, rows: int, work: int) -> int:
 def working_set(df: DataFrame, tasks: int) -> Iterator[WorkingSet]:
     """Compute `df`, which has `tasks` partitions, once and keep it cached for as long as the block lasts.
 
-    The cache is backed by a table in the shared folder, so losing an executor costs a re-read of its rows.
+    The cache is backed by a table in the shared folder, so losing an executor costs a re-read of its rows. It
+    holds ready-made Arrow batches, as converting the rows again would take a third of every pass.
     """
     spark = df.sparkSession
     with scratch_folder(spark, "working-set") as folder:
         df.write.mode("append").parquet(folder)
-        rows = spark.read.schema(df.schema).parquet(folder).coalesce(tasks).persist()
+        rows = spark.read.schema(df.schema).parquet(folder).coalesce(tasks)
+        batches = map_batches(rows, _packed, "batch binary").persist()
         try:
-            yield WorkingSet(rows, tasks)
+            yield WorkingSet(rows, batches, tasks)
         finally:
-            rows.unpersist()
+            batches.unpersist()
 
 
 @dataclass(frozen=True)
 class WorkingSet:
-    """Cached rows in at most `tasks` partitions."""
+    """Stored `rows`, and the same as cached `batches`, in at most `tasks` partitions."""
 
     rows: DataFrame
+    batches: DataFrame
     tasks: int
 
-    def where(self, condition: Column) -> WorkingSet:
-        return WorkingSet(self.rows.where(condition), self.tasks)
-
     def aggregate(
         self, tally: Callable[[Batches], KeyedSums], conclude: Callable[[Key, Sums], Any], piece_size: int
     ) -> dict[Key, list]:
@@ -78,6 +78,9 @@ class WorkingSet:
         A key to which no row added anything is absent.
         """
 
+        def tallied(packed: Batches) -> KeyedSums:
+            return tally(_unpacked(packed))
+
         def added(pieces: Batches) -> KeyedSums:
             return _added(pieces, piece_size)
 
@@ -92,8 +95,8 @@ class WorkingSet:
             return map_batches(df, lambda batches: concluded(summing(batches)), from_arrow_schema(_CONCLUSIONS))
 
         if self.tasks == 1:
-            return _collected(as_conclusions(self.rows, tally))
-        pieces = as_pieces(self.rows, tally)
+            return _collected(as_conclusions(self.batches, tallied))
+        pieces = as_pieces(self.batches, tallied)
         senders = self.tasks
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
@@ -102,6 +105,20 @@ class WorkingSet:
         return _collected(as_conclusions(pieces.repartition(min(self.tasks, FAN_IN), "key", "start"), added))
 
 
+def _packed(batches: Batches) -> Batches:
+    for batch in batches:
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"batch": [content.getvalue().to_pybytes()]})
+
+
+def _unpacked(packed: Batches) -> Batches:
+    for batches in packed:
+        for content in batches["batch"].to_pylist():
+            yield from pa.ipc.open_stream(content)
+
+
 def _cut(keyed: KeyedSums, piece_size: int) -> Batches:
     for key, (positions, pairs) in keyed:
         starts = np.arange(0, positions.max(initial=-1) + 1, piece_size, dtype=np.int32)

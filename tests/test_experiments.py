@@ -15,6 +15,7 @@ from uptake.plans.shared_sql import FLAGGED, LABEL_FEATURES, LABELED, bucket
 from uptake.sources.versions import VersionedFolder
 from uptake.trees import selection, spark_ml
 from uptake.trees.model import PropensityModel
+from uptake.trees.progress import Fit
 
 BRIEF = replace(QUICK_BOOSTING, rounds=3, max_depth=2)
 
@@ -101,6 +102,15 @@ def test_elimination_keeps_the_better_half_and_most_of_the_quality(spark, data_d
     assert aucs.min() > 0.85 and aucs[5] > aucs[1] - 0.03
 
 
+def test_every_elimination_step_has_the_model_that_its_features_give(spark, tiny_dir):
+    inputs = Inputs(spark, tiny_dir)
+    steps = list(selection.eliminate_features(inputs.label_trainer, inputs.labeled, BRIEF, steps=8))
+    fits = [Fit(BRIEF, features=dict(step.gain_shares)) for step in steps]
+    retrained = [training.model for training in inputs.label_trainer.train_together(inputs.labeled, fits)]
+    assert [step.model for step in steps] == retrained
+    assert retrained[0] == retrained[1] != retrained[-1]
+
+
 def test_only_tiers_with_enough_labels_get_their_own_model(spark, data_dir, labeled, classed):
     rarer_class = classed[~classed.is_test].groupby(["city_level", "label"]).size().groupby("city_level").min()
     needed = int(rarer_class.sort_values().iloc[1])

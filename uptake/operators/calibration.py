@@ -14,6 +14,7 @@ from uptake.functions.scores import band, log_loss, log_odds, probability_of
 from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import score_counts
 from uptake.operators.ordering import SLICE, sliced, task_per_slice
+from uptake.sources.storage import cached
 from uptake.sources.tables import collect_bounded, small_table
 
 # The parameters of all groups are sent to every task in each Newton pass.
@@ -120,8 +121,8 @@ def sigmoid_fits(df: DataFrame, group: str, score: str, label: str, clip: float
     """
     group_field = f"{group} {df.schema[group].dataType.simpleString()}"
     trial_schema = f"{group_field}, center double, slope double, level double"
-    points = score_counts(df.withColumn("x", log_odds(F.col(score), clip)), [group], "x", label).persist()
-    try:
+    points = score_counts(df.withColumn("x", log_odds(F.col(score), clip)), [group], "x", label)
+    with cached(points):
         summaries = collect_bounded(_overlap_summary(points, group), MAX_SIGMOID_GROUPS, "groups to calibrate")
         searches = {row[group]: _SigmoidSearch(row) for row in summaries if row.overlap}
         for _ in range(_MAX_NEWTON_PASSES):
@@ -133,8 +134,6 @@ def sigmoid_fits(df: DataFrame, group: str, score: str, label: str, clip: float
                 searches[row[group]].observe(row)
         else:
             raise ArithmeticError(f"calibration did not converge in {_MAX_NEWTON_PASSES} passes")
-    finally:
-        points.unpersist()
 
     fits = {key: search.result() for key, search in searches.items()}
     rows = [(row[group], row.ones + row.zeros, *fits.get(row[group], (None, None, None))) for row in summaries]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from uptake.functions.cleaning import is_class
 from uptake.functions.sql import double_array, quoted
 from uptake.operators.prepare import fill_with_zero
+from uptake.sources.storage import cached
 from uptake.sources.tables import small_table
 
 INTERCEPT = "(intercept)"
@@ -25,15 +26,13 @@ def logistic_weights(df: DataFrame, features: Sequence[str], label: str, penalty
     Gives each ``feature`` its ``center``, ``spread`` and ``weight``, and a last row for the intercept.
     """
     rows = fill_with_zero(df.where(is_class(label)).select(label, *map(quoted, features)), features)
-    vectors = rows.select(label, array_to_vector(double_array(map(quoted, features))).alias("features")).persist()
-    try:
+    vectors = rows.select(label, array_to_vector(double_array(map(quoted, features))).alias("features"))
+    with cached(vectors):
         if vectors.isEmpty():
             return small_table(df.sparkSession, [(name, None, None, 0.0) for name in (*features, INTERCEPT)], _SCHEMA)
         moments = vectors.select(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
         model = LogisticRegression(labelCol=label, family="binomial", regParam=2 * penalty, maxIter=1000, tol=1e-9)
         fitted = model.fit(vectors)
-    finally:
-        vectors.unpersist()
 
     # Spark penalises the standardised weights but reports them on the scale of the raw features.
     centers = moments.mean.toArray()

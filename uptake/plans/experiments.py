@@ -19,7 +19,7 @@ from uptake.plans.inputs import Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB, QUICK_BOOSTING
 from uptake.plans.reporting import publish_reports, settings_report
 from uptake.sources.schemas import KEY
-from uptake.sources.storage import cut_lineage
+from uptake.sources.storage import cached, cut_lineage
 from uptake.sources.tables import small_table
 from uptake.trees import selection, spark_ml
 from uptake.trees.progress import Fit
@@ -195,8 +195,8 @@ def spark_ml_baseline(spark: SparkSession, data_dir: str, output: str | None = N
     settings = replace(QUICK_BOOSTING, rounds=rounds)
     brand_count = len(encoder.possible_brands())
     pipeline = spark_ml.stock_pipeline(encoder.features, "label", brand_count, LABEL_JOB.category_limit, settings)
-    # Every stage reads the rows again, so they are prepared only once.
-    model = pipeline.fit(cut_lineage(training_rows))
+    with cached(training_rows):
+        model = pipeline.fit(training_rows)
     spark_ml.save_pipeline(spark, model, f"{folder}/model")
     report = settings_report(spark, spark_ml.not_honoured(settings))
     publish_reports({"settings_not_honoured": report}, f"{folder}/reports")

@@ -7,9 +7,10 @@ import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from uptake.sources.storage import Location, new_work_folder
+from uptake.sources.storage import Location, is_single_machine, new_work_folder
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,12 +51,20 @@ def ship_package(spark: SparkSession) -> None:
     if context.applicationId in _applications_with_package:
         return
     package = Path(__file__).parent
-    content = io.BytesIO()
+    # A package that was imported from an archive has been sent already, by --py-files.
     if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = Location(spark, new_work_folder(spark, "package")) / "uptake-executors.zip"
-        target.write(content.getvalue())
+        # Spark fetches the archive again for each new executor or session, so it must last as long as the application.
+        is_local = is_single_machine(spark)
+        folder = f"file:{SparkFiles.getRootDirectory()}/outgoing" if is_local else new_work_folder(spark, "package")
+        target = Location(spark, folder) / "uptake-executors.zip"
+        target.write(_zipped(package))
         context.addPyFile(target.path)
     _applications_with_package.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

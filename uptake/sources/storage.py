@@ -86,6 +86,10 @@ class OwnFolder:
         system.delete(path, True)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -94,7 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="uptake-")
     if context.getCheckpointDir() is None:
@@ -121,3 +125,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for as long as the block lasts; what they lose is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from uptake.operators.batches import map_batches
 from uptake.sources.versions import VersionedFolder
 
 
@@ -23,7 +24,7 @@ def once_per_id(stream: DataFrame, record_id: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[record_id].to_numpy(zero_copy_only=False), return_index=True)[1])
 
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([record_id])
+    return map_batches(stream, first_copies, stream.schema).dropDuplicates([record_id])
 
 
 def append_to(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:

@@ -69,15 +69,21 @@ class EliminationStep:
 def eliminate_features(
     trainer: Trainer, df: DataFrame, settings: BoostingSettings, steps: int
 ) -> Iterator[EliminationStep]:
-    """Give `steps` models, each trained on the more important half of the features of the one before."""
+    """Give `steps` models, each trained on the more important half of the features of the one before.
+
+    Dropping only features that no tree chose would grow the very same trees again, unless the trees draw their
+    features at random. Such a step keeps the model.
+    """
     features = [*trainer.encoder.features, BRAND]
+    model = None
     with trainer.prepared(df, [Fit(settings)]) as training_set:
         for _ in range(steps):
-            (training,) = training_set.boost([Fit(settings, features=features)])
-            gains = training.model.forest.total_gains()
+            if model is None or settings.feature_share < 1 or set(model.forest.features) - set(features):
+                model = training_set.boost([Fit(settings, features=features)])[0].model
+            gains = model.forest.total_gains()
             shares = {feature: gains[feature] / (gains.total() or 1.0) for feature in features}
             ranking = sorted(shares.items(), key=lambda item: (-item[1], item[0]))
-            yield EliminationStep(training.model, ranking)
+            yield EliminationStep(model, ranking)
             features = [feature for feature, _ in ranking[: math.ceil(len(ranking) / 2)]]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from uptake.operators.batches import map_batches
-from uptake.sources.storage import scratch_folder
+from uptake.sources.storage import cached, scratch_folder
 from uptake.trees.sums import Key, KeyedSums, Sums, Tally
 
 Batches = Iterable[pa.RecordBatch]
@@ -53,11 +53,8 @@ def working_set(df: DataFrame, tasks: int) -> Iterator[WorkingSet]:
     with scratch_folder(spark, "working-set") as folder:
         df.write.mode("append").parquet(folder)
         rows = spark.read.schema(df.schema).parquet(folder).coalesce(tasks)
-        batches = map_batches(rows, _packed, "batch binary").persist()
-        try:
+        with cached(map_batches(rows, _packed, "batch binary")) as batches:
             yield WorkingSet(rows, batches, tasks)
-        finally:
-            batches.unpersist()
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.arrays import binary_column, binary_values
 from uptake.llm.documents import doc_id
-from uptake.llm.kernels import flat_bytes, owners_of, split_words, starts_of, text_blocks
+from uptake.llm.kernels import flat_bytes, owners_of, split_words, starts_of, text_blocks, word_hashes
 from uptake.llm.text import whole_text, word_count
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
@@ -201,7 +201,7 @@ def passages_of(texts: pa.Array) -> Bags:
         return np.bincount(marks[np.diff(marks, prepend=-1) != 0] >> 32, minlength=count)
 
     data, word_starts = flat_bytes(words.vocabulary.take(words.ids))
-    hashes = words.hashes().view(np.int64)[words.ids]
+    hashes = word_hashes(words.spellings()).view(np.int64)[words.ids]
     previous = np.where(places > 0, np.roll(hashes, 1), 0)
     kinds = tally(np.repeat(passages, np.diff(word_starts)), _KIND_OF_BYTE.take(data), len(_BYTE_KINDS) + 1)
     buckets = tally(passages, hashes % _WORD_BUCKETS, _WORD_BUCKETS)

@@ -13,6 +13,7 @@ h estimated by Heaps' law, ``m = novelty * sqrt(c(h))``, so a state needs no cou
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.documents import doc_id
 from uptake.llm.kernels import extended, starts_of
-from uptake.llm.word_blocks import Block, Blocking, Tally, map_blocks, with_corpus_counts, word_blocks
+from uptake.llm.word_blocks import Block, Blocking, Tally, corpus_totals, map_blocks, with_corpus_counts, word_blocks
 
 _SCORES = (
     "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -34,9 +35,12 @@ _LANE_TOKENS = 128
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The longest n-gram, and how much probability a history leaves to words that were never seen after it."""
+    """The longest n-gram, and how much probability a history leaves to words that were never seen after it.
 
-    order: int = 3
+    No n-gram is pruned, so each further order shuffles about five more bytes for every token of the corpus.
+    """
+
+    order: int = 2
     novelty: float = 20.0
 
     def __post_init__(self):
@@ -124,15 +128,9 @@ def score_texts(
     """
     tag = F.struct(doc_id(), F.coalesce(learn_from, F.lit(False)).alias("trained_on"))
     blocks = word_blocks(docs, tag, blocking)
-    word_counts = map_blocks(blocks, _training_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary, train_tokens = word_counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    vocabulary, train_tokens = corpus_totals(blocks, partial(_tally, order=1), blocking)
     unigram_total = train_tokens + vocabulary + 1
 
-    def tally(block: Block) -> Tally:
-        ngrams = ngrams_of(block, smoothing.order)
-        by_key = np.argsort(ngrams.key)
-        return Tally(ngrams.key[by_key], ngrams.train_count[by_key])
-
     def score(block: Block) -> dict:
         ngrams, tokens = ngrams_of(block, smoothing.order), _tokens(block)
         counts = np.empty_like(block.corpus_counts)
@@ -149,7 +147,7 @@ def score_texts(
             "score": np.add.reduceat(weights, text_starts),
         }
 
-    scores = map_blocks(with_corpus_counts(blocks, tally, blocking), score, _SCORES)
+    scores = map_blocks(with_corpus_counts(blocks, partial(_tally, order=smoothing.order), blocking), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -188,7 +186,7 @@ def _tokens(block: Block) -> np.ndarray:
     return np.insert(block.ids, np.cumsum(block.lengths), len(block.word_hashes))
 
 
-def _training_words(block: Block) -> dict[str, np.ndarray]:
-    words = ngrams_of(block, 1)
-    seen = words.train_count > 0
-    return {"word": words.key[seen].view(np.int64), "n": words.train_count[seen].astype(np.int64)}
+def _tally(block: Block, order: int) -> Tally:
+    ngrams = ngrams_of(block, order)
+    by_key = np.argsort(ngrams.key)
+    return Tally(ngrams.key[by_key], ngrams.train_count[by_key])

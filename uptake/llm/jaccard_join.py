@@ -149,7 +149,11 @@ def _shared_sets(docs: DataFrame, similarity: Similarity, blocking: Blocking) ->
     blocks = with_corpus_counts(word_blocks(docs, document_key(), blocking), tally, blocking)
     schema = f"{DOC} {DOC_TYPE}, n_shingles bigint, n_shared bigint, shared binary, rarest array<bigint>"
     twin_key = F.when(F.col("n_shared") > 0, F.concat(F.md5("shared"), F.col("n_shingles")))
-    return cut_lineage(map_blocks(blocks, describe, schema).withColumn("twin_key", twin_key))
+    sets = map_blocks(blocks, describe, schema).withColumn("twin_key", twin_key)
+    stored = cut_lineage(sets)
+    # These are the largest shuffles of the job, and nothing reads them again.
+    sets.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
 
 
 def _twins(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -172,7 +176,8 @@ def _walk_trees(twins: DataFrame, similarity: Similarity, tree_size: TreeSize) -
         n_links = np.zeros(len(rows), np.int64)
         np.add.at(n_links, lefts, n_rows[rights])
         np.add.at(n_links, rights, n_rows[lefts])
-        by_id = pc.sort_indices(rows["first"].combine_chunks()).to_numpy()
+        keys = pa.Table.from_struct_array(rows["first"])
+        by_id = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
         rank = np.argsort(by_id)
         roots = by_id[local_components(len(rows), rank[lefts], rank[rights])[rank]]
         return pa.table({"first": rows["first"], "root": rows["first"].take(roots), "n_links": n_links}).filter(n_links > 0)

@@ -62,10 +62,12 @@ class Words(NamedTuple):
     vocabulary: pa.Array
     lengths: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word of the vocabulary."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    def spellings(self) -> list[bytes]:
+        return self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def word_hashes(spellings: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -79,10 +81,10 @@ def split_words(texts: pa.Array) -> Words:
     return Words(ids[is_word], numbered.dictionary, lengths)
 
 
-def extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+def extended(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word. The constants are those of the SplitMix64 generator."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
-    mixed += word_hashes
+    mixed += next_words
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)

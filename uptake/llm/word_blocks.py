@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import run_starts
-from uptake.llm.kernels import split_words, text_blocks
+from uptake.llm.kernels import split_words, text_blocks, word_hashes
 from uptake.llm.text import whole_text
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
@@ -62,12 +62,17 @@ def word_blocks(docs: DataFrame, tag: Column, blocking: Blocking) -> DataFrame:
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches, blocking.block_bytes):
             words = split_words(pc.ascii_lower(rows["text"]))
-            arrays = {"lengths": words.lengths, "ids": words.ids, "word_hashes": words.hashes()}
-            tags = pa.ListArray.from_arrays([0, len(rows)], rows["tag"])
-            yield pa.record_batch({"tags": tags} | {name: [_compressed(values)] for name, values in arrays.items()})
+            yield pa.record_batch(
+                {
+                    "tags": pa.ListArray.from_arrays([0, len(rows)], rows["tag"]),
+                    "lengths": [_compressed(words.lengths)],
+                    "ids": [_compressed(words.ids)],
+                    "spellings": [zstandard.compress(b" ".join(words.spellings()))],
+                }
+            )
 
     tags_type = texts.schema["tag"].dataType.simpleString()
-    blocks = map_batches(texts, number_words, f"tags array<{tags_type}>, lengths binary, ids binary, word_hashes binary")
+    blocks = map_batches(texts, number_words, f"tags array<{tags_type}>, lengths binary, ids binary, spellings binary")
     return cut_lineage(blocks.withColumn("sender", F.monotonically_increasing_id()))
 
 
@@ -83,42 +88,54 @@ def map_blocks(blocks: DataFrame, function: Callable[[Block], Mapping], schema:
 
 def with_corpus_counts(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> DataFrame:
     """Give each block, for every key of its `tally` in that order, the sum of the key's counts in all blocks."""
-    bits = blocking.fan_out_bits
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sender, block in _read_blocks(batches):
-            yield from _runs(sender, tally(block), bits).to_batches()
+    def answer(runs: pa.Table) -> pa.Table:
+        summed, places = _sum(runs)
+        return _answers(runs, places, summed.counts)
+
+    def pass_back(runs: pa.Table, reply: pa.Table) -> pa.Table:
+        return _answers(runs, _sum(runs)[1], _joined(reply["totals"][0]))
+
+    def by_tally(answers: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("key_range", "totals")))["totals"]
+        wider_range = F.shiftright("key_range", blocking.fan_out_bits).alias("wider_range")
+        return answers.groupBy("sender", wider_range).agg(in_order.alias("totals"))
+
+    *earlier, last = _summing_steps(blocks, tally, blocking)
+    replies = by_tally(last.applyInArrow(answer, _ANSWERS))
+    for groups in reversed(earlier):
+        replies = by_tally(groups.cogroup(replies.groupBy("sender", "wider_range")).applyInArrow(pass_back, _ANSWERS))
+    return blocks.join(replies.select("sender", "totals"), "sender", "left")
 
-    totals = _totals(map_batches(blocks, send, _RUNS), blocks.count(), bits, bits)
-    return blocks.join(totals.select("sender", "totals"), "sender", "left")
 
+def corpus_totals(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> tuple[int, int]:
+    """How many distinct keys have a positive count in the tallies of all blocks, and the sum of the counts."""
 
-def _totals(runs: DataFrame, senders: int, range_bits: int, fan_out_bits: int) -> DataFrame:
-    """Answer `runs`, whose ranges are the first `range_bits` of the keys, with a row for each tally they were cut from."""
+    def totals(runs: pa.Table) -> pa.Table:
+        counts = _sum(runs)[0].counts
+        return pa.table({"keys": [np.count_nonzero(counts)], "counts": [counts.sum()]})
 
-    def answer_from_own_sum(rows: pa.Table) -> pa.Table:
-        summed, places = _sum(rows)
-        return _answers(rows, places, summed.counts)
+    by_range = _summing_steps(blocks, tally, blocking)[-1].applyInArrow(totals, "keys bigint, counts bigint")
+    keys, counts = by_range.agg(F.sum("keys"), F.sum("counts")).first()
+    return keys or 0, counts or 0
 
-    def pass_on(rows: pa.Table) -> pa.Table:
-        return _runs(rows["team"][0].as_py(), _sum(rows)[0], range_bits + fan_out_bits)
 
-    def pass_back(rows: pa.Table, reply: pa.Table) -> pa.Table:
-        return _answers(rows, _sum(rows)[1], _joined(reply["totals"][0]))
+def _summing_steps(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> list[GroupedData]:
+    """The runs of each step, grouped as they are added up. In the last step all counts of a key meet in one group."""
+    bits = blocking.fan_out_bits
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sender, block in _read_blocks(batches):
+            yield from _runs(sender, tally(block), bits).to_batches()
+
+    def pass_on(range_bits: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda runs: _runs(runs["team"][0].as_py(), _sum(runs)[0], range_bits)
 
-    teams = -(-senders // 2**fan_out_bits)
-    if teams <= 1:
-        answers = runs.groupBy("key_range").applyInArrow(answer_from_own_sum, _ANSWERS)
-    else:
-        groups = runs.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(teams))).groupBy("team", "key_range")
-        replies = _totals(groups.applyInArrow(pass_on, _RUNS), teams, range_bits + fan_out_bits, fan_out_bits)
-        answers = groups.cogroup(replies.groupBy("sender", "key_range")).applyInArrow(pass_back, _ANSWERS)
-    in_order = F.sort_array(F.collect_list(F.struct("key_range", "totals")))["totals"]
-    return (
-        answers.groupBy("sender", F.shiftright("key_range", fan_out_bits).alias("wider_range"))
-        .agg(in_order.alias("totals"))
-        .withColumnRenamed("wider_range", "key_range")
-    )
+    steps, runs, senders = [], map_batches(blocks, send, _RUNS), blocks.count()
+    while (senders := -(-senders // 2**bits)) > 1:
+        steps.append(runs.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(senders))).groupBy("team", "key_range"))
+        runs = steps[-1].applyInArrow(pass_on(bits * (len(steps) + 1)), _RUNS)
+    return [*steps, runs.groupBy("key_range")]
 
 
 def _runs(sender: int, tally: Tally, range_bits: int) -> pa.Table:
@@ -150,7 +167,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block
     for batch in batches:
         for row in batch.to_struct_array():
             counts = _joined(row["totals"]) if "totals" in batch.schema.names else None
-            ids, hashes = _numbers(row["ids"]).astype(np.int32), _numbers(row["word_hashes"]).view(np.uint64)
+            ids = _numbers(row["ids"]).astype(np.int32)
+            hashes = word_hashes(zstandard.decompress(row["spellings"].as_buffer()).split(b" "))
             yield row["sender"].as_py(), Block(row["tags"].values, _numbers(row["lengths"]), ids, hashes, counts)
 
 

@@ -29,7 +29,7 @@ _SECRET_NAMES = r"(?i:password|passwd|secret|token|api[_-]?key)"
 _FORMATS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
-    "card": rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_ENDS}",
+    "card": rf"\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_ENDS}",
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}",
     "phone": rf"(?:(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
     rf"|\+[1-9](?:[ .-]?\d){{7,13}}){_NUMBER_ENDS}",

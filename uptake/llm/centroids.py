@@ -62,7 +62,7 @@ def lists_of(points: np.ndarray, centroids: np.ndarray, max_lists: int, boundary
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid with its nearest others and the next by number, which connects all, and its list's own vectors."""
+    """For each centroid its `neighbours` and the number of vectors that have it as their nearest."""
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -70,9 +70,16 @@ class CentroidGraph:
 
     @classmethod
     def of(cls, centroids: np.ndarray, own_vectors: np.ndarray) -> CentroidGraph:
-        degree = min(_GRAPH_DEGREE + 1, len(centroids))
+        """Edges lead to the nearest others, back from those, and to the next by number, which connects all."""
+        numbers, degree = np.arange(len(centroids)), min(_GRAPH_DEGREE + 1, len(centroids))
         nearest = np.concatenate([_smallest(strip, degree) for strip in _distance_strips(centroids, centroids)])
-        return cls(centroids, np.column_stack([nearest, np.roll(np.arange(len(centroids)), -1)]), own_vectors)
+        # An outlying centroid is among nobody's nearest, so only the edges back can lead to it.
+        pointing_here = [[] for _ in numbers]
+        for targets in nearest.T.tolist():
+            for source, target in enumerate(targets):
+                pointing_here[target].append(source)
+        back = [np.resize(sources, degree) for sources in pointing_here]
+        return cls(centroids, np.column_stack([nearest, back, np.roll(numbers, -1)]).astype(np.intp), own_vectors)
 
     def lists_for(self, point: np.ndarray, ratio: float, min_vectors: int) -> np.ndarray:
         """The lists at most `ratio` times as far as the nearest, and enough of the nearest to hold `min_vectors`.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.support import configured
 from uptake.session import build_session
 
 
@@ -30,19 +31,32 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def few_partitions(spark) -> Iterator[None]:
+    """For tests that train: they run hundreds of queries, in which starting tasks is most of the time."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from uptake.functions.arrays import binary_column, binary_values
 from uptake.llm.documents import doc_id
 from uptake.llm.kernels import flat_bytes, owners_of, split_words, starts_of, text_blocks, word_hashes
+from uptake.llm.samples import hash_sample
 from uptake.llm.text import whole_text, word_count
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
@@ -221,15 +222,14 @@ def passages_of(texts: pa.Array) -> Bags:
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``draw``, ``label`` and ``text`` of the documents to learn from."""
-    ids = (
+    labelled = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy(doc_id())
         .agg(F.avg("quality").alias("label"))
         .join(docs.select(doc_id()).distinct(), "doc_id")
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
-        .orderBy("draw")
-        .limit(training.max_documents)
     )
+    ids = hash_sample(cut_lineage(labelled), F.col("draw"), training.max_documents)
     texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(ids), "doc_id")
     drawn = cut_lineage(texts.groupBy("draw", "label").agg(F.min("text").alias("text")))
 

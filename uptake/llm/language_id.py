@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.documents import doc_id
 from uptake.llm.kernels import flat_bytes, owners_of, starts_of, text_blocks
+from uptake.llm.samples import is_shortlisted
 from uptake.llm.text import whole_text
 from uptake.operators.batches import apply_to_groups, map_batches
 from uptake.operators.ordering import top_rows
@@ -123,15 +124,23 @@ def fit_languages(labelled: DataFrame, bounds: SampleBounds = SampleBounds()) ->
 
     Rows without a language or without a letter teach nothing. Repeated passages count once.
     """
-    text = whole_text()
-    usable = labelled.select(F.col("lang").cast("string").alias("lang"), "doc_id", "text").dropna(subset="lang")
-    languages = collect_bounded(usable.select("lang").distinct(), _MAX_LANGUAGES, "languages")
-    share = min(bounds.bytes_per_language, bounds.total_bytes // max(len(languages), 1))
-
-    draw = F.xxhash64(doc_id(), text)
-    start = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = usable.where(text.rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), text.substr(start, F.lit(_EXCERPT_CHARS)).alias("text")
+    text, draw = F.col("text"), F.col("draw")
+    usable = (
+        labelled.select(doc_id(), F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+        .where(F.isnotnull("lang") & text.rlike(r"\p{L}"))
+        .withColumn("draw", F.xxhash64("doc_id", text))
+    )
+    sizes = dict(collect_bounded(usable.groupBy("lang").agg(F.approx_count_distinct(draw)), _MAX_LANGUAGES, "languages"))
+    if not sizes:
+        return {}
+    share = min(bounds.bytes_per_language, bounds.total_bytes // len(sizes))
+
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    start = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    excerpts = (
+        usable.where(is_shortlisted(draw, bounds.documents_per_language, size))
+        .select("lang", draw, text.substr(start, F.lit(_EXCERPT_CHARS)).alias("text"))
+        .distinct()
     )
 
     def build(rows: pa.Table) -> dict[str, list]:

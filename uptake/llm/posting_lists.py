@@ -13,17 +13,18 @@ from __future__ import annotations
 import logging
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import list_column, matrix
 from uptake.llm.centroids import CentroidGraph, balanced_centroids, lists_of, unit
 from uptake.llm.kernels import starts_of
+from uptake.llm.samples import hash_sample
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
 
@@ -31,7 +32,6 @@ logger = logging.getLogger(__name__)
 
 # Hits hold the negated score, so that sorting them puts the nearest first and ties in order of id.
 _HITS = "query_id bigint, hits array<struct<negated_score: double, vec_id: bigint>>"
-_MERGE_GROUPS = 16
 _SAMPLED_VECTORS_PER_LIST = 8
 _RATIOS = [*(1 + 2 ** (power / 8) for power in range(-160, 33)), math.inf]
 
@@ -118,8 +118,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     total, radius = vectors.agg(F.count("*"), F.sqrt(F.max(squared_norm))).first()
 
     sample_size = max(settings.sample_values // usual.length, 1)
-    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < 2 * sample_size)
-    points = np.unique(_lifted(_vectors(_drawn(thinned, sample_size, settings.seed)), radius), axis=0)
+    points = np.unique(_lifted(_vectors(_drawn(vectors, sample_size, settings.seed)), radius), axis=0)
     n_lists = max(min(math.isqrt(total), len(points) // _SAMPLED_VECTORS_PER_LIST), 1)
     centroids = balanced_centroids(points, n_lists, settings.seed)
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
@@ -159,14 +158,14 @@ def _usable(embeddings: DataFrame, length: int) -> DataFrame:
 
 
 def _drawn(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow()
+    return hash_sample(vectors, F.xxhash64(F.lit(seed), "vec_id"), size).toArrow()
 
 
-def _with_lists(vectors: DataFrame, function) -> DataFrame:
+def _with_lists(vectors: DataFrame, function: Callable) -> DataFrame:
     return map_batches(vectors, function, vectors.withColumn("lists", F.lit(None).cast("array<bigint>")).schema)
 
 
-def _in_tiles(queries: DataFrame, entries: DataFrame, tile_rows: int):
+def _in_tiles(queries: DataFrame, entries: DataFrame, tile_rows: int) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by list and tile, so that each query meets each vector of its lists in exactly one group."""
 
     def by_list(side: DataFrame) -> DataFrame:
@@ -178,7 +177,7 @@ def _in_tiles(queries: DataFrame, entries: DataFrame, tile_rows: int):
     # A row for each list, of which the sample's bound allows only so many.
     grid = F.broadcast(cut_lineage(parts(queries, "query_part").join(parts(entries, "entry_part"), "list")))
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             by_list(side)
             .join(grid, "list")
@@ -220,8 +219,9 @@ def _ranked(hits: DataFrame, count: int, repeats: int) -> DataFrame:
         leading = F.slice(F.sort_array(F.flatten(F.collect_list(lists))), 1, count * repeats)
         return F.slice(F.array_distinct(leading), 1, count).alias("hits")
 
+    groups = math.isqrt(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        hits.groupBy("query_id", F.spark_partition_id() % _MERGE_GROUPS)
+        hits.groupBy("query_id", F.spark_partition_id() % groups)
         .agg(best(F.col("hits")))
         .groupBy("query_id")
         .agg(best(F.col("hits")))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import frame, mean_log_loss, sql_frame
+from uptake.operators import calibration
 from uptake.operators.calibration import pool_violators, sigmoid_fits
 from uptake.plans import evaluation
 from uptake.plans.shared_sql import JUDGED_SCORES
@@ -81,3 +82,12 @@ def test_sigmoid_fit_converges_when_the_classes_barely_overlap(spark):
     points = [(0.0, 0), (0.3, 0), (0.8999, 0), (0.9, 1), (0.9001, 0), (0.9002, 1), (1.0, 1)] + [(0.01, 0)] * 500
     table = small_table(spark, [(None, *point) for point in points], "model string, p double, y int")
     assert_best_fit(sigmoid_fits(table, "model", "p", "y").first(), *np.array(points).T)
+
+
+def test_blocks_pooled_in_several_steps_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "STRETCHES_POOLED", 2)
+    scores = np.arange(500) / 500
+    labels = (np.random.default_rng(0).random(500) < scores).astype(int)
+    blocks = calibration.isotonic_blocks(spark.createDataFrame(pa.table({"x": scores, "y": labels})), [], "x", "y")
+    expected = pooled_one_by_one((score, 1, label) for score, label in zip(scores, labels.tolist(), strict=True))
+    assert [row[1:4] for row in sorted(blocks.collect())] == [block[:3] for block in expected]

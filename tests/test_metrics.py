@@ -1,12 +1,18 @@
 """Quality measures where counts are too large for plain arithmetic, and the stopping rule."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from uptake.operators import metrics
+from tests.support import configured, frame, mean_log_loss, pair_auc, saved_trees, sql_frame, walk
+from uptake.operators import metrics, ordering
+from uptake.plans.inputs import LABEL_MODEL, Inputs
+from uptake.plans.shared_sql import LABELED
 from uptake.sources.tables import small_table
-from uptake.trees.staging import stopping_points
+from uptake.trees.staging import stopping_points, validation_curve
 
 TRILLION = 10**12
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}
 
 
 def test_auc_survives_trillions_of_rows(spark):
@@ -15,6 +21,38 @@ def test_auc_survives_trillions_of_rows(spark):
     assert metrics.auc_of_counts(table, []).first().auc == pytest.approx(0.75)
 
 
+def test_auc_is_exact_over_many_slices_with_ties_and_a_null_group(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    rows = pa.table(
+        {
+            "model": draw.choice(np.array(["hot", "hot", "other", None]), 900).tolist(),
+            "day": pa.array(draw.integers(0, 4, 900, np.int32)).cast(pa.date32()),
+            "score": draw.integers(0, 150, 900) / 150,
+            "label": draw.integers(0, 2, 900),
+        }
+    )
+    table, plain = spark.createDataFrame(rows), rows.to_pandas().fillna("none")
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 20)
+    with configured(spark, SMALL_BATCHES):
+        whole = metrics.auc(table, ["model"], "score", "label").collect()
+        rolling = metrics.rolling_auc(table, ["model"], "day", "score", "label", days=4).collect()
+    assert (len(whole), len(rolling)) == (3, 12)
+    for row in whole + rolling:
+        last_day = row.asDict().get("end_day", plain.day.max())
+        own = plain[(plain.model == (row.model or "none")) & (plain.day <= last_day)]
+        assert row.auc == pytest.approx(pair_auc(own.score, own.label), abs=1e-12)
+
+
+def test_the_validation_curve_is_exact_over_many_batches_and_slices(spark, tiny_dir):
+    inputs, rows = Inputs(spark, tiny_dir), sql_frame(tiny_dir, f"FROM {LABELED} WHERE label IN (0, 1)")
+    with configured(spark, SMALL_BATCHES):
+        curve = frame(validation_curve(inputs.saved_model(LABEL_MODEL), inputs.labeled, "label", lanes=3))
+    outputs = [np.array([node["node_value"] for node in tree])[walk(tree, rows)] for tree in saved_trees(tiny_dir)]
+    staged = np.cumsum(outputs, axis=0)
+    expected = [(pair_auc(margins, rows.label), mean_log_loss(margins, rows.label)) for margins in staged]
+    np.testing.assert_allclose(curve.sort_values("round_no")[["auc", "log_loss"]], expected, rtol=1e-12)
+
+
 def test_best_threshold_tells_apart_merits_that_are_one_double(spark):
     rows = [(0.9, TRILLION - 1, 0, TRILLION, TRILLION), (0.1, TRILLION, 1, TRILLION, TRILLION)]
     assert len({2 * tp / (tp + fp + ones) for _, tp, fp, ones, _ in rows}) == 1

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.hashing import uniform_draws
-from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import auc_of_slices, score_counts, slice_totals
-from uptake.operators.ordering import SLICE, sliced, task_per_slice
+from uptake.operators.ordering import map_slices
 
 
 class PoissonCounts:
@@ -55,7 +54,6 @@ def resampled_aucs(
     """``auc`` for each group and ``resample`` from 1; resample 0 is the rows as they are."""
 
     def resample_slice(counts: pa.Table) -> dict[str, np.ndarray]:
-        counts = counts.sort_by("score")
         ones, zeros, hashes = (counts[name].to_numpy() for name in ("ones", "zeros", "hash"))
         new_ones = PoissonCounts(ones, hashes)
         new_zeros = PoissonCounts(zeros, hashes)
@@ -64,10 +62,9 @@ def resampled_aucs(
         totals = {name: np.array([result[name] for result in results], dtype=float) for name in results[0]}
         return {"resample": np.arange(resamples + 1), **totals}
 
-    counts = task_per_slice(sliced(score_counts(df, groups, score, label), groups, ["score"]))
-    counts = counts.withColumn("hash", F.xxhash64(*groups, "score", F.lit(seed)))
+    counts = score_counts(df, groups, score, label).withColumn("hash", F.xxhash64(*groups, "score", F.lit(seed)))
     schema = "resample bigint, ones double, zeros double, wins double"
-    return auc_of_slices(apply_to_groups(counts, [*groups, SLICE], resample_slice, schema), [*groups, "resample"])
+    return auc_of_slices(map_slices(counts, groups, "score", resample_slice, schema), [*groups, "resample"])
 
 
 def auc_interval(

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from uptake.functions.scores import band, log_loss, log_odds, probability_of
 from uptake.operators.batches import apply_to_groups
 from uptake.operators.metrics import score_counts
-from uptake.operators.ordering import SLICE, sliced, task_per_slice
+from uptake.operators.ordering import SLICE, map_slices
 from uptake.sources.storage import cached
 from uptake.sources.tables import collect_bounded, small_table
 
 # The parameters of all groups are sent to every task in each Newton pass.
 MAX_SIGMOID_GROUPS = 100_000
+# No task pools the blocks of more than this many stretches of the scores.
+STRETCHES_POOLED = 32
 _MAX_NEWTON_PASSES = 200
 _LOSS_TOLERANCE = 1e-12
 
@@ -59,20 +61,24 @@ def pool_violators(blocks: pa.Table) -> dict[str, np.ndarray]:
 def isotonic_blocks(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     """The exact least-squares non-decreasing map from score to label, as one row per constant block.
 
-    Pooling gives the same result in any order, so each slice of the scores is pooled on its own, and only the
-    few blocks that survive meet in a second step.
+    Pooling gives the same result in any order, so each slice of the scores is pooled on its own, and the blocks that
+    survive are pooled with those of their neighbours, step by step. Pooled blocks have different shares of class 1,
+    so n rows leave at most about n ** (2 / 3) of them.
     """
     schema = "min_score double, max_score double, n_rows bigint, ones bigint"
-    points = sliced(score_counts(df, groups, score, label), groups, ["score"]).select(
+    points = score_counts(df, groups, score, label).select(
         *groups,
-        SLICE,
         F.col("score").alias("min_score"),
         F.col("score").alias("max_score"),
         (F.col("ones") + F.col("zeros")).alias("n_rows"),
         "ones",
     )
-    within_slices = apply_to_groups(task_per_slice(points), [*groups, SLICE], pool_violators, schema)
-    return apply_to_groups(within_slices, groups, pool_violators, schema).select(
+    blocks = map_slices(points, groups, "min_score", pool_violators, schema).withColumn(SLICE, F.spark_partition_id())
+    stretches = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while (stretches := math.ceil(stretches / STRETCHES_POOLED)) > 1:
+        neighbours = blocks.withColumn(SLICE, F.floor(F.col(SLICE) / STRETCHES_POOLED))
+        blocks = apply_to_groups(neighbours, [*groups, SLICE], pool_violators, schema)
+    return apply_to_groups(blocks, groups, pool_violators, schema).select(
         *groups,
         F.row_number().over(Window.partitionBy(*groups).orderBy("min_score")).alias("block_no"),
         "min_score",

@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import run_starts
-from uptake.operators.batches import apply_to_groups
-from uptake.operators.ordering import SLICE, running_totals, sliced, task_per_slice, total_of_earlier_slices
+from uptake.operators.ordering import map_slices, running_totals, total_of_earlier_slices
 
 
 def outcome_counts(truth: Column, prediction: Column) -> list[Column]:
@@ -60,15 +60,14 @@ def auc(
 
 def auc_of_counts(counts: DataFrame, groups: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """`auc` from the result of `score_counts`, whose counts may be weights; `summed` columns are added up."""
-    lower = Window.partitionBy(*groups, SLICE).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    beaten = F.sum("zeros").over(lower) - F.col("zeros") / 2
-    slices = (
-        task_per_slice(sliced(counts, groups, ["score"]))
-        .withColumn("wins", F.col("ones") * beaten)
-        .groupBy(*groups, SLICE)
-        .agg(*_sums("ones", "zeros", "wins", *summed))
-    )
-    return auc_of_slices(slices, groups, summed)
+    added = ["ones", "zeros", *summed]
+
+    def totals(rows: pa.Table) -> dict[str, Sequence]:
+        wins = slice_totals(rows["ones"].to_numpy(), rows["zeros"].to_numpy())["wins"]
+        return {"wins": [wins]} | {name: pa.repeat(pc.sum(rows[name]), 1) for name in added}
+
+    schema = f"wins double, {counts.agg(*_sums(*added)).schema.toDDL()}"
+    return auc_of_slices(map_slices(counts, groups, "score", totals, schema), groups, summed)
 
 
 def merge_ties(scores: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,9 +116,8 @@ def rolling_auc(df: DataFrame, groups: Sequence[str], day: str, score: str, labe
             **pa.Table.from_pylist(totals).to_pydict(),
         }
 
-    daily = sliced(score_counts(df, [*groups, day], score, label), groups, ["score"])
     schema = "end_day date, on_end_day bigint, ones bigint, zeros bigint, wins double"
-    slices = apply_to_groups(task_per_slice(daily), [*groups, SLICE], totals_by_period, schema)
+    slices = map_slices(score_counts(df, [*groups, day], score, label), groups, "score", totals_by_period, schema)
     pooled = auc_of_slices(slices, [*groups, "end_day"], ["on_end_day"])
     return pooled.where(F.col("on_end_day") > 0).drop("on_end_day")
 

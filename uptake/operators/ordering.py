@@ -6,14 +6,22 @@ slices of about equal size, work within each slice, and pass only the slices' to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from uptake.functions.arrays import run_starts
+from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
 
 SLICE = "_slice"
+ROWS_PER_SLICE = 2**17
 _IS_ROW = "_is_row"
 
 
@@ -31,6 +39,43 @@ def task_per_slice(df: DataFrame) -> DataFrame:
     return df.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
 
 
+def map_slices(
+    df: DataFrame, groups: Sequence[str], order: str, function: Callable[[pa.Table], Mapping], schema: str
+) -> DataFrame:
+    """The `groups` columns, the columns of `schema` that `function` makes of each slice of a group, and `SLICE`.
+
+    One shuffle sorts the rows, and each task walks its own in slices of at most about `ROWS_PER_SLICE`. Rows that tie
+    in `order` share a slice, so aggregate large ties first.
+    """
+    result_type = StructType([*(df.schema[name] for name in groups), *StructType.fromDDL(schema)]).toNullable()
+    arrow_type, rows_per_slice = to_arrow_schema(result_type), ROWS_PER_SLICE
+
+    def starts(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+        numbered = [rows[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in names]
+        return np.unique(np.concatenate([[0], *map(run_starts, numbered)]))
+
+    def results(rows: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = starts(rows, groups)
+        made = [pa.record_batch(function(pa.table(rows[start:stop]))) for start, stop in pairwise([*firsts, len(rows)])]
+        keys = rows.take(np.repeat(firsts, list(map(len, made)))).select(groups)
+        return pa.record_batch([*keys.columns, *pa.concat_batches(made).columns], schema=arrow_type)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= rows_per_slice:
+                rows = pa.concat_batches(waiting)
+                if last_tie := starts(rows, [*groups, order])[-1]:
+                    yield results(rows[:last_tie])
+                waiting = [rows[last_tie:]]
+        if waiting:
+            yield results(pa.concat_batches(waiting))
+
+    in_order = df.repartitionByRange(*groups, order).sortWithinPartitions(*groups, order)
+    return map_batches(in_order, walk, result_type).withColumn(SLICE, F.monotonically_increasing_id())
+
+
 def total_of_earlier_slices(column: str, groups: Sequence[str]) -> Column:
     """On a table with one row per group and slice: the sum of `column` over the group's earlier slices."""
     earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

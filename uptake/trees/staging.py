@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,67 +11,83 @@ from pyspark.sql import functions as F
 
 from uptake.functions.arrays import binary_column, binary_values, run_starts
 from uptake.functions.cleaning import is_class
-from uptake.operators.batches import apply_to_groups
-from uptake.operators.metrics import auc_of_slices, merge_ties, slice_totals
+from uptake.operators.metrics import auc_of_slices, merge_ties
 from uptake.operators.ordering import SLICE
 from uptake.sources.tables import small_table
-from uptake.trees.forest import VALUE_STEP, FeatureBatch
+from uptake.trees.forest import FeatureBatch
 from uptake.trees.model import PropensityModel
 
-# Slices are as wide as would hold this many rows, were all margins spread evenly over one unit.
-ROWS_PER_SLICE = 500_000
+# The margin axis is cut into narrow slices, which are dealt out in turn to a fixed number of lanes for each round.
+# Wherever the margins crowd, every lane so gets about the same share of them, without a pass to find quantiles.
+SLICE_WIDTH = 2.0**-5
+LANES = 16
 
 # The arrays that a piece holds as bytes, and the type of their numbers.
 _PIECE_ARRAYS = {"margins": np.float64, "ones": np.int32, "zeros": np.int32}
-_PIECE_SCHEMA = f"round_no int, {SLICE} bigint, margins binary, ones binary, zeros binary"
-_SLICE_SCHEMA = "ones bigint, zeros bigint, wins double, loss double"
+_PIECE_SCHEMA = "round_no int, lane int, margins binary, ones binary, zeros binary"
+_SLICE_SCHEMA = f"round_no int, {SLICE} bigint, ones bigint, zeros bigint, wins double, loss double"
 
 
-def validation_curve(model: PropensityModel, df: DataFrame, label: str) -> DataFrame:
+def validation_curve(model: PropensityModel, df: DataFrame, label: str, lanes: int = LANES) -> DataFrame:
     """For each ``round_no``: the exact ``auc`` and ``log_loss`` of the trees up to it, on rows of class 0 or 1.
 
-    Every row has a margin per round, so they are shuffled as arrays: one for each batch, round and slice of the
-    margin axis. Slices narrow as the table grows, and each batch counts equal margins once. As trees add whole
-    multiples of `VALUE_STEP`, rows that crowd into a narrow slice must tie, and shrink before the shuffle.
+    Rounds times `lanes` tasks can work at once. Each merges equal margins as they arrive; since trees add whole
+    multiples of `VALUE_STEP`, it holds a bounded number of them however many rows there are.
     """
-    rows = df.where(is_class(label))
-    trees = model.forest.trees
-    width = max(ROWS_PER_SLICE / max(df.count(), 1), VALUE_STEP)
+    pieces = staged_pieces(model, df.where(is_class(label)), label, lanes)
+    slices = pieces.groupBy("round_no", "lane").applyInArrow(_judge_lane, _SLICE_SCHEMA)
+    log_loss = F.col("loss") / (F.col("ones") + F.col("zeros"))
+    return (
+        small_table(df.sparkSession, [(tree.round_no,) for tree in model.forest.trees], "round_no int")
+        .join(auc_of_slices(slices, ["round_no"], ["loss"]), "round_no", "left")
+        .select("round_no", "auc", log_loss.alias("log_loss"))
+    )
+
+
+def staged_pieces(model: PropensityModel, rows: DataFrame, label: str, lanes: int) -> DataFrame:
+    """What is shuffled: for each batch, round and lane one row, with arrays of the distinct margins and their rows."""
 
     def staged_counts(batch: FeatureBatch, carried: pa.RecordBatch) -> pa.RecordBatch:
         ones = carried[label].to_numpy()
         margins = np.zeros(len(batch))
         pieces = []
-        for tree in trees:
+        for tree in model.forest.trees:
             margins += tree.outputs(batch)
-            pieces.append(_cut_into_slices(tree.round_no, width, *merge_ties(margins, ones, 1 - ones)))
+            pieces.append(_dealt_to_lanes(tree.round_no, lanes, *merge_ties(margins, ones, 1 - ones)))
         return pa.concat_batches(pieces)
 
-    pieces = model.map_batches(rows, staged_counts, _PIECE_SCHEMA, [label])
-    slices = apply_to_groups(pieces, ["round_no", SLICE], _judge_slice, _SLICE_SCHEMA)
-    log_loss = F.col("loss") / (F.col("ones") + F.col("zeros"))
-    return (
-        small_table(df.sparkSession, [(tree.round_no,) for tree in trees], "round_no int")
-        .join(auc_of_slices(slices, ["round_no"], ["loss"]), "round_no", "left")
-        .select("round_no", "auc", log_loss.alias("log_loss"))
-    )
+    return model.map_batches(rows, staged_counts, _PIECE_SCHEMA, [label])
 
 
-def _cut_into_slices(round_no: int, width: float, margins: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
-    slices = np.floor(margins / width).astype(np.int64)
-    starts = run_starts(slices)
-    lengths = np.diff(starts, append=len(margins))
-    columns = {"round_no": np.full(len(starts), round_no, np.int32), SLICE: slices[starts]}
+def _slice_of(margins: np.ndarray) -> np.ndarray:
+    return np.floor(margins / SLICE_WIDTH).astype(np.int64)
+
+
+def _dealt_to_lanes(round_no: int, lanes: int, margins: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    lane_of = (_slice_of(margins) % lanes).astype(np.int32)
+    by_lane, lengths = np.argsort(lane_of, kind="stable"), np.bincount(lane_of, minlength=lanes)
+    columns = {"round_no": np.full(lanes, round_no, np.int32), "lane": np.arange(lanes, dtype=np.int32)}
     for (name, kind), values in zip(_PIECE_ARRAYS.items(), (margins, *counts), strict=True):
-        columns[name] = binary_column(values.astype(kind), lengths)
-    return pa.record_batch(columns)
+        columns[name] = binary_column(values[by_lane].astype(kind), lengths)
+    return pa.record_batch(columns).filter(lengths > 0)
 
 
-def _judge_slice(pieces: pa.Table) -> dict[str, list]:
-    arrays = (binary_values(pieces[name].combine_chunks(), kind)[0] for name, kind in _PIECE_ARRAYS.items())
-    margins, ones, zeros = merge_ties(*arrays)
+def _judge_lane(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    so_far = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in pieces:
+        round_no = batch["round_no"][0]
+        arriving = (binary_values(batch[name], kind)[0] for name, kind in _PIECE_ARRAYS.items())
+        so_far = merge_ties(*map(np.append, so_far, arriving))
+
+    margins, ones, zeros = so_far
+    slices = _slice_of(margins)
+    starts = run_starts(slices)
+    lower_zeros = np.cumsum(zeros) - zeros
+    beaten = lower_zeros - np.repeat(lower_zeros[starts], np.diff(starts, append=len(margins))) + zeros / 2
     loss = (ones + zeros) * np.log1p(np.exp(-np.abs(margins))) + np.where(margins > 0, zeros, -ones) * margins
-    return {name: [total] for name, total in (slice_totals(ones, zeros) | {"loss": loss.sum()}).items()}
+    amounts = {"ones": ones, "zeros": zeros, "wins": ones * beaten, "loss": loss}
+    totals = {name: np.add.reduceat(values, starts) for name, values in amounts.items()}
+    yield pa.record_batch({"round_no": pa.repeat(round_no, len(starts)), SLICE: slices[starts], **totals})
 
 
 def stopping_points(curves: DataFrame, groups: Sequence[str], patience: int) -> DataFrame:

@@ -6,14 +6,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc, sql_frame, walk
+from tests.support import chance_of, configured, frame, margins_of, mean_log_loss, pair_auc, sql_frame, walk
 from uptake.operators.encoding import FeatureEncoder
 from uptake.plans.inputs import Inputs
 from uptake.plans.shared_sql import LABELED
-from uptake.trees import boosting, progress, working_set
+from uptake.trees import progress
 from uptake.trees.boosting import Trainer
+from uptake.trees.estimator import BoostedTreesClassifier
 from uptake.trees.forest import Forest
 from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
@@ -22,6 +26,9 @@ FEATURES = ["signed", "sparse", "amount", "noise", "empty"]
 BRANDS = ["a", "b", "c", "d"]
 TRAINER = Trainer(FeatureEncoder(FEATURES, BRANDS), "label", "id")
 SMALL = BoostingSettings(rounds=5, max_depth=3, learning_rate=0.3)
+MANY_TASKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
 @pytest.fixture(scope="module")
@@ -108,23 +115,22 @@ def test_overlap_and_sampling_cost_little_held_out_quality(rows, table):
     assert len({training.model.forest for training in trainings}) == len(variants)
 
 
-def test_trees_do_not_depend_on_layout_merge_levels_rewrites_or_company(table, monkeypatch):
+def test_trees_do_not_depend_on_layout_rewrites_or_company(spark, table, monkeypatch):
     settings = replace(SMALL, rounds=9, one_side=True, feature_share=0.6)
     alone = TRAINER.train(table, settings)
 
-    monkeypatch.setattr(boosting, "task_count", lambda *_, **__: 7)
     monkeypatch.setattr(progress, "TREES_PER_REWRITE", 2)
-    monkeypatch.setattr(working_set, "FAN_IN", 3)
     fits = [Fit(SMALL, rows=F.col("noise") > 5), Fit(settings)]
-    assert TRAINER.train_together(table.repartition(5, "noise"), fits)[1].model.forest == alone.forest
+    with configured(spark, MANY_TASKS):
+        assert TRAINER.train_together(table.repartition(5, "noise"), fits)[1].model.forest == alone.forest
 
 
-def test_deep_trees_are_the_same_when_their_nodes_are_shared_among_tasks(spark, data_dir, monkeypatch):
+def test_deep_trees_are_the_same_when_their_nodes_are_shared_among_tasks(spark, data_dir):
     inputs = Inputs(spark, data_dir)
     settings = BoostingSettings(rounds=2, max_depth=8, min_child_weight=0.5)
     model = inputs.label_trainer.train(inputs.labeled, settings)
-    monkeypatch.setattr(boosting, "task_count", lambda *_, **__: 4)
-    assert inputs.label_trainer.train(inputs.labeled, settings) == model
+    with configured(spark, MANY_TASKS):
+        assert inputs.label_trainer.train(inputs.labeled, settings) == model
 
     trees = [[node._asdict() for node in tree.nodes] for tree in model.forest.trees]
     scored = frame(model.transform(inputs.labeled).select("mbl_no", "margin")).sort_values("mbl_no")
@@ -149,7 +155,7 @@ def test_early_stopping_keeps_the_best_round(rows, table, metric):
     margins = margins_by_id(training.model, table)[500:]
     labels = rows.label[500:]
     exact = [pair_auc(margins, labels), mean_log_loss(margins, labels)]
-    assert list(history.loc[best]) == pytest.approx(exact, abs=3e-4)
+    assert list(history.loc[best]) == pytest.approx(exact, abs=1e-12)
 
 
 def test_the_validation_curve_is_the_same_however_often_it_is_brought_up_to_date(table, monkeypatch):
@@ -185,6 +191,66 @@ def test_continuing_equals_training_straight_through(table):
     assert continued.model.forest == whole
 
 
+def test_overlapping_trees_continue_exactly_from_where_all_were_finished(table):
+    settings = replace(SMALL, rounds=3, max_depth=2, learning_rate=0.5, one_side=True)
+    (whole,) = TRAINER.train_together(table, [Fit(replace(settings, rounds=6), finish_every=3)])
+    (continued,) = TRAINER.train_together(table, [Fit(settings, start=Forest(whole.model.forest.trees[:3]))])
+    assert continued.model == whole.model
+
+
+def test_one_side_sampling_starts_at_a_fixed_round_and_is_counted(rows, table):
+    (training,) = TRAINER.train_together(table, [Fit(replace(SMALL, max_depth=4, learning_rate=0.5, one_side=True))])
+    shares = [size / len(rows) for size in training.searched_rows.values()]
+    assert shares[:2] == [1, 1]
+    assert shares[2:] == pytest.approx([0.3] * 3, abs=0.05)
+
+
+def test_values_outside_a_model_s_rows_do_not_change_its_trees(table):
+    fits = [Fit(replace(SMALL, rounds=2, max_bins=4), rows=F.col("id") < limit) for limit in (700, 1500)]
+    changed = table.withColumn("amount", F.col("amount") * F.when(F.col("id") < 700, 1).otherwise(7.3))
+    (own, shared), (own_after, shared_after) = (TRAINER.train_together(rows, fits) for rows in (table, changed))
+    assert own.model == own_after.model
+    assert shared.model != shared_after.model
+
+
+def test_hundreds_of_brands_and_bins_are_told_apart(spark):
+    brands = [f"brand {no}" for no in range(300)]
+    table = spark.range(6000, numPartitions=1).selectExpr(
+        "id",
+        "concat('brand ', id % 300) as term_brand",
+        "id % 601 as amount",
+        "int(id % 3 = 0 or id % 601 = 600) as label",
+    )
+    settings = BoostingSettings(rounds=1, max_depth=2, max_bins=600)
+    model = Trainer(FeatureEncoder(["amount"], brands), "label", "id").train(table, settings)
+    root, *others = model.forest.trees[0].nodes
+    assert root.left_brands == set(brands[::3])
+    assert [(node.feature, node.threshold) for node in others if not node.is_leaf] == [("amount", 600.0)]
+
+
+def test_settings_may_go_by_their_usual_names():
+    usual = {"eta": 0.3, "subsample": 0.9, "colsample_bytree": 0.7, "lambda": 2, "grow_policy": "lossguide"}
+    settings = BoostingSettings().updated(usual | {"objective": "binary:logistic", "booster": "dart"})
+    own = {"learning_rate": 0.3, "row_share": 0.9, "feature_share": 0.7, "l2": 2, "growth": "gain"}
+    assert settings == BoostingSettings(**own, unknown={"booster": "dart"})
+
+
+def test_the_trainer_is_a_pipeline_stage_with_settable_columns(rows, table, tmp_path):
+    columns = {"featuresCol": "vector", "probabilityCol": "chances", "predictionCol": "guess"}
+    classifier = BoostedTreesClassifier(settings={"num_round": 2, "max_depth": 2, "eta": 0.3}, **columns)
+    filled = table.fillna(0)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), classifier])
+    pipeline.fit(filled).save(f"{tmp_path}/m")
+    scored = PipelineModel.load(f"{tmp_path}/m").transform(filled)
+    assert scored.columns == [*table.columns, "vector", "rawPrediction", "chances", "guess"]
+
+    (plain,) = TRAINER.train_together(table, [Fit(replace(SMALL, rounds=2, max_depth=2), features=FEATURES)])
+    margins, result = margins_by_id(plain.model, table), scored.orderBy("id").collect()
+    assert [row.chances[1] for row in result] == pytest.approx(chance_of(margins))
+    assert [row.guess for row in result] == list(margins > 0)
+    assert BinaryClassificationEvaluator().evaluate(scored) == pytest.approx(pair_auc(margins, rows.label))
+
+
 def test_one_class_or_no_rows_still_give_a_model_and_say_what_was_not_honoured(table):
     settings = SMALL.updated({"patience": 2, "external_memory": True})
     fits = [Fit(settings, rows=F.col("label") == 1), Fit(SMALL, rows=False)]

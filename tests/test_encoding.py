@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 
 from uptake.operators.dictionaries import encode_by_frequency
-from uptake.operators.encoding import ROWS_GLANCED_AT, FeatureEncoder, few_valued_features
+from uptake.operators.encoding import FeatureEncoder, few_valued_features
 from uptake.plans import features
 from uptake.plans.inputs import Inputs
 from uptake.sources.tables import small_table
@@ -33,8 +33,8 @@ def test_the_limit_is_inclusive_and_zero_comes_first(spark):
 
 
 def test_values_that_turn_up_late_in_the_table_count(spark):
-    late = f"greatest(id - {2 * ROWS_GLANCED_AT}, 0)"
-    table = spark.range(0, 3 * ROWS_GLANCED_AT, numPartitions=1)
+    late = "greatest(id - 25000, 0)"
+    table = spark.range(0, 30_000, numPartitions=2)
     table = table.selectExpr("id as many_at_once", f"{late} as many_later", f"{late} % 3 as few_later")
     assert few_valued_features(table, table.columns, 3) == {"few_later": [0.0, 1.0, 2.0]}
     assert few_valued_features(table, ["many_at_once"], 3) == {}

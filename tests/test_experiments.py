@@ -17,6 +17,8 @@ from uptake.trees import selection, spark_ml
 from uptake.trees.model import PropensityModel
 from uptake.trees.progress import Fit
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 BRIEF = replace(QUICK_BOOSTING, rounds=3, max_depth=2)
 
 
@@ -133,7 +135,8 @@ def test_a_segment_s_model_sees_its_rows_alone_and_scores_them(spark, tiny_dir):
 
 def test_one_side_sampling_comes_close_to_all_rows(spark, large_dir):
     result = frame(experiments.one_side_boosting_comparison(spark, large_dir)).set_index("method")
-    assert dict(result.row_share) == pytest.approx({"all_rows": 1.0, "one_side": 0.3})
+    assert dict(result.row_share) == {"all_rows": 1.0, "one_side": pytest.approx(0.3, abs=0.02)}
+    assert dict(result.n_sampled_rounds) == {"all_rows": 0, "one_side": 25}
     assert result.test_auc.min() > 0.8
     assert 0 < abs(result.test_auc.one_side - result.test_auc.all_rows) < 0.02
     assert (result.training_seconds > 0).all()

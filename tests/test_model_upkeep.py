@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc, saved_trees, sql_frame, walk
@@ -16,6 +17,8 @@ from uptake.trees.lifecycle import continue_boosting, export_nodes, promote_if_b
 from uptake.trees.model import PropensityModel
 from uptake.trees.settings import BoostingSettings
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 @pytest.fixture(scope="module")
 def classed(data_dir):
@@ -80,11 +83,16 @@ def test_added_rounds_improve_the_saved_model_and_are_saved_with_it(spark, data_
     assert trees[:100] == Inputs(spark, data_dir).saved_model(LABEL_MODEL).forest.trees
     assert [tree.round_no for tree in trees] == list(range(1, 121))
 
+    halfway = list(VersionedFolder(spark, str(tmp_path)).history())[-1]
+    PropensityModel.load_version(halfway).save(spark, f"{tmp_path}/stopped")
+    model_upkeep.resume_boosting(spark, data_dir, f"{tmp_path}/stopped")
+    assert PropensityModel.load(spark, f"{tmp_path}/stopped").forest.trees == trees
+
 
 def test_stopped_boosting_resumes_from_its_last_saved_round(spark, inputs, weak, tmp_path, monkeypatch):
-    def run(start=weak.forest):
+    def run(start=weak.forest, folder=str(tmp_path)):
         settings = BoostingSettings(rounds=5, max_depth=2)
-        return continue_boosting(inputs.label_trainer, inputs.labeled, start, settings, str(tmp_path), save_every=2)
+        return continue_boosting(inputs.label_trainer, inputs.labeled, start, settings, folder, save_every=2)
 
     def save_then_stop(model, *arguments, save=PropensityModel.save, **notes):
         save(model, *arguments, **notes)
@@ -96,7 +104,7 @@ def test_stopped_boosting_resumes_from_its_last_saved_round(spark, inputs, weak,
     partial = PropensityModel.load(spark, str(tmp_path)).forest
     finished = run().forest
     assert (len(partial.trees), len(finished.trees), finished.trees[:3]) == (3, 6, partial.trees)
-    assert run().forest == finished
+    assert run().forest == finished == run(folder=f"{tmp_path}/unbroken").forest
     assert VersionedFolder(spark, str(tmp_path)).current().number == 3
     with pytest.raises(ValueError, match="does not begin with"):
         run(Forest(finished.trees[1:]))
@@ -148,4 +156,10 @@ def test_an_export_that_scores_differently_is_not_committed(spark, inputs, stron
     on_numbered_values = replace(strong, encoder=replace(strong.encoder, known_values={"usr_star_cd": [7.0, 1.0]}))
     with pytest.raises(ValueError, match="differently"):
         export_nodes(on_numbered_values, inputs.labeled, str(tmp_path))
-    assert VersionedFolder(spark, str(tmp_path)).is_empty()
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_rerun_replaces_the_node_table(spark, inputs, strong, weak, tmp_path):
+    for model in (strong, weak):
+        export_nodes(model, inputs.labeled, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == len(pq.read_table(tmp_path)) == len(weak.forest.trees[0].nodes)

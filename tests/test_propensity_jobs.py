@@ -11,6 +11,8 @@ from uptake.plans.shared_sql import FLAG_FEATURES, FLAGGED, LABELED
 from uptake.sources.versions import VersionedFolder
 from uptake.trees.model import PropensityModel
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 BRIEF = {"rounds": 3, "max_depth": 2}
 
 
@@ -44,7 +46,7 @@ def test_label_job_learns_saves_and_reports(spark, data_dir, tmp_path):
     assert model.forest.trees[0].nodes[0].cover == (kept.subset == "fit").sum()
 
     assert dict(report(spark, tmp_path, "training_rows").to_numpy()) == dict(kept.label.value_counts())
-    assert report(spark, tmp_path, "settings_not_honoured").empty
+    assert set(report(spark, tmp_path, "settings_not_honoured").setting) == {"growth", "trees_in_flight"}
     assert len(report(spark, tmp_path, "validation_curve")) == len(model.forest.trees) + 20
     splits = sum(len(tree.nodes) // 2 for tree in model.forest.trees)
     assert report(spark, tmp_path, "feature_importance").split_count.sum() == splits

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 from uptake.operators import metrics, ordering
 from uptake.plans import evaluation, features, scoring, splits
 from uptake.plans.inputs import LABEL_MODEL, Inputs
+from uptake.trees.growth import BinnedTree
+from uptake.trees.passes import ModelState, node_findings
+from uptake.trees.progress import Fit
 from uptake.trees.selection import score_with_each
+from uptake.trees.settings import BoostingSettings
+from uptake.trees.staging import LANES, staged_pieces
 
 
 @pytest.fixture
@@ -69,7 +75,47 @@ def test_filters_on_the_score_log_reach_the_scan(spark, tiny_dir, plan_of):
 def test_auc_counts_ties_before_it_shuffles_and_sorts_only_slices(inputs, plan_of):
     own = steps(plan_of(metrics.auc(inputs.judged_scores, ["model_name"], "probability", "label")))
     assert own.index("HashAggregate") < own.index("Exchange")
-    assert own[: own.index("Window")].count("Exchange") == 3
+    assert own[: own.index("MapInArrow")].count("Exchange") == 2
+
+
+def test_rolling_auc_moves_its_counts_no_more_often(spark, tiny_dir, plan_of):
+    own = steps(plan_of(evaluation.rolling_auc(spark, tiny_dir)))
+    assert own[: own.index("MapInArrow")].count("Exchange") == 2
+
+
+def test_spark_sums_the_histograms_on_both_sides_of_the_shuffle_and_chooses_the_splits(inputs, plan_of):
+    settings = BoostingSettings()
+    with inputs.label_trainer.prepared(inputs.labeled, [Fit(settings)]) as training_set:
+        (bins,) = training_set.bins
+        state = ModelState(settings, np.ones(bins.brand_feature + 1), 0.0, (), (BinnedTree.seedling(1, 0.0, bins),), 0)
+        findings = node_findings(training_set.fit_rows, {0: state})
+        own = [step for step in steps(plan_of(findings)) if re.search("Python|Arrow|Aggregate|Exchange|Window", step)]
+        assert own[:6] == ["ArrowEvalPython", "HashAggregate", "Exchange", "HashAggregate", "Exchange", "Window"]
+        assert not {"ArrowEvalPython", "Exchange"} & set(own[6:])
+        assert "binary" not in dict(training_set.fit_rows.dtypes).values()
+        assert findings.count() == 1
+
+
+def test_training_reads_its_source_once(spark, inputs):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = inputs.labeled.mapInArrow(counted, inputs.labeled.schema)
+    fit = Fit(BoostingSettings(rounds=1, max_depth=1), validation=F.col("mbl_no") % 2 == 0)
+    inputs.label_trainer.train_together(source, [fit])
+    assert rows_read.value == inputs.labeled.count()
+
+
+def test_staged_margins_are_shuffled_in_as_few_rows_per_batch_at_any_size(inputs):
+    model = inputs.saved_model(LABEL_MODEL)
+    rows = inputs.labeled.where("label in (0, 1)").coalesce(1)
+    larger = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    pieces = [staged_pieces(model, table, "label", LANES).count() for table in (rows, larger)]
+    assert pieces[0] == pieces[1] <= LANES * len(model.forest.trees)
 
 
 def test_top_rows_are_pruned_before_the_shuffle(inputs, plan_of):

@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.functions.arrays import filled_columns
 from uptake.functions.cleaning import BRAND, MINOR_BRAND, UNKNOWN_BRAND, normalized_brand, zero_filled_sql
 from uptake.functions.sql import double_array, doubles_sql, quoted, strings
-from uptake.operators.cells import filled_cells
+from uptake.operators.batches import map_batches
 from uptake.operators.ordering import top_rows
 from uptake.operators.prepare import require_columns, require_numeric
 from uptake.sources.schemas import RAW_BRAND
 
-# So many rows are enough to show that most amounts and counters have too many values to be categories.
-ROWS_GLANCED_AT = 2000
-
 
 def few_valued_features(df: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[float]]:
     """The filled values of each feature that has at most `limit`: zero first, then the others ascending.
 
-    Zero comes first so that numbering leaves a sparse row sparse. The result is exact for the whole table, yet no
-    more than ``limit + 1`` values of a feature are ever brought together, as that shows it has too many.
+    Zero comes first so that numbering leaves a sparse row sparse. The result is exact for the whole table, yet no task
+    keeps or sends more than ``limit + 1`` values of a feature, as that shows it has too many.
     """
-    candidates = _not_ruled_out(df, features, limit)
-    lowest = top_rows(filled_cells(df, candidates).distinct(), ["position"], ["value"], limit + 1)
+
+    def lowest_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.zeros(0) for _ in features]
+        for batch in batches:
+            for position, column in enumerate(filled_columns(batch["values"])):
+                if len(seen[position]) <= limit:
+                    seen[position] = np.union1d(seen[position], column + 0.0)[: limit + 1]
+        yield pa.record_batch({"seen": pa.array([seen], pa.list_(pa.list_(pa.float64())))})
+
+    rows = df.select(double_array(map(quoted, features)).alias("values"))
+    values = (
+        map_batches(rows, lowest_values, "seen array<array<double>>")
+        .select(F.posexplode("seen").alias("position", "values"))
+        .select("position", F.explode("values").alias("value"))
+    )
+    lowest = top_rows(values.distinct(), ["position"], ["value"], limit + 1)
     listed = lowest.groupBy("position").agg(F.collect_list("value").alias("values"))
     return {
-        candidates[position]: sorted(values, key=lambda value: (value != 0, value))
+        features[position]: sorted(values, key=lambda value: (value != 0, value))
         for position, values in sorted(listed.where(F.size("values") <= limit).collect())
     }
 
 
-def _not_ruled_out(df: DataFrame, features: Sequence[str], limit: int) -> list[str]:
-    """A feature with too many values in some rows has too many in all, so the full scan need not read it."""
-    rows = df.select(double_array(map(quoted, features))).take(ROWS_GLANCED_AT)
-    columns = np.array(rows, dtype=float).reshape(len(rows), len(features)).T
-    counts = [len(np.unique(np.where(np.isnan(values), 0.0, values))) for values in columns]
-    return [name for name, count in zip(features, counts, strict=True) if count <= limit]
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Turns raw subscriber columns into the numbers that a model reads, with built-in expressions only.

@@ -6,6 +6,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +135,9 @@ def segment_models(spark: SparkSession, data_dir: str, min_rows_per_class: int =
 def one_side_boosting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare boosting with gradient-based one-side sampling against boosting on all rows of the flag table.
 
-    One row per method: the share of training rows in which a sampled round looks for splits, held-out quality,
-    and the seconds spent boosting. Both use the same binned rows, whose preparation is not timed.
+    One row per method: how many rounds were sampled, the counted share of training rows in which those (or else all)
+    looked for splits, held-out quality, and the seconds spent boosting. Both use the same binned rows, whose
+    preparation is not timed.
     """
     inputs = Inputs(spark, data_dir)
     is_test = FLAG_JOB.sampling.is_test(KEY)
@@ -147,11 +149,16 @@ def one_side_boosting_comparison(spark: SparkSession, data_dir: str) -> DataFram
         training_set.boost([Fit(replace(QUICK_BOOSTING, rounds=1, max_depth=1))])
         for no, (method, settings) in enumerate(methods.items()):
             started = time.perf_counter()
-            models.append(training_set.boost([Fit(settings)])[0].model)
-            share = settings.top_share + settings.other_share if settings.one_side else 1.0
-            rows.append((no, method, settings.rounds, training_set.size, share, time.perf_counter() - started))
-
-    schema = "model_no int, method string, n_rounds int, n_train bigint, row_share double, training_seconds double"
+            (training,) = training_set.boost([Fit(settings)])
+            seconds = time.perf_counter() - started
+            sampled = [size for round_no, size in training.searched_rows.items() if settings.samples_one_side(round_no)]
+            searched = sampled or training.searched_rows.values()
+            share = fmean(searched) / training.fit_rows if searched else None
+            models.append(training.model)
+            rows.append((no, method, settings.rounds, len(sampled), training.fit_rows, share, seconds))
+
+    schema = """model_no int, method string, n_rounds int, n_sampled_rounds int, n_train bigint, row_share double,
+        training_seconds double"""
     quality = selection.held_out_quality(models, table.where(is_test), "newflag")
     return small_table(spark, rows, schema).join(quality, "model_no", "left").drop("model_no")
 

@@ -17,7 +17,7 @@ from uptake.trees.settings import BoostingSettings
 class JobSettings:
     """Everything that defines a propensity job.
 
-    category_limit: features with at most this many values are numbered before training.
+    category_limit: features with at most this many values are numbered before training, and each value gets a bin.
     declared_categories: numeric columns that the table's owners call categorical, whatever their size.
     fit_encoders_on_test_rows: whether the encoders also see the features, never the labels, of held-out rows.
     """
@@ -96,6 +96,7 @@ FLAG_JOB = JobSettings(
         max_depth=9,
         learning_rate=0.1,
         l2=1.0,
+        max_bins=100,
         growth="gain",
         feature_share=0.5,
         one_side=True,

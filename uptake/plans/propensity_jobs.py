@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ def train_and_test(
 
     seen_by_encoders = table if settings.fit_encoders_on_test_rows else table.where(~is_test)
     encoder = encoder.fit(seen_by_encoders, settings.category_limit)
-    fit = Fit(settings.boosting, validation=subset == "validation")
+    boosting = replace(settings.boosting, max_bins=max(settings.boosting.max_bins, settings.category_limit))
+    fit = Fit(boosting, validation=subset == "validation")
     (training,) = Trainer(encoder, spec.label, spec.key).train_together(table.where(is_training), [fit])
 
     columns = [spec.key, spec.label, *carried, "subset"]
@@ -62,7 +63,7 @@ def train_and_test(
     rows = cut_lineage(scored.unionByName(table.where(~is_test).select(columns), allowMissingColumns=True))
     reports = {
         "training_rows": rows.where(is_training).groupBy(spec.label).agg(F.count("*").alias("n_rows")),
-        "settings_not_honoured": settings_report(spark, training.not_honoured),
+        "settings_not_honoured": settings_report(spark, training.not_honoured | boosting.overlap()),
         "validation_curve": small_table(spark, training.history, "round_no int, auc double, log_loss double"),
         "feature_importance": importance_of_all(spark, training.model.forest, [*encoder.features, BRAND]),
     }

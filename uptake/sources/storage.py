@@ -70,6 +70,13 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename to a path of the same file system that is not taken."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
 
 class OwnFolder:
     """A folder that did not exist before this object made it: the only kind the library ever removes."""
@@ -121,6 +128,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute `df` once into Parquet in the shared folder, and read it from there for as long as the block lasts."""
+    with scratch_folder(df.sparkSession, "table") as folder:
+        df.write.mode("append").parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

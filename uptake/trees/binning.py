@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,152 +10,98 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptake.functions.arrays import binary_column, transposed
+from uptake.functions.arrays import list_column, transposed
 from uptake.functions.cleaning import BRAND
 from uptake.operators.batches import map_batches
 from uptake.trees.forest import FeatureBatch
 
-# A bin's number is stored in one byte.
-MAX_WIDTH = 256
+# Features and bins are numbered by 16-bit integers.
+_MAX_NUMBER = np.iinfo(np.int16).max
 
-# No window sorts more values of a feature than this; beyond it they are first summarised in shards.
-VALUES_PER_SHARD = 4_000_000
-POINTS_PER_SUMMARY = 4096
-
-# Cells are worked on in chunks whose intermediate arrays stay in the processor's cache.
-_ROWS_PER_CHUNK = 1024
-
-
-class CellLists(NamedTuple):
-    """The histogram cells of some rows end to end, and how many each row has."""
-
-    cells: np.ndarray
-    counts: np.ndarray
-
-    def take(self, rows: np.ndarray) -> CellLists:
-        """The lists of the ascending `rows`."""
-        if len(rows) == len(self.counts):
-            return self
-        counts = self.counts[rows]
-        places = np.repeat(np.cumsum(self.counts)[rows] - np.cumsum(counts), counts)
-        places += np.arange(len(places))
-        return CellLists(self.cells.take(places), counts)
-
-    def chunks(self) -> Iterator[tuple[slice, CellLists]]:
-        """Short stretches of rows with their lists."""
-        start = 0
-        for first_row in range(0, len(self.counts), _ROWS_PER_CHUNK):
-            rows = slice(first_row, first_row + _ROWS_PER_CHUNK)
-            end = start + self.counts[rows].sum()
-            yield rows, CellLists(self.cells[start:end], self.counts[rows])
-            start = end
+# Values are counted in buckets on a log scale, which add up across tasks and are few however many rows there are.
+# Values closer than one part in 3,000 may share a bucket, and no split then falls between them.
+_BUCKETS_PER_DOUBLING = 2048
 
 
 class Bins:
-    """The bins of all numeric features and, last, of the brand, which has one per name.
+    """The bins of one model: those of the numeric features and, last, of the brand, which has one per name.
 
-    A value's bin is the number of its feature's edges at or below it. Laid end to end, the bins of all
-    features are the *cells* of a histogram.
+    A numeric feature's bins are numbered outwards from that of zero, so negative values have negative bins.
     """
 
     def __init__(self, features: Sequence[str], edges: Sequence[np.ndarray], brands: Sequence[str]):
+        if max(len(features), len(brands)) >= _MAX_NUMBER:
+            raise ValueError(f"expected fewer than {_MAX_NUMBER} features and brands")
         self.features = list(features)
         self.brands = list(brands)
-        self.widths = np.array([len(own) + 1 for own in edges] + [len(brands)])
-        if self.widths.max() > MAX_WIDTH:
-            raise ValueError(f"a feature or the brand has more than {MAX_WIDTH} bins")
-        self.cell_count = int(self.widths.sum())
-        self.cell_type = np.min_scalar_type(self.cell_count)
-        self.first_cells = np.cumsum(self.widths) - self.widths
-        self.zero_bins = np.array([np.searchsorted(own, 0.0, side="right") for own in edges], dtype=np.uint8)
-        self._upper_edges = np.concatenate([np.empty(0), *(np.append(own, np.inf) for own in edges)])
+        self._edges = list(edges)
+        self._zero_bins = [int(np.searchsorted(own, 0.0, side="right")) for own in edges]
 
     @property
     def brand_feature(self) -> int:
         """The number under which the brand follows the numeric features."""
         return len(self.features)
 
-    def slots_and_cells(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which histogram, and which of its cells, each position in a row of histograms stands for."""
-        slots = positions.astype(np.intp) // self.cell_count
-        return slots, positions - slots * self.cell_count
+    def lower_edge(self, feature: int, bin_no: int) -> float:
+        return float(self._edges[feature][self._zero_bins[feature] + bin_no - 1])
 
-    def feature_of(self, cells: np.ndarray) -> np.ndarray:
-        return np.repeat(np.arange(len(self.widths)), self.widths)[cells]
+    def of(self, batch: FeatureBatch) -> np.ndarray:
+        """The bin of each row (first axis) in each feature (second axis)."""
+        by_feature = np.empty((len(self.features) + 1, len(batch)), np.int16)
+        for no, name in enumerate(self.features):
+            by_feature[no] = np.searchsorted(self._edges[no], batch.columns[name], side="right") - self._zero_bins[no]
+        by_feature[self.brand_feature] = batch.columns[BRAND]
+        return transposed(by_feature)
 
-    def edges(self, feature: int) -> np.ndarray:
-        return self._upper_edges[self.first_cells[feature] : self.first_cells[feature + 1] - 1]
 
-    def cells_of(self, batch: FeatureBatch) -> CellLists:
-        """Each row's cells, leaving out those of value zero: about a sixth of a subscriber's features remain."""
-        by_feature = np.empty((len(self.widths), len(batch)), dtype=np.uint8)
-        for feature, name in enumerate(self.features):
-            by_feature[feature] = np.searchsorted(self.edges(feature), batch.columns[name], side="right")
-        by_feature[self.brand_feature] = batch.columns[BRAND]
+def fit_bins(rows: DataFrame, features: Sequence[str], brands: Sequence[str], max_bins: Sequence[int]) -> list[Bins]:
+    """For each ``model``, about ``max_bins[model]`` bins at quantiles of the array ``values`` in its own rows.
 
-        row_bins = transposed(by_feature)
-        is_listed = np.ones(row_bins.shape, dtype=bool)
-        is_listed[:, :-1] = row_bins[:, :-1] != self.zero_bins
-        return CellLists((row_bins + self.first_cells.astype(self.cell_type))[is_listed], is_listed.sum(axis=1))
-
-    def row_bins(self, lists: CellLists) -> np.ndarray:
-        """The bin of each row (first axis) in each feature (second axis), from the result of `cells_of`."""
-        feature_of_cell = self.feature_of(np.arange(self.cell_count))
-        bin_of_cell = (np.arange(self.cell_count) - self.first_cells[feature_of_cell]).astype(np.uint8)
-        row_bins = np.empty((len(lists.counts), len(self.widths)), dtype=np.uint8)
-        row_bins[:, :-1] = self.zero_bins
-        row_starts = np.arange(0, row_bins.size, len(self.widths))
-        for rows, chunk in lists.chunks():
-            cells = chunk.cells.astype(np.intp)
-            row_bins.ravel()[row_starts[rows].repeat(chunk.counts) + feature_of_cell[cells]] = bin_of_cell[cells]
-        return row_bins
-
-
-def fit_bins(rows: DataFrame, size: int, features: Sequence[str], brands: Sequence[str], max_bins: int) -> Bins:
-    """Bin the array column ``values`` at quantiles of all `size` rows. Their layout never changes the bins.
-
-    Zero, which fills most cells of a subscriber table, gets a bin of its own and stays out of the quantiles.
-    So does every value of a feature that has no more than `max_bins`.
+    Zero, which fills most cells of a subscriber table, gets a bin of its own and stays out of the quantiles. So does
+    every value of a feature that has no more values than bins. The layout of the rows never changes the bins.
     """
-    counts = (
-        rows.select(F.posexplode_outer("values").alias("position", "value"))
-        .where((F.col("value") != 0) & ~F.isnan("value"))
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("rows"))
+    value = F.col("value")
+    buckets = (
+        rows.select("model", F.posexplode_outer("values").alias("feature", "value"))
+        .where((value != 0) & ~F.isnan(value))
+        .groupBy("model", "feature", value > 0, F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING))
+        .agg(F.min(value).alias("value"), F.count("*").alias("rows"))
     )
-    while (shards := math.ceil(size / VALUES_PER_SHARD)) > 1:
-        sharded = counts.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-        counts = _summarised(sharded, ["position", "shard"], POINTS_PER_SUMMARY)
-        size = shards * POINTS_PER_SUMMARY
-
-    starts = [[0.0] for _ in features]
-    for position, start, _ in _summarised(counts, ["position"], max_bins).collect():
-        starts[position].append(start)
-    return Bins(features, [np.sort(own)[1:] for own in starts], brands)
-
-
-def _summarised(counts: DataFrame, groups: Sequence[str], points: int) -> DataFrame:
-    """Merge each group's values into about `points` runs with equal rows, each known by its lowest value."""
-    ascending = Window.partitionBy(*groups).orderBy("value")
+    ascending = Window.partitionBy("model", "feature").orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quantile = F.floor((F.sum("rows").over(so_far) - F.col("rows")) * points / F.sum("rows").over(whole))
-    run = F.when(F.count("*").over(whole) <= points, F.count("*").over(so_far)).otherwise(quantile)
-    return (
-        counts.withColumn("run", run)
-        .groupBy(*groups, "run", F.col("value") > 0)
-        .agg(F.min("value").alias("value"), F.sum("rows").alias("rows"))
-        .select("position", "value", "rows")
-    )
+    wanted = F.lit(list(max_bins))[F.col("model")]
+    quantile = F.floor((F.sum("rows").over(so_far) - F.col("rows")) * wanted / F.sum("rows").over(whole))
+    run = F.when(F.count("*").over(whole) <= wanted, F.count("*").over(so_far)).otherwise(quantile)
+    runs = buckets.withColumn("run", run).groupBy("model", "feature", "run", value > 0).agg(F.min(value).alias("start"))
 
+    starts = [[[0.0] for _ in features] for _ in max_bins]
+    for row in runs.groupBy("model", "feature").agg(F.collect_list("start").alias("starts")).collect():
+        starts[row.model][row.feature] += row.starts
+    return [Bins(features, [np.sort(own)[1:] for own in of_model], brands) for of_model in starts]
 
-def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
-    """Replace ``values`` and the brand by the binary column ``cells``, which is about a twentieth of their size."""
+
+def binned_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
+    """Replace ``values`` and the brand by the arrays ``features`` and ``bins``, under the bins of each row's model.
+
+    Features of value zero are left out, so about a sixth of a subscriber's remain. The brand is always there.
+    """
     others = rows.drop("values", BRAND).schema
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = bins.cells_of(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
-            yield batch.select(others.names).append_column("cells", binary_column(*lists))
-
-    return map_batches(rows, bin_batches, StructType(list(others)).add("cells", "binary"))
+            models = batch["model"].to_numpy()
+            for model in np.unique(models):
+                own, part = bins[model], batch.filter(models == model)
+                row_bins = own.of(FeatureBatch.from_arrow(own.features, own.brands, part["values"], part[BRAND]))
+                is_listed = row_bins != 0
+                is_listed[:, own.brand_feature] = True
+                lengths = is_listed.sum(axis=1)
+                yield (
+                    part.select(others.names)
+                    .append_column("features", list_column(np.nonzero(is_listed)[1].astype(np.int16), lengths))
+                    .append_column("bins", list_column(row_bins[is_listed], lengths))
+                )
+
+    sparse_bins = StructType.fromDDL("features array<smallint>, bins array<smallint>")
+    return map_batches(rows, bin_batches, StructType([*others, *sparse_bins]))

@@ -1,8 +1,8 @@
 """Training boosted trees as a series of Spark aggregations.
 
-The training rows are binned once into a cached table. In each pass every task sums loss derivatives over its own
-rows, a shuffle adds the sums up node by node, and the receiving tasks choose the splits, which are all that is
-collected. Passes are the cost that matters on a cluster, so each does as much as it can:
+The training rows are binned once into a cached table. In each pass Spark sums the loss derivatives by node, feature
+and bin, chooses each node's split with a window, and returns one row per node. Passes are the cost that matters on a
+cluster, so each does as much as it can:
 
 * Models that train on the same table (folds, segments, candidate settings) share their passes.
 * Trees overlap. A new tree starts in every pass and sees the trees before it as far as they have grown, which
@@ -18,32 +18,30 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import is_class
-from uptake.operators.batches import map_batches
 from uptake.operators.encoding import FeatureEncoder
+from uptake.sources.storage import cached, stored
 from uptake.trees.binning import Bins, binned_rows, fit_bins
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import Role, TrainingPass
+from uptake.trees.passes import gradient_cutoffs, node_findings, validation_metrics, with_current_margins
 from uptake.trees.progress import Fit, Progress, Training
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.working_set import WorkingSet, task_count, working_set
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Trains models for a 0/1 `label` on the features and brand of `encoder`.
-
-    `key` seeds the row sampling. Each numeric feature offers about `max_bins` split points.
-    """
+    """Trains models for a 0/1 `label` on the features and brand of `encoder`. `key` seeds the row sampling."""
 
     encoder: FeatureEncoder
     label: str
     key: str
-    max_bins: int = 32
 
     def train(self, df: DataFrame, settings: BoostingSettings) -> PropensityModel:
         """Train one model on all rows of class 0 or 1."""
@@ -56,92 +54,83 @@ class Trainer:
 
     @contextmanager
     def prepared(self, df: DataFrame, fits: Sequence[Fit]) -> Iterator[TrainingSet]:
-        """Bin and store the rows that `fits` use, for as long as the block lasts.
+        """Read `df` once, and keep the rows that `fits` use in bins for as long as the block lasts.
 
-        Split points come from the feature values of all rows of `df`; labels play no part in them.
+        A model's split points come from the rows that it is fitted on and from no others.
         """
-        rows = self._rows(df, fits)
-        takes_part = F.array_max("roles") > Role.UNUSED.value
-        census = _Census.of(rows, takes_part)
-        bins = fit_bins(rows, census.all_rows, self.encoder.features, self.encoder.possible_brands(), self.max_bins)
-        work = sum(sum(census.by_class(no, Role.FIT)) * fit.settings.max_depth for no, fit in enumerate(fits))
-        tasks = task_count(df.sparkSession, census.taking_part, work)
-        with working_set(binned_rows(rows.where(takes_part), bins).repartition(tasks), tasks) as stored:
-            yield TrainingSet(self.encoder, bins, stored, census)
+        with ExitStack() as stack:
+            with stored(self._rows(df, fits)) as rows:
+                by_model = rows.select("*", F.inline("uses")).drop("uses")
+                counts = by_model.groupBy("model", "is_validation", "label").count().collect()
+                to_fit, to_validate = (by_model.where(F.col("is_validation") == value) for value in (False, True))
+                max_bins = [fit.settings.max_bins for fit in fits]
+                bins = fit_bins(to_fit, self.encoder.features, self.encoder.possible_brands(), max_bins)
+                binned = [binned_rows(part.drop("is_validation"), bins) for part in (to_fit, to_validate)]
+                tables = _kept(stack, *binned)
+            yield TrainingSet(self.encoder, bins, *tables, Counter({row[:-1]: row[-1] for row in counts}))
 
     def _rows(self, df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Each row's class, hash of its key, role and starting margin per model, feature values and brand."""
-
-        def role(fit: Fit) -> Column:
-            if_used = F.when(F.lit(fit.validation), Role.VALIDATION.value).otherwise(Role.FIT.value)
-            return F.when(is_class(self.label) & F.lit(fit.rows), if_used).otherwise(Role.UNUSED.value)
+        """Each row that some model ``uses``, with its class, the hash of its key, its feature values and its brand."""
 
-        def start_margin(fit: Fit) -> Column:
-            return PropensityModel(fit.start, self.encoder).margin(df) if fit.start.trees else F.lit(0.0)
+        def use(no: int, fit: Fit) -> Column:
+            margin = PropensityModel(fit.start, self.encoder).margin(df) if fit.start.trees else F.lit(0.0)
+            is_validation = F.lit(fit.validation).eqNullSafe(True).alias("is_validation")
+            return F.when(F.lit(fit.rows), F.struct(F.lit(no).alias("model"), is_validation, margin.alias("margin")))
 
         self.encoder.check(df)
-        return df.select(
+        return df.where(is_class(self.label) & reduce(or_, (F.lit(fit.rows) for fit in fits))).select(
             F.col(self.label).cast("int").alias("label"),
             F.xxhash64(self.key).alias("hash"),
-            F.array(*map(role, fits)).alias("roles"),
-            F.array(*map(start_margin, fits)).alias("margins"),
+            F.array_compact(F.array(*(use(no, fit) for no, fit in enumerate(fits)))).alias("uses"),
             self.encoder.model_values(df, self.encoder.features).alias("values"),
             self.encoder.brand(),
         )
 
 
-@dataclass(frozen=True)
-class _Census:
-    """How many rows there are, how many of them some model uses, and those by model, role and class."""
-
-    all_rows: int
-    taking_part: int
-    rows: Counter[tuple[int, Role, int]]
-
-    @classmethod
-    def of(cls, rows: DataFrame, takes_part: Column) -> _Census:
-        label = F.when(takes_part, F.col("label")).alias("label")
-        roles = rows.select(F.posexplode_outer("roles").alias("model", "role"), label)
-        counts = Counter({tuple(group): count for *group, count in roles.groupBy(roles.columns).count().collect()})
-        by_label = [(label, count) for (model, _, label), count in counts.items() if model == 0]
-        taking_part = sum(count for label, count in by_label if label is not None)
-        return cls(sum(count for _, count in by_label), taking_part, counts)
-
-    def by_class(self, model: int, role: Role) -> tuple[int, int]:
-        """The rows of class 0 and of class 1 that have `role` for the model."""
-        return self.rows[model, role, 0], self.rows[model, role, 1]
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Binned rows on the executors, with their roles and starting margins for each model."""
+    """Binned rows, one for each model that uses them, and their `census` by model, validation or not, and class."""
 
     encoder: FeatureEncoder
-    bins: Bins
-    stored: WorkingSet
-    census: _Census
-
-    @property
-    def size(self) -> int:
-        return self.census.taking_part
+    bins: Sequence[Bins]
+    fit_rows: DataFrame
+    validation_rows: DataFrame
+    census: Counter[tuple[int, bool, int]]
 
     def boost(self, fits: Sequence[Fit]) -> list[Training]:
-        """Train the models that the set was prepared for. Settings and features may differ from call to call."""
+        """Train the models that the set was prepared for. Features, and settings but for ``max_bins``, may differ."""
         models = [self._progress(no, fit) for no, fit in enumerate(fits)]
-        stored = self.stored
+        fit_rows, validation_rows = self.fit_rows, self.validation_rows
         with ExitStack() as rewritten:
             while active := {no: model for no, model in enumerate(models) if not model.is_done}:
                 if any(model.needs_rewrite for model in active.values()):
-                    rewrite = TrainingPass(self.bins, {no: model.begin_rewrite() for no, model in active.items()})
-                    current = map_batches(stored.rows, rewrite.with_current_margins, stored.rows.schema)
+                    settled = {no: model.begin_rewrite() for no, model in active.items()}
                     # The previous rewrite is freed as soon as this one is stored.
                     with rewritten.pop_all():
-                        stored = rewritten.enter_context(working_set(current, stored.tasks))
-                training_pass = TrainingPass(self.bins, {no: model.begin_pass() for no, model in active.items()})
-                for no, findings in training_pass.run(stored).items():
-                    active[no].advance(findings)
+                        current = (with_current_margins(rows, settled) for rows in (fit_rows, validation_rows))
+                        fit_rows, validation_rows = _kept(rewritten, *current)
+                _grow(active, fit_rows)
+                due = {no: model.state for no, model in active.items() if model.is_due_for_validation}
+                for no, metrics in validation_metrics(validation_rows, due).items():
+                    active[no].record(metrics)
         return [model.result() for model in models]
 
     def _progress(self, no: int, fit: Fit) -> Progress:
-        fit_rows = self.census.by_class(no, Role.FIT)
-        return Progress(fit, self.encoder, self.bins, fit_rows, self.census.by_class(no, Role.VALIDATION))
+        fit_rows, validation_rows = ((self.census[no, role, 0], self.census[no, role, 1]) for role in (False, True))
+        return Progress(fit, self.encoder, self.bins[no], fit_rows, validation_rows)
+
+
+def _grow(models: dict[int, Progress], rows: DataFrame) -> None:
+    """One pass: every model starts a tree if it may, and all growing trees gain a level."""
+    cutoffs = gradient_cutoffs(rows, {no: model.state for no, model in models.items() if model.needs_gradient_cutoff})
+    for no, model in models.items():
+        model.start_tree_if_due(cutoffs.get(no, 0.0))
+    nodes = node_findings(rows, {no: model.state for no, model in models.items()}).toArrow()
+    for no, model in models.items():
+        model.advance(nodes.filter(pc.field("model") == no))
+
+
+def _kept(stack: ExitStack, fit_rows: DataFrame, validation_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both in the shared folder, where they outlive any executor, and the rows that every pass reads also cached."""
+    fit_rows = stack.enter_context(stored(fit_rows.hint("rebalance")))
+    return stack.enter_context(cached(fit_rows)), stack.enter_context(stored(validation_rows))

@@ -133,7 +133,7 @@ def _rows_per_value(model: PropensityModel, df: DataFrame, values: Mapping[str,
         counts = [np.bincount(places(feature)) for feature in values]
         return {"feature": pa.array(list(values), pa.string()), "counts": pa.array(counts, pa.list_(pa.int64()))}
 
-    counted = model.map_batches(df, batch_counts, "feature string, counts array<bigint>", spread=False)
+    counted = model.map_batches(df, batch_counts, "feature string, counts array<bigint>")
     totals = counted.select("feature", F.posexplode("counts")).groupBy("feature", "pos").sum("col")
     rows = {feature: np.zeros(len(own)) for feature, own in values.items()}
     for feature, place, count in totals.collect():

@@ -5,12 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from uptake.functions.cleaning import BRAND
 from uptake.trees.binning import Bins
 from uptake.trees.forest import VALUE_STEP, Node, Tree
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.splitting import Splits
+
+_BIN_RANGE = np.iinfo(np.int16)
 
 
 def in_steps(values: np.ndarray) -> np.ndarray:
@@ -27,86 +29,84 @@ def newton_step(derivatives: np.ndarray, settings: BoostingSettings) -> np.ndarr
 class BinnedTree(NamedTuple):
     """A tree over bin numbers, with an array entry per node.
 
-    A split's children are `left` and ``left + 1``; a leaf's `left` is the leaf itself. `goes_right` holds one
-    bit per bin. `open_nodes` are the leaves of the deepest level that may still be split.
+    A row goes to `left` if its bin of `feature` is below `first_right`, or if line `brand_set` of `left_brands` has its
+    brand; else it goes to ``left + 1``. A leaf sends every row to itself. `open_nodes` are the leaves of the deepest
+    level that may still be split. Rows with a gradient below `small_gradient` are thinned by one-side sampling.
     """
 
     round_no: int
+    small_gradient: float
     depth: int
     open_nodes: np.ndarray
+    left_brands: np.ndarray
     feature: np.ndarray
+    first_right: np.ndarray
+    brand_set: np.ndarray
     left: np.ndarray
-    goes_right: np.ndarray
     value: np.ndarray
     gain: np.ndarray
 
     @classmethod
-    def seedling(cls, round_no: int, bins: Bins) -> BinnedTree:
+    def seedling(cls, round_no: int, small_gradient: float, bins: Bins) -> BinnedTree:
         """A lone open root."""
-        root = np.zeros(1, dtype=np.int32)
-        no_bins = np.packbits(np.zeros((1, bins.widths.max()), dtype=bool), axis=1)
-        return cls(round_no, 0, root, root, root, no_bins, np.zeros(1), np.zeros(1))
+        root, nothing, no_brands = np.zeros(1, np.intp), np.zeros(1), np.zeros((1, len(bins.brands)), bool)
+        always_left = np.full(1, _BIN_RANGE.max, np.int16)
+        return cls(round_no, small_gradient, 0, root, no_brands, root, always_left, root, root, nothing, nothing)
 
     @property
     def size(self) -> int:
         return len(self.left)
 
-    def slots(self) -> np.ndarray:
-        """Each node's place among the open nodes, or -1."""
-        slots = np.full(self.size, -1)
-        slots[self.open_nodes] = np.arange(len(self.open_nodes))
-        return slots
-
-    def route(self, row_bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf reached by each of `rows`, which are positions in `row_bins`."""
-        goes_right = np.unpackbits(self.goes_right)
-        bits_per_node = len(goes_right) // self.size
-        all_bins = row_bins.ravel()
-        feature = self.feature.astype(np.intp)
-        left = self.left.astype(np.intp)
-        row_starts = rows * row_bins.shape[1]
-        nodes = np.zeros(1, dtype=np.intp)
+    def route(self, row_bins: np.ndarray) -> np.ndarray:
+        """The leaf that each line of `row_bins` reaches."""
+        all_bins, is_left_brand = row_bins.ravel(), self.left_brands.ravel()
+        row_starts, brands = np.arange(0, row_bins.size, row_bins.shape[1]), row_bins[:, -1].astype(np.intp)
+        set_starts = self.brand_set * self.left_brands.shape[1]
+        nodes = np.zeros(len(row_bins), np.intp)
         for _ in range(self.depth):
-            nodes = left[nodes] + goes_right[nodes * bits_per_node + all_bins[row_starts + feature[nodes]]]
-        return nodes if self.depth else np.zeros_like(rows)
-
-    def closed(self) -> BinnedTree:
-        """The tree with all its open nodes turned into leaves for good."""
-        return self._replace(open_nodes=self.open_nodes[:0])
+            goes_right = all_bins[row_starts + self.feature[nodes]] >= self.first_right[nodes]
+            nodes = self.left[nodes] + (goes_right & ~is_left_brand[set_starts[nodes] + brands])
+        return nodes
 
-    def deepened(self, splits: Splits, settings: BoostingSettings) -> BinnedTree:
-        """The tree after splitting some open nodes; the others become leaves for good."""
+    def deepened(self, nodes: pa.Table, bins: Bins, settings: BoostingSettings) -> BinnedTree:
+        """The tree after the splits that `best_splits` found; the other open nodes become leaves for good."""
         room = (settings.max_leaves or 2**settings.max_depth) - (self.size + 1) // 2
-        splits = splits.take(np.sort(np.argsort(-splits.gain, kind="stable")[:room]))
-        parents = self.open_nodes[splits.slot]
-        if not len(parents):
-            return self.closed()
-
-        children = np.arange(self.size, self.size + 2 * len(parents), dtype=np.int32)
-        derivatives = np.stack([splits.left, splits.right], axis=1).reshape(-1, 2)
+        splits = nodes.filter(nodes["split"].is_valid()).flatten()
+        splits = splits.sort_by([("split.gain", "descending"), ("node", "ascending")]).slice(0, room).sort_by("node")
+        if not len(splits):
+            return self._replace(open_nodes=self.open_nodes[:0])
+
+        parents, feature, bin_no = (splits[name].to_numpy() for name in ("node", "split.feature", "split.bin"))
+        whole, side = _columns(splits, "first", "second"), _columns(splits, "split.side_first", "split.side_second")
+        is_brand = feature == bins.brand_feature
+        left = np.where((is_brand | (bin_no < 0))[:, None], side, whole - side)
+        derivatives = np.stack([left, whole - left], axis=1).reshape(-1, 2)
+        children = np.arange(self.size, self.size + len(derivatives))
         may_grow = self.depth + 1 < settings.max_depth and len(parents) < room
+        first_right = np.where(is_brand, _BIN_RANGE.min, bin_no + (bin_no < 0))
+        brand_sets = splits["side_brands"].filter(is_brand).to_pylist()
 
         def extended(per_node: np.ndarray, at_parents: np.ndarray, at_children: np.ndarray | int) -> np.ndarray:
-            longer = np.empty((self.size + len(children), *per_node.shape[1:]), per_node.dtype)
-            longer[: self.size] = per_node
-            longer[parents] = at_parents
-            longer[children] = at_children
+            longer = np.pad(per_node, (0, len(children)))
+            longer[parents], longer[children] = at_parents, at_children
             return longer
 
-        return BinnedTree(
-            self.round_no,
-            self.depth + 1,
+        return self._replace(
+            depth=self.depth + 1,
             open_nodes=children[may_grow & (derivatives[:, 1] >= 2 * settings.min_child_weight)],
-            feature=extended(self.feature, splits.feature, 0),
+            left_brands=np.vstack([self.left_brands, *(np.isin(range(len(bins.brands)), own) for own in brand_sets)]),
+            feature=extended(self.feature, feature, 0),
+            first_right=extended(self.first_right, first_right, _BIN_RANGE.max),
+            brand_set=extended(self.brand_set, is_brand * (len(self.left_brands) - 1 + np.cumsum(is_brand)), 0),
             left=extended(self.left, children[::2], children),
-            goes_right=extended(self.goes_right, np.packbits(splits.goes_right, axis=1), 0),
             value=np.append(self.value, in_steps(newton_step(derivatives, settings))),
-            gain=extended(self.gain, splits.gain, 0),
+            gain=extended(self.gain, splits["split.gain"].to_numpy(), 0),
         )
 
-    def subtree_sums(self, at_leaves: np.ndarray) -> np.ndarray:
-        """Extend sums per leaf to all nodes."""
-        sums = at_leaves.copy()
+    def subtree_sums(self, leaves: pa.Table, *names: str) -> np.ndarray:
+        """Extend the named columns of a table by leaf ``node`` to all nodes."""
+        sums = np.zeros((self.size, len(names)))
+        sums[leaves["node"].to_numpy()] = _columns(leaves, *names)
         parents = np.flatnonzero(self.left > np.arange(self.size))
         for _ in range(self.depth):
             sums[parents] = sums[self.left[parents]] + sums[self.left[parents] + 1]
@@ -114,18 +114,19 @@ class BinnedTree(NamedTuple):
 
     def exported(self, bins: Bins, covers: np.ndarray, offset: float) -> Tree:
         """The same tree over feature values and brand names, with `offset` added to its outputs."""
-        goes_right = np.unpackbits(self.goes_right, axis=1)
-        last_left_bins = goes_right.argmax(axis=1) - 1
 
-        def node(node_no: int, value: float, cover: int, feature: int, left: int, gain: float) -> Node:
+        def node(node_no: int, value: float, cover: int, feature: int, bin_no: int, left: int, gain: float) -> Node:
             if left == node_no:
                 return Node(value, cover)
             split = {"left_no": left, "right_no": left + 1, "gain": gain}
             if feature == bins.brand_feature:
-                sides = zip(bins.brands, goes_right[node_no].tolist(), strict=False)
-                return Node(value, cover, BRAND, left_brands=frozenset(b for b, right in sides if not right), **split)
-            threshold = float(bins.edges(feature)[last_left_bins[node_no]])
-            return Node(value, cover, bins.features[feature], threshold, **split)
+                listed = np.flatnonzero(self.left_brands[self.brand_set[node_no]])
+                return Node(value, cover, BRAND, left_brands=frozenset(bins.brands[no] for no in listed), **split)
+            return Node(value, cover, bins.features[feature], bins.lower_edge(feature, bin_no), **split)
 
-        columns = (self.value + offset, covers.astype(np.int64), self.feature, self.left, self.gain)
+        columns = (self.value + offset, covers.astype(np.int64), self.feature, self.first_right, self.left, self.gain)
         return Tree(self.round_no, tuple(map(node, range(self.size), *(column.tolist() for column in columns))))
+
+
+def _columns(table: pa.Table, *names: str) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in names])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import is_class
 from uptake.functions.scores import probability_of
+from uptake.sources.exports import export_table
 from uptake.sources.storage import cut_lineage
 from uptake.sources.tables import small_table
 from uptake.sources.versions import VersionedFolder
@@ -26,7 +27,7 @@ def continue_boosting(
 ) -> PropensityModel:
     """Add ``settings.rounds`` trees to `start`, saving old and new trees as one model every `save_every` rounds.
 
-    If `folder` already holds part of that work, training goes on from there.
+    If `folder` already holds part of that work, training goes on from there, to the trees of an unbroken run.
     """
     spark = df.sparkSession
     wanted = len(start.trees) + settings.rounds
@@ -44,7 +45,8 @@ def continue_boosting(
             model.save(spark, folder, settings=settings.as_notes())
 
     remaining = replace(settings, rounds=wanted - len(reached.trees))
-    return trainer.train_together(df, [Fit(remaining, start=reached, on_round=save_progress)])[0].model
+    fit = Fit(remaining, start=reached, on_round=save_progress, finish_every=save_every)
+    return trainer.train_together(df, [fit])[0].model
 
 
 @dataclass(frozen=True)
@@ -87,14 +89,13 @@ def promote_if_better(
 def export_nodes(model: PropensityModel, df: DataFrame, folder: str) -> DataFrame:
     """Replace the node table in `folder` by the model's, and return it as read back.
 
-    The new table is committed only once the written nodes, read as raw thresholds and brand names, give every
+    The new table takes over only once the written nodes, read as raw thresholds and brand names, give every
     row of `df` the model's own margin.
     """
-    spark = df.sparkSession
-    nodes = node_table(tree_table(spark, model.forest))
-    with VersionedFolder(spark, folder).new_table(nodes) as version:
-        written = version.read_table()
+
+    def check(written: DataFrame) -> None:
         exported = PropensityModel.on_raw_values(read_forest(trees_of_nodes(written)), model.encoder.kept_brands)
         if differing := df.where(model.margin(df) != exported.margin(df)).count():
             raise ValueError(f"the exported trees score {differing} rows differently from the model")
-    return written
+
+    return export_table(node_table(tree_table(df.sparkSession, model.forest)), folder, check=check)

@@ -17,7 +17,6 @@ from uptake.functions.cleaning import BRAND
 from uptake.functions.scores import probability_of
 from uptake.operators.batches import map_batches
 from uptake.operators.encoding import FeatureEncoder
-from uptake.operators.partitioning import spread_if_small
 from uptake.session import ship_package
 from uptake.sources.versions import Version, VersionedFolder
 from uptake.trees.forest import FeatureBatch, Forest
@@ -47,17 +46,9 @@ class PropensityModel:
         return with_decision(df.withColumn("margin", self.margin(df)))
 
     def map_batches(
-        self,
-        df: DataFrame,
-        function: BatchFunction,
-        schema: str,
-        carried: Sequence[str | Column] = (),
-        spread: bool = True,
+        self, df: DataFrame, function: BatchFunction, schema: str, carried: Sequence[str | Column] = ()
     ) -> DataFrame:
-        """Run `function` on the features and `carried` columns of each batch; it returns the columns of `schema`.
-
-        `spread` is for work that is much heavier than the scan, and gives even a small table to all cores.
-        """
+        """Run `function` on the features and `carried` columns of each batch; it returns the columns of `schema`."""
         self.encoder.check(df)
         features = self.forest.numeric_features
         brand_names = self.encoder.possible_brands()
@@ -68,7 +59,7 @@ class PropensityModel:
                 yield pa.record_batch(function(rows, batch))
 
         inputs = df.select(*carried, self.encoder.model_values(df, features).alias("values"), self.encoder.brand())
-        return map_batches(spread_if_small(inputs) if spread else inputs, run, schema)
+        return map_batches(inputs, run, schema)
 
     def save(self, spark: SparkSession, folder: str, **notes: Any) -> Version:
         """Replace the model in `folder`. Until this one is complete, readers keep getting the old one."""

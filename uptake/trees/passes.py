@@ -1,279 +1,185 @@
-"""What a task tallies over its rows in one training pass, and what follows from the totals."""
+"""The queries that training makes of the binned rows. Python routes the rows through the trees, and Spark sums."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from enum import IntEnum
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from uptake.functions.arrays import binary_values, list_column, matrix
 from uptake.functions.hashing import uniform_draws
-from uptake.trees.binning import Bins, CellLists
+from uptake.functions.scores import log_loss
+from uptake.functions.sql import doubles_sql
+from uptake.operators.metrics import auc_of_counts, score_counts
 from uptake.trees.forest import VALUE_STEP, sigmoid
 from uptake.trees.growth import BinnedTree, in_steps
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.splitting import Splits, best_splits
-from uptake.trees.sums import Key, KeyedSums, Sums, Tally, class_pairs
-from uptake.trees.working_set import Batches, WorkingSet
+from uptake.trees.splitting import best_splits
 
-# Validation margins are counted on a grid of this step, which is far finer than one tree's effect.
-_MARGIN_STEP = 2.0**-10
-_MARGIN_LIMIT = 16
-_MARGIN_POINTS = round(2 * _MARGIN_LIMIT / _MARGIN_STEP) + 1
-_GRADIENT_STEPS = 4096
 
-# Skipping the rows that a tree does not use pays off once it uses less than this share.
-_SPARSE_USE = 0.7
+class ModelState(NamedTuple):
+    """What the tasks need to know about one model.
+
+    `may_use` marks the features that it may split on, with the brand last. The stored margins lack `offset` and the
+    finished trees in `recent`, of which the last `to_validate` have not been judged on the validation rows yet.
+    """
 
+    settings: BoostingSettings
+    may_use: np.ndarray
+    offset: float
+    recent: tuple[BinnedTree, ...]
+    growing: tuple[BinnedTree, ...]
+    to_validate: int
 
-class Role(IntEnum):
-    """What a row is to one model."""
+    def drawn_features(self, tree: BinnedTree) -> list[bool]:
+        """For each feature, whether the open nodes of a growing tree may be split on it."""
+        usable = np.flatnonzero(self.may_use)
+        count = max(1, round(self.settings.feature_share * len(usable))) if len(tree.open_nodes) else 0
+        drawn = np.random.default_rng([self.settings.seed, tree.round_no]).permutation(usable)[:count]
+        return np.isin(range(len(self.may_use)), drawn).tolist()
 
-    UNUSED = 0
-    FIT = 1
-    VALIDATION = 2
 
+# The models that a query is about, by the number that their rows have in ``model``.
+type Models = Mapping[int, ModelState]
 
-class Sum(IntEnum):
-    """The kinds of sums in a pass. A sum's key is its kind, its model and, where it matters, its tree's place.
 
-    The first two pair the derivatives of the loss; the others pair the rows of class 0 with those of class 1.
-    """
+def node_findings(rows: DataFrame, models: Models) -> DataFrame:
+    """`best_splits` for the open nodes of all growing trees, and for the leaves of an oldest tree that has none."""
+    listed = _by_number(models)
+    allowed = [[state.drawn_features(tree) for tree in state.growing] for state in listed]
+    visits = _per_row(rows, models, _visits, "tree int, node int, first double, second double")
+    return best_splits(visits, [state.settings for state in listed], allowed, brand=len(listed[0].may_use) - 1)
 
-    HISTOGRAM = 0
-    LEAF_DERIVATIVES = 1
-    LEAF_ROWS = 2
-    VALIDATION_MARGINS = 3
-    GRADIENT_SIZES = 4
 
+def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
+    """For each model the size of gradient that exactly its ``top_share`` of the rows reach, ties included.
 
-class TrainingBatch(NamedTuple):
-    """A batch of training rows. `bins` has a column per feature, `roles` and `margins` one per model."""
+    Gradients are whole steps between 0 and 1, which bounds the window.
+    """
+    if not models:
+        return {}
+    descending = Window.partitionBy("model").orderBy(F.desc("size"))
+    whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    top_share = F.expr(f"{doubles_sql(state.settings.top_share for state in _by_number(models))}[model]")
+    counts = _per_row(rows, models, _gradient_sizes, "size double").groupBy("model", "size").count()
+    is_enough = F.sum("count").over(descending) >= top_share * F.sum("count").over(whole)
+    reached = counts.select("model", F.when(is_enough, F.col("size")).alias("size"))
+    return dict(reached.groupBy("model").max("size").collect())
+
+
+def validation_metrics(rows: DataFrame, models: Models) -> dict[int, list[dict[str, float]]]:
+    """For each model the exact ``auc`` and ``log_loss`` after every ``round_no`` that awaits validation, in order."""
+    if not models:
+        return {}
+    margins = _per_row(rows, models, _margins_to_validate, "round_no int, score double")
+    counts = score_counts(margins, ["model", "round_no"], "score", "label")
+    # Decimals add up alike in any order, so the layout of the rows cannot decide a close call.
+    loss = F.col("ones") * log_loss(F.col("score"), 1) + F.col("zeros") * log_loss(F.col("score"), 0)
+    judged = auc_of_counts(counts.withColumn("loss", loss.cast("decimal(28, 14)")), ["model", "round_no"], ["loss"])
+
+    metrics = {model: [] for model in models}
+    for row in sorted(judged.collect()):
+        mean_loss = float(row.loss) / (row.ones + row.zeros)
+        metrics[row.model].append({"round_no": row.round_no, "auc": row.auc, "log_loss": mean_loss})
+    return metrics
+
+
+def with_current_margins(rows: DataFrame, models: Models) -> DataFrame:
+    """The rows of `models`, with the offset and the recent trees added to their stored margins."""
+    current = _per_row(rows, models, _current_margins, "current double")
+    return current.drop("margin").withColumnRenamed("current", "margin")
+
+
+class _Rows(NamedTuple):
+    """The rows of one model in a batch. `bins` has a column per feature."""
 
     bins: np.ndarray
-    cells: CellLists
     labels: np.ndarray
     hashes: np.ndarray
-    roles: np.ndarray
-    margins: np.ndarray
+    stored_margins: np.ndarray
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch, bins: Bins) -> TrainingBatch:
-        cells = CellLists(*binary_values(batch["cells"], bins.cell_type))
-        return cls(
-            bins=bins.row_bins(cells),
-            cells=cells,
-            labels=batch["label"].to_numpy(),
-            hashes=batch["hash"].to_numpy(),
-            roles=matrix(batch["roles"]),
-            margins=matrix(batch["margins"]),
-        )
+    def from_arrow(cls, rows: pa.StructArray, feature_count: int) -> _Rows:
+        features = rows.field("features")
+        bins = np.zeros((len(rows), feature_count), np.int16)
+        places = features.value_parent_indices().to_numpy() * feature_count + features.flatten().to_numpy()
+        bins.ravel()[places] = rows.field("bins").flatten().to_numpy()
+        return cls(bins, *(rows.field(name).to_numpy() for name in ("label", "hash", "margin")))
+
+    def staged_margins(self, offset: float, trees: Sequence[BinnedTree]) -> list[np.ndarray]:
+        """The margins before `trees`, and after each of them."""
+        outputs = (tree.value[tree.route(self.bins)] for tree in trees)
+        return list(accumulate(outputs, initial=self.stored_margins + offset))
+
+
+# For each of its outputs, a kernel yields which rows get one, and the output's fields for all rows.
+type _Outputs = Iterator[tuple[np.ndarray | bool, dict[str, np.ndarray | np.generic]]]
+type _Kernel = Callable[[ModelState, _Rows], _Outputs]
+
+
+def _per_row(rows: DataFrame, models: Models, kernel: _Kernel, fields: str) -> DataFrame:
+    """Each row of `models` once for every output that `kernel` gives it, with the output's `fields` added."""
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def outputs(batch: pa.Array) -> pa.Array:
+        numbers, owners, parts = batch.field("model").to_numpy(), [], []
+        for model in np.unique(numbers):
+            state, own = models[model], np.flatnonzero(numbers == model)
+            for is_given, values in kernel(state, _Rows.from_arrow(batch.take(own), len(state.may_use))):
+                given = np.broadcast_to(is_given, own.shape)
+                columns = [np.broadcast_to(column, own.shape)[given] for column in values.values()]
+                parts.append(pa.StructArray.from_arrays(columns, list(values)))
+                owners.append(own[given])
+        owners = np.concatenate(owners)
+        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(batch)))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts).take(np.argsort(owners, kind="stable")))
+
+    return rows.where(F.col("model").isin(*models)).select("*", F.inline(outputs(F.struct("*"))))
+
+
+def _visits(state: ModelState, rows: _Rows) -> _Outputs:
+    """Rows that sampling leaves out of a tree, or that have reached a final leaf, make no visit to it."""
+    margins = rows.staged_margins(state.offset, state.recent)[-1]
+    for place, tree in enumerate(state.growing):
+        nodes, chances = tree.route(rows.bins), sigmoid(margins)
+        if len(tree.open_nodes):
+            weights = _sample_weights(state.settings, tree, rows.hashes, in_steps(np.abs(chances - rows.labels)))
+            weights *= np.isin(nodes, tree.open_nodes)
+        else:
+            weights = np.full(len(nodes), float(place == 0))
+        # In whole steps, sums of derivatives do not depend on their order.
+        first = in_steps((chances - rows.labels) * weights)
+        second = np.maximum(in_steps(chances * (1 - chances) * weights), VALUE_STEP)
+        yield weights > 0, {"tree": np.int32(place), "node": nodes.astype(np.int32), "first": first, "second": second}
+        margins = margins + tree.value[nodes]
 
 
-class ModelState(NamedTuple):
-    """What a pass needs to know about one model.
+def _gradient_sizes(state: ModelState, rows: _Rows) -> _Outputs:
+    margins = rows.staged_margins(state.offset, state.recent + state.growing)[-1]
+    yield True, {"size": in_steps(np.abs(sigmoid(margins) - rows.labels))}
 
-    `features` are the numbers of those it may use. The stored margins lack `offset` and the finished trees in
-    `recent`, of which the last `to_validate` are judged on the validation rows. Rows with a gradient below
-    `small_gradient` are thinned by one-side sampling.
-    """
 
-    settings: BoostingSettings
-    features: np.ndarray
-    offset: float
-    recent: tuple[BinnedTree, ...]
-    growing: tuple[BinnedTree, ...]
-    small_gradient: float
-    to_validate: int
+def _margins_to_validate(state: ModelState, rows: _Rows) -> _Outputs:
+    staged = zip(state.recent, rows.staged_margins(state.offset, state.recent)[1:], strict=True)
+    for tree, margins in list(staged)[-state.to_validate :]:
+        yield True, {"round_no": np.int32(tree.round_no), "score": margins}
 
-    def staged_margins(self, batch: TrainingBatch, model: int, rows: np.ndarray) -> list[np.ndarray]:
-        """The margins of `rows` before the recent trees, and after each of them."""
-        outputs = (tree.value[tree.route(batch.bins, rows)] for tree in self.recent)
-        return list(accumulate(outputs, initial=batch.margins[rows, model] + self.offset))
 
-    def margins(self, batch: TrainingBatch, model: int, rows: np.ndarray) -> np.ndarray:
-        """The margins of `rows` under all finished trees."""
-        return self.staged_margins(batch, model, rows)[-1]
+def _current_margins(state: ModelState, rows: _Rows) -> _Outputs:
+    yield True, {"current": rows.staged_margins(state.offset, state.recent)[-1]}
 
-    def drawn_features(self, place: int) -> np.ndarray:
-        """The features that the growing tree at `place` may split on."""
-        draw = np.random.default_rng([self.settings.seed, self.growing[place].round_no])
-        return draw.permutation(self.features)[: max(1, round(self.settings.feature_share * len(self.features)))]
 
+def _sample_weights(settings: BoostingSettings, tree: BinnedTree, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each row 0 if the tree leaves it out, else the inverse of the chance that it had."""
+    thinned = np.where(sizes < tree.small_gradient, settings.other_share / (1 - settings.top_share), 1.0)
+    chances = settings.row_share * thinned
+    return (uniform_draws(hashes, settings.seed * 2**32 + tree.round_no) < chances) / chances
 
-@dataclass
-class Findings:
-    """What a pass found out for one model.
-
-    splits: the best splits of each growing tree, by its place.
-    leaf_sums: derivatives and rows at the leaves of the oldest growing tree, once it has no open nodes.
-    validation: the metrics after each tree that was judged, by its place among those.
-    small_gradient: the size of gradient that the top share of rows reaches.
-    """
 
-    splits: dict[int, Splits] = field(default_factory=dict)
-    leaf_sums: dict[Sum, Sums] = field(default_factory=dict)
-    validation: dict[int, dict[str, float]] = field(default_factory=dict)
-    small_gradient: float = 0.0
-
-
-@dataclass(frozen=True)
-class TrainingPass:
-    """One scan of the training rows on behalf of all models that are still training, by their number."""
-
-    bins: Bins
-    models: Mapping[int, ModelState]
-
-    def run(self, rows: WorkingSet) -> dict[int, Findings]:
-        # A piece holds the histograms of whole nodes, or the whole of any other kind of sum.
-        piece_size = self.bins.cell_count * math.ceil(_MARGIN_POINTS / self.bins.cell_count)
-        findings = {model: Findings() for model in self.models}
-        for key, conclusions in rows.aggregate(self._tally, self._conclude, piece_size).items():
-            match key:
-                case Sum.HISTOGRAM, model, place:
-                    findings[model].splits[place] = Splits.joined(conclusions)
-                case Sum.VALIDATION_MARGINS, model, place:
-                    (findings[model].validation[place],) = conclusions
-                case Sum.GRADIENT_SIZES, model:
-                    (findings[model].small_gradient,) = conclusions
-                case kind, model:
-                    (findings[model].leaf_sums[kind],) = conclusions
-        return findings
-
-    def with_current_margins(self, batches: Batches) -> Batches:
-        """The rows with each model's offset and recent trees added to their stored margins."""
-        for stored in batches:
-            batch = TrainingBatch.from_arrow(stored, self.bins)
-            margins = batch.margins.copy()
-            for model, state in self.models.items():
-                rows = np.flatnonzero(batch.roles[:, model] != Role.UNUSED)
-                margins[rows, model] = state.margins(batch, model, rows)
-            column = list_column(margins, np.full(*margins.shape))
-            yield stored.set_column(stored.schema.get_field_index("margins"), "margins", column)
-
-    def _tally(self, batches: Batches) -> KeyedSums:
-        tally = Tally()
-        for stored in filter(len, map(self._rows_in_use, batches)):
-            batch = TrainingBatch.from_arrow(stored, self.bins)
-            for model, state in self.models.items():
-                if state.growing:
-                    self._tally_growth(tally, batch, model)
-                if state.to_validate:
-                    self._tally_validation(tally, batch, model)
-        for key, sums in tally.sums():
-            yield key, self._of_drawn_features(sums, *key[1:]) if key[0] == Sum.HISTOGRAM else sums
-
-    def _rows_in_use(self, stored: pa.RecordBatch) -> pa.RecordBatch:
-        """The batch without the rows that only serve validation, if no model is being validated."""
-        is_fit = (matrix(stored["roles"]) == Role.FIT).any(axis=1)
-        if is_fit.all() or any(state.to_validate for state in self.models.values()):
-            return stored
-        return stored.filter(is_fit)
-
-    def _tally_growth(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
-        state = self.models[model]
-        rows = np.flatnonzero(batch.roles[:, model] == Role.FIT)
-        labels = batch.labels[rows]
-        hashes = batch.hashes[rows]
-        cells = batch.cells.take(rows)
-        margins = state.margins(batch, model, rows)
-        for place, tree in enumerate(state.growing):
-            leaves = tree.route(batch.bins, rows)
-            chances = sigmoid(margins)
-            if len(tree.open_nodes):
-                weights = _sample_weights(state, tree.round_no, hashes, np.abs(chances - labels))
-                key = (Sum.HISTOGRAM, model, place)
-                derivatives = _derivatives(chances, labels, weights)
-                slots = np.where(weights > 0, tree.slots()[leaves], -1)
-                self._tally_histogram(tally, key, len(tree.open_nodes), slots, cells, derivatives)
-            elif place == 0:
-                tally.add((Sum.LEAF_DERIVATIVES, model), tree.size, leaves, _derivatives(chances, labels, 1))
-                tally.add((Sum.LEAF_ROWS, model), tree.size, leaves, class_pairs(labels))
-            margins += tree.value[leaves]
-        if state.settings.one_side:
-            sizes = (np.abs(sigmoid(margins) - labels) * _GRADIENT_STEPS).astype(np.intp)
-            tally.add((Sum.GRADIENT_SIZES, model), _GRADIENT_STEPS + 1, sizes, class_pairs(labels))
-
-    def _tally_histogram(
-        self, tally: Tally, key: Key, nodes: int, slots: np.ndarray, cells: CellLists, derivatives: np.ndarray
-    ) -> None:
-        """Add each row's derivatives to its cells in the histogram of its slot; rows of slot -1 add nothing."""
-        used = np.flatnonzero(slots >= 0)
-        if len(used) < _SPARSE_USE * len(slots):
-            slots = slots[used]
-            cells = cells.take(used)
-            derivatives = derivatives.take(used, axis=0)
-        else:
-            derivatives[slots < 0] = 0
-        size = nodes * self.bins.cell_count
-        starts = np.maximum(slots, 0) * self.bins.cell_count
-        for rows, (own_cells, counts) in cells.chunks():
-            tally.add(key, size, starts[rows].repeat(counts) + own_cells, derivatives[rows].repeat(counts, axis=0))
-
-    def _tally_validation(self, tally: Tally, batch: TrainingBatch, model: int) -> None:
-        state = self.models[model]
-        rows = np.flatnonzero(batch.roles[:, model] == Role.VALIDATION)
-        classes = class_pairs(batch.labels[rows])
-        for place, margins in enumerate(state.staged_margins(batch, model, rows)[-state.to_validate :]):
-            points = np.rint((np.clip(margins, -_MARGIN_LIMIT, _MARGIN_LIMIT) + _MARGIN_LIMIT) / _MARGIN_STEP)
-            tally.add((Sum.VALIDATION_MARGINS, model, place), _MARGIN_POINTS, points.astype(np.intp), classes)
-
-    def _of_drawn_features(self, histogram: Sums, model: int, place: int) -> Sums:
-        # The brand always stays, since its cells give each node's total.
-        is_needed = np.zeros(len(self.bins.widths), dtype=bool)
-        is_needed[[*self.models[model].drawn_features(place), self.bins.brand_feature]] = True
-        if is_needed.all():
-            return histogram
-        _, cells = self.bins.slots_and_cells(histogram.positions)
-        return histogram.where(np.repeat(is_needed, self.bins.widths)[cells])
-
-    def _conclude(self, key: Key, totals: Sums) -> Splits | Sums | dict[str, float] | float:
-        kind, model, *place = key
-        state = self.models[model]
-        match kind:
-            case Sum.HISTOGRAM:
-                may_use_brand = self.bins.brand_feature in state.drawn_features(*place)
-                return best_splits(totals, self.bins, state.settings, may_use_brand)
-            case Sum.VALIDATION_MARGINS:
-                return _validation_metrics(totals)
-            case Sum.GRADIENT_SIZES:
-                return _gradient_cutoff(totals, state.settings.top_share)
-            case _:
-                return totals
-
-
-def _validation_metrics(margin_counts: Sums) -> dict[str, float]:
-    """AUC and mean log loss from the sum of kind `Sum.VALIDATION_MARGINS`."""
-    margins = margin_counts.positions * _MARGIN_STEP - _MARGIN_LIMIT
-    (zeros, ones) = margin_counts.pairs.T
-    wins = (ones * (np.cumsum(zeros) - zeros / 2)).sum()
-    loss = (ones * np.logaddexp(0, -margins) + zeros * np.logaddexp(0, margins)).sum()
-    return {"auc": float(wins / (ones.sum() * zeros.sum())), "log_loss": float(loss / margin_counts.pairs.sum())}
-
-
-def _gradient_cutoff(size_counts: Sums, top_share: float) -> float:
-    """The size of gradient that `top_share` of the rows reach, from the sum of kind `Sum.GRADIENT_SIZES`."""
-    at_or_below = np.cumsum(size_counts.pairs.sum(axis=1))
-    return size_counts.positions[np.searchsorted(at_or_below, (1 - top_share) * at_or_below[-1])] / _GRADIENT_STEPS
-
-
-def _derivatives(chances: np.ndarray, labels: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
-    """Both derivatives of the logistic loss in whole steps, so that their sums do not depend on the order."""
-    second = np.maximum(in_steps(chances * (1 - chances) * weights), VALUE_STEP)
-    return np.column_stack([in_steps((chances - labels) * weights), second])
-
-
-def _sample_weights(state: ModelState, round_no: int, hashes: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-    """For each row 0 if this round leaves it out, else the inverse of the chance that it had."""
-    settings = state.settings
-    if settings.row_share == 1 and state.small_gradient == 0:
-        return np.ones(len(hashes))
-    thinned = np.where(gradients < state.small_gradient, settings.other_share / (1 - settings.top_share), 1.0)
-    chances = settings.row_share * thinned
-    return (uniform_draws(hashes, settings.seed * 2**32 + round_no) < chances) / chances
+def _by_number(models: Models) -> list[ModelState]:
+    """A list that the numbers of `models` index. Its other places repeat some model and are never read."""
+    return [models.get(number, models[max(models)]) for number in range(max(models) + 1)]

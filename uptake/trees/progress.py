@@ -8,6 +8,8 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from uptake.functions.cleaning import BRAND
@@ -16,7 +18,7 @@ from uptake.trees.binning import Bins
 from uptake.trees.forest import Forest, Tree
 from uptake.trees.growth import BinnedTree, in_steps, newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import Findings, ModelState, Sum
+from uptake.trees.passes import ModelState
 from uptake.trees.settings import BoostingSettings
 
 logger = logging.getLogger(__name__)
@@ -34,6 +36,8 @@ class Fit:
     features: the only features it may split on; by default all, and the brand.
     start: trees to continue from; they stay unchanged.
     on_round: called with the model so far whenever a tree is finished.
+    finish_every: after each so many rounds, all growing trees are finished before the next one starts. Continuing
+        from the model at such a point gives the very trees that an unbroken run would.
     """
 
     settings: BoostingSettings
@@ -42,16 +46,21 @@ class Fit:
     features: Collection[str] | None = None
     start: Forest = Forest()
     on_round: Callable[[PropensityModel], None] | None = None
+    finish_every: int | None = None
 
 
 @dataclass(frozen=True)
 class Training:
-    """A model, the rows it was fitted on, its validation metrics by round, and the settings not followed."""
+    """A model, the rows it was fitted on, its validation metrics by round, and the settings not followed.
+
+    `searched_rows` counts, by round, the rows in which the tree looked for its first split.
+    """
 
     model: PropensityModel
     fit_rows: int
     history: list[dict[str, float]]
     not_honoured: dict[str, str]
+    searched_rows: dict[int, int]
 
 
 class Progress:
@@ -65,7 +74,7 @@ class Progress:
         self._encoder = encoder
         self._bins = bins
         names = [*bins.features, BRAND]
-        self._features = np.flatnonzero([fit.features is None or name in fit.features for name in names])
+        self._may_use = np.array([fit.features is None or name in fit.features for name in names])
         self._fit_rows = sum(fit_rows)
         self._rounds = fit.settings.rounds if self._fit_rows else 0
         self._can_validate = all(validation_rows)
@@ -79,7 +88,12 @@ class Progress:
         self._recent: list[BinnedTree] = []
         self._growing: list[BinnedTree] = []
         self._history: list[dict[str, float]] = []
-        self._small_gradient = 0.0
+        self._searched_rows: dict[int, int] = {}
+
+    @property
+    def state(self) -> ModelState:
+        trees = tuple(self._recent), tuple(self._growing)
+        return ModelState(self._settings, self._may_use, self._offset, *trees, self._not_validated)
 
     @property
     def is_done(self) -> bool:
@@ -89,35 +103,45 @@ class Progress:
     @property
     def needs_rewrite(self) -> bool:
         rounds_left = self._rounds - len(self._finished)
-        return len(self._recent) - self._not_validated >= TREES_PER_REWRITE and rounds_left > TREES_PER_REWRITE // 3
+        return len(self._recent) >= TREES_PER_REWRITE and rounds_left > TREES_PER_REWRITE // 3
 
     def begin_rewrite(self) -> ModelState:
         """Hand over what is to be added to the stored margins: all but the trees that await validation."""
         settled = len(self._recent) - self._not_validated
-        state = self._state()._replace(recent=tuple(self._recent[:settled]))
+        state = self.state._replace(recent=tuple(self._recent[:settled]))
         self._offset = 0.0
         del self._recent[:settled]
         return state
 
-    def begin_pass(self) -> ModelState:
-        """Start the next tree if there is room for it, and tell the pass what to do."""
-        started = len(self._finished) + len(self._growing)
-        if started < self._rounds and len(self._growing) < self._settings.trees_in_flight:
-            self._growing.append(BinnedTree.seedling(self._fit.start.last_round + started + 1, self._bins))
-        return self._state()
-
-    def advance(self, findings: Findings) -> None:
-        """Take in what the pass found."""
-        for _, metrics in sorted(findings.validation.items()):
-            self._history.append({"round_no": self._finished[len(self._history)].round_no, **metrics})
-        if len(self._finished) * self._settings.learning_rate >= 1:
-            self._small_gradient = findings.small_gradient
-        self._growing = [
-            tree.deepened(findings.splits[place], self._settings) if place in findings.splits else tree.closed()
-            for place, tree in enumerate(self._growing)
-        ]
-        if findings.leaf_sums:
-            self._finish(self._growing.pop(0), findings)
+    @property
+    def needs_gradient_cutoff(self) -> bool:
+        return self._may_start_tree and self._settings.samples_one_side(self._next_round)
+
+    def start_tree_if_due(self, small_gradient: float) -> None:
+        if self._may_start_tree:
+            self._growing.append(BinnedTree.seedling(self._next_round, small_gradient, self._bins))
+
+    def advance(self, nodes: pa.Table) -> None:
+        """Take in this model's rows of `node_findings`."""
+        growing, self._growing = self._growing, []
+        for place, tree in enumerate(growing):
+            own = nodes.filter(pc.field("tree") == place)
+            if tree.round_no not in self._searched_rows:
+                self._searched_rows[tree.round_no] = sum(own["n_rows"].to_pylist())
+            if place == 0 and not len(tree.open_nodes):
+                self._finish(tree, own)
+            else:
+                self._growing.append(tree.deepened(own, self._bins, self._settings))
+
+    @property
+    def is_due_for_validation(self) -> bool:
+        """The validation rows are read only when the outcome could end the training or a rewrite waits for it."""
+        size = len(self._finished)
+        is_due = size == self._rounds or self._is_out_of_patience(size) or self.needs_rewrite
+        return is_due and self._not_validated > 0
+
+    def record(self, metrics: list[dict[str, float]]) -> None:
+        self._history += metrics
 
     def result(self) -> Training:
         not_honoured = self._settings.not_honoured(self._can_validate)
@@ -126,7 +150,7 @@ class Progress:
         for setting, reason in not_honoured.items():
             logger.warning("setting %s is not honoured: %s", setting, reason)
         size = self._best_size if self._may_stop_early else len(self._finished)
-        return Training(self._model(size), self._fit_rows, self._history, not_honoured)
+        return Training(self._model(size), self._fit_rows, self._history, not_honoured, self._searched_rows)
 
     @property
     def _not_validated(self) -> int:
@@ -146,26 +170,21 @@ class Progress:
     def _is_out_of_patience(self, size: int) -> bool:
         return self._may_stop_early and size - self._best_size >= self._settings.patience
 
-    def _state(self) -> ModelState:
-        # The validation rows are read only when the outcome could end the training or a rewrite waits for it.
-        size = len(self._finished)
-        is_due = size == self._rounds or self._is_out_of_patience(size) or len(self._recent) >= TREES_PER_REWRITE
-        return ModelState(
-            settings=self._settings,
-            features=self._features,
-            offset=self._offset,
-            recent=tuple(self._recent),
-            growing=tuple(self._growing),
-            small_gradient=self._small_gradient,
-            to_validate=self._not_validated if is_due else 0,
-        )
-
-    def _finish(self, tree: BinnedTree, findings: Findings) -> None:
-        derivatives = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_DERIVATIVES].dense(tree.size))
-        covers = tree.subtree_sums(findings.leaf_sums[Sum.LEAF_ROWS].dense(tree.size).sum(axis=1))
-        tree = tree._replace(value=in_steps(newton_step(derivatives, self._settings)))
+    @property
+    def _next_round(self) -> int:
+        return self._fit.start.last_round + len(self._finished) + len(self._growing) + 1
+
+    @property
+    def _may_start_tree(self) -> bool:
+        started = len(self._finished) + len(self._growing)
+        must_wait = self._fit.finish_every and started % self._fit.finish_every == 0
+        return started < self._rounds and len(self._growing) < (1 if must_wait else self._settings.trees_in_flight)
+
+    def _finish(self, tree: BinnedTree, leaves: pa.Table) -> None:
+        sums = tree.subtree_sums(leaves, "first", "second", "n_rows")
+        tree = tree._replace(value=in_steps(newton_step(sums[:, :2], self._settings)))
         self._recent.append(tree)
-        self._finished.append(tree.exported(self._bins, covers, 0.0 if self._finished else self._prior))
+        self._finished.append(tree.exported(self._bins, sums[:, 2], 0.0 if self._finished else self._prior))
         if self._fit.on_round:
             self._fit.on_round(self._model(len(self._finished)))
 

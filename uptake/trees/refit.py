@@ -8,20 +8,20 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from uptake.functions.arrays import binary_column, binary_values
 from uptake.functions.cleaning import is_class
-from uptake.trees.forest import FeatureBatch, Forest, Tree, sigmoid
+from uptake.functions.scores import probability_of
+from uptake.functions.sql import doubles_sql
+from uptake.sources.storage import cached, stored
+from uptake.trees.forest import FeatureBatch, Forest, Tree
 from uptake.trees.growth import newton_step
 from uptake.trees.model import PropensityModel
-from uptake.trees.passes import Sum
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.sums import KeyedSums, Tally, class_pairs
-from uptake.trees.working_set import Batches, WorkingSet, task_count, working_set
 
 # Rows are routed through this many trees at a time, which bounds both their size and the work of a pass.
-TREES_PER_ROUTING = 128
+TREES_PER_ROUTING = 25
 
 
 @dataclass(frozen=True)
@@ -35,65 +35,48 @@ class Refit:
 def refit_leaves(model: PropensityModel, df: DataFrame, label: str, settings: BoostingSettings) -> Refit:
     """Give each tree in turn the Newton step under the refitted trees before it, from rows of class 0 or 1.
 
-    Rows are routed beforehand, so each tree costs one pass over their leaf numbers: a byte or two per row and
-    tree. Covers keep their old values, so that a leaf without new rows can still be explained.
+    Rows are routed beforehand, so each tree costs one aggregation over a column of leaf numbers per tree. Covers keep
+    their old values, so that a leaf without new rows can still be explained.
     """
     classed = df.where(is_class(label))
-    size = classed.count()
-    tasks = task_count(df.sparkSession, size, work=size)
-
     refitted: list[Tree] = []
     rows: list[np.ndarray] = []
     for trees in batched(model.forest.trees, TREES_PER_ROUTING):
-        leaf_type = np.min_scalar_type(max(len(tree.nodes) for tree in trees))
-        routed = _routed_rows(model, classed, label, Forest(tuple(refitted)), trees, leaf_type)
-        values: list[np.ndarray] = []
-        with working_set(routed.repartition(tasks), tasks) as stored:
-            for tree in trees:
-                derivatives, by_class = _node_sums(stored, leaf_type, values, tree)
-                values.append(newton_step(derivatives, settings) + 0.0)
-                refitted.append(_with_values(tree, values[-1]))
-                rows.append(by_class.sum(axis=1).astype(np.int64))
+        with stored(_routed_rows(model, classed, label, Forest(tuple(refitted)), trees)) as table, cached(table):
+            margin = F.col("margin")
+            for place, tree in enumerate(trees):
+                leaf = F.col(f"leaf_{place}")
+                sums = _subtree_sums(tree, _leaf_sums(table, leaf, margin, len(tree.nodes)))
+                values = newton_step(sums[:, :2], settings) + 0.0
+                margin += F.expr(doubles_sql(values))[leaf]
+                refitted.append(_with_values(tree, values))
+                rows.append(sums[:, 2].astype(np.int64))
     return Refit(replace(model, forest=Forest(tuple(refitted))), rows)
 
 
 def _routed_rows(
-    model: PropensityModel, df: DataFrame, label: str, refitted: Forest, trees: Sequence[Tree], leaf_type: np.dtype
+    model: PropensityModel, df: DataFrame, label: str, refitted: Forest, trees: Sequence[Tree]
 ) -> DataFrame:
     """Each row's class, its margin under the `refitted` trees, and its leaf in each of `trees`."""
+    names = [f"leaf_{place}" for place in range(len(trees))]
 
     def route(batch: FeatureBatch, carried: pa.RecordBatch) -> dict:
-        leaves = np.array([tree.leaves(batch) for tree in trees], dtype=leaf_type).T
-        return {
-            "label": carried[label].cast(pa.int32()),
-            "margin": refitted.margins(batch),
-            "leaves": binary_column(leaves, np.full(len(batch), len(trees))),
-        }
-
-    return model.map_batches(df, route, "label int, margin double, leaves binary", [label], spread=False)
-
-
-def _node_sums(stored: WorkingSet, leaf_type: np.dtype, earlier: Sequence[np.ndarray], tree: Tree) -> list[np.ndarray]:
-    """One pass: derivatives and rows by class at the nodes of `tree`, after trees with the `earlier` node values."""
-    nodes = len(tree.nodes)
-    keys = [(Sum.LEAF_DERIVATIVES,), (Sum.LEAF_ROWS,)]
-
-    def tally_leaves(batches: Batches) -> KeyedSums:
-        tally = Tally()
-        for batch in batches:
-            leaves = binary_values(batch["leaves"], leaf_type)[0].reshape(len(batch), -1).T
-            labels = batch["label"].to_numpy()
-            margins = batch["margin"].to_numpy().copy()
-            for values, reached in zip(earlier, leaves, strict=False):
-                margins += values.take(reached)
-            chances = sigmoid(margins)
-            derivatives = np.column_stack([chances - labels, chances * (1 - chances)])
-            for key, pairs in zip(keys, (derivatives, class_pairs(labels)), strict=True):
-                tally.add(key, nodes, leaves[len(earlier)], pairs)
-        return tally.sums()
-
-    totals = stored.aggregate(tally_leaves, lambda _, sums: sums.dense(nodes), piece_size=nodes)
-    return [_subtree_sums(tree, sum(totals.get(key, []), np.zeros((nodes, 2)))) for key in keys]
+        leaves = {name: tree.leaves(batch).astype(np.int32) for name, tree in zip(names, trees, strict=True)}
+        return {"label": carried[label].cast(pa.int32()), "margin": refitted.margins(batch), **leaves}
+
+    schema = ", ".join(["label int", "margin double", *(f"{name} int" for name in names)])
+    return model.map_batches(df, route, schema, [label])
+
+
+def _leaf_sums(routed: DataFrame, leaf: Column, margin: Column, nodes: int) -> np.ndarray:
+    """By node number: both derivatives of the loss at `margin`, and the rows."""
+    chance = F.col("chance")
+    chances = routed.select(leaf, "label", probability_of(margin).alias("chance"))
+    by_leaf = chances.groupBy(leaf).agg(F.sum(chance - F.col("label")), F.sum(chance * (1 - chance)), F.count("*"))
+    sums = np.zeros((nodes, 3))
+    for leaf_no, *totals in by_leaf.collect():
+        sums[leaf_no] = totals
+    return sums
 
 
 def _subtree_sums(tree: Tree, at_leaves: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from uptake.trees.model import PropensityModel, all_margins, chosen_margin, with
 from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
 
-# Scoring tasks hold the models of all segments, and a training pass holds a margin per row and model.
+# Scoring tasks hold the models of all segments, and training tasks the recent trees of those in one training.
 MAX_SEGMENTS = 10_000
 _SEGMENTS_PER_TRAINING = 32
 
@@ -69,17 +69,11 @@ class EliminationStep:
 def eliminate_features(
     trainer: Trainer, df: DataFrame, settings: BoostingSettings, steps: int
 ) -> Iterator[EliminationStep]:
-    """Give `steps` models, each trained on the more important half of the features of the one before.
-
-    Dropping only features that no tree chose would grow the very same trees again, unless the trees draw their
-    features at random. Such a step keeps the model.
-    """
+    """Give `steps` models, each trained on the more important half of the features of the one before."""
     features = [*trainer.encoder.features, BRAND]
-    model = None
     with trainer.prepared(df, [Fit(settings)]) as training_set:
         for _ in range(steps):
-            if model is None or settings.feature_share < 1 or set(model.forest.features) - set(features):
-                model = training_set.boost([Fit(settings, features=features)])[0].model
+            model = training_set.boost([Fit(settings, features=features)])[0].model
             gains = model.forest.total_gains()
             shares = {feature: gains[feature] / (gains.total() or 1.0) for feature in features}
             ranking = sorted(shares.items(), key=lambda item: (-item[1], item[0]))

@@ -6,8 +6,36 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, fields, replace
 from typing import Any
 
-# A task holds a histogram for every open node, and their number doubles with each level.
+# A pass sums a histogram for every open node, and their number doubles with each level.
 DEPTH_LIMIT = 12
+BIN_LIMIT = 4096
+
+# The names that boosting libraries commonly give to each setting.
+_USUAL_NAMES = {
+    "rounds": ("num_round", "num_boost_round", "num_iterations", "n_estimators"),
+    "learning_rate": ("eta",),
+    "l2": ("lambda", "reg_lambda", "lambda_l2"),
+    "min_child_weight": ("min_sum_hessian_in_leaf",),
+    "max_bins": ("max_bin",),
+    "max_leaves": ("num_leaves",),
+    "feature_share": ("colsample_bytree", "feature_fraction"),
+    "row_share": ("subsample", "bagging_fraction"),
+    "top_share": ("top_rate",),
+    "other_share": ("other_rate",),
+    "patience": ("early_stopping_round", "early_stopping_rounds", "num_early_stopping_rounds"),
+}
+# Their usual choices that are spelled differently here, or that are the only one here.
+_USUAL_CHOICES = {
+    ("booster", "gbtree"): {},
+    ("objective", "binary"): {},
+    ("objective", "binary:logistic"): {},
+    ("boosting_type", "gbdt"): {"one_side": False},
+    ("boosting_type", "goss"): {"one_side": True},
+    ("grow_policy", "depthwise"): {"growth": "depth"},
+    ("grow_policy", "lossguide"): {"growth": "gain"},
+    ("eval_metric", "auc"): {"stop_metric": "auc"},
+    ("eval_metric", "logloss"): {"stop_metric": "log_loss"},
+}
 
 
 @dataclass(frozen=True)
@@ -17,11 +45,12 @@ class BoostingSettings:
     rounds, max_depth, learning_rate: how many trees, how deep, and how much of each step is taken.
     l2: penalty on leaf values. Splits on the brand pay `brand_l2` on top, as they can fit noise easily.
     min_child_weight: the least sum of second derivatives on either side of a split.
+    max_bins: about how many split points each numeric feature offers.
     max_leaves: a limit per tree; on each level the splits with the greatest gain go first.
     growth: 'depth', or 'gain' to prefer the best split wherever it lies.
     feature_share, row_share: the random part of features and rows in which each tree looks for splits.
     one_side: look for splits in the `top_share` of rows with the largest gradients and a reweighted
-        `other_share` of all rows, once the first ``1 / learning_rate`` rounds have spread the gradients.
+        `other_share` of all rows, in every round after the first ``1 / learning_rate``, which spread the gradients.
     patience, stop_metric: stop after that many rounds without a better validation 'auc' or 'log_loss', and
         keep the trees up to the best round.
     trees_in_flight: how many trees may grow at once; 1 finishes each tree before the next begins.
@@ -34,6 +63,7 @@ class BoostingSettings:
     l2: float = 1.0
     brand_l2: float = 10.0
     min_child_weight: float = 1.0
+    max_bins: int = 32
     max_leaves: int | None = None
     growth: str = "depth"
     feature_share: float = 1.0
@@ -54,6 +84,7 @@ class BoostingSettings:
             "learning_rate must be positive": self.learning_rate > 0,
             "l2 and brand_l2 must not be negative": min(self.l2, self.brand_l2) >= 0,
             "min_child_weight must be positive": self.min_child_weight > 0,
+            f"max_bins must lie between 2 and {BIN_LIMIT}": 2 <= self.max_bins <= BIN_LIMIT,
             "max_leaves must be at least 2": self.max_leaves is None or self.max_leaves >= 2,
             "growth must be 'depth' or 'gain'": self.growth in ("depth", "gain"),
             "feature_share must lie in (0, 1]": 0 < self.feature_share <= 1,
@@ -68,11 +99,21 @@ class BoostingSettings:
             raise ValueError("; ".join(broken))
 
     def updated(self, changes: Mapping[str, Any]) -> BoostingSettings:
-        """A copy with `changes` applied; names that are not settings are kept in `unknown`."""
-        names = {setting.name for setting in fields(self)} - {"unknown"}
-        known = {name: value for name, value in changes.items() if name in names}
-        unknown = {name: value for name, value in changes.items() if name not in names}
-        return replace(self, **known, unknown={**self.unknown, **unknown})
+        """A copy with `changes` applied, by the names here or the usual ones; the others are kept in `unknown`."""
+        names = {setting.name: setting.name for setting in fields(self) if setting.name != "unknown"}
+        names |= {usual: own for own, usuals in _USUAL_NAMES.items() for usual in usuals}
+        known, unknown = {}, dict(self.unknown)
+        for name, value in changes.items():
+            if name in names:
+                known[names[name]] = value
+            elif (name, str(value)) in _USUAL_CHOICES:
+                known |= _USUAL_CHOICES[name, value]
+            else:
+                unknown[name] = value
+        return replace(self, **known, unknown=unknown)
+
+    def samples_one_side(self, round_no: int) -> bool:
+        return self.one_side and round_no > round(1 / self.learning_rate)
 
     def as_notes(self) -> dict[str, Any]:
         """The settings as plain values, to be stored with a model."""
@@ -81,8 +122,13 @@ class BoostingSettings:
     def not_honoured(self, can_validate: bool) -> dict[str, str]:
         """Each setting that training will not follow, with the reason."""
         reasons = dict.fromkeys(self.unknown, "the trainer has no such setting")
-        if self.growth == "gain" and self.max_leaves is not None:
-            reasons["growth"] = "leaves are handed out level by level, which matters only under max_leaves"
+        if self.growth == "gain":
+            reasons["growth"] = "trees grow level by level, which gives other leaves only under max_leaves"
         if self.patience is not None and not can_validate:
             reasons["patience"] = "early stopping needs validation rows of both classes"
         return reasons
+
+    def overlap(self) -> dict[str, str]:
+        """How far training departs from growing one tree after the other, in the form of `not_honoured`."""
+        trees = min(self.trees_in_flight, self.max_depth + 1, self.rounds)
+        return {"trees_in_flight": f"up to {trees} trees grow at once, not one after the other"} if trees > 1 else {}

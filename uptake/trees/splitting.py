@@ -1,120 +1,96 @@
-"""Choosing the best split of many nodes at once from their histograms.
-
-A tree's *histogram* holds the summed first and second derivative of the loss at position
-``slot * cell_count + cell``, where a slot is a node's place among the tree's open nodes. The cells of value
-zero are never tallied; they follow from the node's total, which is the sum of its brand cells.
-"""
+"""Choosing the best split of every open node of many trees in one Spark query."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from uptake.functions.arrays import run_starts
-from uptake.trees.binning import Bins
-from uptake.trees.forest import VALUE_STEP
+from uptake.functions.sql import doubles_sql
 from uptake.trees.settings import BoostingSettings
-from uptake.trees.sums import Sums
 
 _MIN_GAIN = 1e-6
 
+# Rows list no bin of value zero, so each side of a split is summed from the outside in. Every row lists its brand,
+# which makes the brand's bins add up to the node. Brands stand in order of their mean gradient (Fisher, 1958).
+# Training runs this hundreds of times, and as one statement it is analysed once instead of after every step.
+_BEST_SPLITS = """
+    WITH histograms AS (
+        SELECT model, tree, node, feature, bins[place] AS bin,
+            sum(first) AS first, sum(second) AS second, count(*) AS n_rows
+        FROM {{visits}} LATERAL VIEW posexplode(features) AS place, feature
+        WHERE {is_brand} OR {is_allowed}
+        GROUP BY model, tree, node, feature, bin
+    ),
+    positions AS (
+        SELECT *, if({is_brand}, first / (second + {brand_l2}), bin) AS position,
+            {l2} + if({is_brand}, {brand_l2}, 0) AS penalty
+        FROM histograms
+    ),
+    sides AS (
+        SELECT *,
+            sum(if({is_brand}, first, 0)) OVER whole AS all_first,
+            sum(if({is_brand}, second, 0)) OVER whole AS all_second,
+            sum(first) OVER inwards AS side_first,
+            sum(second) OVER inwards AS side_second
+        FROM positions
+        WINDOW
+            whole AS (PARTITION BY node, tree, model),
+            inwards AS (
+                PARTITION BY feature, node, tree, model, position < 0
+                ORDER BY -abs(position), bin ROWS UNBOUNDED PRECEDING
+            )
+    ),
+    gains AS (
+        SELECT *, CASE
+            WHEN least(side_second, all_second - side_second) < {min_child_weight} THEN 0
+            WHEN {is_brand} AND NOT {is_allowed} THEN 0
+            ELSE (
+                side_first * side_first / (side_second + penalty)
+                + (all_first - side_first) * (all_first - side_first) / (all_second - side_second + penalty)
+                - all_first * all_first / (all_second + {l2})
+            ) / 2
+        END AS gain
+        FROM sides
+    ),
+    nodes AS (
+        SELECT model, tree, node, max(all_first) AS first, max(all_second) AS second,
+            sum(if({is_brand}, n_rows, 0)) AS n_rows,
+            max_by((gain, feature, bin, position, side_first, side_second), (gain, -feature, -position, -bin)) AS best,
+            collect_list(if({is_brand}, (position, bin), NULL)) AS brands
+        FROM gains
+        WHERE {is_brand} OR gain > 0
+        GROUP BY model, tree, node
+    )
+    SELECT model, tree, node, first, second, n_rows, if(best.gain >= {min_gain}, best, NULL) AS split,
+        filter(brands, brand -> best.{is_brand}
+            AND (brand.position < 0) = (best.position < 0)
+            AND (-abs(brand.position), brand.bin) <= (-abs(best.position), best.bin)
+        ).bin AS side_brands
+    FROM nodes
+"""
 
-class Splits(NamedTuple):
-    """An entry per split: its node, which bins of which feature go right, and each side's summed derivatives."""
-
-    slot: np.ndarray
-    gain: np.ndarray
-    feature: np.ndarray
-    goes_right: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Sequence[Splits]) -> Splits:
-        """The entries of all `parts`, ordered by node and otherwise as given."""
-        splits = cls(*map(np.concatenate, zip(*parts, strict=True)))
-        return splits.take(np.argsort(splits.slot, kind="stable"))
-
-    def take(self, chosen: np.ndarray) -> Splits:
-        return Splits(*(field[chosen] for field in self))
-
-
-def best_splits(histogram: Sums, bins: Bins, settings: BoostingSettings, may_use_brand: bool) -> Splits:
-    """For each node that a split improves, the one that lowers its loss most; ties go to the first feature."""
-    slots, cells = bins.slots_and_cells(histogram.positions)
-    is_brand = cells >= bins.first_cells[-1]
-    by_brand = np.zeros((slots.max(initial=0) + 1, len(bins.brands), 2))
-    by_brand[slots[is_brand], cells[is_brand] - bins.first_cells[-1]] = histogram.pairs[is_brand]
-
-    splits = _threshold_splits(histogram.where(~is_brand), by_brand.sum(axis=1), bins, settings)
-    if may_use_brand:
-        splits = Splits.joined([splits, _brand_splits(by_brand, bins, settings)])
-    return splits.take(_greatest_gains(splits.slot, splits.gain))
-
-
-def _threshold_splits(histogram: Sums, totals: np.ndarray, bins: Bins, settings: BoostingSettings) -> Splits:
-    """Each node's best split on a number. Every tallied cell offers one: the cut on its side towards zero."""
-    slots, cells = bins.slots_and_cells(histogram.positions)
-    features = bins.feature_of(cells)
-    is_negative = cells < (bins.first_cells[:-1] + bins.zero_bins)[features]
-    bounds = np.append(run_starts(slots * len(bins.widths) + features), len(cells))
-    lengths = np.diff(bounds)
-
-    def away_from_zero(amounts: np.ndarray) -> np.ndarray:
-        running = np.append(0.0, np.cumsum(amounts))
-        up_to_cell = running[1:] - np.repeat(running[bounds[:-1]], lengths)
-        from_cell_on = np.repeat(running[bounds[1:]], lengths) - running[:-1]
-        return np.where(is_negative, up_to_cell, from_cell_on)
-
-    outer = np.array([away_from_zero(amounts) for amounts in histogram.pairs.T])
-    gains = _gains(outer, totals.T.take(slots, axis=1), settings.l2, settings)
-    best = _greatest_gains(slots, gains)
-
-    first_right = cells[best] - bins.first_cells[features[best]] + is_negative[best]
-    goes_right = np.arange(bins.widths.max()) >= first_right[:, None]
-    whole = totals[slots[best]]
-    side = outer.T[best]
-    left = np.where(is_negative[best, None], side, whole - side)
-    return Splits(slots[best], gains[best], features[best], goes_right, left, whole - left)
-
-
-def _brand_splits(by_brand: np.ndarray, bins: Bins, settings: BoostingSettings) -> Splits:
-    """Each node's best set of brands, which is a prefix of their order by mean gradient (Fisher, 1958)."""
-    slots = np.flatnonzero(by_brand.any(axis=(1, 2)))
-    sums = by_brand[slots].transpose(2, 0, 1)
-    nodes = np.arange(len(slots))
-    order = np.argsort(sums[0] / (sums[1] + settings.brand_l2 + VALUE_STEP), axis=1, kind="stable")
-    prefixes = np.cumsum(sums[:, nodes[:, None], order], axis=2)
-    gains = _gains(prefixes, prefixes[:, :, -1:], settings.l2 + settings.brand_l2, settings)
-    last_left = gains.argmax(axis=1)
-
-    goes_right = np.ones((len(slots), bins.widths.max()), dtype=bool)
-    goes_right[nodes[:, None], order] = np.arange(len(bins.brands)) > last_left[:, None]
-    left = prefixes[:, nodes, last_left].T
-    whole = prefixes[:, :, -1].T
-    features = np.full(len(slots), bins.brand_feature)
-    return Splits(slots, gains[nodes, last_left], features, goes_right, left, whole - left)
 
+def best_splits(
+    visits: DataFrame, settings: Sequence[BoostingSettings], allowed: Sequence[Sequence[Sequence[bool]]], brand: int
+) -> DataFrame:
+    """A row for each visited node: its summed ``first`` and ``second`` derivative, its ``n_rows``, and its ``split``.
 
-def _gains(side: np.ndarray, whole: np.ndarray, l2: float, settings: BoostingSettings) -> np.ndarray:
-    """The loss saved by parting `side` from `whole`; 0 where either part is too light.
+    `visits` has a row for each training row and tree: the ``model``, ``tree`` and ``node``, both derivatives of the
+    loss, and the row's ``features`` and ``bins``. `settings` is by model, `allowed` by model, tree and feature, and
+    `brand` is the number of the brand among the features.
 
-    The first axis of both holds the first and the second derivative.
+    A split parts one side from the rest of the node: for a number, the bins from ``bin`` outwards, and for the brand,
+    those in ``side_brands``. It is null if none lowers the loss. Ties go to the first feature.
     """
-
-    def merit(sums: np.ndarray, penalty: float) -> np.ndarray:
-        return sums[0] ** 2 / np.maximum(sums[1] + penalty, VALUE_STEP)
-
-    rest = whole - side
-    is_heavy_enough = np.minimum(side[1], rest[1]) >= settings.min_child_weight
-    return (merit(side, l2) + merit(rest, l2) - merit(whole, settings.l2)) / 2 * is_heavy_enough
-
-
-def _greatest_gains(slots: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """For each slot in ascending order, the position of its first greatest gain, if that is worth a split."""
-    greatest = np.full(slots.max(initial=0) + 1, _MIN_GAIN)
-    np.maximum.at(greatest, slots, gains)
-    winners = np.flatnonzero(gains == greatest[slots])
-    return winners[np.unique(slots[winners], return_index=True)[1]]
+    by_model = {
+        name: f"{doubles_sql(getattr(own, name) for own in settings)}[model]"
+        for name in ("l2", "brand_l2", "min_child_weight")
+    }
+    masks = [[np.packbits(tree, bitorder="little").tolist() for tree in trees] for trees in allowed]
+    mask = f"from_json('{json.dumps(masks)}', 'array<array<array<int>>>')[model][tree]"
+    is_allowed = f"getbit({mask}[shiftright(feature, 3)], feature & 7) = 1"
+    tests = {"is_brand": f"feature = {brand}", "is_allowed": is_allowed}
+    return visits.sparkSession.sql(_BEST_SPLITS.format(min_gain=_MIN_GAIN, **tests, **by_model), visits=visits)

@@ -44,10 +44,9 @@ def read_forests(trees: DataFrame) -> dict[str, Forest]:
 
 
 def _collect_trees(trees: DataFrame) -> list[Row]:
-    rows = collect_bounded(trees, MAX_TREES, "trees")
-    if sum(len(row.nodes) for row in rows) > MAX_NODES:
+    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) > MAX_NODES:
         raise ValueError(f"expected at most {MAX_NODES} tree nodes")
-    return rows
+    return collect_bounded(trees, MAX_TREES, "trees")
 
 
 def _forest(rows: Iterable[Row]) -> Forest:

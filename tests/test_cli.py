@@ -27,7 +27,7 @@ def test_list_describes_every_job(capsys):
 
 def test_run_passes_arguments_and_writes_the_result(spark, tiny_dir, tmp_path):
     main(f"run top_prospects_per_city --data {tiny_dir} --set count=1 --result {tmp_path}".split())
-    assert {row.city_rank for row in VersionedFolder(spark, str(tmp_path)).read_table().collect()} == {1}
+    assert {row.city_rank for row in spark.read.parquet(str(tmp_path)).collect()} == {1}
 
 
 def test_run_shows_what_the_job_reports(spark, tiny_dir, caplog):
@@ -46,7 +46,7 @@ def test_a_trained_model_serves_batch_and_stream_scoring(spark, tiny_dir, tmp_pa
 
     main(f"score {feed} {model} --output {tmp_path}/batch --keep feed_id".split())
     main(f"stream scores {feed} {model} --output {tmp_path}/stream".split())
-    batch = VersionedFolder(spark, f"{tmp_path}/batch").read_table().select("feed_id", "probability").collect()
+    batch = spark.read.parquet(f"{tmp_path}/batch").select("feed_id", "probability").collect()
     streamed = swapped_scores(spark, f"{tmp_path}/stream").select("feed_id", "probability").collect()
     assert streamed and set(streamed) <= set(batch)
 
@@ -54,7 +54,7 @@ def test_a_trained_model_serves_batch_and_stream_scoring(spark, tiny_dir, tmp_pa
 def test_flag_job_writes_its_rows_and_reports(spark, tiny_dir, tmp_path):
     tables = f"--source {tiny_dir}/vip_flagged.parquet --kept-brands {tiny_dir}/kept_brands.parquet"
     main(f"flag-job {tables} --truth-column is_owe --output {tmp_path} {BRIEF}".split())
-    assert "is_owe" in VersionedFolder(spark, f"{tmp_path}/rows").read_table().columns
+    assert "is_owe" in spark.read.parquet(f"{tmp_path}/rows").columns
     importance = VersionedFolder(spark, f"{tmp_path}/reports/feature_importance").read_table()
     assert "is_owe" not in {row.feature for row in importance.collect()}
 

@@ -4,13 +4,15 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, sql_table
 from uptake.plans import scoring, scoring_sql, splits
 from uptake.plans.inputs import FLAG_MODEL, LABEL_MODEL, Inputs
-from uptake.plans.shared_sql import LABEL_FEATURES
+from uptake.plans.shared_sql import FLAG_FEATURES, LABEL_FEATURES
+from uptake.sources.exports import export_table
 from uptake.sources.storage import Location, OwnFolder, scratch_folder, shared_folder
 from uptake.sources.stored_tables import AppendedTable, MergedTable, PartitionedTable
 from uptake.sources.tables import collect_bounded, read_source, small_table
@@ -105,17 +107,45 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert sorted(row.id for row in AppendedTable(spark, str(tmp_path)).read().collect()) == [0, 1, 2]
 
 
+def test_appended_batches_are_merged_into_few_parts(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), parts_per_merge=3)
+    for batch_id in range(10):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert sorted(row.id for row in table.read().collect()) == list(range(batch_id + 1))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000009", "v000010"]
+
+
 @pytest.mark.parametrize("job", [scoring.scored_rows_export, scoring.submission_extract, splits.training_set_export])
 def test_a_rerun_replaces_the_export(spark, tiny_dir, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(job(spark, tiny_dir, str(tmp_path)), job(spark, tiny_dir).toArrow())
+    expected = job(spark, tiny_dir).toArrow()
+    assert_same_rows(job(spark, tiny_dir, str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(expected.column_names), expected)
+    assert pq.read_table(tmp_path).num_rows == expected.num_rows
+
+
+def test_an_export_deletes_nothing_and_survives_a_failed_rerun(spark, tmp_path):
+    export_table(spark.range(3), str(tmp_path))
+    first_files = {path.name for path in files_in(tmp_path)}
+    with pytest.raises(Exception, match="made to fail"):
+        export_table(spark.range(5).select(F.raise_error("made to fail").cast("int").alias("id")), str(tmp_path))
+    assert pq.read_table(tmp_path).num_rows == 3
+    assert export_table(spark.range(2), str(tmp_path)).count() == 2
+    assert {path.name for path in files_in(tmp_path / "_replaced")} == first_files
+
+
+def test_an_export_refuses_a_folder_with_other_data(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_table(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_exports_hold_filled_features(spark, awkward_dir, tmp_path):
-    named = {name for model in Inputs(spark, awkward_dir).saved_models().values() for name in model.forest.features}
-    for job, features in {splits.training_set_export: LABEL_FEATURES, scoring.scored_rows_export: named}.items():
+    of_both = {*LABEL_FEATURES, *FLAG_FEATURES, "brand"}
+    for job, features in {splits.training_set_export: LABEL_FEATURES, scoring.scored_rows_export: of_both}.items():
         job(spark, awkward_dir, str(tmp_path))
-        assert frame(VersionedFolder(spark, str(tmp_path)).read_table())[list(features)].notna().all(axis=None)
+        assert frame(spark.read.parquet(str(tmp_path)))[list(features)].notna().all(axis=None)
 
 
 def test_loads_may_be_stopped_reordered_and_replayed(spark, awkward_dir, tmp_path, stop_at_commit):
@@ -127,7 +157,7 @@ def test_loads_may_be_stopped_reordered_and_replayed(spark, awkward_dir, tmp_pat
     stop_at_commit(f"current/v{VersionedFolder(spark, f'{tmp_path}/current').current().number + 1:06d}")
     with pytest.raises(InterruptedError):
         scoring.merge_loads(inputs.feed.where(month == 1), model, str(tmp_path))
-    assert_same_rows(VersionedFolder(spark, f"{tmp_path}/current").read_table(), late_loads)
+    assert_same_rows(scoring.current_scores(spark, str(tmp_path)).read(), late_loads)
 
     final = scoring.merge_loads(inputs.feed.where(month != 6), model, str(tmp_path))
     assert_same_rows(final, sql_table(awkward_dir, scoring_sql.CURRENT_SCORE_UPSERT))
@@ -136,6 +166,14 @@ def test_loads_may_be_stopped_reordered_and_replayed(spark, awkward_dir, tmp_pat
     assert_same_rows(quarantined, sql_table(awkward_dir, without_number))
 
 
+def test_a_usual_merge_writes_only_its_load(spark, tiny_dir, tmp_path):
+    inputs = Inputs(spark, tiny_dir)
+    month = F.month("loaded_at")
+    merged = scoring.merge_loads(inputs.feed.where(month <= 3), inputs.saved_model(LABEL_MODEL), str(tmp_path))
+    last_load = inputs.feed.where(month == 3).select("mbl_no").dropna().distinct()
+    assert VersionedFolder(spark, f"{tmp_path}/current").read_table().count() == last_load.count() < merged.count()
+
+
 def test_backfill_resumes_and_redoes_single_months(spark, awkward_dir, tmp_path, stop_at_commit):
     expected = sql_table(awkward_dir, scoring_sql.MONTHLY_SCORE_BACKFILL)
     folder = str(tmp_path)

@@ -26,9 +26,9 @@ from uptake.plans.inputs import read_keep_list
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
 from uptake.plans.reporting import publish_reports
 from uptake.session import build_session
+from uptake.sources.exports import export_table
 from uptake.sources.schemas import FEED_SCHEMA, IDENTITY_CHECK, KEY, SCORE_LOG_SCHEMA
 from uptake.sources.tables import read_arriving, read_source
-from uptake.sources.versions import VersionedFolder
 from uptake.streaming import feed, score_log
 from uptake.streaming.running import catch_up
 from uptake.trees.model import PropensityModel
@@ -73,9 +73,9 @@ def _assignment(text: str) -> tuple[str, Any]:
 
 
 def _write(table: DataFrame, folder: str) -> DataFrame:
-    version = VersionedFolder(table.sparkSession, folder).write_table(table)
-    print(f"wrote {version.location.path}")
-    return version.read_table()
+    written = export_table(table, folder)
+    print(f"wrote {folder}")
+    return written
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

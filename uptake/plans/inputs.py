@@ -12,8 +12,7 @@ from uptake.functions.cleaning import is_class
 from uptake.functions.scores import is_probability
 from uptake.operators.encoding import FeatureEncoder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
-from uptake.session import tune_for_wide_tables
-from uptake.sources.schemas import SCORE_LOG_SCHEMA
+from uptake.sources.schemas import MODEL_COLUMNS, SCORE_LOG_SCHEMA
 from uptake.sources.storage import new_work_folder
 from uptake.sources.tables import collect_bounded, table_path
 from uptake.trees.boosting import Trainer
@@ -53,7 +52,6 @@ class Inputs:
     """Opens each table on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        tune_for_wide_tables(spark)
         self._spark = spark
         self._data_dir = data_dir
 
@@ -125,8 +123,10 @@ class Inputs:
         return PropensityModel.on_raw_values(forest, self.kept_brands)
 
     def saved_models(self) -> dict[str, PropensityModel]:
-        """All saved models by name, with one encoder for the features that any of them splits on."""
+        """All saved models by name, with one encoder for all features of both jobs, whichever the trees split on."""
         forests = read_forests(self.table("saved_trees"))
-        features = sorted({feature for forest in forests.values() for feature in forest.numeric_features})
+        prepared = {name for job in (LABEL_JOB, FLAG_JOB) for name in MODEL_COLUMNS if name not in job.table.dropped}
+        named = {feature for forest in forests.values() for feature in forest.numeric_features}
+        features = [*(name for name in MODEL_COLUMNS if name in prepared), *sorted(named - prepared)]
         encoder = FeatureEncoder(features, self.kept_brands)
         return {name: PropensityModel(forest, encoder) for name, forest in forests.items()}

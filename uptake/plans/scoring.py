@@ -17,14 +17,18 @@ from uptake.operators.ordering import latest_rows, ranked, top_rows
 from uptake.operators.prepare import fill_with_zero
 from uptake.plans.inputs import FLAG_MODEL, LABEL_MODEL, Inputs, output_folder
 from uptake.plans.presets import LABEL_JOB
+from uptake.sources.exports import export_table
 from uptake.sources.schemas import KEY
 from uptake.sources.storage import cut_lineage, scratch_folder
 from uptake.sources.stored_tables import MergedTable, PartitionedTable
+from uptake.sources.tables import collect_bounded
 from uptake.sources.versions import VersionedFolder
 from uptake.trees.model import PropensityModel, all_margins, with_decision
 
 # A correction repeats a snapshot's time under a greater id, and wins over it.
 _SNAPSHOT_ORDER = ["snapshot_at", "feed_id"]
+_MAX_MONTHS = 12_000
+_LOADS_PER_REWRITE = 12
 
 
 def score_with_features(snapshots: DataFrame, models: Mapping[str, PropensityModel]) -> DataFrame:
@@ -46,11 +50,11 @@ def score_with_features(snapshots: DataFrame, models: Mapping[str, PropensityMod
 def scored_rows_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every snapshot with every saved model and write features and scores, replacing earlier output.
 
-    Returns the scores as read back.
+    All prepared features of both jobs are written, whichever the trees use. Returns the scores as read back.
     """
     inputs = Inputs(spark, data_dir)
-    folder = VersionedFolder(spark, output_folder(spark, output, "scored-rows"))
-    written = folder.write_table(score_with_features(inputs.feed, inputs.saved_models())).read_table()
+    scored = score_with_features(inputs.feed, inputs.saved_models())
+    written = export_table(scored, output_folder(spark, output, "scored-rows"))
     return written.select("feed_id", KEY, "model_name", "margin", "probability", "prediction")
 
 
@@ -64,8 +68,7 @@ def submission_extract(spark: SparkSession, data_dir: str, output: str | None =
     """Write the class probabilities of the held-out subscribers, replacing the earlier submission."""
     inputs = Inputs(spark, data_dir)
     scored = inputs.saved_model(LABEL_MODEL).transform(inputs.labeled.where(LABEL_JOB.sampling.is_test(KEY)))
-    folder = VersionedFolder(spark, output_folder(spark, output, "submission"))
-    return folder.write_table(submission(scored)).read_table()
+    return export_table(submission(scored), output_folder(spark, output, "submission"))
 
 
 def top_prospects_per_city(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -96,7 +99,7 @@ def subscriber_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _months(df: DataFrame, month: Column) -> list[date]:
-    return sorted(first_day for (first_day,) in df.select(month).distinct().collect())
+    return sorted(first_day for (first_day,) in collect_bounded(df.select(month).distinct(), _MAX_MONTHS, "months"))
 
 
 def _current_per_subscriber(rows: DataFrame) -> DataFrame:
@@ -104,27 +107,36 @@ def _current_per_subscriber(rows: DataFrame) -> DataFrame:
     return latest_rows(rows, [KEY], _SNAPSHOT_ORDER, earliest).select(rows.columns)
 
 
+def current_scores(spark: SparkSession, folder: str) -> MergedTable:
+    """The table that `merge_loads` keeps in `folder`."""
+    return MergedTable(spark, f"{folder}/current", _current_per_subscriber, _LOADS_PER_REWRITE)
+
+
 def merge_loads(snapshots: DataFrame, model: PropensityModel, folder: str) -> DataFrame:
     """Merge whole monthly loads into the table of current scores in `folder`, and return that table.
 
-    The snapshots are scored in one scan and then merged a month of ``loaded_at`` at a time, each merge being
-    committed on its own. Rows without a number go to ``quarantine``. Loads may come in any order, or twice.
+    The snapshots are read and scored once, and then merged a month of ``loaded_at`` at a time, each merge being
+    committed on its own. A merge usually writes only its load; the table is rewritten about once in a year's loads.
+    Rows without a number go to ``quarantine``. Loads may come in any order, or twice.
     """
     spark = snapshots.sparkSession
     has_number = F.col(KEY).isNotNull()
-    loads = snapshots.withColumn("load_month", month_start("loaded_at"))
-    months = _months(loads, F.col("load_month"))
-    scored = model.transform(loads.where(has_number)).select(
-        KEY, "feed_id", "snapshot_at", "probability", F.col("loaded_at").alias("first_loaded_at"), "load_month"
+    scored = snapshots.select(
+        KEY,
+        "feed_id",
+        "snapshot_at",
+        probability_of(model.margin(snapshots)).alias("probability"),
+        F.col("loaded_at").alias("first_loaded_at"),
+        F.when(~has_number, F.struct("*")).alias("set_aside"),
+        month_start("loaded_at").alias("load_month"),
     )
-    quarantine = PartitionedTable(spark, f"{folder}/quarantine", "load_month")
-    quarantine.replace(loads.where(~has_number), [str(month) for month in months])
-
-    table = MergedTable(spark, f"{folder}/current", _current_per_subscriber)
+    table, quarantine = current_scores(spark, folder), PartitionedTable(spark, f"{folder}/quarantine", "load_month")
     with scratch_folder(spark, "scored-loads") as scratch:
         by_month = VersionedFolder(spark, scratch).write_table(scored, ["load_month"]).read_table()
+        months = _months(by_month, F.col("load_month"))
+        quarantine.replace(by_month.where(~has_number).select("set_aside.*", "load_month"), list(map(str, months)))
         for month in months or [None]:
-            table.merge(by_month.where(F.col("load_month") == month).drop("load_month"))
+            table.merge(by_month.where(has_number & (F.col("load_month") == month)).drop("load_month", "set_aside"))
     return table.read()
 
 

@@ -11,9 +11,9 @@ from uptake.operators.prepare import model_table
 from uptake.operators.sampling import balance_by_stage, one_side_sample, split_leakage, split_rows, thin_rows
 from uptake.plans.inputs import LABEL_MODEL, Inputs, output_folder
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
+from uptake.sources.exports import export_table
 from uptake.sources.schemas import KEY
 from uptake.sources.storage import cut_lineage
-from uptake.sources.versions import VersionedFolder
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def training_set_export(spark: SparkSession, data_dir: str, output: str | None =
     subset = F.when(sampling.is_test(KEY), "test").when(sampling.is_kept(KEY, "label"), "train")
     prepared = model_table(inputs.table("vip_labeled"), LABEL_JOB.table, inputs.kept_brands)
     sets = prepared.withColumn("subset", subset).where(F.col("subset").isNotNull())
-    folder = VersionedFolder(spark, output_folder(spark, output, "training-sets"))
-    return folder.write_table(sets, ["subset"]).read_table().select(KEY, "subset", "label", BRAND)
+    written = export_table(sets, output_folder(spark, output, "training-sets"), ["subset"])
+    return written.select(KEY, "subset", "label", BRAND)
 
 
 def gradient_one_side_sample(spark: SparkSession, data_dir: str) -> DataFrame:

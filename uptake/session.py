@@ -1,4 +1,4 @@
-"""Creating a session, tuning it for wide tables, and making the package importable on its executors."""
+"""Creating a session that is tuned for wide tables, and making the package importable on its executors."""
 
 from __future__ import annotations
 
@@ -22,29 +22,21 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Fused code for some dozens of columns outgrows the 8000 bytes up to which the JVM compiles a method, and is then
+    # interpreted at half the speed. With this limit Spark splits such stages into small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Fused code for some dozens of columns outgrows the 8000 bytes up to which the JVM compiles a method, and is then
-# interpreted at half the speed. With this limit Spark splits such stages into small methods instead.
-_WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _applications_with_package: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for this library; `settings` win over its defaults."""
-    chosen = {**_SESSION_SETTINGS, **_WIDE_TABLE_SETTINGS, **(settings or {})}
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("uptake").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Apply the settings that speed up scans of many columns, except those that the session's owner has set."""
-    for name, value in _WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need no install."""
     context = spark.sparkContext

@@ -83,19 +83,38 @@ class MergedTable:
 
 
 class AppendedTable:
-    """A table that grows by numbered batches, each of which is stored once however often it is offered."""
+    """A table that grows by numbered batches, each of which is stored once however often it is offered.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    Whenever `parts_per_merge` parts hold equally many batches they are merged into one, like the digits of a counter.
+    So both the number of parts and the times that a row is rewritten grow only with the logarithm of the batches. Each
+    version notes the parts before it that are still in use, so a reader opens one marker.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parts_per_merge: int = 16):
         self._folder = VersionedFolder(spark, path)
+        self._parts_per_merge = parts_per_merge
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        if self._folder.is_empty() or self._folder.current().notes["batch_id"] < batch_id:
-            self._folder.write_table(batch, batch_id=batch_id)
-        else:
+        last = next(self._folder.history(), None)
+        if last and last.notes["batch_id"] >= batch_id:
             # A replayed batch must still be computed, or the stream would not commit its state.
             batch.write.format("noop").mode("append").save()
+            return
+
+        before = self._parts(last) if last else {}
+        kept, size = dict(before), 1
+        while len(equal := [number for number, own in kept.items() if own == size]) == self._parts_per_merge - 1:
+            batch = batch.unionByName(self._folder.read_tables(equal, batch.schema))
+            kept, size = {number: own for number, own in kept.items() if own > size}, size * self._parts_per_merge
+        version = self._folder.write_table(batch, batch_id=batch_id, batches=size, earlier_parts=list(kept.items()))
+        # The parts just merged stay until the next batch, for readers that are still on them.
+        self._folder.release_all_but([*before, version.number])
 
     def read(self) -> DataFrame:
-        paths = [version.location.path for version in self._folder.history()]
-        return self._spark.read.schema(self._folder.read_table().schema).parquet(*paths)
+        last = self._folder.current()
+        return self._folder.read_tables(self._parts(last), last.read_table().schema)
+
+    @staticmethod
+    def _parts(version: Version) -> dict[int, int]:
+        """The versions that make up the table as of this one, with the number of batches in each."""
+        return dict([*version.notes["earlier_parts"], (version.number, version.notes["batches"])])

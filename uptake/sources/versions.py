@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -91,5 +91,13 @@ class VersionedFolder:
 
     def release_before(self, number: int) -> None:
         """Free the space of older versions that this very object wrote; all others are left alone."""
-        for old in [old for old in self._written if old < number]:
+        self.release_all_but(newer for newer in self._written if newer >= number)
+
+    def release_all_but(self, numbers: Iterable[int]) -> None:
+        """Like `release_before`, for all versions of this object's that are not listed."""
+        for old in self._written.keys() - set(numbers):
             self._written.pop(old).remove()
+
+    def read_tables(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of several committed versions together, without opening their markers."""
+        return self._root.spark.read.schema(schema).parquet(*(self._location(number).path for number in numbers))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -50,6 +51,18 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def side_by_side(*calls: Callable) -> list:
+    """The results of calls that run at once. A training on a small table keeps only one core busy."""
+    with ThreadPoolExecutor(len(calls)) as pool:
+        return list(pool.map(lambda call: call(), calls))
+
+
+def run_jobs(spark: SparkSession, jobs: Mapping[Callable, tuple]) -> dict[Callable, Future]:
+    """Run jobs at once with their further arguments, until all have ended. One's failure spoils only its result."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {job: pool.submit(job, spark, *arguments) for job, arguments in jobs.items()}
+
+
 def with_tables(data_dir: str, folder: Path, **tables: pa.Table) -> str:
     """A new data folder like `data_dir`, but for the given tables."""
     folder.mkdir(parents=True, exist_ok=True)

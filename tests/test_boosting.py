@@ -1,6 +1,7 @@
 """The trainer, on small made-up tables where the right trees can be found by trying every split."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,17 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from tests.support import chance_of, configured, frame, margins_of, mean_log_loss, pair_auc, sql_frame, walk
+from tests.support import (
+    chance_of,
+    configured,
+    frame,
+    margins_of,
+    mean_log_loss,
+    pair_auc,
+    side_by_side,
+    sql_frame,
+    walk,
+)
 from uptake.operators.encoding import FeatureEncoder
 from uptake.plans.inputs import Inputs
 from uptake.plans.shared_sql import LABELED
@@ -108,11 +119,11 @@ def test_overlapping_trees_have_exact_leaf_values_and_covers(rows, table):
 def test_overlap_and_sampling_cost_little_held_out_quality(rows, table):
     base = replace(SMALL, rounds=12)
     variants = [replace(base, trees_in_flight=1), base, replace(base, one_side=True), replace(base, row_share=0.5)]
-    trainings = TRAINER.train_together(table, [Fit(settings, rows=F.col("id") < 1000) for settings in variants])
-    one_at_a_time, *others = (mean_log_loss(margins_by_id(t.model, table)[1000:], rows.label[1000:]) for t in trainings)
+    models = side_by_side(*(partial(TRAINER.train, table.where("id < 1000"), settings) for settings in variants))
+    one_at_a_time, *others = (mean_log_loss(margins_by_id(model, table)[1000:], rows.label[1000:]) for model in models)
     assert one_at_a_time < 0.52
     assert max(others) < 1.05 * one_at_a_time
-    assert len({training.model.forest for training in trainings}) == len(variants)
+    assert len({model.forest for model in models}) == len(variants)
 
 
 def test_trees_do_not_depend_on_layout_rewrites_or_company(spark, table, monkeypatch):
@@ -208,7 +219,8 @@ def test_one_side_sampling_starts_at_a_fixed_round_and_is_counted(rows, table):
 def test_values_outside_a_model_s_rows_do_not_change_its_trees(table):
     fits = [Fit(replace(SMALL, rounds=2, max_bins=4), rows=F.col("id") < limit) for limit in (700, 1500)]
     changed = table.withColumn("amount", F.col("amount") * F.when(F.col("id") < 700, 1).otherwise(7.3))
-    (own, shared), (own_after, shared_after) = (TRAINER.train_together(rows, fits) for rows in (table, changed))
+    trainings = side_by_side(*(partial(TRAINER.train_together, rows, fits) for rows in (table, changed)))
+    (own, shared), (own_after, shared_after) = trainings
     assert own.model == own_after.model
     assert shared.model != shared_after.model
 
@@ -263,7 +275,8 @@ def test_one_class_or_no_rows_still_give_a_model_and_say_what_was_not_honoured(t
 
 def test_rows_of_other_classes_take_no_part(table):
     other_classes = table.withColumn("label", F.when(F.col("noise") > 9, 2))
-    assert TRAINER.train(table.union(other_classes), SMALL).forest == TRAINER.train(table, SMALL).forest
+    mixed, plain = side_by_side(*(partial(TRAINER.train, rows, SMALL) for rows in (table.union(other_classes), table)))
+    assert mixed.forest == plain.forest
 
 
 def test_impossible_settings_are_refused():

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_binomial, chance_of, frame, pair_auc, sql_frame
+from tests.support import assert_binomial, chance_of, frame, pair_auc, run_jobs, sql_frame
 from uptake.operators.sampling import fold_of
 from uptake.plans import experiments, features
 from uptake.plans.inputs import Inputs
@@ -32,8 +32,37 @@ def classed(labeled):
     return labeled[labeled.label.isin([0, 1])]
 
 
-def test_cross_validation_scores_everybody_once(spark, data_dir, classed):
-    result = frame(experiments.cross_validated_scores(spark, data_dir))
+@pytest.fixture(scope="module")
+def rarer_class(classed):
+    """The training rows of each tier's rarer class, fewest first."""
+    return classed[~classed.is_test].groupby(["city_level", "label"]).size().groupby("city_level").min().sort_values()
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("experiments")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, few_partitions, data_dir, large_dir, folder, rarer_class):
+    runs = run_jobs(
+        spark,
+        {
+            experiments.cross_validated_scores: (data_dir,),
+            experiments.boosting_parameter_search: (data_dir, f"{folder}/search"),
+            experiments.downsample_rate_search: (data_dir,),
+            experiments.feature_elimination: (data_dir,),
+            experiments.segment_models: (data_dir, int(rarer_class.iloc[1])),
+            experiments.one_side_boosting_comparison: (large_dir,),
+            experiments.learning_curve: (data_dir,),
+            experiments.spark_ml_baseline: (data_dir, f"{folder}/stock", 10),
+        },
+    )
+    return lambda job: frame(runs[job].result())
+
+
+def test_cross_validation_scores_everybody_once(result_of, classed):
+    result = result_of(experiments.cross_validated_scores)
     assert sorted(zip(result.mbl_no, result.label)) == sorted(zip(classed.mbl_no, classed.label))
     assert set(result.fold) == set(range(5))
     for _, fold in result.groupby("fold"):
@@ -55,10 +84,10 @@ def test_a_fold_s_own_labels_do_not_reach_its_scores(spark, tiny_dir):
     assert set(both.fold[both.margin_x != both.margin_y]) == {0, 1, 3, 4}
 
 
-def test_parameter_search_marks_and_saves_the_best(spark, data_dir, classed, tmp_path):
-    result = frame(experiments.boosting_parameter_search(spark, data_dir, str(tmp_path)))
+def test_parameter_search_marks_and_saves_the_best(spark, data_dir, result_of, classed, folder):
+    result = result_of(experiments.boosting_parameter_search)
     by_setting = result.groupby(["max_depth", "rate_percent"])
-    assert len(by_setting) == 6 == VersionedFolder(spark, f"{tmp_path}/reports/settings").read_table().count()
+    assert len(by_setting) == 6 == VersionedFolder(spark, f"{folder}/search/reports/settings").read_table().count()
     for _, rows in by_setting:
         assert sorted(rows.mbl_no) == sorted(classed.mbl_no[classed.is_test])
         np.testing.assert_allclose(rows.setting_auc, pair_auc(rows.probability, rows.label))
@@ -66,15 +95,15 @@ def test_parameter_search_marks_and_saves_the_best(spark, data_dir, classed, tmp
 
     depth, rate = by_setting.setting_auc.first().idxmax()
     best = result[result.is_best]
-    saved = VersionedFolder(spark, f"{tmp_path}/model").current()
+    saved = VersionedFolder(spark, f"{folder}/search/model").current()
     assert set(zip(best.max_depth, best.rate_percent)) == {(depth, rate)}
     assert (saved.notes["settings"]["max_depth"], saved.notes["settings"]["learning_rate"]) == (depth, rate / 100)
     rescored = PropensityModel.load_version(saved).transform(Inputs(spark, data_dir).labeled)
     assert set(zip(best.mbl_no, best.probability)) <= set(rescored.select("mbl_no", "probability").collect())
 
 
-def test_keeping_less_of_the_majority_predicts_the_minority_more(spark, data_dir):
-    result = frame(experiments.downsample_rate_search(spark, data_dir)).set_index("keep_percent").sort_index()
+def test_keeping_less_of_the_majority_predicts_the_minority_more(result_of, data_dir):
+    result = result_of(experiments.downsample_rate_search).set_index("keep_percent").sort_index()
     statement = f"""SELECT newflag, {bucket("888888")} >= 800000 AS is_test, {bucket("keep-888888")} AS draw
         FROM {FLAGGED}"""
     rows = sql_frame(data_dir, statement)
@@ -91,8 +120,8 @@ def test_keeping_less_of_the_majority_predicts_the_minority_more(spark, data_dir
     assert result.auc.min() > 0.7
 
 
-def test_elimination_keeps_the_better_half_and_most_of_the_quality(spark, data_dir):
-    result = frame(experiments.feature_elimination(spark, data_dir)).sort_values("gain_rank")
+def test_elimination_keeps_the_better_half_and_most_of_the_quality(result_of):
+    result = result_of(experiments.feature_elimination).sort_values("gain_rank")
     survivors = [*LABEL_FEATURES, "brand"]
     for size, (_, step) in zip([178, 89, 45, 23, 12], result.groupby("step_no"), strict=True):
         assert set(step.feature) == set(survivors[:size])
@@ -113,10 +142,9 @@ def test_every_elimination_step_has_the_model_that_its_features_give(spark, tiny
     assert retrained[0] == retrained[1] != retrained[-1]
 
 
-def test_only_tiers_with_enough_labels_get_their_own_model(spark, data_dir, labeled, classed):
-    rarer_class = classed[~classed.is_test].groupby(["city_level", "label"]).size().groupby("city_level").min()
-    needed = int(rarer_class.sort_values().iloc[1])
-    result = frame(experiments.segment_models(spark, data_dir, min_rows_per_class=needed))
+def test_only_tiers_with_enough_labels_get_their_own_model(result_of, labeled, rarer_class):
+    needed = rarer_class.iloc[1]
+    result = result_of(experiments.segment_models)
     assert sorted(result.mbl_no) == sorted(labeled.mbl_no[labeled.is_test])
     assert (result.own_model == result.city_level.isin(rarer_class.index[rarer_class >= needed])).all()
     assert pair_auc(result.probability, result.label) > 0.85
@@ -133,8 +161,8 @@ def test_a_segment_s_model_sees_its_rows_alone_and_scores_them(spark, tiny_dir):
         assert segmented.transform(rows).select("margin").collect() == model.transform(rows).select("margin").collect()
 
 
-def test_one_side_sampling_comes_close_to_all_rows(spark, large_dir):
-    result = frame(experiments.one_side_boosting_comparison(spark, large_dir)).set_index("method")
+def test_one_side_sampling_comes_close_to_all_rows(result_of):
+    result = result_of(experiments.one_side_boosting_comparison).set_index("method")
     assert dict(result.row_share) == {"all_rows": 1.0, "one_side": pytest.approx(0.3, abs=0.02)}
     assert dict(result.n_sampled_rounds) == {"all_rows": 0, "one_side": 25}
     assert result.test_auc.min() > 0.8
@@ -142,8 +170,8 @@ def test_one_side_sampling_comes_close_to_all_rows(spark, large_dir):
     assert (result.training_seconds > 0).all()
 
 
-def test_more_training_rows_give_a_better_model(spark, data_dir, classed):
-    result = frame(experiments.learning_curve(spark, data_dir)).set_index("train_percent").sort_index()
+def test_more_training_rows_give_a_better_model(result_of, classed):
+    result = result_of(experiments.learning_curve).set_index("train_percent").sort_index()
     for percent, row in result.iterrows():
         assert_binomial(row.n_train, (~classed.is_test).sum(), percent / 100)
     assert set(result.n_test) == {classed.is_test.sum()}
@@ -151,13 +179,13 @@ def test_more_training_rows_give_a_better_model(spark, data_dir, classed):
     assert result.test_log_loss[100] < result.test_log_loss[3]
 
 
-def test_the_stock_pipeline_learns_reloads_and_is_no_better_than_our_trainer(spark, data_dir, labeled, tmp_path):
-    result = frame(experiments.spark_ml_baseline(spark, data_dir, str(tmp_path), rounds=10)).sort_values("mbl_no")
+def test_the_stock_pipeline_learns_reloads_and_is_no_better_than_ours(spark, data_dir, result_of, labeled, folder):
+    result = result_of(experiments.spark_ml_baseline).sort_values("mbl_no")
     assert list(result.mbl_no) == sorted(labeled.mbl_no[labeled.is_test])
-    assert "l2" in dict(VersionedFolder(spark, f"{tmp_path}/reports/settings_not_honoured").read_table().collect())
+    assert "l2" in dict(VersionedFolder(spark, f"{folder}/stock/reports/settings_not_honoured").read_table().collect())
 
     is_test = LABEL_JOB.sampling.is_test("mbl_no")
-    reloaded = spark_ml.load_pipeline(spark, f"{tmp_path}/model")
+    reloaded = spark_ml.load_pipeline(spark, f"{folder}/stock/model")
     rescored = spark_ml.with_scores(reloaded, features.label_model_table(spark, data_dir).where(is_test))
     assert sorted(rescored.select("mbl_no", "probability").collect()) == list(zip(result.mbl_no, result.probability))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc, saved_trees, sql_frame, walk
+from tests.support import chance_of, frame, margins_of, mean_log_loss, pair_auc, run_jobs, saved_trees, sql_frame, walk
 from uptake.plans import model_upkeep
 from uptake.plans.inputs import LABEL_MODEL, Inputs
 from uptake.plans.shared_sql import FEED_RECORDS, LABELED, bucket
@@ -42,8 +42,24 @@ def weak(strong):
     return replace(strong, forest=Forest(strong.forest.trees[:1]))
 
 
-def test_reloaded_model_scores_the_feed_exactly_alike(spark, data_dir):
-    result = frame(model_upkeep.model_save_reload_scoring(spark, data_dir).orderBy("feed_id"))
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("upkeep")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, few_partitions, data_dir, folder):
+    jobs = {
+        model_upkeep.model_save_reload_scoring: (data_dir,),
+        model_upkeep.resume_boosting: (data_dir, f"{folder}/continued"),
+        model_upkeep.retrain_and_promote: (data_dir, f"{folder}/promotion"),
+        model_upkeep.trained_tree_export: (data_dir,),
+    }
+    return run_jobs(spark, jobs)
+
+
+def test_reloaded_model_scores_the_feed_exactly_alike(runs, data_dir):
+    result = frame(runs[model_upkeep.model_save_reload_scoring].result().orderBy("feed_id"))
     records = sql_frame(data_dir, f"SELECT * FROM {FEED_RECORDS} ORDER BY feed_id")
     assert result[["feed_id", "mbl_no"]].equals(records[["feed_id", "mbl_no"]])
     assert result.probability_trained.equals(result.probability_loaded)
@@ -70,8 +86,8 @@ def test_a_stop_while_saving_leaves_the_old_model(spark, strong, weak, tmp_path,
     assert PropensityModel.load(spark, str(tmp_path)).forest == strong.forest
 
 
-def test_added_rounds_improve_the_saved_model_and_are_saved_with_it(spark, data_dir, classed, tmp_path):
-    result = frame(model_upkeep.resume_boosting(spark, data_dir, str(tmp_path)).orderBy("mbl_no"))
+def test_added_rounds_improve_the_saved_model_also_after_a_stop(spark, data_dir, runs, classed, folder, tmp_path):
+    result = frame(runs[model_upkeep.resume_boosting].result().orderBy("mbl_no"))
     start = margins_of(saved_trees(data_dir), classed)
     total = result.start_margin + result.added_margin
     assert list(result.start_margin) == list(start)
@@ -79,11 +95,11 @@ def test_added_rounds_improve_the_saved_model_and_are_saved_with_it(spark, data_
     assert mean_log_loss(total, result.label) < 0.9 * mean_log_loss(start, result.label)
     assert pair_auc(total, result.label) > pair_auc(start, result.label)
 
-    trees = PropensityModel.load(spark, str(tmp_path)).forest.trees
+    trees = PropensityModel.load(spark, f"{folder}/continued").forest.trees
     assert trees[:100] == Inputs(spark, data_dir).saved_model(LABEL_MODEL).forest.trees
     assert [tree.round_no for tree in trees] == list(range(1, 121))
 
-    halfway = list(VersionedFolder(spark, str(tmp_path)).history())[-1]
+    halfway = list(VersionedFolder(spark, f"{folder}/continued").history())[-1]
     PropensityModel.load_version(halfway).save(spark, f"{tmp_path}/stopped")
     model_upkeep.resume_boosting(spark, data_dir, f"{tmp_path}/stopped")
     assert PropensityModel.load(spark, f"{tmp_path}/stopped").forest.trees == trees
@@ -110,13 +126,13 @@ def test_stopped_boosting_resumes_from_its_last_saved_round(spark, inputs, weak,
         run(Forest(finished.trees[1:]))
 
 
-def test_promotion_follows_the_held_out_aucs(spark, data_dir, classed, tmp_path):
-    result = frame(model_upkeep.retrain_and_promote(spark, data_dir, str(tmp_path)).orderBy("mbl_no"))
+def test_promotion_follows_the_held_out_aucs(spark, data_dir, runs, classed, folder):
+    result = frame(runs[model_upkeep.retrain_and_promote].result().orderBy("mbl_no"))
     held_out = classed[classed.is_test]
     np.testing.assert_allclose(result.old_probability, chance_of(margins_of(saved_trees(data_dir), held_out)))
     old, new = (pair_auc(result[name], held_out.label) for name in ("old_probability", "new_probability"))
     assert new > 0.85 and set(result.promoted) == {new > old}
-    decision = VersionedFolder(spark, f"{tmp_path}/decisions").read_table().first()
+    decision = VersionedFolder(spark, f"{folder}/promotion/decisions").read_table().first()
     assert tuple(decision) == (pytest.approx(old), pytest.approx(new), new > old)
 
 
@@ -133,8 +149,8 @@ def test_only_a_strictly_better_model_enters_service(spark, inputs, strong, weak
     assert PropensityModel.load(spark, service).forest == strong.forest
 
 
-def test_exported_nodes_can_be_walked_without_the_library(spark, data_dir, classed):
-    nodes = frame(model_upkeep.trained_tree_export(spark, data_dir).orderBy("round_no", "node_no"))
+def test_exported_nodes_can_be_walked_without_the_library(runs, classed):
+    nodes = frame(runs[model_upkeep.trained_tree_export].result().orderBy("round_no", "node_no"))
     trees = [tree.to_dict("records") for _, tree in nodes.groupby("round_no")]
     assert set(nodes.round_no) == set(range(1, 21))
     assert ((nodes.feature == "") == nodes.leaf_value.notna()).all()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_binomial, assert_same_rows, frame, pair_auc, sql_table
+from tests.support import assert_binomial, assert_same_rows, frame, pair_auc, run_jobs, sql_table
 from uptake.plans import propensity_jobs
 from uptake.plans.inputs import Inputs
 from uptake.plans.presets import FLAG_JOB, LABEL_JOB
@@ -28,8 +28,22 @@ def checked_test_rows(rows):
     return rows[is_test]
 
 
-def test_label_job_learns_saves_and_reports(spark, data_dir, tmp_path):
-    result = propensity_jobs.label_propensity_job(spark, data_dir, str(tmp_path))
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("jobs")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, few_partitions, data_dir, large_dir, outputs):
+    jobs = {
+        propensity_jobs.label_propensity_job: (data_dir, f"{outputs}/label"),
+        propensity_jobs.flag_propensity_job: (large_dir, f"{outputs}/flag"),
+    }
+    return run_jobs(spark, jobs)
+
+
+def test_label_job_learns_saves_and_reports(spark, data_dir, runs, outputs):
+    result, folder = runs[propensity_jobs.label_propensity_job].result(), outputs / "label"
     assert_same_rows(result.select("mbl_no", "label"), sql_table(data_dir, f"SELECT mbl_no, label FROM {LABELED}"))
     rows = frame(result)
     test = checked_test_rows(rows)
@@ -40,23 +54,23 @@ def test_label_job_learns_saves_and_reports(spark, data_dir, tmp_path):
     assert_binomial((kept.label == 0).sum(), (others.label == 0).sum(), 0.3)
     assert_binomial((kept.subset == "fit").sum(), len(kept), 0.3)
 
-    model = PropensityModel.load(spark, f"{tmp_path}/model")
+    model = PropensityModel.load(spark, f"{folder}/model")
     rescored = dict(model.transform(Inputs(spark, data_dir).labeled).select("mbl_no", "probability").collect())
     assert list(test.probability) == [rescored[number] for number in test.mbl_no]
     assert model.forest.trees[0].nodes[0].cover == (kept.subset == "fit").sum()
 
-    assert dict(report(spark, tmp_path, "training_rows").to_numpy()) == dict(kept.label.value_counts())
-    assert set(report(spark, tmp_path, "settings_not_honoured").setting) == {"growth", "trees_in_flight"}
-    assert len(report(spark, tmp_path, "validation_curve")) == len(model.forest.trees) + 20
+    assert dict(report(spark, folder, "training_rows").to_numpy()) == dict(kept.label.value_counts())
+    assert set(report(spark, folder, "settings_not_honoured").setting) == {"growth", "trees_in_flight"}
+    assert len(report(spark, folder, "validation_curve")) == len(model.forest.trees) + 20
     splits = sum(len(tree.nodes) // 2 for tree in model.forest.trees)
-    assert report(spark, tmp_path, "feature_importance").split_count.sum() == splits
-    confusion = report(spark, tmp_path, "confusion")
+    assert report(spark, folder, "feature_importance").split_count.sum() == splits
+    confusion = report(spark, folder, "confusion")
     assert confusion.label.isna().any()
     assert (confusion.pred_0.sum(), confusion.pred_1.sum()) == ((test.prediction == 0).sum(), test.prediction.sum())
 
 
-def test_flag_job_learns_and_reports(spark, large_dir, tmp_path):
-    result = propensity_jobs.flag_propensity_job(spark, large_dir, str(tmp_path))
+def test_flag_job_learns_and_reports(spark, large_dir, runs, outputs):
+    result, folder = runs[propensity_jobs.flag_propensity_job].result(), outputs / "flag"
     source = f"SELECT mbl_no, newflag, coalesce(is_fins_face_rec, 0) AS is_fins_face_rec FROM {FLAGGED}"
     assert_same_rows(result.select("mbl_no", "newflag", "is_fins_face_rec"), sql_table(large_dir, source))
     rows = frame(result)
@@ -70,13 +84,13 @@ def test_flag_job_learns_and_reports(spark, large_dir, tmp_path):
     assert set(train.newflag) == {0, 1} and (train.newflag == 0).sum() == (others.newflag == 0).sum()
     assert_binomial((train.newflag == 1).sum(), (others.newflag == 1).sum(), 0.02)
 
-    assert set(report(spark, tmp_path, "feature_importance").feature) == {*FLAG_FEATURES, "brand"}
+    assert set(report(spark, folder, "feature_importance").feature) == {*FLAG_FEATURES, "brand"}
     cells = test.groupby(["is_fins_face_rec", "prediction"]).size()
     tp = cells[1, 1]
     fp = cells[0, 1]
     tn = cells[0, 0]
     fn = cells[1, 0]
-    assert list(report(spark, tmp_path, "precision_recall").iloc[0]) == [tp, fp, tn, fn, tp / (tp + fp), tp / (tp + fn)]
+    assert list(report(spark, folder, "precision_recall").iloc[0]) == [tp, fp, tn, fn, tp / (tp + fp), tp / (tp + fn)]
 
 
 def test_labels_of_test_rows_never_influence_the_model(spark, awkward_dir, tmp_path):

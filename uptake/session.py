@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -28,6 +29,7 @@ _SESSION_SETTINGS = {
 }
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,19 +41,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need no install."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    package = Path(__file__).parent
-    # A package that was imported from an archive has been sent already, by --py-files.
-    if package.is_dir():
-        # Spark fetches the archive again for each new executor or session, so it must last as long as the application.
-        is_local = is_single_machine(spark)
-        folder = f"file:{SparkFiles.getRootDirectory()}/outgoing" if is_local else new_work_folder(spark, "package")
-        target = Location(spark, folder) / "uptake-executors.zip"
-        target.write(_zipped(package))
-        context.addPyFile(target.path)
-    _applications_with_package.add(context.applicationId)
+    application, package = spark.sparkContext.applicationId, Path(__file__).parent
+    with _shipping:
+        # A package that was imported from an archive has been sent already, by --py-files.
+        if application not in _applications_with_package and package.is_dir():
+            _send(spark, package)
+            _applications_with_package.add(application)
+
+
+def _send(spark: SparkSession, package: Path) -> None:
+    # Spark fetches the archive again for each new executor or session, so it must last as long as the application.
+    is_local = is_single_machine(spark)
+    folder = f"file:{SparkFiles.getRootDirectory()}/outgoing" if is_local else new_work_folder(spark, "package")
+    target = Location(spark, folder) / "uptake-executors.zip"
+    target.write(_zipped(package))
+    spark.sparkContext.addPyFile(target.path)
 
 
 def _zipped(package: Path) -> bytes:

@@ -18,8 +18,8 @@ from uptake.sources.tables import small_table
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for their own columns, and some that are awkward in other ways.
-CLASHING = """doc row _salt _slice rank count size words lines spans removed host Kept score tag draw edits entities entity
-    component copies copy target weight source_key given n_removed_lines held_out ids a.b""".split()
+CLASHING = """doc row _salt _slice rank count size words lines spans removed host Kept score tag draw edits entities
+    entity component copies copy target weight source_key given n_removed_lines held_out ids a.b""".split()
 
 
 class Doc(NamedTuple):

@@ -59,7 +59,7 @@ def test_odd_rows_labels_and_columns_within_the_sample_s_bounds(spark, monkeypat
     expected = [(doc.doc_id, max(-(-len(words(doc.text)) // PASSAGE_WORDS), 1)) for doc in ODD_DOCS]
     assert in_any_order((row.doc_id, row.n_passages) for row in result) == in_any_order(expected)
     assert all(0 <= row.score <= 1 for row in result)
-    assert len({row.score for row in result if row.doc_id in (900, 901, 902)}) == 1
+    assert {row.score for row in result if row.doc_id in (900, 901, 902)} == {0}
 
 
 def test_the_job_is_right_on_held_out_documents_and_never_sees_their_labels(spark, data_dir, tmp_path):
@@ -78,5 +78,5 @@ def test_the_job_is_right_on_held_out_documents_and_never_sees_their_labels(spar
 
 def test_no_labels_give_even_odds_and_no_rows_give_no_rows(spark):
     network = fit_quality(table(spark, []), small_table(spark, [], LABELS))
-    assert {row.score for row in score_quality(table(spark, ODD_DOCS[:2]), network).collect()} == {0.5}
+    assert {row.score for row in score_quality(table(spark, ODD_DOCS[3:6]), network).collect()} == {0.5}
     assert score_quality(table(spark, []), network).collect() == []

@@ -14,7 +14,7 @@ from uptake.llm.backoff_lm import Smoothing, score_texts
 from uptake.llm.word_blocks import Blocking
 
 END = " "
-DOCS = [Doc(no, " ".join(random.Random(no).choices(["a", "A", "b", "c", "É", "é", f"w{no}"], k=no))) for no in range(60)]
+DOCS = [Doc(no, " ".join(random.Random(no).choices([*"aAbcÉé", f"w{no}"], k=no))) for no in range(60)]
 
 
 class CountedModel:

@@ -64,7 +64,8 @@ def test_the_job_gives_the_checksums_of_ids_and_texts(spark, data_dir, encoding)
         ids = np.array(encoding.encode_ordinary(doc.text), "<u4")
         return doc.doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc.text.encode()).hexdigest()
 
-    assert in_any_order(jobs.token_checksums(spark, data_dir).collect()) == in_any_order(map(expected, stored_docs(data_dir)))
+    result = jobs.token_checksums(spark, data_dir).collect()
+    assert in_any_order(result) == in_any_order(map(expected, stored_docs(data_dir)))
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(vocabulary):

@@ -7,7 +7,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, Doc, in_any_order, prose, runs_python, stored_docs, table, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_DOCS,
+    Doc,
+    in_any_order,
+    prose,
+    runs_python,
+    stored_docs,
+    table,
+    with_clashing_columns,
+    words,
+)
 from uptake.llm import jobs, joins
 from uptake.llm.host_rules import judge_documents, keep_good_documents, text_signals
 
@@ -51,7 +61,8 @@ def test_each_rule_catches_its_junk_and_a_value_at_the_limit_passes(spark):
         prose(6, 100, 100) + "\nmenu" * 5: ["duplicate_lines"],
         " ".join(word * 9 for word in words(prose(7, 60))): ["word_length"],
     }
-    result = judge_documents(table(spark, [Doc(*numbered) for numbered in enumerate(texts)])).orderBy("doc_id").collect()
+    docs = table(spark, [Doc(*numbered) for numbered in enumerate(texts)])
+    result = judge_documents(docs).orderBy("doc_id").collect()
     assert [(row.failed_rules, row.kept) for row in result] == [(broken, not broken) for broken in texts.values()]
 
 
@@ -60,7 +71,8 @@ def test_a_bad_host_loses_its_clean_documents_but_a_small_one_gets_the_benefit_o
     spark, monkeypatch, broadcast_rows
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
-    hosts = {f"site{no}.example": (20 - no % 3, no % 3) for no in range(20)} | {"spam.example": (2, 18), "new.example": (0, 1)}
+    hosts = {f"site{no}.example": (20 - no % 3, no % 3) for no in range(20)}
+    hosts |= {"spam.example": (2, 18), "new.example": (0, 1)}
     docs = [doc for host, sizes in hosts.items() for doc in of_host(f"https://me@WWW.{host}:80/a?b", *sizes)]
     rows = judge_documents(table(spark, docs + of_host(None, 1, 30))).collect()
     assert Counter(row.host for row in rows if row.kept) == {h: n for h, (n, _) in hosts.items() if n > 2} | {None: 1}
@@ -79,7 +91,8 @@ def test_the_job_keeps_good_documents_and_drops_junk(spark, data_dir):
     result = jobs.quality_verdicts(spark, data_dir).collect()
     assert in_any_order(row[:7] for row in result) == in_any_order(map(counted, stored_docs(data_dir)))
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
-    kept = {label: [row.kept for row in result if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)}
+    passed = [row for row in result if not row.base_failed]
+    kept = {label: [row.kept for row in passed if labels.get(row.doc_id) == label] for label in (0, 1)}
     assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.3
 
 

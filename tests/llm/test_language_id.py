@@ -71,7 +71,8 @@ def test_the_job_is_right_on_held_out_documents(spark, data_dir):
     truth = {doc.doc_id: doc.lang for doc in stored_docs(data_dir)}
     result = jobs.document_languages(spark, data_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(truth)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in result)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in result)
+    assert all(0 <= row.score <= 1 for row in result)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.97
 
 

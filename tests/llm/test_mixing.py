@@ -62,7 +62,7 @@ def test_the_mixed_rows_follow_the_plan_in_any_layout_and_without_a_broadcast(sp
 
 def test_a_sample_has_its_fixed_size_and_its_unequal_probabilities(spark):
     docs = spark.range(9000).selectExpr("id as doc_id", "'a b' as text", "if(id < 6000, 'a', 'unnamed') as source")
-    docs = docs.withColumn("liked", F.array(F.lit(0.0), F.lit(float("nan")), F.lit(7.0))[(F.col("doc_id") % 3).cast("int")])
+    docs = docs.withColumn("liked", F.lit([0.0, float("nan"), 7.0])[(F.col("doc_id") % 3).cast("int")])
     result = frame(plan_mix(docs, Recipe(weights_by_name({"a": 1}), volume=1.0, preference="liked")))
     assert dict(result.groupby("source").copies.sum()) == {"a": 9000, "unnamed": 0}
     drawn = (result[result.source == "a"].groupby("inclusion").copies.mean() - 1).to_dict()

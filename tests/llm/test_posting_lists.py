@@ -55,7 +55,8 @@ def test_the_graph_finds_the_lists_within_the_ratio():
     for point in points[:50]:
         distances = np.linalg.norm(graph.centroids - point, axis=1)
         assert list(graph.lists_for(point, 1.3, 1)) == list(np.flatnonzero(distances <= 1.3 * distances.min()))
-    assert [len(graph.lists_for(points[0], *limits)) for limits in [(1, 7), (math.inf, 1), (1, 10**6)]] == [7, 3000, 3000]
+    found = [graph.lists_for(points[0], *limits) for limits in [(1, 7), (math.inf, 1), (1, 10**6)]]
+    assert list(map(len, found)) == [7, 3000, 3000]
 
 
 def test_recall_with_unequal_lengths_a_third_of_copies_and_small_tiles(spark):
@@ -64,13 +65,15 @@ def test_recall_with_unequal_lengths_a_third_of_copies_and_small_tiles(spark):
     embeddings = small_table(spark, enumerate(vectors.tolist()), COLUMNS)
     index = build_index(embeddings, IndexSettings(sample_values=12_000, tile_rows=40, calibration_queries=100))
     assert index.entries.count() == len(vectors)
-    assert recall_of(index.search(embeddings.where("vec_id % 10 = 0"), 10).collect(), vectors, range(0, 3000, 10), 10) >= 0.9
+    rows = index.search(embeddings.where("vec_id % 10 = 0"), 10).collect()
+    assert recall_of(rows, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 1, 1]]
-    rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (1, [-1, 0]), (1, [9, 9]), (None, [5, 5]), *enumerate(odd, 4)]
-    embeddings = small_table(spark, rows, COLUMNS).withColumns(dict.fromkeys(["vector", "lists", "score"], F.lit("extra")))
+    rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (1, [-1, 0]), (1, [9, 9]), (None, [5, 5])]
+    clashing = dict.fromkeys(["vector", "lists", "score"], F.lit("extra"))
+    embeddings = small_table(spark, [*rows, *enumerate(odd, 4)], COLUMNS).withColumns(clashing)
     result = build_index(embeddings).search(embeddings.where("vec_id = 0 or vec_id > 3"), 20)
     assert sorted(map(tuple, result.collect())) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]

@@ -90,7 +90,7 @@ class GatedAttention:
     def untrained(cls, features: np.ndarray, training: Training) -> GatedAttention:
         """A network for features like these that scores every document 0.5."""
         random, hidden, units = np.random.default_rng(training.seed), training.hidden_units, training.attention_units
-        drawn = {"encoder": (_FEATURES, hidden), "proposal": (hidden, units), "gate": (hidden, units), "focus": (units,)}
+        drawn = {"encoder": [_FEATURES, hidden], "proposal": [hidden, units], "gate": [hidden, units], "focus": [units]}
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in drawn.items()}
         weights |= {"encoder_bias": np.zeros(hidden), "output": np.zeros(hidden), "output_bias": np.zeros(1)}
         known = features if len(features) else np.zeros((1, _FEATURES))
@@ -135,7 +135,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """Learn ``quality`` (0 or 1, by ``doc_id``) from a sample of the labelled documents, drawn by hash.
 
     Other labels and null ids are ignored. An id with several labels has their mean, and one with several texts the
-    first in sort order. Without any labelled document, every score is 0.5.
+    first in sort order. Without any labelled document, every text with a word scores 0.5.
     """
     sample = map_batches(_sample(docs, labels, training), _encode_sample, "draw bigint, label double, features binary")
     rows = sample.toArrow().sort_by("draw")
@@ -164,8 +164,8 @@ def fit_bags(bags: Bags, labels: np.ndarray, training: Training) -> GatedAttenti
 def score_quality(docs: DataFrame, network: GatedAttention) -> DataFrame:
     """For each row ``doc_id``, its ``score`` from 0 to 1, ``n_passages``, and the ``key_passage`` with its attention.
 
-    The key passage, counted from 0, is the one with the most attention, and the first of those that tie. Null and
-    empty texts are one passage without words. Texts of any length are read whole. Repeated rows get equal results,
+    The key passage, counted from 0, is the one with the most attention, and the first of those that tie. Null, empty
+    and blank texts are one passage and score 0. Texts of any length are read whole. Repeated rows get equal results,
     other columns are ignored, and no rows give no rows.
     """
 
@@ -175,6 +175,7 @@ def score_quality(docs: DataFrame, network: GatedAttention) -> DataFrame:
             trace, starts = network.trace(bags), starts_of(bags.sizes)[:-1]
             # Matrix products round differently from line to line, which must not tell equal texts apart.
             scores, attention = trace.scores.round(9), trace.attention.round(9)
+            scores[~bags.features[starts].any(axis=1)] = 0
             keys = np.lexsort((-attention, owners_of(bags.sizes)))[starts]
             columns = [block["doc_id"], scores, bags.sizes, keys - starts, attention[keys]]
             yield pa.record_batch(columns, names=["doc_id", "score", "n_passages", "key_passage", "key_attention"])
@@ -187,6 +188,7 @@ def passages_of(texts: pa.Array) -> Bags:
     """Cut each text into equal passages of at most `PASSAGE_WORDS`, and describe each.
 
     The features are the shares of each kind of byte and of hashed words, and how long and repetitive the words are.
+    All are zero for a text without words.
     """
     words = split_words(texts)
     sizes = np.maximum(-(-words.lengths // PASSAGE_WORDS), 1)

@@ -106,7 +106,8 @@ class Vocabulary:
             return (rank_of(piece),)
         # The part that starts at a byte ends at stops[byte] and follows the part that starts at before[byte].
         stops, before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        ranks = (rank_of(piece[at : at + 2]) for at in range(size - 1))
+        pairs = [(rank, at, at + 1, at + 2) for at, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(pairs)
         while pairs:
             _, start, middle, stop = heapq.heappop(pairs)

@@ -42,7 +42,8 @@ _WORD_STARTS = r"(?<![\p{L}\p{N}])"
 _NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?!\p{L})"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.?"
 _GIVEN_NAME = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
-_PERSON = rf"(?=\p{{Lu}}){_WORD_STARTS}(?:(?:{_TITLE} ){{1,3}}|(?={_GIVEN_NAME} {_NAME}))((?:{_GIVEN_NAME} ){{0,3}}{_NAME})"
+_PERSON_STARTS = rf"(?=\p{{Lu}}){_WORD_STARTS}(?:(?:{_TITLE} ){{1,3}}|(?={_GIVEN_NAME} {_NAME}))"
+_PERSON = rf"{_PERSON_STARTS}((?:{_GIVEN_NAME} ){{0,3}}{_NAME})"
 
 
 def names_in(text: Column) -> Column:

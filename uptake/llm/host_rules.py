@@ -97,8 +97,8 @@ def judge_hosts(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     hosts = documents.where(F.isnotnull("host")).groupBy("host").agg(F.count("*").alias("n_documents"), *counts)
     hosts = cut_lineage(hosts)
 
-    priors = _fit_priors(hosts, list(fails))
-    rates = {f"{name}_rate": prior.shrunk(F.col(f"{name}_count"), F.col("n_documents")) for name, prior in priors.items()}
+    priors, size = _fit_priors(hosts, list(fails)), F.col("n_documents")
+    rates = {f"{name}_rate": prior.shrunk(F.col(f"{name}_count"), size) for name, prior in priors.items()}
     lowest_pass_rate = rules.min_relative_pass_rate * (1 - priors[_ANY_RULE].mean)
     return hosts.withColumns(rates).withColumn("host_kept", 1 - F.col(f"{_ANY_RULE}_rate") >= lowest_pass_rate)
 

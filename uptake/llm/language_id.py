@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import doc_id
-from uptake.llm.kernels import flat_bytes, owners_of, starts_of, text_blocks
+from uptake.llm.kernels import flat_bytes, owners_of, text_blocks
 from uptake.llm.samples import is_shortlisted
 from uptake.llm.text import whole_text
 from uptake.operators.batches import apply_to_groups, map_batches
@@ -130,7 +130,8 @@ def fit_languages(labelled: DataFrame, bounds: SampleBounds = SampleBounds()) ->
         .where(F.isnotnull("lang") & text.rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("doc_id", text))
     )
-    sizes = dict(collect_bounded(usable.groupBy("lang").agg(F.approx_count_distinct(draw)), _MAX_LANGUAGES, "languages"))
+    by_language = usable.groupBy("lang").agg(F.approx_count_distinct(draw))
+    sizes = dict(collect_bounded(by_language, _MAX_LANGUAGES, "languages"))
     if not sizes:
         return {}
     share = min(bounds.bytes_per_language, bounds.total_bytes // len(sizes))

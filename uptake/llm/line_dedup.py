@@ -21,7 +21,7 @@ from uptake.sources.storage import cut_lineage
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash covers `window_lines`. Chunks have at least `min_lines`, and ``2 * min_lines - 1`` on average."""
+    """The rolling hash covers `window_lines`. Chunks have `min_lines` or more, and about twice that on average."""
 
     window_lines: int = 2
     min_lines: int = 2

@@ -95,7 +95,7 @@ class PostingIndex:
         points = dict(zip(sample["vec_id"].to_pylist(), _query_points(_vectors(sample)), strict=True))
 
         def recall(ratio: float) -> float:
-            read = {query: set(self.graph.lists_for(point, ratio, count + 1).tolist()) for query, point in points.items()}
+            read = {query: set(self.graph.lists_for(point, ratio, count + 1)) for query, point in points.items()}
             return sum(not read[row.query_id].isdisjoint(row.lists) for row in truth) / len(truth)
 
         ratio = _RATIOS[bisect_left(_RATIOS, target_recall, hi=len(_RATIOS) - 1, key=recall)]
@@ -125,7 +125,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = lists_of(_lifted(_vectors(batch), radius), shared.value, settings.max_lists, settings.boundary_ratio)
+            lifted = _lifted(_vectors(batch), radius)
+            lists = lists_of(lifted, shared.value, settings.max_lists, settings.boundary_ratio)
             yield batch.append_column("lists", list_column(lists[lists >= 0], (lists >= 0).sum(axis=1)))
 
     entries = cut_lineage(_with_lists(vectors, assign))

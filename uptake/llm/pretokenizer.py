@@ -155,7 +155,7 @@ def _classes(points: np.ndarray, is_first: np.ndarray) -> np.ndarray:
 
 
 def _states(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The state after each code point: each position takes in twice as many before it until its function is constant."""
+    """The state after each code point: each position reaches twice as far back until its function is constant."""
     functions = _functions()
     so_far = functions.of_class.take(classes)
     so_far[firsts] = functions.composed[_State.BETWEEN_PIECES, so_far[firsts]]

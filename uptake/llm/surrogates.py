@@ -86,8 +86,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     dictionary = cut_lineage(entities.withColumn("surrogate", F.lit(None).cast("string")))
     attempts = range(1)
     while not (waiting := dictionary.where(F.isnull("surrogate")).select("entity")).isEmpty():
-        real_value = F.when(kind != "given_name", F.col("entity.value"))
-        in_use = dictionary.select(kind, F.explode(F.array_compact(F.array(real_value, "surrogate"))).alias("surrogate"))
+        taken = F.array(F.when(kind != "given_name", F.col("entity.value")), "surrogate")
+        in_use = dictionary.select(kind, F.explode(F.array_compact(taken)).alias("surrogate"))
         proposals = waiting.withColumn("attempt", F.explode(F.lit(list(attempts)))).select(
             "attempt", "entity", kind, _proposal(F.col("entity"), F.col("attempt"), key).alias("surrogate")
         )

@@ -20,9 +20,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from uptake.llm import jobs
+from uptake.llm import jaccard_join, jobs
 from uptake.llm.components import connected_components, local_components
-from uptake.llm.jaccard_join import Similarity, TreeSize, link_documents
+from uptake.llm.jaccard_join import Similarity, TreeSize, count_links, group_near_copies
 from uptake.llm.signature_trees import similar_pairs
 from uptake.llm.word_blocks import Blocking
 from uptake.sources.tables import small_table
@@ -42,14 +42,14 @@ def smallest_reachable(count: int, edges: list[tuple[int, int]]) -> list[int]:
 
 
 def linked(docs: list[Doc], similarity: Similarity) -> list[tuple]:
-    docs, width = sorted(docs, key=document_order), similarity.shingle_words
+    docs, width, percent = sorted(docs, key=document_order), similarity.shingle_words, similarity.min_percent
     sets = [
         {tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))}
         for own in (lowered_words(doc.text) for doc in docs)
     ]
-    pairs = [(i, j) for i, j in combinations(range(len(docs)), 2) if are_similar(sets[i], sets[j], similarity.min_percent)]
+    pairs = [(i, j) for i, j in combinations(range(len(docs)), 2) if are_similar(sets[i], sets[j], percent)]
     degrees, firsts = np.bincount(np.ravel(pairs), minlength=len(docs)).tolist(), smallest_reachable(len(docs), pairs)
-    return in_any_order((doc.doc_id, len(sets[no]), docs[firsts[no]].doc_id, degrees[no]) for no, doc in enumerate(docs))
+    return [(doc.doc_id, len(sets[no]), docs[firsts[no]].doc_id, degrees[no]) for no, doc in enumerate(docs)]
 
 
 def made_up_copies() -> list[Doc]:
@@ -87,7 +87,8 @@ def test_components_of_long_paths_and_a_hub(spark):
     shuffled = random.Random(1).sample(range(20, 40), 20)
     edges = [(no, no + 1) for no in range(12)] + list(zip(shuffled, shuffled[1:])) + [(99, no) for no in range(50, 100)]
     found = connected_components(small_table(spark, edges, "a int, b int")).collect()
-    assert dict(found) == {node: first for node, first in enumerate(smallest_reachable(100, edges)) if node != first}
+    firsts = smallest_reachable(100, edges)
+    assert dict(found) == {node: firsts[node] for edge in edges for node in edge}
 
 
 @pytest.mark.parametrize(
@@ -95,16 +96,36 @@ def test_components_of_long_paths_and_a_hub(spark):
     [(Similarity(), Blocking(), TreeSize()), (Similarity(4, 85), Blocking(20_000, 2), TreeSize(shingles=900, sets=20))],
     ids=["one tree", "many trees"],
 )
-def test_links_are_exact_whatever_the_rows_and_columns(spark, similarity, blocking, tree_size):
+def test_groups_are_exact_whatever_the_rows_and_columns(spark, similarity, blocking, tree_size):
     docs = [*made_up_copies(), *ODD_DOCS, Doc(910, prose(904, 59_000))]
-    result = link_documents(with_clashing_columns(table(spark, docs)), similarity, blocking, tree_size)
-    assert in_any_order(row[:4] for row in result.collect()) == linked(docs, similarity)
+    result = group_near_copies(with_clashing_columns(table(spark, docs)), similarity, blocking, tree_size)
+    expected = in_any_order(row[:3] for row in linked(docs, similarity))
+    assert in_any_order(row[:3] for row in result.collect()) == expected
+
+
+def test_every_link_is_counted(spark):
+    docs = [*made_up_copies(), *ODD_DOCS]
+    result = count_links(table(spark, docs), tree_size=TreeSize(shingles=900, sets=20)).collect()
+    assert in_any_order(result) == in_any_order((*row[:2], row[3]) for row in linked(docs, Similarity()))
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_its_trees_all_meeting(spark, monkeypatch):
+    def walk_counted(twins, meetings, similarity, walk=jaccard_join._walk_trees):
+        sets_sent.append(meetings.count())
+        return walk(twins, meetings, similarity)
+
+    sets_sent, base = [], words(prose(1, 300))
+    monkeypatch.setattr(jaccard_join, "_walk_trees", walk_counted)
+    docs = [Doc(no, " ".join(np.delete(base, random.Random(no).sample(range(300), 2)))) for no in range(3000)]
+    result = group_near_copies(table(spark, docs), tree_size=TreeSize(shingles=9000, sets=100)).collect()
+    assert [row.component_id for row in result] == [0] * len(docs)
+    assert sum(sets_sent) < 10 * len(docs)
 
 
 def test_the_job_finds_every_link(spark, tiny_dir):
-    expected = linked(stored_docs(tiny_dir), Similarity(4, 85))
+    expected = in_any_order(row[:3] for row in linked(stored_docs(tiny_dir), Similarity(4, 85)))
     assert in_any_order(jobs.near_copy_groups(spark, tiny_dir).collect()) == expected
 
 
 def test_no_rows_give_no_rows(spark):
-    assert link_documents(table(spark, [])).collect() == []
+    assert group_near_copies(table(spark, [])).collect() == []

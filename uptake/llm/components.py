@@ -11,7 +11,7 @@ from uptake.sources.storage import cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of nodes, a row for each ``node`` that is not the smallest of its ``component``.
+    """From two columns of nodes, a row for each ``node`` that has a neighbour, with its ``component``'s smallest.
 
     Each step links nodes to the smallest one in reach, which needs a logarithmic number of steps in practice. A hub's
     edges are dealt over all tasks, and every step is stored, so a lost executor costs no more than one of them.
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _stored_links(edges)
     while not _is_forest_of_stars(links):
         links = _small_star(_large_star(links))
-    return links.toDF("node", "component")
+    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
 
 
 def local_components(count: int, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:

@@ -8,18 +8,22 @@
 4. A walk (`signature_trees`) prunes pairs of nodes by their greatest possible overlap. It reports the number of links
    of each set and a spanning forest, never the pairs, and the forests are then merged into components.
 
+A group of near copies that fills many trees would have each of them meet every other. So such crowds are first linked
+up by walks within trees alone, and trees that then lie wholly in one component need not meet at all.
+
 Nothing is capped or sampled. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.arrays import binary_column, binary_values, list_column, run_starts
@@ -32,6 +36,8 @@ from uptake.llm.word_blocks import Block, Blocking, Tally, map_blocks, with_corp
 from uptake.operators.ordering import running_totals
 from uptake.sources.storage import cut_lineage
 
+_HASH_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,13 +58,13 @@ class TreeSize(NamedTuple):
     sets: int = 2**10
 
 
-def link_documents(
+def group_near_copies(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     blocking: Blocking = Blocking(),
     tree_size: TreeSize = TreeSize(),
 ) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``n_links``.
+    """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
 
     `DOC` and ``component`` are the keys of the row's document and of its component's first. Words have A to Z in lower
     case. A text with too few words for a shingle has them all as its only one; a null, empty or blank text has none
@@ -67,32 +73,47 @@ def link_documents(
     rows give no rows.
     """
     members, twins = _twins(_shared_sets(docs, similarity, blocking))
-    walked = cut_lineage(_walk_trees(twins, similarity, tree_size))
-    components = connected_components(walked.select("first", "root")).toDF("first", "component")
 
-    overlap = F.col("n_shared")
-    are_similar = 100 * overlap >= similarity.min_percent * (2 * F.col("n_shingles") - overlap)
-    n_links = F.coalesce("outside_links", F.lit(0)) + F.when(are_similar, F.col("n_rows") - 1).otherwise(0)
+    def links(meetings: DataFrame) -> DataFrame:
+        return _walk_trees(twins, meetings, similarity).select("first", "root")
+
+    crowds = connected_components(links(_crowd_meetings(twins, tree_size))).toDF("first", "component")
+    other_links = links(_meetings(twins, _outlines(twins).join(crowds, "first", "left"), tree_size))
     linked = (
-        twins.join(walked.groupBy("first").agg(F.sum("n_links").alias("outside_links")), "first", "left")
-        .join(components, "first", "left")
-        .select("twin_key", F.coalesce("component", "first").alias("component"), n_links.alias("n_links"))
-        .where("n_links > 0")
+        twins.join(connected_components(crowds.union(other_links)).toDF("first", "component"), "first", "left")
+        .where(F.isnotnull("component") | _twins_link(similarity))
+        .select("twin_key", F.coalesce("component", "first").alias("component"))
     )
-    component = F.coalesce("component", DOC)
-    return salted_join(members, linked, "twin_key", DOC, "left").select(
-        F.col(DOC)["doc_id"].alias("doc_id"),
-        "n_shingles",
-        component["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        DOC,
-        component.alias("component"),
+    return (
+        salted_join(members, linked, "twin_key", DOC, "left")
+        .withColumn("component", F.coalesce("component", DOC))
+        .select(f"{DOC}.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"), DOC, "component")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each component of `link_documents`: that of the smallest id."""
-    return distinct_without(docs, link_documents(docs, similarity).where(F.col(DOC) != F.col("component")))
+    """One row, with all its columns, for each component of `group_near_copies`: that of the smallest id."""
+    return distinct_without(docs, group_near_copies(docs, similarity).where(F.col(DOC) != F.col("component")))
+
+
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    blocking: Blocking = Blocking(),
+    tree_size: TreeSize = TreeSize(),
+) -> DataFrame:
+    """For each row ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that it links with.
+
+    Rows are read as by `group_near_copies`. A count needs every link, so unlike grouping, its work grows with the
+    square of the largest group of near copies that are not twins.
+    """
+    members, twins = _twins(_shared_sets(docs, similarity, blocking))
+    meetings = _meetings(twins, _outlines(twins).withColumn("component", F.lit(None).cast(DOC_TYPE)), tree_size)
+    outside = _walk_trees(twins, meetings, similarity).groupBy("first").agg(F.sum("n_links").alias("outside"))
+    n_links = F.zeroifnull("outside") + F.when(_twins_link(similarity), F.col("n_rows") - 1).otherwise(0)
+    counts = twins.join(outside, "first", "left").select("twin_key", n_links.alias("n_links"))
+    rows = salted_join(members, counts, "twin_key", DOC, "left")
+    return rows.select(f"{DOC}.doc_id", "n_shingles", F.zeroifnull("n_links").alias("n_links"))
 
 
 class _Shingles(NamedTuple):
@@ -119,7 +140,10 @@ def _shingles(block: Block, width: int) -> _Shingles:
 
 
 def _shared_sets(docs: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
-    """For each row `DOC` and ``n_shingles`` and, if they are enough for a link, its ``shared`` and ``rarest`` shingles."""
+    """For each row `DOC` and ``n_shingles`` and, if they are enough for a link, its ``shared`` shingles in order.
+
+    Any similar set has one of its ``rarest`` among its own, and ``crowd`` is how many rows have the last of these.
+    """
 
     def tally(block: Block) -> Tally:
         shingles = _shingles(block, similarity.shingle_words)
@@ -134,20 +158,22 @@ def _shared_sets(docs: DataFrame, similarity: Similarity, blocking: Blocking) ->
         n_shared[n_shared < least_overlap] = 0
 
         is_listed = (holders > 1) & (n_shared > 0)[owners]
-        owners, shared = owners[is_listed], hashes[numbers[is_listed]].view(np.int64)
-        by_rarity = np.lexsort((holders[is_listed], owners))
+        owners, holders, shared = owners[is_listed], holders[is_listed], hashes[numbers[is_listed]].view(np.int64)
         n_rarest = np.where(n_shared > 0, n_shared - least_overlap + 1, 0)
-        is_rarest = np.arange(len(owners)) - starts_of(n_shared)[owners] < n_rarest[owners]
+        rarest = np.lexsort((holders, owners))[np.arange(len(owners)) - starts_of(n_shared)[owners] < n_rarest[owners]]
+        crowd = np.zeros_like(sizes)
+        np.maximum.at(crowd, owners[rarest], holders[rarest])
         return {
             DOC: block.tags,
             "n_shingles": sizes,
             "n_shared": n_shared,
             "shared": binary_column(shared.astype(">i8"), n_shared),
-            "rarest": list_column(shared[by_rarity][is_rarest], n_rarest),
+            "rarest": list_column(shared[rarest], n_rarest),
+            "crowd": crowd,
         }
 
     blocks = with_corpus_counts(word_blocks(docs, document_key(), blocking), tally, blocking)
-    schema = f"{DOC} {DOC_TYPE}, n_shingles bigint, n_shared bigint, shared binary, rarest array<bigint>"
+    schema = f"{DOC} {DOC_TYPE}, n_shingles bigint, n_shared bigint, shared binary, rarest array<bigint>, crowd bigint"
     twin_key = F.when(F.col("n_shared") > 0, F.concat(F.md5("shared"), F.col("n_shingles")))
     sets = map_blocks(blocks, describe, schema).withColumn("twin_key", twin_key)
     stored = cut_lineage(sets)
@@ -158,14 +184,19 @@ def _shared_sets(docs: DataFrame, similarity: Similarity, blocking: Blocking) ->
 
 def _twins(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each row's ``twin_key``, and for each key its set, its ``first`` document and its ``n_rows``."""
-    the_set = [F.any_value(name).alias(name) for name in ("n_shingles", "n_shared", "shared", "rarest")]
+    the_set = [F.any_value(name).alias(name) for name in ("n_shingles", "n_shared", "shared", "rarest", "crowd")]
     twins = sets.dropna(subset="twin_key").groupBy("twin_key")
     twins = twins.agg(F.min(DOC).alias("first"), F.count("*").alias("n_rows"), *the_set)
     return sets.select(DOC, "n_shingles", "twin_key"), cut_lineage(twins)
 
 
-def _walk_trees(twins: DataFrame, similarity: Similarity, tree_size: TreeSize) -> DataFrame:
-    """For each walk in which a set has links: its ``first`` document, its ``n_links``, and the ``root`` it hangs on."""
+def _twins_link(similarity: Similarity) -> Column:
+    """Whether the documents of one ``twin_key`` are similar to each other."""
+    return 100 * F.col("n_shared") >= similarity.min_percent * (2 * F.col("n_shingles") - F.col("n_shared"))
+
+
+def _walk_trees(twins: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each meeting in which a set has links: its ``first`` document, ``n_links``, and the ``root`` it hangs on."""
 
     def walk(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
@@ -180,43 +211,79 @@ def _walk_trees(twins: DataFrame, similarity: Similarity, tree_size: TreeSize) -
         by_id = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
         rank = np.argsort(by_id)
         roots = by_id[local_components(len(rows), rank[lefts], rank[rights])[rank]]
-        return pa.table({"first": rows["first"], "root": rows["first"].take(roots), "n_links": n_links}).filter(n_links > 0)
+        forest = pa.table({"first": rows["first"], "root": rows["first"].take(roots), "n_links": n_links})
+        return forest.filter(n_links > 0)
 
     return (
         twins.select("twin_key", "first", "n_rows", "n_shingles", "shared")
-        .join(_meetings(twins, tree_size), "twin_key")
+        .join(meetings, "twin_key")
         .withColumns({"low": F.least("tree", "partner"), "high": F.greatest("tree", "partner")})
         .groupBy("low", "high")
         .applyInArrow(walk, f"first {DOC_TYPE}, root {DOC_TYPE}, n_links bigint")
     )
 
 
-def _meetings(twins: DataFrame, tree_size: TreeSize) -> DataFrame:
-    """Each set's ``place`` and ``tree``, once for every ``partner`` tree in which a set has one of its rarest shingles."""
-    # Similar sets mostly have the same smallest hash, which the first bytes spell.
-    weights = twins.select(
-        "twin_key",
-        "n_shingles",
-        F.substring("shared", 1, 8).alias("smallest_hash"),
-        F.greatest("n_shared", F.lit(tree_size.shingles // tree_size.sets)).alias("weight"),
-    )
-    middle = F.col("weight_through") - F.shiftright("weight", 1)
-    places = running_totals(weights, [], ["smallest_hash", "n_shingles", "twin_key"], ["weight"]).select(
-        "twin_key", F.col("weight_through").alias("place"), F.floor(middle / tree_size.shingles).alias("tree")
+def _outlines(twins: DataFrame) -> DataFrame:
+    """The sets without their shingles, but for the smallest and the largest hash. Similar sets mostly share those."""
+    smallest, largest = (F.substring("shared", start, _HASH_BYTES) for start in (1, -_HASH_BYTES))
+    return twins.withColumns({"smallest_hash": smallest, "largest_hash": largest}).drop("shared", "rarest")
+
+
+def _weight(tree_size: TreeSize) -> Column:
+    return F.greatest("n_shared", F.lit(tree_size.shingles // tree_size.sets))
+
+
+def _in_trees(outlines: DataFrame, order: Sequence[str], tree_size: TreeSize) -> DataFrame:
+    """Add each set's ``place`` in that order, and the ``tree`` that its middle falls in."""
+    totals = running_totals(outlines.withColumn("weight", _weight(tree_size)), [], [*order, "twin_key"], ["weight"])
+    place = F.col("weight_through")
+    return totals.withColumns({"place": place, "tree": F.floor((place - F.col("weight") / 2) / tree_size.shingles)})
+
+
+def _crowd_meetings(twins: DataFrame, tree_size: TreeSize) -> DataFrame:
+    """Puts each set whose candidates would fill more than a tree into two trees, each its own ``partner``.
+
+    The two are drawn independently among likely copies, so a few steps from tree to tree connect a crowd of any size.
+    """
+    crowded = (
+        _outlines(twins)
+        .where(F.col("crowd") * _weight(tree_size) > tree_size.shingles)
+        .select("twin_key", "n_shared", F.posexplode(F.array("smallest_hash", "largest_hash")).alias("end", "hash"))
+        .withColumn("draw", F.xxhash64("end", "twin_key"))
     )
-    places = cut_lineage(places)
+    placed = _in_trees(crowded, ["end", "hash", "draw"], tree_size)
+    return placed.select("twin_key", "place", "tree", F.col("tree").alias("partner"))
+
 
-    holders = (
+def _meetings(twins: DataFrame, outlines: DataFrame, tree_size: TreeSize) -> DataFrame:
+    """Each set's ``place`` and ``tree``, once for every ``partner`` tree in which a set has one of its rarest shingles.
+
+    Trees that lie wholly in one known ``component`` form one camp, with a negative number, and do not meet each other.
+    Any other tree is a camp of its own.
+    """
+    component, own_tree = F.xxhash64(F.coalesce("component", "first")), Window.partitionBy("tree")
+    is_settled = F.min(component).over(own_tree) == F.max(component).over(own_tree)
+    camp = F.when(is_settled, -1 - F.shiftrightunsigned(component, 1)).otherwise(F.col("tree"))
+    placed = _in_trees(outlines, ["component", "smallest_hash", "n_shingles"], tree_size)
+    places = cut_lineage(placed.select("twin_key", "place", "tree", camp.alias("camp")))
+
+    holders = cut_lineage(
         twins.join(places, "twin_key")
-        .select("tree", "place", F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "tree")
+        .select("camp", "tree", "place", F.explode("rarest").alias("shingle"))
+        .groupBy("shingle", "camp", "tree")
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
     )
+    partners = holders.select("shingle", F.col("camp").alias("partner_camp"), F.col("tree").alias("partner"))
+    within = holders.where((F.col("camp") >= 0) & (F.size("places") > 1)).withColumn("partner", F.col("tree"))
+    across = (
+        holders.join(partners.drop("partner").distinct(), "shingle")
+        .where(F.col("camp") != F.col("partner_camp"))
+        .join(partners, ["shingle", "partner_camp"])
+    )
     return (
-        holders.join(holders.select("shingle", F.col("tree").alias("partner")), "shingle")
-        .where((F.col("tree") != F.col("partner")) | (F.size("places") > 1))
+        within.unionByName(across.drop("partner_camp"))
         .groupBy("tree", "partner")
         .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
         .select("partner", F.explode("places").alias("place"))
-        .join(places, "place")
+        .join(places.drop("camp"), "place")
     )

@@ -14,7 +14,7 @@ from uptake.llm.backoff_lm import score_texts
 from uptake.llm.byte_bpe import Vocabulary, encode_documents
 from uptake.llm.documents import DOC
 from uptake.llm.host_rules import judge_documents
-from uptake.llm.jaccard_join import Similarity, link_documents
+from uptake.llm.jaccard_join import Similarity, group_near_copies
 from uptake.llm.language_id import fit_languages, identify_languages
 from uptake.llm.line_dedup import remove_repeated_chunks
 from uptake.llm.mixing import Recipe, plan_mix, weights_in_turn
@@ -78,8 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document its group and number of links, where 85% of the four-word shingles make a link."""
-    linked = link_documents(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, min_percent=85))
+    """For every document its group of near copies, where 85% of the four-word shingles make a link."""
+    linked = group_near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, min_percent=85))
     return linked.drop(DOC, "component")
 
 

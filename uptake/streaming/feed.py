@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,8 +19,9 @@ from uptake.sources.schemas import AMOUNTS, FEED_SCHEMA, KEY, MODEL_COLUMNS, RAW
 from uptake.sources.stored_tables import AppendedTable
 from uptake.sources.tables import read_arriving, table_path
 from uptake.sources.versions import VersionedFolder
-from uptake.streaming.running import append_to, catch_up, checkpoint_of, keep_summary, once_per_id
-from uptake.trees.model import PropensityModel
+from uptake.streaming.running import append_to, catch_up, checkpoint_of, first_copies, keep_summary, once_per_id
+from uptake.trees.forest import FeatureBatch
+from uptake.trees.model import PropensityModel, with_decision
 
 _SCORE_COLUMNS = ("feed_id", KEY, "snapshot_at", "probability", "prediction")
 
@@ -34,8 +36,17 @@ def _quarantine_writer(snapshots: DataFrame, folder: str) -> DataStreamWriter:
 
 def scoring_writers(snapshots: DataFrame, model: PropensityModel, folder: str) -> list[DataStreamWriter]:
     """Append one score per record to ``scores``, and whole records without a number to ``quarantine``."""
-    scores = model.transform(snapshots.where(F.col(KEY).isNotNull())).select(*_SCORE_COLUMNS)
-    return [append_to(once_per_id(scores, "feed_id"), folder, "scores"), _quarantine_writer(snapshots, folder)]
+    ids = snapshots.select("feed_id", KEY, "snapshot_at").schema
+
+    # Like `once_per_id`, but within the trip to Python that scoring makes anyway.
+    def scored_once(batch: FeatureBatch, carried: pa.RecordBatch) -> pa.RecordBatch:
+        margins = pa.array(model.forest.margins(batch))
+        return first_copies(carried.select(ids.names).append_column("margin", margins), "feed_id")
+
+    with_number = snapshots.where(F.col(KEY).isNotNull())
+    margins = model.map_batches(with_number, scored_once, f"{ids.toDDL()}, margin double", ids.names)
+    scores = with_decision(margins).select(*_SCORE_COLUMNS).dropDuplicates(["feed_id"])
+    return [append_to(scores, folder, "scores"), _quarantine_writer(snapshots, folder)]
 
 
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,11 +20,15 @@ def once_per_id(stream: DataFrame, record_id: str) -> DataFrame:
     first dropped within each Arrow batch: a record that is sent over and over cannot flood that task.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[record_id].to_numpy(zero_copy_only=False), return_index=True)[1])
+            yield first_copies(batch, record_id)
 
-    return map_batches(stream, first_copies, stream.schema).dropDuplicates([record_id])
+    return map_batches(stream, without_copies, stream.schema).dropDuplicates([record_id])
+
+
+def first_copies(batch: pa.RecordBatch, record_id: str) -> pa.RecordBatch:
+    return batch.take(np.unique(batch[record_id].to_numpy(zero_copy_only=False), return_index=True)[1])
 
 
 def append_to(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:

@@ -40,8 +40,8 @@ class Smoothing:
     No n-gram is pruned, so each further order shuffles about five more bytes for every token of the corpus.
     """
 
-    order: int = 2
-    novelty: float = 20.0
+    order: int = 3
+    novelty: float = 50.0
 
     def __post_init__(self):
         if self.order < 1 or self.novelty <= 0:
@@ -61,6 +61,11 @@ class NGrams(NamedTuple):
     train_count: np.ndarray
     levels: list[slice]
 
+    def by_key(self, shortest: int, longest: int) -> np.ndarray:
+        """The numbers of the n-grams of these lengths, in order of their keys."""
+        start, stop = self.levels[shortest - 1].start, self.levels[longest - 1].stop
+        return start + np.argsort(self.key[start:stop])
+
 
 class BackoffAutomaton:
     """A state is a history. Its arcs are the words seen after it; for any other, a failure arc leads to its suffix."""
@@ -128,13 +133,16 @@ def score_texts(
     """
     tag = F.struct(doc_id(), F.coalesce(learn_from, F.lit(False)).alias("trained_on"))
     blocks = word_blocks(docs, tag, blocking)
-    vocabulary, train_tokens = corpus_totals(blocks, partial(_tally, order=1), blocking)
+    vocabulary, train_tokens = corpus_totals(blocks, partial(_tally, shortest=1, longest=1), blocking)
     unigram_total = train_tokens + vocabulary + 1
 
+    # Single words are few enough to be counted along with the pairs.
+    length_ranges = [(1, min(smoothing.order, 2)), *((length, length) for length in range(3, smoothing.order + 1))]
+
     def score(block: Block) -> dict:
         ngrams, tokens = ngrams_of(block, smoothing.order), _tokens(block)
-        counts = np.empty_like(block.corpus_counts)
-        counts[np.argsort(ngrams.key)] = block.corpus_counts
+        counts = np.zeros(len(ngrams.key), np.int64)
+        counts[np.concatenate([ngrams.by_key(*lengths) for lengths in length_ranges])] = block.corpus_counts
         weights = BackoffAutomaton(ngrams, counts, unigram_total, smoothing.novelty).walk(tokens)
         seen, text_starts = counts[ngrams.levels[0]], starts_of(block.lengths + 1)[:-1]
         return {
@@ -147,7 +155,8 @@ def score_texts(
             "score": np.add.reduceat(weights, text_starts),
         }
 
-    scores = map_blocks(with_corpus_counts(blocks, partial(_tally, order=smoothing.order), blocking), score, _SCORES)
+    tallies = [partial(_tally, shortest=shortest, longest=longest) for shortest, longest in length_ranges]
+    scores = map_blocks(with_corpus_counts(blocks, tallies, blocking), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -186,7 +195,7 @@ def _tokens(block: Block) -> np.ndarray:
     return np.insert(block.ids, np.cumsum(block.lengths), len(block.word_hashes))
 
 
-def _tally(block: Block, order: int) -> Tally:
-    ngrams = ngrams_of(block, order)
-    by_key = np.argsort(ngrams.key)
-    return Tally(ngrams.key[by_key], ngrams.train_count[by_key])
+def _tally(block: Block, shortest: int, longest: int) -> Tally:
+    ngrams = ngrams_of(block, longest)
+    numbers = ngrams.by_key(shortest, longest)
+    return Tally(ngrams.key[numbers], ngrams.train_count[numbers])

@@ -32,7 +32,15 @@ from uptake.llm.documents import DOC, DOC_TYPE, distinct_without, document_key
 from uptake.llm.joins import salted_join
 from uptake.llm.kernels import extended, owners_of, starts_of
 from uptake.llm.signature_trees import similar_pairs
-from uptake.llm.word_blocks import Block, Blocking, Tally, map_blocks, with_corpus_counts, word_blocks
+from uptake.llm.word_blocks import (
+    Block,
+    Blocking,
+    Tally,
+    map_blocks,
+    stored_without_shuffles,
+    with_corpus_counts,
+    word_blocks,
+)
 from uptake.operators.ordering import running_totals
 from uptake.sources.storage import cut_lineage
 
@@ -172,14 +180,10 @@ def _shared_sets(docs: DataFrame, similarity: Similarity, blocking: Blocking) ->
             "crowd": crowd,
         }
 
-    blocks = with_corpus_counts(word_blocks(docs, document_key(), blocking), tally, blocking)
+    blocks = with_corpus_counts(word_blocks(docs, document_key(), blocking), [tally], blocking)
     schema = f"{DOC} {DOC_TYPE}, n_shingles bigint, n_shared bigint, shared binary, rarest array<bigint>, crowd bigint"
     twin_key = F.when(F.col("n_shared") > 0, F.concat(F.md5("shared"), F.col("n_shingles")))
-    sets = map_blocks(blocks, describe, schema).withColumn("twin_key", twin_key)
-    stored = cut_lineage(sets)
-    # These are the largest shuffles of the job, and nothing reads them again.
-    sets.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
+    return stored_without_shuffles(map_blocks(blocks, describe, schema).withColumn("twin_key", twin_key))
 
 
 def _twins(sets: DataFrame) -> tuple[DataFrame, DataFrame]:

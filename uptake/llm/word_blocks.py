@@ -9,7 +9,7 @@ and a key that is in every document weighs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -86,8 +86,40 @@ def map_blocks(blocks: DataFrame, function: Callable[[Block], Mapping], schema:
     return map_batches(blocks, apply, schema)
 
 
-def with_corpus_counts(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> DataFrame:
-    """Give each block, for every key of its `tally` in that order, the sum of the key's counts in all blocks."""
+def with_corpus_counts(blocks: DataFrame, tallies: Sequence[Callable[[Block], Tally]], blocking: Blocking) -> DataFrame:
+    """Give each block, for the keys of all its `tallies` in order, the sum of each key's counts in all blocks.
+
+    The tallies are summed one after the other, so only one of them takes up shuffle space at a time.
+    """
+    names = [f"totals_{no}" for no in range(len(tallies))]
+    counted = blocks
+    for name, tally in zip(names, tallies, strict=True):
+        replies = stored_without_shuffles(_replies(blocks, tally, blocking))
+        counted = counted.join(replies.toDF("sender", name), "sender", "left")
+    return counted.withColumn("totals", F.flatten(F.array_compact(F.array(*names)))).drop(*names)
+
+
+def corpus_totals(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> tuple[int, int]:
+    """How many distinct keys have a positive count in the tallies of all blocks, and the sum of the counts."""
+
+    def totals(runs: pa.Table) -> pa.Table:
+        counts = _sum(runs)[0].counts
+        return pa.table({"keys": [np.count_nonzero(counts)], "counts": [counts.sum()]})
+
+    by_range = _summing_steps(blocks, tally, blocking)[-1].applyInArrow(totals, "keys bigint, counts bigint")
+    keys, counts = by_range.agg(F.sum("keys"), F.sum("counts")).first()
+    return keys or 0, counts or 0
+
+
+def stored_without_shuffles(df: DataFrame) -> DataFrame:
+    """`cut_lineage`, after which Spark frees the shuffle files behind `df` at once instead of at some later time."""
+    stored = cut_lineage(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
+def _replies(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> DataFrame:
+    """For each ``sender`` whose tally has a key, the ``totals`` of its keys in order."""
 
     def answer(runs: pa.Table) -> pa.Table:
         summed, places = _sum(runs)
@@ -105,19 +137,7 @@ def with_corpus_counts(blocks: DataFrame, tally: Callable[[Block], Tally], block
     replies = by_tally(last.applyInArrow(answer, _ANSWERS))
     for groups in reversed(earlier):
         replies = by_tally(groups.cogroup(replies.groupBy("sender", "wider_range")).applyInArrow(pass_back, _ANSWERS))
-    return blocks.join(replies.select("sender", "totals"), "sender", "left")
-
-
-def corpus_totals(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> tuple[int, int]:
-    """How many distinct keys have a positive count in the tallies of all blocks, and the sum of the counts."""
-
-    def totals(runs: pa.Table) -> pa.Table:
-        counts = _sum(runs)[0].counts
-        return pa.table({"keys": [np.count_nonzero(counts)], "counts": [counts.sum()]})
-
-    by_range = _summing_steps(blocks, tally, blocking)[-1].applyInArrow(totals, "keys bigint, counts bigint")
-    keys, counts = by_range.agg(F.sum("keys"), F.sum("counts")).first()
-    return keys or 0, counts or 0
+    return replies.select("sender", "totals")
 
 
 def _summing_steps(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> list[GroupedData]:

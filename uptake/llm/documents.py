@@ -28,6 +28,11 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), doc_id(), text_hash.alias("text_hash")).alias(DOC)
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`DOC` and ``text`` where there is one. Selected beside an explode, the key would be hashed for each piece."""
+    return docs.where(F.isnotnull("text")).select(document_key(), F.col("text").cast("string").alias("text"))
+
+
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
     """Each row as `DOC`, one opaque value and the given working columns.
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.documents import DOC, document_key, original, packed, unpacked, with_new_text
+from uptake.llm.documents import DOC, keyed_texts, original, packed, unpacked, with_new_text
 from uptake.llm.joins import salted_join
 from uptake.llm.text import WORD, let, lines_of
 from uptake.sources.storage import cut_lineage
@@ -118,8 +118,7 @@ def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
             ),
         )
 
-    lines = lines_of(F.col("text").cast("string"))
-    chunks = cut_lineage(docs.where(F.isnotnull("text")).select(document_key(), F.inline(let(lines, hashed_chunks))))
+    chunks = cut_lineage(keyed_texts(docs).select(DOC, F.inline(let(lines_of(F.col("text")), hashed_chunks))))
     repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     suspects = salted_join(chunks, repeated, "chunk_hash", DOC, "left_semi")
     return suspects.groupBy(DOC).agg(F.sort_array(F.collect_set("span")).alias("spans"))

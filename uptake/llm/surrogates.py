@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.llm.documents import DOC, document_key, original, packed, unpacked, with_new_text
+from uptake.llm.documents import DOC, keyed_texts, original, packed, unpacked, with_new_text
 from uptake.llm.entities import GIVEN_NAMES, canonical, is_number, kind_of, luhn_remainder, mention_pattern, names_in
 from uptake.llm.joins import salted_join
 from uptake.llm.text import let
@@ -106,7 +106,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """A row per mention of a distinct document: its ``place`` in the text, the ``gap`` before it, and its entity."""
-    text = F.col("text").cast("string")
+    text = F.col("text")
 
     def found(names: Column) -> Column:
         def with_gaps(mentions: Column) -> Column:
@@ -120,7 +120,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     entity = F.struct("found.kind", canonical(F.col("found.kind"), F.col("found.mention")).alias("value"))
     return (
-        docs.select(document_key(), F.posexplode(let(names_in(text), found)).alias("place", "found"))
+        keyed_texts(docs)
+        .select(DOC, F.posexplode(let(names_in(text), found)).alias("place", "found"))
         .select(DOC, "place", "found.gap", "found.mention", entity.alias("entity"))
         .distinct()
     )

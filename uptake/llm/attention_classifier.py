@@ -7,6 +7,7 @@ bounded sample that Spark draws and encodes; scoring is one pass over the texts
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,7 +42,10 @@ _FEATURES = len(_BYTE_KINDS) + 1 + _WORD_BUCKETS + _WORD_STATISTICS
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most `max_documents` labelled documents with `max_passages` in all; each is taken whole."""
+    """The sample has at most `max_documents` labelled documents with `max_passages` in all; each is taken whole.
+
+    Fitting takes `steps`, or with very long documents as many as read `max_passage_visits`.
+    """
 
     max_documents: int = 8000
     max_passages: int = 100_000
@@ -49,6 +53,7 @@ class Training:
     attention_units: int = 16
     steps: int = 800
     documents_per_step: int = 64
+    max_passage_visits: int = 3_000_000
     learning_rate: float = 0.01
     weight_decay: float = 0.1
     seed: int = 0
@@ -150,9 +155,11 @@ def fit_bags(bags: Bags, labels: np.ndarray, training: Training) -> GatedAttenti
         return network
     random = np.random.default_rng(training.seed)
     means, squares = dict.fromkeys(network.weights, 0.0), dict.fromkeys(network.weights, 0.0)
-    for step in range(1, training.steps + 1):
-        chosen = random.integers(len(labels), size=training.documents_per_step)
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
+    per_step = min(training.documents_per_step, len(labels))
+    steps = min(training.steps, math.ceil(training.max_passage_visits / (per_step * bags.sizes.mean())))
+    for step in range(1, steps + 1):
+        chosen = random.choice(len(labels), per_step, replace=False)
+        rate = training.learning_rate * (1 - (step - 1) / steps)
         for name, gradient in network.gradients(bags.take(chosen), labels[chosen]).items():
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.999 * squares[name] + 0.001 * gradient**2

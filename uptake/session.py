@@ -23,6 +23,8 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A training pass shuffles little but does much with each row, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Fused code for some dozens of columns outgrows the 8000 bytes up to which the JVM compiles a method, and is then
     # interpreted at half the speed. With this limit Spark splits such stages into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -132,5 +132,8 @@ def _grow(models: dict[int, Progress], rows: DataFrame) -> None:
 
 def _kept(stack: ExitStack, fit_rows: DataFrame, validation_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both in the shared folder, where they outlive any executor, and the rows that every pass reads also cached."""
-    fit_rows = stack.enter_context(stored(fit_rows.hint("rebalance")))
+    spark = fit_rows.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Every pass waits for its slowest task, so it pays to deal the rows out evenly once.
+    fit_rows = stack.enter_context(stored(fit_rows.repartition(cores)))
     return stack.enter_context(cached(fit_rows)), stack.enter_context(stored(validation_rows))

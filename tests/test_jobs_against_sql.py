@@ -6,6 +6,8 @@ from tests.support import assert_same_rows, sql_table
 from uptake.plans import (
     audits,
     audits_sql,
+    backtest,
+    backtest_sql,
     evaluation,
     evaluation_sql,
     features,
@@ -66,6 +68,7 @@ STATEMENTS = {
     scoring.subscriber_score_ranking: scoring_sql.SUBSCRIBER_SCORE_RANKING,
     scoring.current_score_upsert: scoring_sql.CURRENT_SCORE_UPSERT,
     scoring.monthly_score_backfill: scoring_sql.MONTHLY_SCORE_BACKFILL,
+    backtest.saved_model_backtest: backtest_sql.SAVED_MODEL_BACKTEST,
     feed.stream_feed_scoring: feed_sql.FEED_SCORING,
     feed.stream_feed_health: feed_sql.FEED_HEALTH,
     score_log.stream_daily_confusion: score_log_sql.DAILY_CONFUSION,

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.plans import (
     audits,
+    backtest,
+    chained_models,
     evaluation,
     experiments,
     features,
@@ -35,6 +37,7 @@ from uptake.trees.model import PropensityModel
 
 _JOB_MODULES = (
     propensity_jobs,
+    chained_models,
     audits,
     features,
     splits,
@@ -43,6 +46,7 @@ _JOB_MODULES = (
     saved_models,
     scoring,
     evaluation,
+    backtest,
     feed,
     score_log,
 )

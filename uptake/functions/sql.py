@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_sql(value: str) -> str:
+    """SQL for a constant string. Given by its bytes, it is safe from escapes and from variable substitution."""
+    return f"cast(X'{value.encode().hex()}' as string)"
+
+
 def double_array(expressions: Iterable[str]) -> Column:
     """One ``array<double>`` of the given SQL expressions; nulls stay null."""
     items = ", ".join(f"cast({expression} as double)" for expression in expressions)

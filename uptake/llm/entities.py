@@ -23,7 +23,10 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBER_ENDS = r"(?![\p{L}\p{N}]|[.-]\d)"
-_SECRET_NAMES = r"(?i:password|passwd|secret|token|api[_-]?key)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"{_HEX}{{1,4}}+"
+_HEX_ENDS = rf"(?![\p{{L}}\p{{N}}]|:{_HEX}|::)"
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
 # What each kind looks like from its first character on. Where two fit, the earlier wins.
 _FORMATS = {
@@ -34,22 +37,29 @@ _FORMATS = {
     "phone": rf"(?:(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
     rf"|\+[1-9](?:[ .-]?\d){{7,13}}){_NUMBER_ENDS}",
     "access_key": r"A[KS]IA[A-Z0-9]{16}(?![A-Z0-9])",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)"
+    r"(?![\p{L}\p{N}])",
+    "ipv6": rf"(?:{_HEXTET}(?::{_HEXTET}){{7}}"
+    rf"|(?=[23fF]{_HEX}{{0,2}}\d){_HEX}{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}){_HEX_ENDS}",
+    "mac": rf"(?<!{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}{_HEX_ENDS}",
 }
 # A secret has no format of its own: it is the value in an assignment to a name such as "password".
-_SECRET = rf"""(?<=[=:"']|[=:] )(?<={_SECRET_NAMES}["']? ?[=:] ?["']?)(?=[^\s"']{{0,255}}\d)[^\s"']{{6,4096}}"""
+_SECRET = rf"""(?<=[=:"']|[=:] )(?<={_ASSIGNMENT})(?=[^\s"']{{0,255}}\d)[^\s"']{{6,4096}}"""
 _WORD_STARTS = r"(?<![\p{L}\p{N}])"
 
 _NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?!\p{L})"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.?"
 _GIVEN_NAME = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
-_PERSON_STARTS = rf"(?=\p{{Lu}}){_WORD_STARTS}(?:(?:{_TITLE} ){{1,3}}|(?={_GIVEN_NAME} {_NAME}))"
-_PERSON = rf"{_PERSON_STARTS}((?:{_GIVEN_NAME} ){{0,3}}{_NAME})"
+# Initials and these particles may stand between the names of one person.
+_NEXT_NAME = rf" (?:(?:\p{{Lu}}\.|da|de|del|den|der|di|la|le|van|von) ){{0,2}}(?!{_TITLE} ){_NAME}"
+_PERSON_STARTS = rf"(?=\p{{Lu}}){_WORD_STARTS}(?:(?:{_TITLE} ){{1,3}}|(?={_GIVEN_NAME}{_NEXT_NAME}))"
+_PERSON = rf"{_PERSON_STARTS}({_NAME}(?:{_NEXT_NAME}){{0,3}})"
 
 
 def names_in(text: Column) -> Column:
     """The given and family names of the people that a text introduces."""
     people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    return F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    return F.array_distinct(F.flatten(F.transform(people, lambda person: F.regexp_extract_all(person, F.lit(_NAME), 0))))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -60,10 +70,15 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_WORD_STARTS}(?:"), kinds, F.lit(")"))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
-    """What a match of `mention_pattern` is; null for a number that only looks like a card's."""
+def kind_of(mention: Column, before: Column, names: Column) -> Column:
+    """What a match of `mention_pattern` is, given the text `before` it.
+
+    A card or account number with wrong check digits is nothing (null), unless it is assigned to the name of a secret.
+    """
     is_a = {kind: mention.rlike(f"^(?:{pattern})$") for kind, pattern in _FORMATS.items()}
-    kind = F.when(is_a["card"] & (luhn_remainder(digits_of(mention)) != 0), F.lit(None))
+    look_alike = F.when(F.right(before, F.lit(20)).rlike(rf"{_ASSIGNMENT}\z"), "secret")
+    kind = F.when(is_a["card"] & (luhn_remainder(ungrouped(mention)) != 0), look_alike)
+    kind = kind.when(is_a["iban"] & (iban_remainder(ungrouped(mention)) != 1), look_alike)
     for name, fits in is_a.items():
         kind = kind.when(fits, name)
     name_kind = F.when(mention.isin(ALL_GIVEN_NAMES), "given_name").otherwise("family_name")
@@ -72,22 +87,35 @@ def kind_of(mention: Column, names: Column) -> Column:
 
 def canonical(kind: Column, mention: Column) -> Column:
     """The form that all spellings of one entity share. Phone numbers without a country code get North America's."""
-    digits = digits_of(mention)
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), digits))
-        .when(is_number(kind), digits)
+        F.when(ignores_case(kind), F.lower(mention))
+        .when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), ungrouped(mention)))
+        .when(is_number(kind), ungrouped(mention))
         .otherwise(mention)
     )
 
 
 def is_number(kind: Column) -> Column:
-    """Whether an entity of this kind is its digits alone, however they are grouped."""
-    return kind.isin("card", "ssn", "phone")
+    """Whether an entity of this kind is its digits and capitals alone, however they are grouped."""
+    return kind.isin("card", "iban", "ssn", "phone")
+
+
+def ignores_case(kind: Column) -> Column:
+    return kind.isin("email", "ipv6", "mac")
+
+
+def ungrouped(number: Column) -> Column:
+    return F.regexp_replace(number, r"[^A-Z\d]", "")
+
+
+def iban_remainder(account: Column) -> Column:
+    """1 for a valid account number: with its first four characters moved to the end and A as 10, modulo 97."""
 
+    def appended(total: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (total * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-def digits_of(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
+    return F.aggregate(F.split(F.regexp_replace(account, "^(.{4})(.*)", "$2$1"), ""), F.lit(0), appended)
 
 
 def luhn_remainder(digits: Column) -> Column:

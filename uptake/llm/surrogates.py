@@ -15,7 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import DOC, keyed_texts, original, packed, unpacked, with_new_text
-from uptake.llm.entities import GIVEN_NAMES, canonical, is_number, kind_of, luhn_remainder, mention_pattern, names_in
+from uptake.llm.entities import (
+    GIVEN_NAMES,
+    canonical,
+    iban_remainder,
+    ignores_case,
+    is_number,
+    kind_of,
+    luhn_remainder,
+    mention_pattern,
+    names_in,
+)
 from uptake.llm.joins import salted_join
 from uptake.llm.text import let
 from uptake.sources.storage import cut_lineage
@@ -25,10 +35,17 @@ from uptake.sources.storage import cut_lineage
 _ALPHABETS = {
     r"\p{N}": "0123456789",
     "[aeiouà-æè-ïò-öø-ü]": "aeiou",
+    r"\p{IsLatin}": "bcdfghjklmnprstvwz",
     "[αεηιουωάέήίόύώ]": "αεηιουω",
     r"\p{IsGreek}": "βγδζθκλμνξπρτφχψ",
     "[аеёиоуыэюя]": "аеиоуя",
     r"\p{IsCyrillic}": "бвгджзклмнпрстфхцчш",
+    r"\p{IsArmenian}": "աբգդեզիլկհմնոպստր",
+    r"\p{IsHebrew}": "אבגדהוזחטילמנסעפקרשת",
+    r"\p{IsArabic}": "ابتجحدرزسشعفقكلمنهوي",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
     r"\p{IsHan}": "一二三四五六七八九十",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
@@ -46,10 +63,10 @@ _HMAC_BLOCK_BYTES = 64
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row of `docs` with surrogates in ``text``, and ``entities``: the ``(start, length, kind)`` of each.
 
-    The kinds are email, ipv4, card, ssn, phone, access_key, secret, given_name and family_name; ``start`` counts code
-    points of the new text from 0. Given names are exchanged among the listed ones of their script and gender, so they
-    are the only surrogates that may be someone else's real value. Whoever has `key`, which shows in the query plan,
-    can test guesses at the originals.
+    The kinds are email, ipv4, ipv6, mac, card, iban, ssn, phone, access_key, secret, given_name and family_name, which
+    is any name that is not a listed given one; ``start`` counts code points of the new text from 0. Given names are
+    exchanged among the listed ones of their script and gender, so they are the only surrogates that may be someone
+    else's real value. Whoever has `key`, which shows in the query plan, can test guesses at the originals.
 
     Texts without a mention, null and empty ones among them, are unchanged and have no entities. Texts of any length
     are searched whole. Where entities tie for a surrogate the smaller value gets it. Repeated rows get equal results.
@@ -114,7 +131,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
             return F.when(F.size(mentions) > 0, F.zip_with(mentions, gaps, described))
 
         def described(mention: Column, gap: Column) -> Column:
-            return F.struct(mention.alias("mention"), F.length(gap).alias("gap"), kind_of(mention, names).alias("kind"))
+            kind = kind_of(mention, gap, names)
+            return F.struct(mention.alias("mention"), F.length(gap).alias("gap"), kind.alias("kind"))
 
         return let(F.regexp_extract_all(text, mention_pattern(names), 0), with_gaps)
 
@@ -148,9 +166,11 @@ def _proposal(entity: Column, attempt: Column, key: bytes) -> Column:
             .when(kind == "email", changed(tail=r"\.\p{L}+$"))
             .when(kind == "ipv4", _address(value, draw, attempt, extra))
             .when(kind == "card", let(changed(head="^."), _with_check_digit))
+            .when(kind == "iban", let(changed(head="^.."), _with_account_check))
+            .when(kind == "ipv6", changed(head="^[^:]*", alphabets=_HEX_ALPHABETS))
             .when(kind == "phone", changed(head=r"^(?:1|7|\d\d)"))
             .when(kind == "access_key", changed(head="^...."))
-            .when(value.rlike("^[0-9a-fA-F]+$"), changed(alphabets=_HEX_ALPHABETS))
+            .when((kind == "mac") | value.rlike("^[0-9a-fA-F]+$"), changed(alphabets=_HEX_ALPHABETS))
             .otherwise(changed())
         )
 
@@ -199,6 +219,11 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, ((10 - luhn_remainder(F.concat(body, F.lit("0")))) % 10).cast("string"))
 
 
+def _with_account_check(account: Column) -> Column:
+    digits = 98 - iban_remainder(F.overlay(account, F.lit("00"), 3))
+    return F.overlay(account, F.format_string("%02d", digits), 3)
+
+
 def _given_name_exchange(key: bytes) -> Column:
     """Maps each listed name to the next of its script and gender, in an order that the key decides."""
     olds, news = [], []
@@ -213,14 +238,14 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     """`surrogate` with the grouping of digits, or the capitals, of this mention of its entity."""
 
     def regrouped(character: Column, place: Column) -> Column:
-        from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
-        return F.when(character.rlike(r"\d"), surrogate.substr(-from_end, F.lit(1))).otherwise(character)
+        from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(r"[A-Z\d]"))
+        return F.when(character.rlike(r"[A-Z\d]"), surrogate.substr(-from_end, F.lit(1))).otherwise(character)
 
     def recased(character: Column, place: Column) -> Column:
         return F.when(mention.substr(place + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
     return (
         F.when(is_number(kind), F.array_join(F.transform(F.split(mention, ""), regrouped), ""))
-        .when(kind == "email", F.array_join(F.transform(F.split(surrogate, ""), recased), ""))
+        .when(ignores_case(kind), F.array_join(F.transform(F.split(surrogate, ""), recased), ""))
         .otherwise(surrogate)
     )

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -20,9 +21,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
+from tests.support import assert_same_rows
 from uptake.llm import jaccard_join, jobs
 from uptake.llm.components import connected_components, local_components
 from uptake.llm.jaccard_join import Similarity, TreeSize, count_links, group_near_copies
+from uptake.llm.jobs_sql import NEAR_COPY_GROUPS
 from uptake.llm.signature_trees import similar_pairs
 from uptake.llm.word_blocks import Blocking
 from uptake.sources.tables import small_table
@@ -127,5 +130,12 @@ def test_the_job_finds_every_link(spark, tiny_dir):
     assert in_any_order(jobs.near_copy_groups(spark, tiny_dir).collect()) == expected
 
 
+def test_the_job_returns_what_its_statement_says(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(NEAR_COPY_GROUPS).to_arrow_table()
+    assert_same_rows(jobs.near_copy_groups(spark, data_dir), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert group_near_copies(table(spark, [])).collect() == []

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -69,6 +70,16 @@ def test_recall_with_unequal_lengths_a_third_of_copies_and_small_tiles(spark):
     assert recall_of(rows, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+def test_results_are_the_same_whether_lists_share_a_tile_or_are_cut(spark):
+    embeddings = small_table(spark, enumerate(clustered(900).tolist()), COLUMNS)
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 10 = 0")
+    cut, in_shards, in_one_tile = (
+        sorted(replace(index, settings=IndexSettings(tile_rows=rows)).search(queries, 10).collect())
+        for rows in (16, 300, 10_000)
+    )
+    assert len(cut) == 900 and cut == in_shards == in_one_tile
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 1, 1]]
     rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (1, [-1, 0]), (1, [9, 9]), (None, [5, 5])]

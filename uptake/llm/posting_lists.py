@@ -13,18 +13,20 @@ from __future__ import annotations
 import logging
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from uptake.functions.arrays import list_column, matrix
+from uptake.functions.arrays import list_column, matrix, run_starts
 from uptake.llm.centroids import CentroidGraph, balanced_centroids, lists_of, unit
 from uptake.llm.kernels import starts_of
 from uptake.llm.samples import hash_sample
+from uptake.llm.text import let
 from uptake.operators.batches import map_batches
 from uptake.sources.storage import cut_lineage
 
@@ -33,6 +35,7 @@ logger = logging.getLogger(__name__)
 # Hits hold the negated score, so that sorting them puts the nearest first and ties in order of id.
 _HITS = "query_id bigint, hits array<struct<negated_score: double, vec_id: bigint>>"
 _SAMPLED_VECTORS_PER_LIST = 8
+_SCORES_PER_STRIP = 2**20
 _RATIOS = [*(1 + 2 ** (power / 8) for power in range(-160, 33)), math.inf]
 
 
@@ -41,13 +44,14 @@ class IndexSettings:
     """Centroids are fitted on a sample of at most `sample_values` numbers, which bounds what every task holds.
 
     N vectors get about the square root of N lists, as far as the sample allows. A vector is in at most `max_lists`.
-    One task compares about `tile_rows` queries with as many vectors at a time; larger lists are cut into such tiles.
+    One task holds about `tile_rows` queries and as many vectors at a time. Shorter lists share such a tile with their
+    neighbours, so that a query travels to them once, and longer lists are cut into several.
     """
 
     sample_values: int = 2**23
     max_lists: int = 4
     boundary_ratio: float = 1.1
-    tile_rows: int = 1024
+    tile_rows: int = 8192
     calibration_queries: int = 256
     seed: int = 0
 
@@ -79,9 +83,13 @@ class PostingIndex:
                 yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
 
         def compare(asking: pa.Table, listed: pa.Table) -> pa.Table:
-            return _best_hits(asking, listed, count)
+            readers, members = _rows_by_list(asking), _rows_by_list(listed)
+            return _best_hits(asking, listed, [(readers[no], members[no]) for no in readers if no in members], count)
 
-        asking, listed = _in_tiles(cut_lineage(_with_lists(queries, route)), self.entries, self.settings.tile_rows)
+        tile_rows = self.settings.tile_rows
+        postings = self.entries.agg(F.sum(F.size("lists"))).first()[0]
+        lists_per_shard = max(tile_rows * len(self.graph.centroids) // postings, 1)
+        asking, listed = _in_tiles(cut_lineage(_with_lists(queries, route)), self.entries, lists_per_shard, tile_rows)
         return _ranked(asking.cogroup(listed).applyInArrow(compare, _HITS), count, self.settings.max_lists)
 
     def calibrate(self, queries: DataFrame, count: int, target_recall: float) -> tuple[float, float]:
@@ -141,7 +149,8 @@ def exact_nearest(queries: pa.Table, vectors: DataFrame, count: int) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_hits(shared.value, pa.table(batch), count).to_batches()
+            everyone = np.arange(len(shared.value)), np.arange(len(batch))
+            yield from _best_hits(shared.value, pa.table(batch), [everyone], count).to_batches()
 
     return _ranked(map_batches(vectors.select("vec_id", "vector"), compare, _HITS), count, 1)
 
@@ -166,53 +175,107 @@ def _with_lists(vectors: DataFrame, function: Callable) -> DataFrame:
     return map_batches(vectors, function, vectors.withColumn("lists", F.lit(None).cast("array<bigint>")).schema)
 
 
-def _in_tiles(queries: DataFrame, entries: DataFrame, tile_rows: int) -> tuple[GroupedData, GroupedData]:
-    """Both sides grouped by list and tile, so that each query meets each vector of its lists in exactly one group."""
-
-    def by_list(side: DataFrame) -> DataFrame:
-        return side.select("vec_id", "vector", F.explode("lists").alias("list"))
+def _in_tiles(
+    queries: DataFrame, entries: DataFrame, lists_per_shard: int, tile_rows: int
+) -> tuple[GroupedData, GroupedData]:
+    """Both sides grouped by shard and tile, so that a query and a vector of one shard meet in exactly one group."""
 
     def parts(side: DataFrame, name: str) -> DataFrame:
-        return by_list(side).groupBy("list").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return _by_shard(side, lists_per_shard).groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    # A row for each list, of which the sample's bound allows only so many.
-    grid = F.broadcast(cut_lineage(parts(queries, "query_part").join(parts(entries, "entry_part"), "list")))
+    # At most a row for each list, of which the sample's bound allows only so many.
+    grid = F.broadcast(cut_lineage(parts(queries, "query_part").join(parts(entries, "entry_part"), "shard")))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            by_list(side)
-            .join(grid, "list")
+            _by_shard(side, lists_per_shard)
+            .join(grid, "shard")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("list", "query_part", "entry_part")
+            .groupBy("shard", "query_part", "entry_part")
         )
 
     return tiled(queries, "query_part", "entry_part"), tiled(entries, "entry_part", "query_part")
 
 
-def _best_hits(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """For each query its `count` best of `candidates`."""
+def _by_shard(vectors: DataFrame, lists_per_shard: int) -> DataFrame:
+    """Each vector once for every ``shard``, a run of neighbouring lists, with the ``lists`` that it has there."""
+
+    def shard(number: Column) -> Column:
+        return F.floor(number / lists_per_shard)
+
+    def runs(lists: Column) -> Column:
+        def cut(stops: Column) -> Column:
+            starts = F.slice(F.array_prepend(stops, 0), 1, F.size(stops))
+            return F.zip_with(starts, stops, lambda start, stop: F.slice(lists, start + 1, stop - start))
+
+        def ends_a_shard(stop: Column) -> Column:
+            return ~shard(lists[stop - 1]).eqNullSafe(shard(F.get(lists, stop)))
+
+        return let(F.filter(F.sequence(F.lit(1), F.size(lists)), ends_a_shard), cut)
+
+    rows = vectors.select("vec_id", "vector", F.explode(let(F.sort_array("lists"), runs)).alias("lists"))
+    return rows.withColumn("shard", shard(F.col("lists")[0]))
+
+
+def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:
+    lists = rows["lists"].combine_chunks()
+    numbers, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return dict(zip(numbers[order[starts]].tolist(), np.split(owners[order], starts)[1:], strict=True))
+
+
+class _Matches(NamedTuple):
+    """Vectors by id, with their scores for the queries in `rows` of a table."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Matches:
+        return _Matches(*(values[chosen] for values in self))
+
+    def best(self, count: int) -> _Matches:
+        """Query after query, its `count` best distinct vectors in order."""
+        ordered = self.take(np.lexsort((self.ids, -self.scores, self.rows)))
+        distinct = ordered.take(np.union1d(run_starts(ordered.rows), run_starts(ordered.ids)))
+        ranks = np.arange(len(distinct.rows)) - starts_of(np.bincount(distinct.rows))[distinct.rows]
+        return distinct.take(ranks < count)
+
+
+def _best_hits(
+    queries: pa.Table, candidates: pa.Table, meetings: Iterable[tuple[np.ndarray, np.ndarray]], count: int
+) -> pa.Table:
+    """For each query the `count` best of the `candidates` that it meets. A meeting is some row numbers of each."""
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    rows = columns = np.zeros(0, np.int64)
-    scores = np.zeros(0)
-    if len(query_ids) and len(ids):
-        asking, listed = _vectors(queries), _vectors(candidates)
-        is_other = query_ids[:, None] != ids
-        rough = np.where(is_other, asking @ listed.T, -np.inf)
-        # A matrix product rounds differently from place to place. It only names the contenders, whose scores are then
-        # added up in the order of the coordinates, so that equal vectors tie exactly wherever they are.
-        last = np.partition(rough, place := max(len(ids) - count, 0), axis=1)[:, place]
-        slack = 1e-11 * np.linalg.norm(asking, axis=1) * np.linalg.norm(listed, axis=1).max()
-        rows, columns = np.nonzero(is_other & (rough >= (last - slack)[:, None]))
-        scores = sum(ours[rows] * theirs[columns] for ours, theirs in zip(asking.T, listed.T, strict=True))
-
-    found = np.bincount(rows, minlength=len(query_ids))
-    best = np.lexsort((ids[columns], -scores, rows))[np.arange(len(rows)) - starts_of(found)[rows] < count]
-    hits = pa.StructArray.from_arrays([0.0 - scores[best], ids[columns[best]]], names=["negated_score", "vec_id"])
-    offsets = starts_of(np.minimum(found, count)).astype(np.int32)
+    asking, listed = _vectors(queries), _vectors(candidates)
+    found = [_Matches(ids[:0], ids[:0], np.zeros(0))]
+    for ours, theirs in meetings:
+        height = max(_SCORES_PER_STRIP // len(theirs), 1)
+        for start in range(0, len(ours), height):
+            strip = ours[start : start + height]
+            is_other = query_ids[strip, None] != ids[theirs]
+            rows, columns, scores = _contenders(asking[strip], listed[theirs], is_other, count)
+            found.append(_Matches(strip[rows], ids[theirs[columns]], scores).best(count))
+
+    best = _Matches(*map(np.concatenate, zip(*found, strict=True))).best(count)
+    hits = pa.StructArray.from_arrays([0.0 - best.scores, best.ids], names=["negated_score", "vec_id"])
+    offsets = starts_of(np.bincount(best.rows, minlength=len(query_ids))).astype(np.int32)
     return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(offsets, hits)})
 
 
+def _contenders(asking: np.ndarray, listed: np.ndarray, is_other: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The row, column and exact score of every pair that may be among the `count` best of its row."""
+    rough = np.where(is_other, asking @ listed.T, -np.inf)
+    # A matrix product rounds differently from place to place. It only names the contenders, whose scores are then
+    # added up in the order of the coordinates, so that equal vectors tie exactly wherever they are.
+    last = np.partition(rough, place := max(len(listed) - count, 0), axis=1)[:, place]
+    slack = 1e-11 * np.linalg.norm(asking, axis=1) * np.linalg.norm(listed, axis=1).max()
+    rows, columns = np.nonzero(is_other & (rough >= (last - slack)[:, None]))
+    return rows, columns, sum(ours[rows] * theirs[columns] for ours, theirs in zip(asking.T, listed.T, strict=True))
+
+
 def _ranked(hits: DataFrame, count: int, repeats: int) -> DataFrame:
     """Merge each query's hits, among which a vector is at most `repeats` times, in two steps of bounded size."""
 

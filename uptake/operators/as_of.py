@@ -29,9 +29,9 @@ def join_as_of(
 
     # Keys ascend along the timeline. So with the key leading, the greatest version so far is the current key's last.
     version = F.struct(*map(quoted, dict.fromkeys([key, *order, *added]))).alias("version")
-    own_key = F.col(quoted(key)).alias("key")
+    own_key, row = F.col(quoted(key)).alias("key"), F.struct("*").alias("row")
     known = versions.select(own_key, known_at.alias("time"), F.lit(False).alias("is_request"), version)
-    asked = requests.select(own_key, asked_at.alias("time"), F.lit(True).alias("is_request"), F.struct("*").alias("row"))
+    asked = requests.select(own_key, asked_at.alias("time"), F.lit(True).alias("is_request"), row)
     events = known.dropna(subset=["key", "time"]).distinct().unionByName(asked, allowMissingColumns=True)
     timeline = cut_lineage(sliced(cut_lineage(events), ["key"], ["time", "is_request", F.xxhash64("row")]))
 

@@ -24,7 +24,8 @@ def replay(requests: DataFrame, snapshots: DataFrame, model: PropensityModel) ->
     scores are shuffled and never their features.
     """
     scored = model.transform(snapshots.where(F.isnotnull(KEY)))
-    versions = scored.select(KEY, "snapshot_at", "loaded_at", "feed_id", F.col("probability").alias("replay_probability"))
+    probability = F.col("probability").alias("replay_probability")
+    versions = scored.select(KEY, "snapshot_at", "loaded_at", "feed_id", probability)
     known_at = F.greatest("snapshot_at", "loaded_at")
     joined = join_as_of(requests, versions, KEY, F.col("scored_at"), known_at, order=["snapshot_at", "feed_id"])
     return joined.drop("snapshot_at", "loaded_at")

@@ -59,7 +59,8 @@ _PERSON = rf"{_PERSON_STARTS}({_NAME}(?:{_NEXT_NAME}){{0,3}})"
 def names_in(text: Column) -> Column:
     """The given and family names of the people that a text introduces."""
     people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    return F.array_distinct(F.flatten(F.transform(people, lambda person: F.regexp_extract_all(person, F.lit(_NAME), 0))))
+    names = F.transform(people, lambda person: F.regexp_extract_all(person, F.lit(_NAME), 0))
+    return F.array_distinct(F.flatten(names))
 
 
 def mention_pattern(names: Column) -> Column:

@@ -5,13 +5,15 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from uptake.llm import jobs
+from tests.support import configured
+from uptake.llm import jobs, posting_lists
 from uptake.llm.centroids import CentroidGraph, balanced_centroids, lists_of, unit
-from uptake.llm.posting_lists import IndexSettings, build_index
+from uptake.llm.posting_lists import IndexSettings, build_index, exact_nearest
 from uptake.sources.tables import small_table
 
 COLUMNS = "vec_id bigint, embedding array<float>"
@@ -70,6 +72,16 @@ def test_recall_with_unequal_lengths_a_third_of_copies_and_small_tiles(spark):
     assert recall_of(rows, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+def test_brute_force_sends_one_row_per_query_and_task_however_many_batches_it_reads(spark, monkeypatch):
+    vectors = clustered(300).astype(np.float32)
+    entries = small_table(spark, enumerate(vectors.tolist()), COLUMNS).toDF("vec_id", "vector").repartition(2)
+    queries = pa.table({"vec_id": range(7), "vector": vectors[:7].tolist()})
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
+        assert recall_of(exact_nearest(queries, entries, 5).collect(), vectors, range(7), 5) == 1
+        monkeypatch.setattr(posting_lists, "_ranked", lambda hits, *_: hits)
+        assert exact_nearest(queries, entries, 5).count() == 2 * 7
+
+
 def test_results_are_the_same_whether_lists_share_a_tile_or_are_cut(spark):
     embeddings = small_table(spark, enumerate(clustered(900).tolist()), COLUMNS)
     index, queries = build_index(embeddings), embeddings.where("vec_id % 10 = 0")

@@ -84,7 +84,8 @@ class PostingIndex:
 
         def compare(asking: pa.Table, listed: pa.Table) -> pa.Table:
             readers, members = _rows_by_list(asking), _rows_by_list(listed)
-            return _best_hits(asking, listed, [(readers[no], members[no]) for no in readers if no in members], count)
+            meetings = [(readers[no], members[no]) for no in readers if no in members]
+            return _hits(asking, _best_matches(asking, listed, meetings, count))
 
         tile_rows = self.settings.tile_rows
         postings = self.entries.agg(F.sum(F.size("lists"))).first()[0]
@@ -144,13 +145,18 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
 
 
 def exact_nearest(queries: pa.Table, vectors: DataFrame, count: int) -> DataFrame:
-    """Brute force for the few `queries` that fit in memory, with the columns of `PostingIndex.search`."""
+    """Brute force for the few `queries` that fit in memory, with the columns of `PostingIndex.search`.
+
+    Each task keeps the best that it has seen so far, and sends one row per query however many vectors it reads.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _best_of([], count)
         for batch in batches:
             everyone = np.arange(len(shared.value)), np.arange(len(batch))
-            yield from _best_hits(shared.value, pa.table(batch), [everyone], count).to_batches()
+            best = _best_of([best, _best_matches(shared.value, pa.table(batch), [everyone], count)], count)
+        yield from _hits(shared.value, best).to_batches()
 
     return _ranked(map_batches(vectors.select("vec_id", "vector"), compare, _HITS), count, 1)
 
@@ -244,13 +250,18 @@ class _Matches(NamedTuple):
         return distinct.take(ranks < count)
 
 
-def _best_hits(
+def _best_of(parts: Iterable[_Matches], count: int) -> _Matches:
+    nothing = _Matches(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    return _Matches(*map(np.concatenate, zip(nothing, *parts, strict=True))).best(count)
+
+
+def _best_matches(
     queries: pa.Table, candidates: pa.Table, meetings: Iterable[tuple[np.ndarray, np.ndarray]], count: int
-) -> pa.Table:
+) -> _Matches:
     """For each query the `count` best of the `candidates` that it meets. A meeting is some row numbers of each."""
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     asking, listed = _vectors(queries), _vectors(candidates)
-    found = [_Matches(ids[:0], ids[:0], np.zeros(0))]
+    found = []
     for ours, theirs in meetings:
         height = max(_SCORES_PER_STRIP // len(theirs), 1)
         for start in range(0, len(ours), height):
@@ -258,8 +269,11 @@ def _best_hits(
             is_other = query_ids[strip, None] != ids[theirs]
             rows, columns, scores = _contenders(asking[strip], listed[theirs], is_other, count)
             found.append(_Matches(strip[rows], ids[theirs[columns]], scores).best(count))
+    return _best_of(found, count)
+
 
-    best = _Matches(*map(np.concatenate, zip(*found, strict=True))).best(count)
+def _hits(queries: pa.Table, best: _Matches) -> pa.Table:
+    query_ids = queries["vec_id"].to_numpy()
     hits = pa.StructArray.from_arrays([0.0 - best.scores, best.ids], names=["negated_score", "vec_id"])
     offsets = starts_of(np.bincount(best.rows, minlength=len(query_ids))).astype(np.int32)
     return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(offsets, hits)})

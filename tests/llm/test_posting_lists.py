@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured
-from uptake.llm import jobs, posting_lists
+from uptake.llm import jobs, joins, posting_lists
 from uptake.llm.centroids import CentroidGraph, balanced_centroids, lists_of, unit
-from uptake.llm.posting_lists import IndexSettings, build_index, exact_nearest
+from uptake.llm.posting_lists import IndexSettings, build_index, exact_nearest, without_outranked_copies
 from uptake.sources.tables import small_table
 
 COLUMNS = "vec_id bigint, embedding array<float>"
@@ -72,6 +72,17 @@ def test_recall_with_unequal_lengths_a_third_of_copies_and_small_tiles(spark):
     assert recall_of(rows, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_leaving_out_outranked_copies_changes_no_result(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    vectors = clustered(300)
+    vectors[::3] = 3 * vectors[0]
+    entries = small_table(spark, enumerate(vectors.tolist()), COLUMNS).toDF("vec_id", "vector")
+    leading, queries = without_outranked_copies(entries, 5), entries.toArrow()
+    assert {row.vec_id for row in leading.collect()} == set(range(300)) - set(range(18, 300, 3))
+    assert sorted(exact_nearest(queries, leading, 5).collect()) == sorted(exact_nearest(queries, entries, 5).collect())
+
+
 def test_brute_force_sends_one_row_per_query_and_task_however_many_batches_it_reads(spark, monkeypatch):
     vectors = clustered(300).astype(np.float32)
     entries = small_table(spark, enumerate(vectors.tolist()), COLUMNS).toDF("vec_id", "vector").repartition(2)

@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from uptake.functions.arrays import list_column, matrix, run_starts
 from uptake.llm.centroids import CentroidGraph, balanced_centroids, lists_of, unit
+from uptake.llm.joins import lookup
 from uptake.llm.kernels import starts_of
 from uptake.llm.samples import hash_sample
 from uptake.llm.text import let
 from uptake.operators.batches import map_batches
+from uptake.operators.ordering import top_rows
 from uptake.sources.storage import cut_lineage
 
 logger = logging.getLogger(__name__)
@@ -87,10 +89,10 @@ class PostingIndex:
             meetings = [(readers[no], members[no]) for no in readers if no in members]
             return _hits(asking, _best_matches(asking, listed, meetings, count))
 
-        tile_rows = self.settings.tile_rows
-        postings = self.entries.agg(F.sum(F.size("lists"))).first()[0]
+        entries, tile_rows = without_outranked_copies(self.entries, count), self.settings.tile_rows
+        postings = entries.agg(F.sum(F.size("lists"))).first()[0]
         lists_per_shard = max(tile_rows * len(self.graph.centroids) // postings, 1)
-        asking, listed = _in_tiles(cut_lineage(_with_lists(queries, route)), self.entries, lists_per_shard, tile_rows)
+        asking, listed = _in_tiles(cut_lineage(_with_lists(queries, route)), entries, lists_per_shard, tile_rows)
         return _ranked(asking.cogroup(listed).applyInArrow(compare, _HITS), count, self.settings.max_lists)
 
     def calibrate(self, queries: DataFrame, count: int, target_recall: float) -> tuple[float, float]:
@@ -161,6 +163,21 @@ def exact_nearest(queries: pa.Table, vectors: DataFrame, count: int) -> DataFram
     return _ranked(map_batches(vectors.select("vec_id", "vector"), compare, _HITS), count, 1)
 
 
+def without_outranked_copies(entries: DataFrame, count: int) -> DataFrame:
+    """The `entries` that can be among the `count` nearest of any query.
+
+    Copies of a vector tie for every query, and ties go to the smaller id. One of them may be the query itself, so none
+    after the first ``count + 1`` is ever returned. Leaving those out changes no result, and spares a large group of
+    copies from being compared with itself. Vectors are told apart by 128 bits of hash.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "vector").alias(f"hash_{seed}") for seed in range(2)]
+    keyed = entries.withColumn("copy_of", F.struct(*hashes))
+    leading = top_rows(keyed.select("copy_of", "vec_id"), ["copy_of"], ["vec_id"], count + 1)
+    last = leading.where(F.col("rank") == count + 1).select("copy_of", F.col("vec_id").alias("last_id"))
+    is_leading = F.isnull("last_id") | (F.col("vec_id") <= F.col("last_id"))
+    return lookup(keyed, last, "copy_of", "vec_id").where(is_leading).select(entries.columns)
+
+
 def _usable_rows(embeddings: DataFrame) -> DataFrame:
     vector = F.col("vector")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

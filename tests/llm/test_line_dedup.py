@@ -1,7 +1,6 @@
 """Line dedup against a version that walks the corpus in order."""
 
 import random
-from itertools import pairwise
 
 import pytest
 
@@ -12,7 +11,6 @@ from tests.llm.corpus import (
     in_any_order,
     prose,
     runs_python,
-    spark_hash,
     stored_docs,
     table,
     with_clashing_columns,
@@ -31,33 +29,29 @@ DOCS = [
 ]
 
 
-def chunks_of(text: str, chunking: Chunking) -> list[tuple[str, ...]]:
-    lines, reach = text.split("\n"), chunking.min_lines
-    hashes = [spark_hash(line) % 2**64 for line in lines]
-    rolling = []
-    for line in range(len(lines)):
-        value = 0
-        for age in range(min(chunking.window_lines, line + 1)):
-            value ^= (hashes[line - age] << age | hashes[line - age] >> (64 - age)) % 2**64
-        rolling.append(value - 2**64 * (value >= 2**63))
-    cuts = [
-        last + 1
-        for last in range(reach - 1, len(lines) - reach)
-        if all(rolling[last] < rolling[last + step] for step in range(1 - reach, reach) if step)
-    ]
-    return [tuple(lines[start:stop]) for start, stop in pairwise([0, *cuts, len(lines)])]
+def repeated_lines(lines: list[str], seen: set[tuple[str, ...]], chunking: Chunking) -> set[int]:
+    repeated = set()
+    for start in range(len(lines)):
+        run = tuple(lines[start : start + chunking.min_lines])
+        if run in seen and sum(bool(words(line)) for line in run) >= chunking.min_lines:
+            repeated.update(range(start, start + len(run)))
+        seen.add(run)
+    return repeated
+
+
+def remaining_texts(spark, texts: list[str]) -> list[str]:
+    result = remove_repeated_chunks(table(spark, [Doc(*numbered) for numbered in enumerate(texts)]))
+    return [row.text for row in sorted(result.collect())]
 
 
 def deduplicated(docs: list[Doc], chunking: Chunking = Chunking()) -> list[tuple]:
     seen, results = set(), {}
     for doc in sorted(docs, key=document_order):
         if doc.text is not None and doc[:2] not in results:
-            kept, removed = [], []
-            for chunk in chunks_of(doc.text, chunking):
-                is_repeat = chunk in seen and sum(bool(words(line)) for line in chunk) >= chunking.min_lines
-                (removed if is_repeat else kept).append(chunk)
-                seen.add(chunk)
-            results[doc[:2]] = "\n".join(line for chunk in kept for line in chunk), len(removed), sum(map(len, removed))
+            lines = doc.text.split("\n")
+            removed = repeated_lines(lines, seen, chunking)
+            kept = "\n".join(line for no, line in enumerate(lines) if no not in removed)
+            results[doc[:2]] = kept, sum(no - 1 not in removed for no in removed), len(removed)
     return in_any_order((doc.doc_id, *results.get(doc[:2], (None, 0, 0))) for doc in docs)
 
 
@@ -82,6 +76,23 @@ def test_a_passage_is_found_at_any_offset_and_copies_go_whole(spark):
         assert lost <= passage and len(lost) >= 0.75 * len(passage)
 
 
+def test_short_passages_in_only_two_documents_go_whole_and_nothing_else_does(spark):
+    texts, expected = [], []
+    for no in range(45):
+        n_lines, offset = 2 + no % 5, no % 9
+        per_line = 50 // n_lines + 1
+        passage, own = prose(1000 + no, n_lines * per_line, per_line), prose(2000 + no, 64).split("\n")
+        first = f"{prose(3000 + no, 24)}\n{passage}\n{prose(4000 + no, 24)}"
+        texts += [first, "\n".join([*own[:offset], passage, *own[offset:]])]
+        expected += [first, "\n".join(own)]
+    assert remaining_texts(spark, texts) == expected
+
+
+def test_overlapping_parts_of_a_passage_all_go(spark):
+    texts = ["a\nb\nc\nd\ne", "v\na\nb\nc\nw", "x\nb\nc\nd\ne", "c\nd\ny\nz\ny\nz"]
+    assert remaining_texts(spark, texts) == [texts[0], "v\nw", "x", "y\nz"]
+
+
 def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "salted_join", lambda every_chunk, *_: every_chunk)
     assert in_any_order(remove_repeated_chunks(table(spark, DOCS)).select(RESULT).collect()) == deduplicated(DOCS)

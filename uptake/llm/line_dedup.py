@@ -1,27 +1,29 @@
 """Removing runs of lines that the corpus repeats, such as menus, footers and quoted passages.
 
-Texts are cut into chunks of lines where a rolling hash over the line hashes has a local minimum. A cut depends only
-on the lines around it, so a passage is cut alike wherever it stands. Chunk hashes find the suspects, and only the
-suspects' bytes are then compared. Everything here is a built-in Spark function.
+A window of a few lines rolls over each text, one line at a time. Its rolling hash finds the suspects, and only the
+suspects' bytes are then compared. Texts are cut into chunks where the windows change between new and seen before, so
+a repeated passage is found from its first line to its last, whatever stands around it and however other texts overlap
+it. Everything here is a built-in Spark function.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import DOC, keyed_texts, original, packed, unpacked, with_new_text
 from uptake.llm.joins import salted_join
-from uptake.llm.text import WORD, let, lines_of
+from uptake.llm.text import WORD, let, lines_of, word_count
 from uptake.sources.storage import cut_lineage
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash covers `window_lines`. Chunks have `min_lines` or more, and about twice that on average."""
+    """A window has `min_lines`, the shortest repeat that goes. Its rolling hash covers up to `window_lines` of them."""
 
     window_lines: int = 2
     min_lines: int = 2
@@ -34,11 +36,14 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of `docs`, with repeated chunks cut from ``text``, and ``n_removed_chunks`` and ``n_removed_lines``.
 
-    Of chunks with the same bytes the first stays: the one with the smallest ``doc_id`` (null ids last, equal ids by a
-    hash of the text), and in that text the earliest. Chunks with fewer than `min_lines` lines that hold a word always
-    stay, so null, empty and one-line texts are unchanged; a text that loses every chunk becomes empty. Repeated rows
-    are one document and all get its result. Other columns pass through, except that ``n_chars`` is recounted and
-    the two counts replace columns of their names. Work is linear in a text's length. No rows give no rows.
+    Of windows with the same bytes the first is the one with the smallest ``doc_id`` (null ids last, equal ids by a
+    hash of the text), and in that text the earliest. All others go, and those that touch or overlap are one chunk. The
+    first occurrence of a line always stays. Every line of a window holds a word, so null, empty and one-line texts are
+    unchanged; a text that loses every line becomes empty.
+
+    Repeated rows are one document and all get its result. Other columns pass through, except that ``n_chars`` is
+    recounted and the two counts replace columns of their names. Work is linear in a text's length, but for sorting its
+    suspects. No rows give no rows.
     """
     removed = F.col("removed")
     removed_lines = F.aggregate(removed, F.lit(0), lambda total, span: total + span["stop"] - span["start"])
@@ -52,32 +57,31 @@ def keep_new_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     return unpacked(rows, with_new_text(docs, _remaining_text()))
 
 
-def chunk_spans(line_hashes: Column, chunking: Chunking) -> Column:
-    """The chunks of a text as ``(start, stop)`` line numbers, from 0 and with `stop` excluded."""
-    count, shortest = F.size(line_hashes), chunking.min_lines
-
-    def stops(rolling: Column) -> Column:
-        def is_cut(stop: Column) -> Column:
-            rivals = [F.get(rolling, stop - 1 + step) for step in range(1 - shortest, shortest) if step]
-            return stop.between(shortest, count - shortest) & (F.get(rolling, stop - 1) < F.least(*rivals))
+def _windows(lines: Column, chunking: Chunking) -> Column:
+    """The ``place`` and ``window_hash`` of every window of a text."""
 
-        return F.filter(F.sequence(F.lit(1), count), lambda stop: (stop == count) | is_cut(stop))
+    def described(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), word_count(line).alias("words"), F.xxhash64(line).alias("hash"))
 
-    def spans(ends: Column) -> Column:
-        return F.transform(ends, lambda stop, index: _span(F.coalesce(F.get(ends, index - 1), F.lit(0)), stop))
+    def window(all_lines: Column, first: Column) -> Column:
+        members = [F.get(all_lines, first + step) for step in range(chunking.min_lines)]
+        is_enough = reduce(and_, [line["words"] > 0 for line in members])
+        place = _place(first, first + chunking.min_lines)
+        rolling = _rolling_hash([line["hash"] for line in members[-chunking.window_lines :]])
+        return F.when(is_enough, F.struct(place.alias("place"), rolling.alias("window_hash")))
 
-    return let(let(_rolling_hashes(line_hashes, chunking.window_lines), stops), spans)
+    def windows(all_lines: Column) -> Column:
+        return F.array_compact(F.transform(all_lines, lambda _, first: window(all_lines, first)))
 
+    return let(F.transform(lines, described), windows)
 
-def _rolling_hashes(line_hashes: Column, window: int) -> Column:
-    """For each line the cyclic-polynomial hash of the window that ends with it."""
 
-    def rolled(own: Column, line: Column) -> Column:
-        earlier = {age: F.coalesce(F.get(line_hashes, line - age), F.lit(0)) for age in range(1, window)}
-        rotated = [F.shiftleft(old, age).bitwiseOR(F.shiftrightunsigned(old, 64 - age)) for age, old in earlier.items()]
-        return reduce(lambda left, right: left.bitwiseXOR(right), rotated, own)
-
-    return F.transform(line_hashes, rolled)
+def _rolling_hash(line_hashes: list[Column]) -> Column:
+    """The cyclic-polynomial hash of consecutive lines."""
+    own, *earlier = reversed(line_hashes)
+    aged = enumerate(earlier, start=1)
+    rotated = [F.shiftleft(old, age).bitwiseOR(F.shiftrightunsigned(old, 64 - age)) for age, old in aged]
+    return reduce(lambda left, right: left.bitwiseXOR(right), rotated, own)
 
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -86,42 +90,42 @@ def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     suspects = cut_lineage(_suspects(docs, chunking))
 
     def quoted(lines: Column) -> Column:
-        return F.transform("spans", lambda span: _with_content(lines, span))
+        return F.transform("places", lambda place: _with_content(lines, place))
 
-    # Grouping by the bytes themselves is the comparison; each task sends on one occurrence of a chunk at most.
+    # Grouping by the bytes themselves is the comparison; each task sends on one occurrence of a window at most.
     first_occurrences = (
         rows.join(suspects, DOC)
         .select(DOC, F.inline(let(lines_of(original("text").cast("string")), quoted)))
         .groupBy("content")
-        .agg(F.min(F.struct(DOC, "span")).alias("first"))
+        .agg(F.min(F.struct(DOC, "place")).alias("first"))
         .groupBy(F.col("first")[DOC].alias(DOC))
-        .agg(F.collect_list("first.span").alias("firsts"))
+        .agg(F.collect_list("first.place").alias("firsts"))
     )
+    repeats = F.array_except("places", F.coalesce("firsts", F.array()))
     removals = suspects.join(first_occurrences, DOC, "left").select(
-        DOC, _other_spans(F.col("spans"), F.col("firsts")).alias("removed")
+        DOC, let(F.transform(repeats, _span_at), _merged).alias("removed")
     )
     return rows.join(removals, DOC, "left").withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document that has any, the ordered ``spans`` of its chunks whose hash occurs more than once."""
+    """For each document that has any, the ``places`` of its windows whose hash occurs more than once."""
+    hashed = let(lines_of(F.col("text")), lambda lines: _windows(lines, chunking))
+    windows = cut_lineage(keyed_texts(docs).select(DOC, F.inline(hashed)))
+    repeated = windows.groupBy("window_hash").count().where("count > 1").select("window_hash")
+    suspects = salted_join(windows, repeated, "window_hash", DOC, "left_semi")
+    return suspects.groupBy(DOC).agg(F.collect_set("place").alias("places"))
+
 
-    def hashed_chunks(lines: Column) -> Column:
-        def has_enough_lines(span: Column) -> Column:
-            return F.size(F.filter(_part(lines, span), lambda line: line.rlike(WORD))) >= chunking.min_lines
+def _place(start: Column, stop: Column) -> Column:
+    """A span as one number. Spark subtracts arrays of numbers by hashing, but structs pair by pair."""
+    return F.shiftleft(start.cast("bigint"), 32) + (stop - start)
 
-        return let(
-            F.transform(lines, lambda line: F.xxhash64(line)),
-            lambda hashes: F.transform(
-                F.filter(chunk_spans(hashes, chunking), has_enough_lines),
-                lambda span: F.struct(span.alias("span"), F.xxhash64(_part(hashes, span)).alias("chunk_hash")),
-            ),
-        )
 
-    chunks = cut_lineage(keyed_texts(docs).select(DOC, F.inline(let(lines_of(F.col("text")), hashed_chunks))))
-    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = salted_join(chunks, repeated, "chunk_hash", DOC, "left_semi")
-    return suspects.groupBy(DOC).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+def _span_at(place: Column) -> Column:
+    """The ``(start, stop)`` line numbers of a `_place`, from 0 and with `stop` excluded."""
+    start = F.shiftright(place, 32).cast("int")
+    return _span(start, start + (place % 2**32).cast("int"))
 
 
 def _span(start: Column, stop: Column) -> Column:
@@ -132,14 +136,23 @@ def _part(items: Column, span: Column) -> Column:
     return F.slice(items, span["start"] + 1, span["stop"] - span["start"])
 
 
-def _with_content(lines: Column, span: Column) -> Column:
-    return F.struct(span.alias("span"), F.array_join(_part(lines, span), "\n").cast("binary").alias("content"))
+def _with_content(lines: Column, place: Column) -> Column:
+    compared = _part(lines, _span_at(place))
+    return F.struct(place.alias("place"), F.array_join(compared, "\n").cast("binary").alias("content"))
+
+
+def _merged(spans: Column) -> Column:
+    """The union of `spans`, in order. With starts and stops each sorted, a gap is a stop short of the next start."""
+
+    def joined(ordered: Column) -> Column:
+        def has_gap_after(index: Column) -> Column:
+            return F.coalesce(F.get(ordered, index)["stop"] < F.get(ordered, index + 1)["start"], F.lit(True))
 
+        opening = F.filter(ordered, lambda _, index: has_gap_after(index - 1))
+        closing = F.filter(ordered, lambda _, index: has_gap_after(index))
+        return F.zip_with(opening["start"], closing["stop"], _span)
 
-def _other_spans(spans: Column, taken: Column) -> Column:
-    """`spans` without those in `taken`. Spark subtracts arrays of numbers by hashing, but structs pair by pair."""
-    starts, stops = (F.array_except(spans[field], taken[field]) for field in ("start", "stop"))
-    return F.when(taken.isNull(), spans).otherwise(F.zip_with(starts, stops, _span))
+    return let(F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["stop"]), _span), joined)
 
 
 def _remaining_text() -> Column:

@@ -21,21 +21,28 @@ from uptake.llm.line_dedup import Chunking, keep_new_chunks, remove_repeated_chu
 
 RESULT = ["doc_id", "text", "n_removed_chunks", "n_removed_lines"]
 PASSAGE = prose(1, 320)
+UNEVEN_LINES = ["", " \r", *(prose(500 + size, size, size) for size in (1, 2, 20, 25, 26, 49, 50, 51))]
 DOCS = [
     *(Doc(no, f"{prose(10 + no, 8 * no + 8)}\n{PASSAGE}\n{prose(20 + no, 24)}") for no in range(5)),
     Doc(5, f"{prose(2, 160)}\n{prose(3, 8)}\n{prose(2, 160)}"),
     *(Doc(no, "\n".join(random.Random(no).choices(["home", "menu", "about", ""], k=30))) for no in range(6, 20)),
+    *(Doc(no, "\n".join(random.Random(no).choices(UNEVEN_LINES, k=12))) for no in range(20, 40)),
     *ODD_DOCS,
 ]
 
 
 def repeated_lines(lines: list[str], seen: set[tuple[str, ...]], chunking: Chunking) -> set[int]:
-    repeated = set()
-    for start in range(len(lines)):
-        run = tuple(lines[start : start + chunking.min_lines])
-        if run in seen and sum(bool(words(line)) for line in run) >= chunking.min_lines:
-            repeated.update(range(start, start + len(run)))
-        seen.add(run)
+    worded, repeated = [no for no, line in enumerate(lines) if words(line)], set()
+    for length in range(1, chunking.min_lines + 1):
+        for start in range(len(worded) - length + 1):
+            numbers = worded[start : start + length]
+            run = tuple(lines[no] for no in numbers)
+            if run in seen and (length == chunking.min_lines or len(words(" ".join(run))) >= chunking.min_words):
+                repeated.update(numbers)
+            seen.add(run)
+    for no, line in enumerate(lines):
+        if worded and not words(line) and max(no - 1, worded[0]) in repeated:
+            repeated.add(no)
     return repeated
 
 
@@ -93,6 +100,19 @@ def test_overlapping_parts_of_a_passage_all_go(spark):
     assert remaining_texts(spark, texts) == [texts[0], "v\nw", "x", "y\nz"]
 
 
+def test_blank_lines_hide_no_repeat_and_go_with_their_neighbour(spark):
+    paragraphs = prose(30, 300, 30).split("\n")
+    text = "\n" + "\n\n".join(paragraphs) + "\n \n"
+    quoting = "\n\n".join(["before", *paragraphs[3:5], "after"])
+    assert remaining_texts(spark, [text, text, quoting]) == [text, "", "before\n\nafter"]
+
+
+def test_a_single_repeated_line_goes_if_it_has_over_fifty_words(spark):
+    long, short = prose(31, 51, 51), prose(32, 50, 50)
+    texts = [long, long, f"before\n{long}\nafter", short, short]
+    assert remaining_texts(spark, texts) == [long, "", "before\nafter", short, short]
+
+
 def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "salted_join", lambda every_chunk, *_: every_chunk)
     assert in_any_order(remove_repeated_chunks(table(spark, DOCS)).select(RESULT).collect()) == deduplicated(DOCS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +22,18 @@ from uptake.sources.storage import cut_lineage
 
 @dataclass(frozen=True)
 class Chunking:
-    """A window has `min_lines`, the shortest repeat that goes. Its rolling hash covers up to `window_lines` of them."""
+    """A window is a run of `min_lines` lines that hold a word, or of fewer such lines with `min_words` words or more.
+
+    Its rolling hash covers up to `window_lines` of them.
+    """
 
     window_lines: int = 2
     min_lines: int = 2
+    min_words: int = 51
 
     def __post_init__(self):
-        if not 1 <= self.window_lines <= 64 or self.min_lines < 2:
-            raise ValueError("window_lines must be 1 to 64, and min_lines at least 2")
+        if not 1 <= self.window_lines <= 64 or self.min_lines < 2 or self.min_words < 1:
+            raise ValueError("window_lines must be 1 to 64, min_lines at least 2, and min_words positive")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -38,8 +41,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Of windows with the same bytes the first is the one with the smallest ``doc_id`` (null ids last, equal ids by a
     hash of the text), and in that text the earliest. All others go, and those that touch or overlap are one chunk. The
-    first occurrence of a line always stays. Every line of a window holds a word, so null, empty and one-line texts are
-    unchanged; a text that loses every line becomes empty.
+    first occurrence of a line that holds a word always stays. Blank lines are not compared: they stay or go with the
+    line before them, or at the start of a text with the one after. Null, blank and short one-line texts are unchanged;
+    a text that loses every line becomes empty.
 
     Repeated rows are one document and all get its result. Other columns pass through, except that ``n_chars`` is
     recounted and the two counts replace columns of their names. Work is linear in a text's length, but for sorting its
@@ -58,22 +62,28 @@ def keep_new_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 
 
 def _windows(lines: Column, chunking: Chunking) -> Column:
-    """The ``place`` and ``window_hash`` of every window of a text."""
+    """The ``place`` and ``window_hash`` of every window of a text. A place includes the window's blank lines."""
 
     def described(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), word_count(line).alias("words"), F.xxhash64(line).alias("hash"))
 
-    def window(all_lines: Column, first: Column) -> Column:
-        members = [F.get(all_lines, first + step) for step in range(chunking.min_lines)]
-        is_enough = reduce(and_, [line["words"] > 0 for line in members])
-        place = _place(first, first + chunking.min_lines)
-        rolling = _rolling_hash([line["hash"] for line in members[-chunking.window_lines :]])
-        return F.when(is_enough, F.struct(place.alias("place"), rolling.alias("window_hash")))
+    def of_length(worded: Column, length: int) -> Column:
+        def window(head: Column, first: Column) -> Column:
+            members = [F.get(worded, first + step) for step in range(length)]
+            words_needed = chunking.min_words if length < chunking.min_lines else length
+            # The sum is null for a window that reaches past the last line.
+            is_enough = sum(line["words"] for line in members) >= words_needed
+            start = F.when(first == 0, 0).otherwise(head["number"])
+            stop = F.coalesce(F.get(worded, first + length)["number"], F.size(lines))
+            rolling = _rolling_hash([line["hash"] for line in members[-chunking.window_lines :]])
+            return F.when(is_enough, F.struct(_place(start, stop).alias("place"), rolling.alias("window_hash")))
+
+        return F.array_compact(F.transform(worded, window))
 
-    def windows(all_lines: Column) -> Column:
-        return F.array_compact(F.transform(all_lines, lambda _, first: window(all_lines, first)))
+    def windows(worded: Column) -> Column:
+        return F.concat(*(of_length(worded, length) for length in range(1, chunking.min_lines + 1)))
 
-    return let(F.transform(lines, described), windows)
+    return let(F.filter(F.transform(lines, described), lambda line: line["words"] > 0), windows)
 
 
 def _rolling_hash(line_hashes: list[Column]) -> Column:
@@ -137,7 +147,7 @@ def _part(items: Column, span: Column) -> Column:
 
 
 def _with_content(lines: Column, place: Column) -> Column:
-    compared = _part(lines, _span_at(place))
+    compared = F.filter(_part(lines, _span_at(place)), lambda line: line.rlike(WORD))
     return F.struct(place.alias("place"), F.array_join(compared, "\n").cast("binary").alias("content"))
 
 

@@ -22,6 +22,7 @@ class CountedModel:
         self.smoothing = smoothing
         self.counts = Counter(gram[start:] for text in texts for gram in self.grams(text) for start in range(len(gram)))
         self.words = {gram: count for gram, count in self.counts.items() if len(gram) == 1}
+        self.followers = Counter(gram[:-1] for gram in self.counts)
         self.total = sum(self.words.values())
 
     def grams(self, text: str | None) -> list[tuple[str, ...]]:
@@ -32,7 +33,7 @@ class CountedModel:
         if len(gram) == 1:
             return (self.counts[gram] + 1) / (self.total + len(self.words) + 1)
         seen, shorter = self.counts[gram[:-1]], self.probability(gram[1:])
-        mass = self.smoothing.novelty * math.sqrt(seen)
+        mass = self.smoothing.novelty * self.followers[gram[:-1]]
         return (self.counts[gram] + mass * shorter) / (seen + mass) if seen else shorter
 
     def row(self, doc: Doc, flag: bool) -> tuple:
@@ -62,6 +63,14 @@ def test_scores_follow_the_formula_whatever_the_rows_columns_and_blocks(spark, o
     assert_same_scores(rows.collect(), [model.row(doc, is_trained[doc]) for doc in docs])
 
 
+def test_a_follower_counts_once_however_many_blocks_have_it_and_only_from_training_rows(spark):
+    docs = table(spark, [*(Doc(no, "a b") for no in range(7)), Doc(7, "a c"), Doc(8, "a d")])
+    rows = score_texts(docs, F.col("doc_id") < 8, Smoothing(order=2), Blocking(block_bytes=1)).collect()
+    # Single words are counted out of 24 tokens, 4 distinct ones and 1 unknown. "a" has two followers, the others one.
+    first, second, end = (8 + 9 / 29) / (8 + 1), (7 + 2 * 8 / 29) / (8 + 2), (7 + 9 / 29) / (7 + 1)
+    assert min(rows).score == pytest.approx(math.log10(first * second * end))
+
+
 def test_the_formula_gives_each_history_a_distribution():
     model = CountedModel([doc.text for doc in DOCS], Smoothing(3))
     for history in [(END,), (END, "a"), ("a", "b"), ("unseen", "c")]:

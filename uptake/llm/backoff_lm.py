@@ -5,9 +5,9 @@ fetches the corpus counts of just the n-grams that it has, builds the part of th
 that from left to right.
 
 Single words are smoothed by adding one. After a history h that was seen c(h) times, a word w has the probability
-``(c(h w) + m * p(w | shorter h)) / (c(h) + m)``. This is Witten-Bell smoothing with the number of distinct words after
-h estimated by Heaps' law, ``m = novelty * sqrt(c(h))``, so a state needs no count but its own. N-grams are known by
-64-bit hashes: among n distinct ones, a share of about n / 2**64 has its count mixed with another's.
+``(c(h w) + m * p(w | shorter h)) / (c(h) + m)``. This is Witten-Bell smoothing: m is the number of distinct words
+that follow h in the training texts. N-grams are known by 64-bit hashes: among n distinct ones, a share of about
+n / 2**64 has its count mixed with another's.
 """
 
 from __future__ import annotations
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from uptake.llm.documents import doc_id
 from uptake.llm.kernels import extended, starts_of
-from uptake.llm.word_blocks import Block, Blocking, Tally, corpus_totals, map_blocks, with_corpus_counts, word_blocks
+from uptake.llm.word_blocks import (
+    Block,
+    Blocking,
+    Tally,
+    corpus_totals,
+    map_blocks,
+    with_corpus_counts,
+    with_further_counts,
+    word_blocks,
+)
 
 _SCORES = (
     "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -37,11 +46,12 @@ _LANE_TOKENS = 128
 class Smoothing:
     """The longest n-gram, and how much probability a history leaves to words that were never seen after it.
 
-    No n-gram is pruned, so each further order shuffles about five more bytes for every token of the corpus.
+    `novelty` is the weight of each distinct word after a history; 1 is plain Witten-Bell smoothing. No n-gram is
+    pruned, so each further order shuffles several more bytes for every token of the corpus.
     """
 
     order: int = 3
-    novelty: float = 50.0
+    novelty: float = 1.0
 
     def __post_init__(self):
         if self.order < 1 or self.novelty <= 0:
@@ -70,10 +80,10 @@ class NGrams(NamedTuple):
 class BackoffAutomaton:
     """A state is a history. Its arcs are the words seen after it; for any other, a failure arc leads to its suffix."""
 
-    def __init__(self, ngrams: NGrams, counts: np.ndarray, unigram_total: int, novelty: float):
+    def __init__(self, ngrams: NGrams, counts: np.ndarray, unigram_total: int, unseen_mass: np.ndarray):
         words, *longer = ngrams.levels
         self._words = words.stop - words.start
-        backoff = novelty / (np.sqrt(counts) + novelty)
+        backoff = np.divide(unseen_mass, counts + unseen_mass, out=np.ones(len(counts)), where=unseen_mass > 0)
         probability = (counts + 1) / unigram_total
         for level in longer:
             history = ngrams.history[level]
@@ -139,11 +149,35 @@ def score_texts(
     # Single words are few enough to be counted along with the pairs.
     length_ranges = [(1, min(smoothing.order, 2)), *((length, length) for length in range(3, smoothing.order + 1))]
 
+    # Each block rounds its share of a history's followers by half a part at most, so all together by under a quarter
+    # of a follower, and the rounded sum is exact.
+    parts = 2 << blocks.count().bit_length()
+
+    def counts_of(block: Block, ngrams: NGrams) -> np.ndarray:
+        numbers = np.concatenate([ngrams.by_key(*lengths) for lengths in length_ranges])
+        counts = np.zeros(len(ngrams.key), np.int64)
+        counts[numbers] = block.corpus_counts[: len(numbers)]
+        return counts
+
+    def follower_shares(block: Block) -> Tally:
+        """A block with k of an n-gram's c occurrences adds k / c to its history, so all blocks together add one."""
+        ngrams = ngrams_of(block, smoothing.order)
+        shares = ngrams.train_count / np.maximum(counts_of(block, ngrams), 1)
+        histories = ngrams.by_key(1, smoothing.order - 1)
+        own = np.bincount(ngrams.history, shares, minlength=len(shares))[histories]
+        return Tally(ngrams.key[histories], np.rint(own * parts).astype(np.int64))
+
+    def unseen_mass(block: Block, ngrams: NGrams) -> np.ndarray:
+        mass = np.zeros(len(ngrams.key))
+        if smoothing.order > 1:
+            histories = ngrams.by_key(1, smoothing.order - 1)
+            mass[histories] = smoothing.novelty * np.rint(block.corpus_counts[-len(histories) :] / parts)
+        return mass
+
     def score(block: Block) -> dict:
         ngrams, tokens = ngrams_of(block, smoothing.order), _tokens(block)
-        counts = np.zeros(len(ngrams.key), np.int64)
-        counts[np.concatenate([ngrams.by_key(*lengths) for lengths in length_ranges])] = block.corpus_counts
-        weights = BackoffAutomaton(ngrams, counts, unigram_total, smoothing.novelty).walk(tokens)
+        counts = counts_of(block, ngrams)
+        weights = BackoffAutomaton(ngrams, counts, unigram_total, unseen_mass(block, ngrams)).walk(tokens)
         seen, text_starts = counts[ngrams.levels[0]], starts_of(block.lengths + 1)[:-1]
         return {
             "doc_id": block.tags.field("doc_id"),
@@ -156,7 +190,10 @@ def score_texts(
         }
 
     tallies = [partial(_tally, shortest=shortest, longest=longest) for shortest, longest in length_ranges]
-    scores = map_blocks(with_corpus_counts(blocks, tallies, blocking), score, _SCORES)
+    counted = with_corpus_counts(blocks, tallies, blocking)
+    if smoothing.order > 1:
+        counted = with_further_counts(counted, follower_shares, blocking)
+    scores = map_blocks(counted, score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 

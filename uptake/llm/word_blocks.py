@@ -99,6 +99,13 @@ def with_corpus_counts(blocks: DataFrame, tallies: Sequence[Callable[[Block], Ta
     return counted.withColumn("totals", F.flatten(F.array_compact(F.array(*names)))).drop(*names)
 
 
+def with_further_counts(counted: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> DataFrame:
+    """Sum one more `tally`, which may use the counts that `with_corpus_counts` gave. Its sums follow those counts."""
+    replies = stored_without_shuffles(_replies(counted, tally, blocking)).toDF("sender", "further")
+    totals = F.flatten(F.array_compact(F.array("totals", "further")))
+    return counted.join(replies, "sender", "left").withColumn("totals", totals).drop("further")
+
+
 def corpus_totals(blocks: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> tuple[int, int]:
     """How many distinct keys have a positive count in the tallies of all blocks, and the sum of the counts."""
 

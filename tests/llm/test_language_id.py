@@ -1,5 +1,6 @@
 """Cross-parsing against substring search, and held-out accuracy."""
 
+import random
 import zlib
 
 import numpy as np
@@ -67,6 +68,14 @@ def test_the_model_stays_within_its_bounds(spark):
     assert [model.sample_bytes for model in fit_languages(docs, SampleBounds(total_bytes=2500)).values()] == [500] * 5
 
 
+def test_a_full_sample_has_openings_middles_and_ends_of_texts(spark):
+    draw = random.Random(1)
+    texts = ["".join("".join(draw.choices(letters, k=256)) for letters in ("ab", "cd", "ef")) for _ in range(60)]
+    docs = table(spark, [Doc(*numbered) for numbered in enumerate(texts)])
+    model = fit_languages(docs, SampleBounds(bytes_per_language=30 * 256))["en"]
+    assert model.sample_bytes == 30 * 256 and set(model.arcs[:, 1]) == set(b"abcdef")
+
+
 def test_the_job_is_right_on_held_out_documents(spark, data_dir):
     truth = {doc.doc_id: doc.lang for doc in stored_docs(data_dir)}
     result = jobs.document_languages(spark, data_dir).collect()

@@ -15,6 +15,7 @@ from itertools import chain, zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,10 @@ _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPA
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """What a model learns from. With many languages, each gets an equal share of `total_bytes`."""
+    """What a model learns from. With many languages, each gets an equal share of `total_bytes`.
+
+    The bytes are passages from anywhere in the drawn documents, chosen by hash.
+    """
 
     documents_per_language: int = 512
     bytes_per_language: int = 2**16
@@ -145,7 +149,8 @@ def fit_languages(labelled: DataFrame, bounds: SampleBounds = SampleBounds()) ->
     )
 
     def build(rows: pa.Table) -> dict[str, list]:
-        automaton = SuffixAutomaton.of(_sample(rows.sort_by("draw")["text"].combine_chunks(), share))
+        rows = rows.sort_by("draw")
+        automaton = SuffixAutomaton.of(_sample(rows["text"].combine_chunks(), rows["draw"].to_pylist(), share))
         return {"sample_bytes": [automaton.sample_bytes], "arcs": [automaton.arcs.tobytes()]}
 
     drawn = top_rows(excerpts, ["lang"], ["draw"], bounds.documents_per_language)
@@ -212,11 +217,16 @@ def _in_stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return np.ascontiguousarray(padded.reshape(-1, STRETCH_BYTES).T), owners_of(counts)
 
 
-def _sample(texts: pa.Array, size: int) -> bytes:
-    """Up to `size` bytes of distinct passages, taken from the texts in turn so that each has its say."""
+def _sample(texts: pa.Array, draws: Sequence[int], size: int) -> bytes:
+    """Up to `size` bytes of distinct passages, taken from the texts in turn so that each has its say.
+
+    A text gives its passages in order of a hash under its draw, since its opening is often just a header or a menu.
+    """
     data, starts = normalised(texts)
-    passages = [
-        [data[at : min(at + _PASSAGE_BYTES, stop)].tobytes() for at in range(start, stop, _PASSAGE_BYTES)]
-        for start, stop in zip(starts[:-1], starts[1:], strict=True)
-    ]
+
+    def shuffled(start: int, stop: int, draw: int) -> list[bytes]:
+        own = (data[at : min(at + _PASSAGE_BYTES, stop)].tobytes() for at in range(start, stop, _PASSAGE_BYTES))
+        return sorted(own, key=lambda passage: xxhash.xxh3_64_intdigest(passage, draw % 2**64))
+
+    passages = [shuffled(*text) for text in zip(starts[:-1], starts[1:], draws, strict=True)]
     return b"".join(dict.fromkeys(chain.from_iterable(zip_longest(*passages, fillvalue=b""))))[:size]

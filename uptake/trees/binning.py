@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,13 @@ _MAX_NUMBER = np.iinfo(np.int16).max
 _BUCKETS_PER_DOUBLING = 2048
 
 
+class Slots(NamedTuple):
+    """All bins of a model numbered in one sequence, those of the brand first: the feature and the bin of each."""
+
+    features: np.ndarray
+    bins: np.ndarray
+
+
 class Bins:
     """The bins of one model: those of the numeric features and, last, of the brand, which has one per name.
 
@@ -36,6 +44,12 @@ class Bins:
         self.brands = list(brands)
         self._edges = list(edges)
         self._zero_bins = [int(np.searchsorted(own, 0.0, side="right")) for own in edges]
+        numeric = (np.arange(len(own) + 1) - zero for own, zero in zip(edges, self._zero_bins, strict=True))
+        bin_nos = [np.arange(len(brands)), *numeric]
+        sizes = list(map(len, bin_nos))
+        owners = np.repeat([self.brand_feature, *range(len(features))], sizes)
+        self.slots = Slots(owners, np.concatenate(bin_nos).astype(np.int16))
+        self.zero_slots = np.append(np.cumsum(sizes)[:-1] + self._zero_bins, 0).astype(np.int32)
 
     @property
     def brand_feature(self) -> int:
@@ -82,7 +96,7 @@ def fit_bins(rows: DataFrame, features: Sequence[str], brands: Sequence[str], ma
 
 
 def binned_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
-    """Replace ``values`` and the brand by the arrays ``features`` and ``bins``, under the bins of each row's model.
+    """Replace ``values`` and the brand by the array ``slots``, under the bins of each row's model.
 
     Features of value zero are left out, so about a sixth of a subscriber's remain. The brand is always there.
     """
@@ -96,12 +110,7 @@ def binned_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
                 row_bins = own.of(FeatureBatch.from_arrow(own.features, own.brands, part["values"], part[BRAND]))
                 is_listed = row_bins != 0
                 is_listed[:, own.brand_feature] = True
-                lengths = is_listed.sum(axis=1)
-                yield (
-                    part.select(others.names)
-                    .append_column("features", list_column(np.nonzero(is_listed)[1].astype(np.int16), lengths))
-                    .append_column("bins", list_column(row_bins[is_listed], lengths))
-                )
-
-    sparse_bins = StructType.fromDDL("features array<smallint>, bins array<smallint>")
-    return map_batches(rows, bin_batches, StructType([*others, *sparse_bins]))
+                slots = list_column((row_bins + own.zero_slots)[is_listed], is_listed.sum(axis=1))
+                yield part.select(others.names).append_column("slots", slots)
+
+    return map_batches(rows, bin_batches, StructType([*others, *StructType.fromDDL("slots array<int>")]))

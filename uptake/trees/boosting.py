@@ -1,8 +1,8 @@
 """Training boosted trees as a series of Spark aggregations.
 
-The training rows are binned once into a cached table. In each pass Spark sums the loss derivatives by node, feature
-and bin, chooses each node's split with a window, and returns one row per node. Passes are the cost that matters on a
-cluster, so each does as much as it can:
+The training rows are binned once into a cached table. In each pass every task sums the loss derivatives of its rows by
+node, feature and bin. Spark adds up those sums, chooses each node's split with a window, and returns one row per node.
+Passes are the cost that matters on a cluster, so each does as much as it can:
 
 * Models that train on the same table (folds, segments, candidate settings) share their passes.
 * Trees overlap. A new tree starts in every pass and sees the trees before it as far as they have grown, which

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from uptake.functions.cleaning import BRAND
-from uptake.trees.binning import Bins
+from uptake.trees.binning import Bins, Slots
 from uptake.trees.forest import VALUE_STEP, Node, Tree
 from uptake.trees.settings import BoostingSettings
 
@@ -34,6 +34,7 @@ class BinnedTree(NamedTuple):
     level that may still be split. Rows with a gradient below `small_gradient` are thinned by one-side sampling.
     """
 
+    slots: Slots
     round_no: int
     small_gradient: float
     depth: int
@@ -51,7 +52,8 @@ class BinnedTree(NamedTuple):
         """A lone open root."""
         root, nothing, no_brands = np.zeros(1, np.intp), np.zeros(1), np.zeros((1, len(bins.brands)), bool)
         always_left = np.full(1, _BIN_RANGE.max, np.int16)
-        return cls(round_no, small_gradient, 0, root, no_brands, root, always_left, root, root, nothing, nothing)
+        per_node = root, always_left, root, root, nothing, nothing
+        return cls(bins.slots, round_no, small_gradient, 0, root, no_brands, *per_node)
 
     @property
     def size(self) -> int:

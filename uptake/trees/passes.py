@@ -1,8 +1,9 @@
-"""The queries that training makes of the binned rows. Python routes the rows through the trees, and Spark sums."""
+"""The queries that training makes of the binned rows. Tasks route their rows through the trees, and Spark sums."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from uptake.functions.hashing import uniform_draws
 from uptake.functions.scores import log_loss
@@ -17,9 +19,17 @@ from uptake.functions.sql import doubles_sql
 from uptake.operators.metrics import auc_of_counts, score_counts
 from uptake.trees.forest import VALUE_STEP, sigmoid
 from uptake.trees.growth import BinnedTree, in_steps
+from uptake.trees.histograms import ENTRY_TYPE, Histogram
 from uptake.trees.settings import BoostingSettings
 from uptake.trees.splitting import best_splits
 
+# These bound a task's memory: the sums of 16 bytes that it may reserve, and the others that it may hold back.
+MAX_RESERVED_SUMS = 2**23
+MAX_BACKLOG = 2**20
+
+# A task's sums come back in the results of up to this many of its rows, so that no single result is large.
+_CARRYING_ROWS = 4096
+
 
 class ModelState(NamedTuple):
     """What the tasks need to know about one model.
@@ -51,8 +61,35 @@ def node_findings(rows: DataFrame, models: Models) -> DataFrame:
     """`best_splits` for the open nodes of all growing trees, and for the leaves of an oldest tree that has none."""
     listed = _by_number(models)
     allowed = [[state.drawn_features(tree) for tree in state.growing] for state in listed]
-    visits = _per_row(rows, models, _visits, "tree int, node int, first double, second double")
-    return best_splits(visits, [state.settings for state in listed], allowed, brand=len(listed[0].may_use) - 1)
+    sums = partial_histograms(rows, models)
+    return best_splits(sums, [state.settings for state in listed], allowed, brand=len(listed[0].may_use) - 1)
+
+
+def partial_histograms(rows: DataFrame, models: Models) -> DataFrame:
+    """The derivatives of each task's rows, summed by model, tree, node, feature and bin.
+
+    Spark so gets a row for each bin in use, instead of one for every feature of every row in every tree.
+    """
+    result_type, room, max_backlog = pa.list_(ENTRY_TYPE), MAX_RESERVED_SUMS, MAX_BACKLOG
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        histograms, waiting = _empty_histograms(models, room), 0
+        for batch in batches:
+            for model, _, own in _by_model(batch, models):
+                _add_visits(models[model], own, histograms[model])
+            waiting += len(batch)
+            if sum(own.backlog for trees in histograms.values() for own in trees) >= max_backlog:
+                yield _spread(histograms, waiting)
+                histograms, waiting = _empty_histograms(models, room), 0
+            elif waiting > _CARRYING_ROWS:
+                yield pa.nulls(waiting - _CARRYING_ROWS, result_type)
+                waiting = _CARRYING_ROWS
+        if waiting:
+            yield _spread(histograms, waiting)
+
+    summed = rows.where(F.col("model").isin(*models)).select(sums.asNondeterministic()(F.struct("*")).alias("sums"))
+    return summed.select(F.inline("sums"))
 
 
 def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
@@ -94,21 +131,25 @@ def with_current_margins(rows: DataFrame, models: Models) -> DataFrame:
     return current.drop("margin").withColumnRenamed("current", "margin")
 
 
-class _Rows(NamedTuple):
-    """The rows of one model in a batch. `bins` has a column per feature."""
+class _Rows:
+    """The rows of one model in a batch. Each has the next ``lengths[row]`` of `slots`, and the last is its brand."""
 
-    bins: np.ndarray
-    labels: np.ndarray
-    hashes: np.ndarray
-    stored_margins: np.ndarray
+    def __init__(self, rows: pa.StructArray, state: ModelState):
+        self._state = state
+        self.labels, self.hashes = rows.field("label").to_numpy(), rows.field("hash").to_numpy()
+        self.stored_margins = rows.field("margin").to_numpy()
+        self.slots = rows.field("slots").flatten().to_numpy().astype(np.intp)
+        self.lengths = rows.field("slots").value_lengths().to_numpy().astype(np.intp)
+        self.brands = self.slots[np.cumsum(self.lengths) - 1]
 
-    @classmethod
-    def from_arrow(cls, rows: pa.StructArray, feature_count: int) -> _Rows:
-        features = rows.field("features")
-        bins = np.zeros((len(rows), feature_count), np.int16)
-        places = features.value_parent_indices().to_numpy() * feature_count + features.flatten().to_numpy()
-        bins.ravel()[places] = rows.field("bins").flatten().to_numpy()
-        return cls(bins, *(rows.field(name).to_numpy() for name in ("label", "hash", "margin")))
+    @cached_property
+    def bins(self) -> np.ndarray:
+        """The bin of each row (first axis) in each feature (second axis)."""
+        features, bin_nos = (self._state.recent + self._state.growing)[0].slots
+        bins = np.zeros((len(self.labels), len(self._state.may_use)), np.int16)
+        starts = np.repeat(np.arange(0, bins.size, bins.shape[1]), self.lengths)
+        bins.ravel()[starts + features[self.slots]] = bin_nos[self.slots]
+        return bins
 
     def staged_margins(self, offset: float, trees: Sequence[BinnedTree]) -> list[np.ndarray]:
         """The margins before `trees`, and after each of them."""
@@ -116,8 +157,8 @@ class _Rows(NamedTuple):
         return list(accumulate(outputs, initial=self.stored_margins + offset))
 
 
-# For each of its outputs, a kernel yields which rows get one, and the output's fields for all rows.
-type _Outputs = Iterator[tuple[np.ndarray | bool, dict[str, np.ndarray | np.generic]]]
+# For each of its outputs, a kernel yields the output's fields for all rows.
+type _Outputs = Iterator[dict[str, np.ndarray | np.generic]]
 type _Kernel = Callable[[ModelState, _Rows], _Outputs]
 
 
@@ -126,14 +167,12 @@ def _per_row(rows: DataFrame, models: Models, kernel: _Kernel, fields: str) -> D
 
     @F.arrow_udf(f"array<struct<{fields}>>")
     def outputs(batch: pa.Array) -> pa.Array:
-        numbers, owners, parts = batch.field("model").to_numpy(), [], []
-        for model in np.unique(numbers):
-            state, own = models[model], np.flatnonzero(numbers == model)
-            for is_given, values in kernel(state, _Rows.from_arrow(batch.take(own), len(state.may_use))):
-                given = np.broadcast_to(is_given, own.shape)
-                columns = [np.broadcast_to(column, own.shape)[given] for column in values.values()]
+        owners, parts = [], []
+        for model, own, own_rows in _by_model(batch, models):
+            for values in kernel(models[model], own_rows):
+                columns = [np.full(own.shape, column) for column in values.values()]
                 parts.append(pa.StructArray.from_arrays(columns, list(values)))
-                owners.append(own[given])
+                owners.append(own)
         owners = np.concatenate(owners)
         offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(batch)))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts).take(np.argsort(owners, kind="stable")))
@@ -141,40 +180,76 @@ def _per_row(rows: DataFrame, models: Models, kernel: _Kernel, fields: str) -> D
     return rows.where(F.col("model").isin(*models)).select("*", F.inline(outputs(F.struct("*"))))
 
 
-def _visits(state: ModelState, rows: _Rows) -> _Outputs:
+def _by_model(batch: pa.StructArray, models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
+    """Each model that has rows in `batch`, their positions, and the rows."""
+    numbers = batch.field("model").to_numpy()
+    for model in np.flatnonzero(np.bincount(numbers)).tolist():
+        own = np.flatnonzero(numbers == model)
+        yield model, own, _Rows(batch if len(own) == len(batch) else batch.take(own), models[model])
+
+
+def _empty_histograms(models: Models, room: int) -> dict[int, list[Histogram]]:
+    """For each model a histogram per growing tree. Together they reserve no more than `room` sums."""
+    histograms = {model: [] for model in models}
+    for model, state in models.items():
+        for tree in state.growing:
+            histograms[model].append(Histogram(tree, state.drawn_features(tree), room))
+            room -= histograms[model][-1].reserved
+    return histograms
+
+
+def _add_visits(state: ModelState, rows: _Rows, histograms: Sequence[Histogram]) -> None:
     """Rows that sampling leaves out of a tree, or that have reached a final leaf, make no visit to it."""
     margins = rows.staged_margins(state.offset, state.recent)[-1]
     for place, tree in enumerate(state.growing):
         nodes, chances = tree.route(rows.bins), sigmoid(margins)
         if len(tree.open_nodes):
             weights = _sample_weights(state.settings, tree, rows.hashes, in_steps(np.abs(chances - rows.labels)))
-            weights *= np.isin(nodes, tree.open_nodes)
-        else:
-            weights = np.full(len(nodes), float(place == 0))
-        # In whole steps, sums of derivatives do not depend on their order.
-        first = in_steps((chances - rows.labels) * weights)
-        second = np.maximum(in_steps(chances * (1 - chances) * weights), VALUE_STEP)
-        yield weights > 0, {"tree": np.int32(place), "node": nodes.astype(np.int32), "first": first, "second": second}
+            weights *= np.bincount(tree.open_nodes, minlength=tree.size)[nodes]
+            visits = weights > 0
+            slots = rows.slots if visits.all() else rows.slots[np.repeat(visits, rows.lengths)]
+            derivatives = _derivatives(chances[visits], rows.labels[visits], weights[visits])
+            histograms[place].add(nodes[visits], derivatives, slots, rows.lengths[visits])
+        elif place == 0:
+            histograms[place].add(nodes, _derivatives(chances, rows.labels, 1.0), rows.brands, 1)
         margins = margins + tree.value[nodes]
 
 
+def _derivatives(chances: np.ndarray, labels: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+    """The first derivative of the loss as the real part, and the second, which is never 0, as the imaginary part."""
+    derivatives = np.empty(len(chances), complex)
+    # In whole steps, sums of derivatives do not depend on their order.
+    derivatives.real = in_steps((chances - labels) * weights)
+    derivatives.imag = np.maximum(in_steps(chances * (1 - chances) * weights), VALUE_STEP)
+    return derivatives
+
+
+def _spread(histograms: Mapping[int, Sequence[Histogram]], rows: int) -> pa.ListArray:
+    """The entries of histograms by model and tree, dealt evenly to the `rows` that await an answer from the task."""
+    by_tree = [own.entries(model, place) for model, trees in histograms.items() for place, own in enumerate(trees)]
+    entries = pa.concat_arrays(by_tree)
+    return pa.ListArray.from_arrays((np.arange(rows + 1) * len(entries) // rows).astype(np.int32), entries)
+
+
 def _gradient_sizes(state: ModelState, rows: _Rows) -> _Outputs:
     margins = rows.staged_margins(state.offset, state.recent + state.growing)[-1]
-    yield True, {"size": in_steps(np.abs(sigmoid(margins) - rows.labels))}
+    yield {"size": in_steps(np.abs(sigmoid(margins) - rows.labels))}
 
 
 def _margins_to_validate(state: ModelState, rows: _Rows) -> _Outputs:
     staged = zip(state.recent, rows.staged_margins(state.offset, state.recent)[1:], strict=True)
     for tree, margins in list(staged)[-state.to_validate :]:
-        yield True, {"round_no": np.int32(tree.round_no), "score": margins}
+        yield {"round_no": np.int32(tree.round_no), "score": margins}
 
 
 def _current_margins(state: ModelState, rows: _Rows) -> _Outputs:
-    yield True, {"current": rows.staged_margins(state.offset, state.recent)[-1]}
+    yield {"current": rows.staged_margins(state.offset, state.recent)[-1]}
 
 
 def _sample_weights(settings: BoostingSettings, tree: BinnedTree, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each row 0 if the tree leaves it out, else the inverse of the chance that it had."""
+    if settings.row_share == 1 and not tree.small_gradient:
+        return np.ones(len(hashes))
     thinned = np.where(sizes < tree.small_gradient, settings.other_share / (1 - settings.top_share), 1.0)
     chances = settings.row_share * thinned
     return (uniform_draws(hashes, settings.seed * 2**32 + tree.round_no) < chances) / chances

@@ -18,10 +18,8 @@ _MIN_GAIN = 1e-6
 # Training runs this hundreds of times, and as one statement it is analysed once instead of after every step.
 _BEST_SPLITS = """
     WITH histograms AS (
-        SELECT model, tree, node, feature, bins[place] AS bin,
-            sum(first) AS first, sum(second) AS second, count(*) AS n_rows
-        FROM {{visits}} LATERAL VIEW posexplode(features) AS place, feature
-        WHERE {is_brand} OR {is_allowed}
+        SELECT model, tree, node, feature, bin, sum(first) AS first, sum(second) AS second, sum(n_rows) AS n_rows
+        FROM {{sums}}
         GROUP BY model, tree, node, feature, bin
     ),
     positions AS (
@@ -74,13 +72,13 @@ _BEST_SPLITS = """
 
 
 def best_splits(
-    visits: DataFrame, settings: Sequence[BoostingSettings], allowed: Sequence[Sequence[Sequence[bool]]], brand: int
+    sums: DataFrame, settings: Sequence[BoostingSettings], allowed: Sequence[Sequence[Sequence[bool]]], brand: int
 ) -> DataFrame:
     """A row for each visited node: its summed ``first`` and ``second`` derivative, its ``n_rows``, and its ``split``.
 
-    `visits` has a row for each training row and tree: the ``model``, ``tree`` and ``node``, both derivatives of the
-    loss, and the row's ``features`` and ``bins``. `settings` is by model, `allowed` by model, tree and feature, and
-    `brand` is the number of the brand among the features.
+    `sums` has any number of rows for a ``model``, ``tree``, ``node``, ``feature`` and ``bin``, each with a part of both
+    derivatives of the loss and of ``n_rows``. It covers the brand and the features that are `allowed`. `settings` is by
+    model, `allowed` by model, tree and feature, and `brand` is the number of the brand among the features.
 
     A split parts one side from the rest of the node: for a number, the bins from ``bin`` outwards, and for the brand,
     those in ``side_brands``. It is null if none lowers the loss. Ties go to the first feature.
@@ -93,4 +91,4 @@ def best_splits(
     mask = f"from_json('{json.dumps(masks)}', 'array<array<array<int>>>')[model][tree]"
     is_allowed = f"getbit({mask}[shiftright(feature, 3)], feature & 7) = 1"
     tests = {"is_brand": f"feature = {brand}", "is_allowed": is_allowed}
-    return visits.sparkSession.sql(_BEST_SPLITS.format(min_gain=_MIN_GAIN, **tests, **by_model), visits=visits)
+    return sums.sparkSession.sql(_BEST_SPLITS.format(min_gain=_MIN_GAIN, **tests, **by_model), sums=sums)

@@ -65,3 +65,19 @@ def test_trees_are_the_same_without_room_to_reserve_the_sums(spark, training_set
     monkeypatch.setattr(passes, "MAX_BACKLOG", 40)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert training_set.boost(fits) == expected
+
+
+@pytest.mark.parametrize("depth", [0, 3, 5, 8])
+def test_rows_are_routed_from_a_line_of_bins_per_feature(state, depth):
+    nodes = np.arange(2 ** (depth + 1) - 1)
+    is_split = nodes < 2**depth - 1
+    tree = state.growing[0]._replace(
+        depth=depth,
+        feature=np.log2(nodes + 1).astype(np.intp),
+        first_right=np.where(is_split, 1, np.iinfo(np.int16).max).astype(np.int16),
+        brand_set=np.zeros_like(nodes),
+        left=np.where(is_split, 2 * nodes + 1, nodes),
+    )
+    rows = np.arange(2**depth)
+    digits = np.array([*(rows >> place & 1 for place in reversed(range(depth))), 0 * rows], np.int16)
+    assert list(tree.route(digits)) == list(nodes[~is_split])

@@ -14,6 +14,9 @@ from uptake.trees.settings import BoostingSettings
 
 _BIN_RANGE = np.iinfo(np.int16)
 
+# On this many levels, putting every test to every row is faster than following each row's own path.
+_TOP_LEVELS = 5
+
 
 def in_steps(values: np.ndarray) -> np.ndarray:
     """The nearest multiples of `VALUE_STEP`."""
@@ -60,16 +63,28 @@ class BinnedTree(NamedTuple):
         return len(self.left)
 
     def route(self, row_bins: np.ndarray) -> np.ndarray:
-        """The leaf that each line of `row_bins` reaches."""
-        all_bins, is_left_brand = row_bins.ravel(), self.left_brands.ravel()
-        row_starts, brands = np.arange(0, row_bins.size, row_bins.shape[1]), row_bins[:, -1].astype(np.intp)
-        set_starts = self.brand_set * self.left_brands.shape[1]
-        nodes = np.zeros(len(row_bins), np.intp)
-        for _ in range(self.depth):
-            goes_right = all_bins[row_starts + self.feature[nodes]] >= self.first_right[nodes]
-            nodes = self.left[nodes] + (goes_right & ~is_left_brand[set_starts[nodes] + brands])
+        """The leaf that each row reaches. `row_bins` has a line per feature."""
+        size = row_bins.shape[1]
+        nodes = np.full(size, self._reached(row_bins, 0, _TOP_LEVELS), np.intp)
+        if self.depth > _TOP_LEVELS:
+            all_bins, is_left_brand = row_bins.ravel(), self.left_brands.ravel()
+            rows, brands = np.arange(size), row_bins[-1].astype(np.intp)
+            line_starts, set_starts = self.feature * size, self.brand_set * self.left_brands.shape[1]
+            for _ in range(_TOP_LEVELS, self.depth):
+                goes_right = all_bins[line_starts[nodes] + rows] >= self.first_right[nodes]
+                nodes = self.left[nodes] + (goes_right & ~is_left_brand[set_starts[nodes] + brands])
         return nodes
 
+    def _reached(self, row_bins: np.ndarray, node: int, levels: int) -> np.ndarray | np.int8:
+        """Where each row would be `levels` below `node`. Nodes are numbered level by level, so the top fits a byte."""
+        left = int(self.left[node])
+        if left == node or not levels:
+            return np.int8(node)
+        own, brand_set = row_bins[self.feature[node]], self.brand_set[node]
+        goes_right = ~self.left_brands[brand_set].take(own) if brand_set else own >= self.first_right[node]
+        on_left, on_right = self._reached(row_bins, left, levels - 1), self._reached(row_bins, left + 1, levels - 1)
+        return on_left + goes_right.view(np.int8) * (on_right - on_left)
+
     def deepened(self, nodes: pa.Table, bins: Bins, settings: BoostingSettings) -> BinnedTree:
         """The tree after the splits that `best_splits` found; the other open nodes become leaves for good."""
         room = (settings.max_leaves or 2**settings.max_depth) - (self.size + 1) // 2

@@ -144,11 +144,13 @@ class _Rows:
 
     @cached_property
     def bins(self) -> np.ndarray:
-        """The bin of each row (first axis) in each feature (second axis)."""
+        """The bin in each feature (first axis) of each row (second axis)."""
         features, bin_nos = (self._state.recent + self._state.growing)[0].slots
-        bins = np.zeros((len(self.labels), len(self._state.may_use)), np.int16)
-        starts = np.repeat(np.arange(0, bins.size, bins.shape[1]), self.lengths)
-        bins.ravel()[starts + features[self.slots]] = bin_nos[self.slots]
+        size = len(self.labels)
+        bins = np.zeros((len(self._state.may_use), size), np.int16)
+        places = (features * size)[self.slots]
+        places += np.repeat(np.arange(size), self.lengths)
+        bins.ravel()[places] = bin_nos[self.slots]
         return bins
 
     def staged_margins(self, offset: float, trees: Sequence[BinnedTree]) -> list[np.ndarray]:

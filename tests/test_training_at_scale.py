@@ -81,3 +81,10 @@ def test_rows_are_routed_from_a_line_of_bins_per_feature(state, depth):
     rows = np.arange(2**depth)
     digits = np.array([*(rows >> place & 1 for place in reversed(range(depth))), 0 * rows], np.int16)
     assert list(tree.route(digits)) == list(nodes[~is_split])
+
+
+def test_a_row_is_stored_once_however_many_models_use_it(table):
+    fits = [Fit(replace(SMALL, max_bins=2)), Fit(replace(SMALL, max_depth=1)), Fit(SMALL, rows=F.col("signed") > 0)]
+    with TRAINER.prepared(table, fits) as together:
+        assert together.fit_rows.count() == ROWS
+        assert together.boost(fits)[:1] == TRAINER.train_together(table, fits[:1])

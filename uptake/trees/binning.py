@@ -25,19 +25,26 @@ _BUCKETS_PER_DOUBLING = 2048
 
 
 class Slots(NamedTuple):
-    """All bins of a model numbered in one sequence, those of the brand first: the feature and the bin of each."""
+    """All bins of a model numbered in one sequence, those of the brand first: the feature and the bin of each.
+
+    Rows are stored under finer bins that all models share. `of_shared` gives the model's slot for each of theirs.
+    """
 
     features: np.ndarray
     bins: np.ndarray
+    of_shared: np.ndarray
 
 
 class Bins:
     """The bins of one model: those of the numeric features and, last, of the brand, which has one per name.
 
-    A numeric feature's bins are numbered outwards from that of zero, so negative values have negative bins.
+    A numeric feature's bins are numbered outwards from that of zero, so negative values have negative bins. The
+    `shared` bins have the edges of all models that train together; by default the model is alone.
     """
 
-    def __init__(self, features: Sequence[str], edges: Sequence[np.ndarray], brands: Sequence[str]):
+    def __init__(
+        self, features: Sequence[str], edges: Sequence[np.ndarray], brands: Sequence[str], shared: Bins | None = None
+    ):
         if max(len(features), len(brands)) >= _MAX_NUMBER:
             raise ValueError(f"expected fewer than {_MAX_NUMBER} features and brands")
         self.features = list(features)
@@ -48,8 +55,12 @@ class Bins:
         bin_nos = [np.arange(len(brands)), *numeric]
         sizes = list(map(len, bin_nos))
         owners = np.repeat([self.brand_feature, *range(len(features))], sizes)
-        self.slots = Slots(owners, np.concatenate(bin_nos).astype(np.int16))
-        self.zero_slots = np.append(np.cumsum(sizes)[:-1] + self._zero_bins, 0).astype(np.int32)
+        self._first_slots = np.cumsum(sizes)[:-1]
+        self.zero_slots = np.append(self._first_slots + self._zero_bins, 0).astype(np.int32)
+        of_shared = [np.arange(len(brands))]
+        for first, own, finer in zip(self._first_slots, edges, (shared or self)._edges, strict=True):
+            of_shared.append(first + np.append(0, np.searchsorted(own, finer, side="right")))
+        self.slots = Slots(owners, np.concatenate(bin_nos).astype(np.int16), np.concatenate(of_shared))
 
     @property
     def brand_feature(self) -> int:
@@ -68,8 +79,10 @@ class Bins:
         return transposed(by_feature)
 
 
-def fit_bins(rows: DataFrame, features: Sequence[str], brands: Sequence[str], max_bins: Sequence[int]) -> list[Bins]:
-    """For each ``model``, about ``max_bins[model]`` bins at quantiles of the array ``values`` in its own rows.
+def fit_bins(
+    rows: DataFrame, features: Sequence[str], brands: Sequence[str], max_bins: Sequence[int]
+) -> tuple[Bins, list[Bins]]:
+    """The shared bins and, for each ``model``, about ``max_bins[model]`` at quantiles of its own rows' ``values``.
 
     Zero, which fills most cells of a subscriber table, gets a bin of its own and stays out of the quantiles. So does
     every value of a feature that has no more values than bins. The layout of the rows never changes the bins.
@@ -92,11 +105,13 @@ def fit_bins(rows: DataFrame, features: Sequence[str], brands: Sequence[str], ma
     starts = [[[0.0] for _ in features] for _ in max_bins]
     for row in runs.groupBy("model", "feature").agg(F.collect_list("start").alias("starts")).collect():
         starts[row.model][row.feature] += row.starts
-    return [Bins(features, [np.sort(own)[1:] for own in of_model], brands) for of_model in starts]
+    edges = [[np.sort(own)[1:] for own in of_model] for of_model in starts]
+    shared = Bins(features, [np.unique(np.concatenate(own)) for own in zip(*edges, strict=True)], brands)
+    return shared, [Bins(features, own, brands, shared) for own in edges]
 
 
-def binned_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
-    """Replace ``values`` and the brand by the array ``slots``, under the bins of each row's model.
+def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
+    """Replace ``values`` and the brand by the array ``slots``, under `bins`.
 
     Features of value zero are left out, so about a sixth of a subscriber's remain. The brand is always there.
     """
@@ -104,13 +119,10 @@ def binned_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            models = batch["model"].to_numpy()
-            for model in np.unique(models):
-                own, part = bins[model], batch.filter(models == model)
-                row_bins = own.of(FeatureBatch.from_arrow(own.features, own.brands, part["values"], part[BRAND]))
-                is_listed = row_bins != 0
-                is_listed[:, own.brand_feature] = True
-                slots = list_column((row_bins + own.zero_slots)[is_listed], is_listed.sum(axis=1))
-                yield part.select(others.names).append_column("slots", slots)
+            row_bins = bins.of(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
+            is_listed = row_bins != 0
+            is_listed[:, bins.brand_feature] = True
+            slots = list_column((row_bins + bins.zero_slots)[is_listed], is_listed.sum(axis=1))
+            yield batch.select(others.names).append_column("slots", slots)
 
     return map_batches(rows, bin_batches, StructType([*others, *StructType.fromDDL("slots array<int>")]))

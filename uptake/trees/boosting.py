@@ -4,7 +4,7 @@ The training rows are binned once into a cached table. In each pass every task s
 node, feature and bin. Spark adds up those sums, chooses each node's split with a window, and returns one row per node.
 Passes are the cost that matters on a cluster, so each does as much as it can:
 
-* Models that train on the same table (folds, segments, candidate settings) share their passes.
+* Models that train on the same table (folds, segments, candidate settings) share their rows and their passes.
 * Trees overlap. A new tree starts in every pass and sees the trees before it as far as they have grown, which
   is always deeper than itself. Its leaf values are set last, from the exact derivatives under the finished
   trees. That takes about ``rounds + depth`` passes instead of ``rounds * depth``.
@@ -62,11 +62,9 @@ class Trainer:
             with stored(self._rows(df, fits)) as rows:
                 by_model = rows.select("*", F.inline("uses")).drop("uses")
                 counts = by_model.groupBy("model", "is_validation", "label").count().collect()
-                to_fit, to_validate = (by_model.where(F.col("is_validation") == value) for value in (False, True))
-                max_bins = [fit.settings.max_bins for fit in fits]
-                bins = fit_bins(to_fit, self.encoder.features, self.encoder.possible_brands(), max_bins)
-                binned = [binned_rows(part.drop("is_validation"), bins) for part in (to_fit, to_validate)]
-                tables = _kept(stack, *binned)
+                to_fit, max_bins = by_model.where(~F.col("is_validation")), [fit.settings.max_bins for fit in fits]
+                shared, bins = fit_bins(to_fit, self.encoder.features, self.encoder.possible_brands(), max_bins)
+                tables = _kept(stack, *(binned_rows(_in_role(rows, role), shared) for role in (False, True)))
             yield TrainingSet(self.encoder, bins, *tables, Counter({row[:-1]: row[-1] for row in counts}))
 
     def _rows(self, df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -89,7 +87,7 @@ class Trainer:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Binned rows, one for each model that uses them, and their `census` by model, validation or not, and class."""
+    """Binned rows, each with the models that use it, and their `census` by model, validation or not, and class."""
 
     encoder: FeatureEncoder
     bins: Sequence[Bins]
@@ -120,6 +118,13 @@ class TrainingSet:
         return Progress(fit, self.encoder, self.bins[no], fit_rows, validation_rows)
 
 
+def _in_role(rows: DataFrame, is_validation: bool) -> DataFrame:
+    """The rows that some model validates on, or else fits on, with only those ``uses``."""
+    own = F.filter("uses", lambda use: use["is_validation"] == is_validation)
+    uses = F.transform(own, lambda use: use.dropFields("is_validation"))
+    return rows.where(F.array_contains("uses.is_validation", is_validation)).withColumn("uses", uses)
+
+
 def _grow(models: dict[int, Progress], rows: DataFrame) -> None:
     """One pass: every model starts a tree if it may, and all growing trees gain a level."""
     cutoffs = gradient_cutoffs(rows, {no: model.state for no, model in models.items() if model.needs_gradient_cutoff})

@@ -26,7 +26,7 @@ class Histogram:
     """
 
     def __init__(self, tree: BinnedTree, drawn: Sequence[bool], room: int):
-        self._features, self._bins = tree.slots
+        self._features, self._bins, _ = tree.slots
         self._is_wanted = np.append(np.array(drawn[:-1], bool), True)[self._features]
         if len(tree.open_nodes):
             self._nodes, self._width = tree.open_nodes, len(self._features)

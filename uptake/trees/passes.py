@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +17,7 @@ from uptake.functions.hashing import uniform_draws
 from uptake.functions.scores import log_loss
 from uptake.functions.sql import doubles_sql
 from uptake.operators.metrics import auc_of_counts, score_counts
+from uptake.trees.binning import Slots
 from uptake.trees.forest import VALUE_STEP, sigmoid
 from uptake.trees.growth import BinnedTree, in_steps
 from uptake.trees.histograms import ENTRY_TYPE, Histogram
@@ -53,7 +54,7 @@ class ModelState(NamedTuple):
         return np.isin(range(len(self.may_use)), drawn).tolist()
 
 
-# The models that a query is about, by the number that their rows have in ``model``.
+# The models that a query is about, by the number that their rows list in ``uses``.
 type Models = Mapping[int, ModelState]
 
 
@@ -88,8 +89,7 @@ def partial_histograms(rows: DataFrame, models: Models) -> DataFrame:
         if waiting:
             yield _spread(histograms, waiting)
 
-    summed = rows.where(F.col("model").isin(*models)).select(sums.asNondeterministic()(F.struct("*")).alias("sums"))
-    return summed.select(F.inline("sums"))
+    return rows.select(sums.asNondeterministic()(F.struct("*")).alias("sums")).select(F.inline("sums"))
 
 
 def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
@@ -102,7 +102,7 @@ def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
     descending = Window.partitionBy("model").orderBy(F.desc("size"))
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     top_share = F.expr(f"{doubles_sql(state.settings.top_share for state in _by_number(models))}[model]")
-    counts = _per_row(rows, models, _gradient_sizes, "size double").groupBy("model", "size").count()
+    counts = rows.select(F.inline(_per_row(models, _gradient_sizes, "size double"))).groupBy("model", "size").count()
     is_enough = F.sum("count").over(descending) >= top_share * F.sum("count").over(whole)
     reached = counts.select("model", F.when(is_enough, F.col("size")).alias("size"))
     return dict(reached.groupBy("model").max("size").collect())
@@ -112,7 +112,7 @@ def validation_metrics(rows: DataFrame, models: Models) -> dict[int, list[dict[s
     """For each model the exact ``auc`` and ``log_loss`` after every ``round_no`` that awaits validation, in order."""
     if not models:
         return {}
-    margins = _per_row(rows, models, _margins_to_validate, "round_no int, score double")
+    margins = rows.select("label", F.inline(_per_row(models, _margins_to_validate, "round_no int, score double")))
     counts = score_counts(margins, ["model", "round_no"], "score", "label")
     # Decimals add up alike in any order, so the layout of the rows cannot decide a close call.
     loss = F.col("ones") * log_loss(F.col("score"), 1) + F.col("zeros") * log_loss(F.col("score"), 0)
@@ -127,25 +127,37 @@ def validation_metrics(rows: DataFrame, models: Models) -> dict[int, list[dict[s
 
 def with_current_margins(rows: DataFrame, models: Models) -> DataFrame:
     """The rows of `models`, with the offset and the recent trees added to their stored margins."""
-    current = _per_row(rows, models, _current_margins, "current double")
-    return current.drop("margin").withColumnRenamed("current", "margin")
+    return rows.where(F.exists("uses.model", lambda model: model.isin(*models))).withColumn(
+        "uses", _per_row(models, _current_margins, "margin double")
+    )
 
 
 class _Rows:
     """The rows of one model in a batch. Each has the next ``lengths[row]`` of `slots`, and the last is its brand."""
 
-    def __init__(self, rows: pa.StructArray, state: ModelState):
+    def __init__(self, batch: pa.StructArray, positions: np.ndarray, stored_margins: np.ndarray, state: ModelState):
         self._state = state
-        self.labels, self.hashes = rows.field("label").to_numpy(), rows.field("hash").to_numpy()
-        self.stored_margins = rows.field("margin").to_numpy()
-        self.slots = rows.field("slots").flatten().to_numpy().astype(np.intp)
-        self.lengths = rows.field("slots").value_lengths().to_numpy().astype(np.intp)
-        self.brands = self.slots[np.cumsum(self.lengths) - 1]
+        self.positions, self.stored_margins = positions, stored_margins
+        self.labels, self.hashes = (batch.field(name).to_numpy()[positions] for name in ("label", "hash"))
+        slots, lengths = batch.field("slots").flatten().to_numpy(), batch.field("slots").value_lengths().to_numpy()
+        if len(positions) < len(batch):
+            slots = slots[np.repeat(np.bincount(positions, minlength=len(batch)) > 0, lengths)]
+        self._shared_slots = slots
+        self.lengths = lengths[positions].astype(np.intp)
+        self.brands = slots[np.cumsum(self.lengths) - 1]
+
+    @property
+    def _numbering(self) -> Slots:
+        return (self._state.recent + self._state.growing)[0].slots
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        return self._numbering.of_shared.take(self._shared_slots)
 
     @cached_property
     def bins(self) -> np.ndarray:
         """The bin in each feature (first axis) of each row (second axis)."""
-        features, bin_nos = (self._state.recent + self._state.growing)[0].slots
+        features, bin_nos, _ = self._numbering
         size = len(self.labels)
         bins = np.zeros((len(self._state.may_use), size), np.int16)
         places = (features * size)[self.slots]
@@ -164,30 +176,34 @@ type _Outputs = Iterator[dict[str, np.ndarray | np.generic]]
 type _Kernel = Callable[[ModelState, _Rows], _Outputs]
 
 
-def _per_row(rows: DataFrame, models: Models, kernel: _Kernel, fields: str) -> DataFrame:
-    """Each row of `models` once for every output that `kernel` gives it, with the output's `fields` added."""
+def _per_row(models: Models, kernel: _Kernel, fields: str) -> Column:
+    """For each row an array of the outputs that `kernel` gives it under `models`: the ``model`` and the `fields`."""
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
+    @F.arrow_udf(f"array<struct<model int, {fields}>>")
     def outputs(batch: pa.Array) -> pa.Array:
         owners, parts = [], []
-        for model, own, own_rows in _by_model(batch, models):
-            for values in kernel(models[model], own_rows):
-                columns = [np.full(own.shape, column) for column in values.values()]
-                parts.append(pa.StructArray.from_arrays(columns, list(values)))
-                owners.append(own)
+        for model, _, own in _by_model(batch, models):
+            for values in kernel(models[model], own):
+                columns = [np.full(len(own.positions), column) for column in (np.int32(model), *values.values())]
+                parts.append(pa.StructArray.from_arrays(columns, ["model", *values]))
+                owners.append(own.positions)
+        if not parts:
+            return pa.nulls(len(batch))
         owners = np.concatenate(owners)
         offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(batch)))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts).take(np.argsort(owners, kind="stable")))
 
-    return rows.where(F.col("model").isin(*models)).select("*", F.inline(outputs(F.struct("*"))))
+    return outputs(F.struct("label", "hash", "uses", "slots"))
 
 
 def _by_model(batch: pa.StructArray, models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
-    """Each model that has rows in `batch`, their positions, and the rows."""
-    numbers = batch.field("model").to_numpy()
-    for model in np.flatnonzero(np.bincount(numbers)).tolist():
-        own = np.flatnonzero(numbers == model)
-        yield model, own, _Rows(batch if len(own) == len(batch) else batch.take(own), models[model])
+    """Each of `models` that has rows in `batch`, its places among all ``uses`` of the batch, and its rows."""
+    uses = batch.field("uses")
+    numbers, margins = (uses.flatten().field(name).to_numpy() for name in ("model", "margin"))
+    owners = np.repeat(np.arange(len(batch)), uses.value_lengths().to_numpy())
+    for model, state in models.items():
+        if len(places := np.flatnonzero(numbers == model)):
+            yield model, places, _Rows(batch, owners[places], margins[places], state)
 
 
 def _empty_histograms(models: Models, room: int) -> dict[int, list[Histogram]]:
@@ -245,7 +261,7 @@ def _margins_to_validate(state: ModelState, rows: _Rows) -> _Outputs:
 
 
 def _current_margins(state: ModelState, rows: _Rows) -> _Outputs:
-    yield {"current": rows.staged_margins(state.offset, state.recent)[-1]}
+    yield {"margin": rows.staged_margins(state.offset, state.recent)[-1]}
 
 
 def _sample_weights(settings: BoostingSettings, tree: BinnedTree, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from uptake.trees.boosting import Trainer
 from uptake.trees.growth import BinnedTree
 from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
+from uptake.trees.staging import LANES
 
 FEATURES = ["signed", "sparse", "empty"]
 TRAINER = Trainer(FeatureEncoder(FEATURES, ["b0", "b1"]), "label", "id")
@@ -88,3 +89,11 @@ def test_a_row_is_stored_once_however_many_models_use_it(table):
     with TRAINER.prepared(table, fits) as together:
         assert together.fit_rows.count() == ROWS
         assert together.boost(fits)[:1] == TRAINER.train_together(table, fits[:1])
+
+
+@pytest.mark.parametrize("copies", [1, 10])
+def test_validation_shuffles_a_few_rows_per_batch_however_many_margins_differ(training_set, state, copies):
+    uses = F.expr("array(named_struct('model', 0, 'margin', rand(1)))")
+    rows = in_one_task(training_set.fit_rows, copies).withColumn("uses", uses)
+    finished = state._replace(recent=state.growing, growing=(), to_validate=1)
+    assert passes.validation_pieces(rows, {0: finished}).count() == LANES

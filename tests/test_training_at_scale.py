@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured
 from uptake.operators.encoding import FeatureEncoder
-from uptake.trees import passes
+from uptake.trees import binning, passes
 from uptake.trees.boosting import Trainer
 from uptake.trees.growth import BinnedTree
 from uptake.trees.progress import Fit
@@ -97,3 +97,10 @@ def test_validation_shuffles_a_few_rows_per_batch_however_many_margins_differ(tr
     rows = in_one_task(training_set.fit_rows, copies).withColumn("uses", uses)
     finished = state._replace(recent=state.growing, growing=(), to_validate=1)
     assert passes.validation_pieces(rows, {0: finished}).count() == LANES
+
+
+def test_only_filled_values_and_the_brand_are_kept_for_binning(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (array(0d, -2d, null, double('nan'), double('inf')), 'a'),
+        (array(-0d, 0d, null, null, null), 'b') AS rows(values, brand)""")
+    kept = binning.sparse_rows(rows, ["a", "b"]).collect()
+    assert sorted(map(tuple, kept)) == [([1, 4, 5], [-2, np.inf, 0]), ([5], [1])]

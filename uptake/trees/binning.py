@@ -7,14 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptake.functions.arrays import list_column, transposed
+from uptake.functions.arrays import list_column, matrix
 from uptake.functions.cleaning import BRAND
 from uptake.operators.batches import map_batches
-from uptake.trees.forest import FeatureBatch
 
 # Features and bins are numbered by 16-bit integers.
 _MAX_NUMBER = np.iinfo(np.int16).max
@@ -56,7 +56,6 @@ class Bins:
         sizes = list(map(len, bin_nos))
         owners = np.repeat([self.brand_feature, *range(len(features))], sizes)
         self._first_slots = np.cumsum(sizes)[:-1]
-        self.zero_slots = np.append(self._first_slots + self._zero_bins, 0).astype(np.int32)
         of_shared = [np.arange(len(brands))]
         for first, own, finer in zip(self._first_slots, edges, (shared or self)._edges, strict=True):
             of_shared.append(first + np.append(0, np.searchsorted(own, finer, side="right")))
@@ -70,27 +69,55 @@ class Bins:
     def lower_edge(self, feature: int, bin_no: int) -> float:
         return float(self._edges[feature][self._zero_bins[feature] + bin_no - 1])
 
-    def of(self, batch: FeatureBatch) -> np.ndarray:
-        """The bin of each row (first axis) in each feature (second axis)."""
-        by_feature = np.empty((len(self.features) + 1, len(batch)), np.int16)
-        for no, name in enumerate(self.features):
-            by_feature[no] = np.searchsorted(self._edges[no], batch.columns[name], side="right") - self._zero_bins[no]
-        by_feature[self.brand_feature] = batch.columns[BRAND]
-        return transposed(by_feature)
+    def slots_of(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The slot of each value, given the number of its feature. A brand's value is its position in `brands`."""
+        order = np.argsort(features, kind="stable")
+        ends = np.cumsum(np.bincount(features, minlength=self.brand_feature + 1))
+        *numeric, brand = np.split(order, ends[:-1])
+        slots = np.empty(len(values), np.int32)
+        for own, first, edges in zip(numeric, self._first_slots, self._edges, strict=True):
+            slots[own] = first + np.searchsorted(edges, values[own], side="right")
+        slots[brand] = values[brand]
+        return slots
+
+
+def sparse_rows(rows: DataFrame, brands: Sequence[str]) -> DataFrame:
+    """Keep of the array ``values`` only what is not zero, null or NaN, and list its positions in ``features``.
+
+    About a sixth of a subscriber's values remain. The brand always follows them, as its position in `brands`.
+    """
+    others = rows.drop("values", BRAND).schema
+
+    def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            brand_nos = pc.index_in(batch[BRAND], pa.array(brands, batch[BRAND].type)).to_numpy()
+            values = np.column_stack([matrix(batch["values"]), brand_nos])
+            is_listed = (values != 0) & ~np.isnan(values)
+            is_listed[:, -1] = True
+            listed, lengths = np.flatnonzero(is_listed), is_listed.sum(axis=1)
+            yield (
+                batch.select(others.names)
+                .append_column("features", list_column((listed % values.shape[1]).astype(np.int16), lengths))
+                .append_column("values", list_column(values.take(listed), lengths))
+            )
+
+    sparse = StructType.fromDDL("features array<smallint>, values array<double>")
+    return map_batches(rows, thin_batches, StructType([*others, *sparse]).toNullable())
 
 
 def fit_bins(
     rows: DataFrame, features: Sequence[str], brands: Sequence[str], max_bins: Sequence[int]
 ) -> tuple[Bins, list[Bins]]:
-    """The shared bins and, for each ``model``, about ``max_bins[model]`` at quantiles of its own rows' ``values``.
+    """The shared bins and, for each ``model``, about ``max_bins[model]`` at quantiles of its own `sparse_rows`.
 
     Zero, which fills most cells of a subscriber table, gets a bin of its own and stays out of the quantiles. So does
     every value of a feature that has no more values than bins. The layout of the rows never changes the bins.
     """
     value = F.col("value")
     buckets = (
-        rows.select("model", F.posexplode_outer("values").alias("feature", "value"))
-        .where((value != 0) & ~F.isnan(value))
+        rows.select("model", "features", F.posexplode_outer("values").alias("place", "value"))
+        .withColumn("feature", F.col("features")[F.col("place")])
+        .where(F.col("feature") < len(features))
         .groupBy("model", "feature", value > 0, F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING))
         .agg(F.min(value).alias("value"), F.count("*").alias("rows"))
     )
@@ -111,18 +138,13 @@ def fit_bins(
 
 
 def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
-    """Replace ``values`` and the brand by the array ``slots``, under `bins`.
-
-    Features of value zero are left out, so about a sixth of a subscriber's remain. The brand is always there.
-    """
-    others = rows.drop("values", BRAND).schema
+    """Replace the ``features`` and ``values`` of `sparse_rows` by the array of their ``slots`` under `bins`."""
+    others = rows.drop("features", "values").schema
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row_bins = bins.of(FeatureBatch.from_arrow(bins.features, bins.brands, batch["values"], batch[BRAND]))
-            is_listed = row_bins != 0
-            is_listed[:, bins.brand_feature] = True
-            slots = list_column((row_bins + bins.zero_slots)[is_listed], is_listed.sum(axis=1))
-            yield batch.select(others.names).append_column("slots", slots)
+            slots = bins.slots_of(*(batch[name].flatten().to_numpy() for name in ("features", "values")))
+            lengths = batch["values"].value_lengths().to_numpy()
+            yield batch.select(others.names).append_column("slots", list_column(slots, lengths))
 
     return map_batches(rows, bin_batches, StructType([*others, *StructType.fromDDL("slots array<int>")]))

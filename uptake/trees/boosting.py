@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from uptake.functions.cleaning import is_class
 from uptake.operators.encoding import FeatureEncoder
 from uptake.sources.storage import cached, stored
-from uptake.trees.binning import Bins, binned_rows, fit_bins
+from uptake.trees.binning import Bins, binned_rows, fit_bins, sparse_rows
 from uptake.trees.model import PropensityModel
 from uptake.trees.passes import gradient_cutoffs, node_findings, validation_metrics, with_current_margins
 from uptake.trees.progress import Fit, Progress, Training
@@ -58,12 +58,13 @@ class Trainer:
 
         A model's split points come from the rows that it is fitted on and from no others.
         """
+        brands = self.encoder.possible_brands()
         with ExitStack() as stack:
-            with stored(self._rows(df, fits)) as rows:
+            with stored(sparse_rows(self._rows(df, fits), brands)) as rows:
                 by_model = rows.select("*", F.inline("uses")).drop("uses")
                 counts = by_model.groupBy("model", "is_validation", "label").count().collect()
                 to_fit, max_bins = by_model.where(~F.col("is_validation")), [fit.settings.max_bins for fit in fits]
-                shared, bins = fit_bins(to_fit, self.encoder.features, self.encoder.possible_brands(), max_bins)
+                shared, bins = fit_bins(to_fit, self.encoder.features, brands, max_bins)
                 tables = _kept(stack, *(binned_rows(_in_role(rows, role), shared) for role in (False, True)))
             yield TrainingSet(self.encoder, bins, *tables, Counter({row[:-1]: row[-1] for row in counts}))
 

@@ -104,3 +104,8 @@ def test_only_filled_values_and_the_brand_are_kept_for_binning(spark):
         (array(-0d, 0d, null, null, null), 'b') AS rows(values, brand)""")
     kept = binning.sparse_rows(rows, ["a", "b"]).collect()
     assert sorted(map(tuple, kept)) == [([1, 4, 5], [-2, np.inf, 0]), ([5], [1])]
+
+
+def test_a_task_counts_equal_gradients_before_spark_sees_them(training_set, state):
+    counts = passes.gradient_counts(in_one_task(training_set.fit_rows, 40), {0: state}).collect()
+    assert counts == [(0, 0.5, 40 * ROWS)]

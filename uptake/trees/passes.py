@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -103,12 +103,30 @@ def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
     descending = Window.partitionBy("model").orderBy(F.desc("size"))
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     top_share = F.expr(f"{doubles_sql(state.settings.top_share for state in _by_number(models))}[model]")
-    counts = rows.select(F.inline(_per_row(models, _gradient_sizes, "size double"))).groupBy("model", "size").count()
+    counts = gradient_counts(rows, models).groupBy("model", "size").agg(F.sum("count").alias("count"))
     is_enough = F.sum("count").over(descending) >= top_share * F.sum("count").over(whole)
     reached = counts.select("model", F.when(is_enough, F.col("size")).alias("size"))
     return dict(reached.groupBy("model").max("size").collect())
 
 
+def gradient_counts(rows: DataFrame, models: Models) -> DataFrame:
+    """Each task's ``count`` of rows by ``model`` and ``size`` of the gradient."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {model: np.zeros(round(1 / VALUE_STEP) + 1, np.int64) for model in models}
+        for batch in batches:
+            for model, _, own in _by_model(batch.to_struct_array(), models):
+                state = models[model]
+                margins = own.staged_margins(state.offset, state.recent + state.growing)[-1]
+                np.add.at(counts[model], np.rint(np.abs(sigmoid(margins) - own.labels) / VALUE_STEP).astype(np.intp), 1)
+        for model, by_size in counts.items():
+            steps = np.flatnonzero(by_size > 0)
+            numbers = np.full(len(steps), model, np.int32)
+            yield pa.record_batch({"model": numbers, "size": steps * VALUE_STEP, "count": by_size[steps]})
+
+    return map_batches(rows, counted, "model int, size double, count bigint")
+
+
 def validation_metrics(rows: DataFrame, models: Models) -> dict[int, list[dict[str, float]]]:
     """For each model the exact ``auc`` and ``log_loss`` after every ``round_no`` that awaits validation, in order."""
     if not models:
@@ -141,9 +159,19 @@ def validation_pieces(rows: DataFrame, models: Models) -> DataFrame:
 
 def with_current_margins(rows: DataFrame, models: Models) -> DataFrame:
     """The rows of `models`, with the offset and the recent trees added to their stored margins."""
-    return rows.where(F.exists("uses.model", lambda model: model.isin(*models))).withColumn(
-        "uses", _per_row(models, _current_margins, "margin double")
-    )
+
+    @F.arrow_udf("array<struct<model int, margin double>>")
+    def current_uses(batch: pa.Array) -> pa.Array:
+        uses = batch.field("uses")
+        margins = uses.flatten().field("margin").to_numpy().copy()
+        for model, places, own in _by_model(batch, models):
+            margins[places] = own.staged_margins(models[model].offset, models[model].recent)[-1]
+        current = pa.StructArray.from_arrays([uses.flatten().field("model"), margins], ["model", "margin"])
+        offsets = uses.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], current)
+
+    is_used = F.exists("uses.model", lambda model: model.isin(*models))
+    return rows.where(is_used).withColumn("uses", current_uses(F.struct(*rows.columns)))
 
 
 class _Rows:
@@ -151,7 +179,7 @@ class _Rows:
 
     def __init__(self, batch: pa.StructArray, positions: np.ndarray, stored_margins: np.ndarray, state: ModelState):
         self._state = state
-        self.positions, self.stored_margins = positions, stored_margins
+        self.stored_margins = stored_margins
         self.labels, self.hashes = (batch.field(name).to_numpy()[positions] for name in ("label", "hash"))
         slots, lengths = batch.field("slots").flatten().to_numpy(), batch.field("slots").value_lengths().to_numpy()
         if len(positions) < len(batch):
@@ -185,31 +213,6 @@ class _Rows:
         return list(accumulate(outputs, initial=self.stored_margins + offset))
 
 
-# For each of its outputs, a kernel yields the output's fields for all rows.
-type _Outputs = Iterator[dict[str, np.ndarray | np.generic]]
-type _Kernel = Callable[[ModelState, _Rows], _Outputs]
-
-
-def _per_row(models: Models, kernel: _Kernel, fields: str) -> Column:
-    """For each row an array of the outputs that `kernel` gives it under `models`: the ``model`` and the `fields`."""
-
-    @F.arrow_udf(f"array<struct<model int, {fields}>>")
-    def outputs(batch: pa.Array) -> pa.Array:
-        owners, parts = [], []
-        for model, _, own in _by_model(batch, models):
-            for values in kernel(models[model], own):
-                columns = [np.full(len(own.positions), column) for column in (np.int32(model), *values.values())]
-                parts.append(pa.StructArray.from_arrays(columns, ["model", *values]))
-                owners.append(own.positions)
-        if not parts:
-            return pa.nulls(len(batch))
-        owners = np.concatenate(owners)
-        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(batch)))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts).take(np.argsort(owners, kind="stable")))
-
-    return outputs(F.struct("label", "hash", "uses", "slots"))
-
-
 def _by_model(batch: pa.StructArray, models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
     """Each of `models` that has rows in `batch`, its places among all ``uses`` of the batch, and its rows."""
     uses = batch.field("uses")
@@ -263,19 +266,10 @@ def _spread(histograms: Mapping[int, Sequence[Histogram]], rows: int) -> pa.List
     return pa.ListArray.from_arrays((np.arange(rows + 1) * len(entries) // rows).astype(np.int32), entries)
 
 
-def _gradient_sizes(state: ModelState, rows: _Rows) -> _Outputs:
-    margins = rows.staged_margins(state.offset, state.recent + state.growing)[-1]
-    yield {"size": in_steps(np.abs(sigmoid(margins) - rows.labels))}
-
-
 def _rounds_to_validate(models: Models) -> list[tuple[int, int]]:
     return [(model, tree.round_no) for model, state in models.items() for tree in state.recent[-state.to_validate :]]
 
 
-def _current_margins(state: ModelState, rows: _Rows) -> _Outputs:
-    yield {"margin": rows.staged_margins(state.offset, state.recent)[-1]}
-
-
 def _sample_weights(settings: BoostingSettings, tree: BinnedTree, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each row 0 if the tree leaves it out, else the inverse of the chance that it had."""
     if settings.row_share == 1 and not tree.small_gradient:

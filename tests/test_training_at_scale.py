@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured
+from uptake.operators import linear
 from uptake.operators.encoding import FeatureEncoder
 from uptake.trees import binning, passes
 from uptake.trees.boosting import Trainer
@@ -109,3 +110,16 @@ def test_only_filled_values_and_the_brand_are_kept_for_binning(spark):
 def test_a_task_counts_equal_gradients_before_spark_sees_them(training_set, state):
     counts = passes.gradient_counts(in_one_task(training_set.fit_rows, 40), {0: state}).collect()
     assert counts == [(0, 0.5, 40 * ROWS)]
+
+
+def test_the_linear_model_gets_a_bounded_share_of_values_per_task(table, monkeypatch):
+    sizes, fit = [], linear.LogisticRegression.fit
+
+    def noting_sizes(model, vectors):
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(model, vectors)
+
+    monkeypatch.setattr(linear.LogisticRegression, "fit", noting_sizes)
+    monkeypatch.setattr(linear, "VALUES_PER_TASK", 50 * len(FEATURES))
+    linear.logistic_weights(table, FEATURES, "label", 0.005)
+    assert sum(sizes) == ROWS and max(sizes) <= 50

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.cleaning import is_class
-from uptake.functions.sql import double_array, quoted
+from uptake.functions.sql import quoted
 from uptake.operators.prepare import fill_with_zero
 from uptake.sources.storage import cached
 from uptake.sources.tables import small_table
@@ -19,6 +20,9 @@ from uptake.sources.tables import small_table
 INTERCEPT = "(intercept)"
 _SCHEMA = "feature string, center double, spread double, weight double"
 
+# Files of mostly empty columns unpack to many times their size, so the vectors are dealt out by their own.
+VALUES_PER_TASK = 2**24
+
 
 def logistic_weights(df: DataFrame, features: Sequence[str], label: str, penalty: float) -> DataFrame:
     """Minimise the mean logistic loss plus `penalty` times the squared weights of the standardised features.
@@ -26,12 +30,16 @@ def logistic_weights(df: DataFrame, features: Sequence[str], label: str, penalty
     Gives each ``feature`` its ``center``, ``spread`` and ``weight``, and a last row for the intercept.
     """
     rows = fill_with_zero(df.where(is_class(label)).select(label, *map(quoted, features)), features)
-    vectors = rows.select(label, array_to_vector(double_array(map(quoted, features))).alias("features"))
-    with cached(vectors):
-        if vectors.isEmpty():
-            return small_table(df.sparkSession, [(name, None, None, 0.0) for name in (*features, INTERCEPT)], _SCHEMA)
+    if not (size := rows.count()):
+        return small_table(df.sparkSession, [(name, None, None, 0.0) for name in (*features, INTERCEPT)], _SCHEMA)
+
+    # The assembler makes a sparse vector wherever that is the smaller one.
+    names = [f"value_{no}" for no in range(len(features))]
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows.toDF("label", *names))
+    tasks = max(math.ceil(size * len(features) / VALUES_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    with cached(assembled.select("label", "features").repartition(tasks)) as vectors:
         moments = vectors.select(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
-        model = LogisticRegression(labelCol=label, family="binomial", regParam=2 * penalty, maxIter=1000, tol=1e-9)
+        model = LogisticRegression(family="binomial", regParam=2 * penalty, maxIter=1000, tol=1e-9)
         fitted = model.fit(vectors)
 
     # Spark penalises the standardised weights but reports them on the scale of the raw features.

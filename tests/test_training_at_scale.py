@@ -1,5 +1,7 @@
 """What keeps the work and the memory of training in proportion, on small made-up tables."""
 
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +13,7 @@ from uptake.operators import linear
 from uptake.operators.encoding import FeatureEncoder
 from uptake.trees import binning, passes
 from uptake.trees.boosting import Trainer
+from uptake.trees.forest import FeatureBatch, Node, Tree
 from uptake.trees.growth import BinnedTree
 from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
@@ -123,3 +126,16 @@ def test_the_linear_model_gets_a_bounded_share_of_values_per_task(table, monkeyp
     monkeypatch.setattr(linear, "VALUES_PER_TASK", 50 * len(FEATURES))
     linear.logistic_weights(table, FEATURES, "label", 0.005)
     assert sum(sizes) == ROWS and max(sizes) <= 50
+
+
+def test_a_routed_batch_is_freed_without_the_garbage_collector():
+    tree = Tree(1, (Node(0.0, 2, "signed", 1.0, left_no=1, right_no=2), Node(-1.0, 1), Node(1.0, 1)))
+    batch = FeatureBatch({"signed": np.array([0.0, 2.0]), "brand": np.zeros(2, np.intp)}, ["b0"])
+    remaining = weakref.ref(batch)
+    gc.disable()
+    try:
+        assert list(tree.leaves(batch)) == [1, 2]
+        del batch
+        assert remaining() is None
+    finally:
+        gc.enable()

@@ -120,7 +120,7 @@ class Tree:
     def leaves(self, batch: FeatureBatch) -> np.ndarray:
         """The number of the leaf that each row reaches."""
         if len(self.nodes) <= _SMALL_TREE:
-            return self._leaves_by_test(batch)
+            return np.full(len(batch), self._leaves_by_test(batch, 0), dtype=np.intp)
         layout = (tuple(batch.columns), tuple(batch.brand_names))
         if layout not in self._arrays_by_layout:
             self._arrays_by_layout[layout] = _TreeArrays(self.nodes, *layout)
@@ -137,16 +137,13 @@ class Tree:
     def _arrays_by_layout(self) -> dict[tuple, _TreeArrays]:
         return {}
 
-    def _leaves_by_test(self, batch: FeatureBatch) -> np.ndarray:
+    def _leaves_by_test(self, batch: FeatureBatch, node_no: int) -> np.ndarray | np.int8:
         # Choosing by arithmetic keeps every step a sequential, branch-free pass over the batch.
-        def reached(node_no: int):
-            node = self.nodes[node_no]
-            if node.is_leaf:
-                return np.int8(node_no)
-            right = reached(node.right_no)
-            return right + node.goes_left(batch).view(np.int8) * (reached(node.left_no) - right)
-
-        return np.full(len(batch), reached(0), dtype=np.intp)
+        node = self.nodes[node_no]
+        if node.is_leaf:
+            return np.int8(node_no)
+        right = self._leaves_by_test(batch, node.right_no)
+        return right + node.goes_left(batch).view(np.int8) * (self._leaves_by_test(batch, node.left_no) - right)
 
 
 class _TreeArrays:

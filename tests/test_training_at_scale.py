@@ -1,6 +1,7 @@
 """What keeps the work and the memory of training in proportion, on small made-up tables."""
 
 import gc
+import re
 import weakref
 from dataclasses import replace
 
@@ -139,3 +140,19 @@ def test_a_routed_batch_is_freed_without_the_garbage_collector():
         assert remaining() is None
     finally:
         gc.enable()
+
+
+def test_a_pass_hands_python_one_word_for_four_slots_and_no_structs(training_set, state, capsys):
+    assert training_set.fit_rows.agg(F.max(F.size("slots"))).first()[0] == 1
+    passes.partial_histograms(training_set.fit_rows, {0: state}).explain()
+    assert "struct" not in re.search(r"ArrowEvalPython \[sums.*", capsys.readouterr().out).group()
+
+
+@pytest.mark.parametrize("edges", [10, 2**16 - 3, 2**16 - 2])
+def test_packed_slots_come_back_in_their_rows_however_many_bins_there_are(edges):
+    numbering = binning.Bins(["amount"], [np.arange(1.0, edges + 1)], ["b0"]).slots
+    rows = [[0], [edges + 1, 0], [4, 3, 2, 0], [edges + 1, 5, 4, 3, 0]]
+    packed = numbering.packed(np.concatenate(rows), np.array(list(map(len, rows))))
+    for row, words in zip(rows, packed, strict=True):
+        slots = numbering.unpacked(words.values.to_numpy()).T.ravel().tolist()
+        assert slots == [edges + 2] * (len(slots) - len(row)) + row

@@ -28,12 +28,32 @@ class Slots(NamedTuple):
     """All bins of a model numbered in one sequence, those of the brand first: the feature and the bin of each.
 
     Rows are stored under finer bins that all models share. `of_shared` gives the model's slot for each of theirs.
+    A row's slots are stored several to a 64-bit word. The last slot belongs to no feature and only fills up words.
     """
 
     features: np.ndarray
     bins: np.ndarray
     of_shared: np.ndarray
 
+    @property
+    def _stored_type(self) -> np.dtype:
+        return np.dtype("<u2" if len(self.of_shared) <= 2**16 else "<u4")
+
+    def packed(self, shared_slots: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """Words for the next ``lengths[row]`` of `shared_slots`, filled up at the front.
+
+        Every pass hands all rows to Python, and Spark pays for that by the array element, not by the byte.
+        """
+        per_word = 8 // self._stored_type.itemsize
+        fillers = -lengths % per_word
+        stored = np.full(len(shared_slots) + fillers.sum(), len(self.of_shared) - 1, self._stored_type)
+        stored[np.arange(len(shared_slots)) + np.repeat(np.cumsum(fillers), lengths)] = shared_slots
+        return list_column(stored.view("<i8"), (lengths + fillers) // per_word)
+
+    def unpacked(self, words: np.ndarray) -> np.ndarray:
+        """The model's slot at each place (first axis) of each of the `packed` words (second axis)."""
+        return self.of_shared.take(words.view(self._stored_type).reshape(len(words), -1).T)
+
 
 class Bins:
     """The bins of one model: those of the numeric features and, last, of the brand, which has one per name.
@@ -52,14 +72,14 @@ class Bins:
         self._edges = list(edges)
         self._zero_bins = [int(np.searchsorted(own, 0.0, side="right")) for own in edges]
         numeric = (np.arange(len(own) + 1) - zero for own, zero in zip(edges, self._zero_bins, strict=True))
-        bin_nos = [np.arange(len(brands)), *numeric]
+        bin_nos = [np.arange(len(brands)), *numeric, [0]]
         sizes = list(map(len, bin_nos))
-        owners = np.repeat([self.brand_feature, *range(len(features))], sizes)
-        self._first_slots = np.cumsum(sizes)[:-1]
+        owners = np.repeat([self.brand_feature, *range(len(features)), self.brand_feature + 1], sizes)
+        *self._first_slots, filler = np.cumsum(sizes)[:-1]
         of_shared = [np.arange(len(brands))]
         for first, own, finer in zip(self._first_slots, edges, (shared or self)._edges, strict=True):
             of_shared.append(first + np.append(0, np.searchsorted(own, finer, side="right")))
-        self.slots = Slots(owners, np.concatenate(bin_nos).astype(np.int16), np.concatenate(of_shared))
+        self.slots = Slots(owners, np.concatenate(bin_nos).astype(np.int16), np.concatenate([*of_shared, [filler]]))
 
     @property
     def brand_feature(self) -> int:
@@ -138,13 +158,13 @@ def fit_bins(
 
 
 def binned_rows(rows: DataFrame, bins: Bins) -> DataFrame:
-    """Replace the ``features`` and ``values`` of `sparse_rows` by the array of their ``slots`` under `bins`."""
+    """Replace the ``features`` and ``values`` of `sparse_rows` by their packed ``slots`` under `bins`."""
     others = rows.drop("features", "values").schema
 
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = bins.slots_of(*(batch[name].flatten().to_numpy() for name in ("features", "values")))
             lengths = batch["values"].value_lengths().to_numpy()
-            yield batch.select(others.names).append_column("slots", list_column(slots, lengths))
+            yield batch.select(others.names).append_column("slots", bins.slots.packed(slots, lengths))
 
-    return map_batches(rows, bin_batches, StructType([*others, *StructType.fromDDL("slots array<int>")]))
+    return map_batches(rows, bin_batches, StructType([*others, *StructType.fromDDL("slots array<bigint>")]))

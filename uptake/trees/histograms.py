@@ -27,7 +27,7 @@ class Histogram:
 
     def __init__(self, tree: BinnedTree, drawn: Sequence[bool], room: int):
         self._features, self._bins, _ = tree.slots
-        self._is_wanted = np.append(np.array(drawn[:-1], bool), True)[self._features]
+        self._is_wanted = np.append(np.array(drawn[:-1], bool), [True, False])[self._features]
         if len(tree.open_nodes):
             self._nodes, self._width = tree.open_nodes, len(self._features)
         else:
@@ -48,17 +48,17 @@ class Histogram:
         return sum(len(keys) for keys, _ in self._listed)
 
     def add(self, nodes: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, lengths: np.ndarray | int) -> None:
-        """Add each row's `derivatives` at its node, in the next ``lengths[row]`` of `slots`."""
+        """Add each row's `derivatives` at its node, in the next ``lengths[row]`` columns of the matrix `slots`."""
         places = self._places[nodes]
         self._rows += np.bincount(places, minlength=len(self._rows))
-        keys, amounts = np.repeat(places * self._width, lengths), np.repeat(derivatives, lengths)
-        keys += slots
-        sums = self._reserved
+        starts, amounts = np.repeat(places * self._width, lengths), np.repeat(derivatives, lengths)
+        sums, lines = self._reserved, (starts + line for line in slots)
         if not len(sums):
-            occurring, keys = np.unique(keys, return_inverse=True)
+            occurring, lines = np.unique_inverse(starts + slots)
             sums = np.zeros(len(occurring), complex)
             self._listed.append((occurring, sums))
-        np.add.at(sums, keys, amounts)
+        for keys in lines:
+            np.add.at(sums, keys, amounts)
 
     def entries(self, model: int, tree: int) -> pa.StructArray:
         """The sums that some row added to, as `ENTRY_TYPE`. A node's ``n_rows`` stand at one of its brands."""

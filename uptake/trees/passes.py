@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -75,12 +75,12 @@ def partial_histograms(rows: DataFrame, models: Models) -> DataFrame:
     result_type, room, max_backlog = pa.list_(ENTRY_TYPE), MAX_RESERVED_SUMS, MAX_BACKLOG
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def sums(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         histograms, waiting = _empty_histograms(models, room), 0
         for batch in batches:
             for model, _, own in _by_model(batch, models):
                 _add_visits(models[model], own, histograms[model])
-            waiting += len(batch)
+            waiting += len(batch[0])
             if sum(own.backlog for trees in histograms.values() for own in trees) >= max_backlog:
                 yield _spread(histograms, waiting)
                 histograms, waiting = _empty_histograms(models, room), 0
@@ -90,7 +90,7 @@ def partial_histograms(rows: DataFrame, models: Models) -> DataFrame:
         if waiting:
             yield _spread(histograms, waiting)
 
-    return rows.select(sums.asNondeterministic()(F.struct("*")).alias("sums")).select(F.inline("sums"))
+    return rows.select(sums.asNondeterministic()(*_flat_columns()).alias("sums")).select(F.inline("sums"))
 
 
 def gradient_cutoffs(rows: DataFrame, models: Models) -> dict[int, float]:
@@ -115,7 +115,7 @@ def gradient_counts(rows: DataFrame, models: Models) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {model: np.zeros(round(1 / VALUE_STEP) + 1, np.int64) for model in models}
         for batch in batches:
-            for model, _, own in _by_model(batch.to_struct_array(), models):
+            for model, _, own in _by_model(batch.columns, models):
                 state = models[model]
                 margins = own.staged_margins(state.offset, state.recent + state.growing)[-1]
                 np.add.at(counts[model], np.rint(np.abs(sigmoid(margins) - own.labels) / VALUE_STEP).astype(np.intp), 1)
@@ -124,7 +124,7 @@ def gradient_counts(rows: DataFrame, models: Models) -> DataFrame:
             numbers = np.full(len(steps), model, np.int32)
             yield pa.record_batch({"model": numbers, "size": steps * VALUE_STEP, "count": by_size[steps]})
 
-    return map_batches(rows, counted, "model int, size double, count bigint")
+    return map_batches(rows.select(_flat_columns()), counted, "model int, size double, count bigint")
 
 
 def validation_metrics(rows: DataFrame, models: Models) -> dict[int, list[dict[str, float]]]:
@@ -148,45 +148,59 @@ def validation_pieces(rows: DataFrame, models: Models) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for model, _, own in _by_model(batch.to_struct_array(), models):
+            for model, _, own in _by_model(batch.columns, models):
                 trees = models[model].recent
                 for tree, margins in zip(trees, own.staged_margins(models[model].offset, trees)[1:], strict=True):
                     if (model, tree.round_no) in numbers:
                         yield margin_pieces(numbers[model, tree.round_no], margins, own.labels)
 
-    return map_batches(rows, pieces, PIECE_SCHEMA)
+    return map_batches(rows.select(_flat_columns()), pieces, PIECE_SCHEMA)
 
 
 def with_current_margins(rows: DataFrame, models: Models) -> DataFrame:
     """The rows of `models`, with the offset and the recent trees added to their stored margins."""
 
     @F.arrow_udf("array<struct<model int, margin double>>")
-    def current_uses(batch: pa.Array) -> pa.Array:
-        uses = batch.field("uses")
-        margins = uses.flatten().field("margin").to_numpy().copy()
-        for model, places, own in _by_model(batch, models):
+    def current_uses(*batch: pa.Array) -> pa.Array:
+        columns = _Columns(*batch)
+        margins = columns.margins.flatten().to_numpy().copy()
+        for model, places, own in _by_model(columns, models):
             margins[places] = own.staged_margins(models[model].offset, models[model].recent)[-1]
-        current = pa.StructArray.from_arrays([uses.flatten().field("model"), margins], ["model", "margin"])
-        offsets = uses.offsets.to_numpy()
+        current = pa.StructArray.from_arrays([columns.models.flatten(), margins], ["model", "margin"])
+        offsets = columns.models.offsets.to_numpy()
         return pa.ListArray.from_arrays(offsets - offsets[0], current)
 
     is_used = F.exists("uses.model", lambda model: model.isin(*models))
-    return rows.where(is_used).withColumn("uses", current_uses(F.struct(*rows.columns)))
+    return rows.where(is_used).withColumn("uses", current_uses(*_flat_columns()))
+
+
+class _Columns(NamedTuple):
+    """One batch of `_flat_columns`."""
+
+    labels: pa.Array
+    hashes: pa.Array
+    models: pa.ListArray
+    margins: pa.ListArray
+    slots: pa.ListArray
+
+
+def _flat_columns() -> list[Column]:
+    """The binned rows without structs, which Spark hands to Python far more slowly than numbers and arrays."""
+    return [F.col(name) for name in ("label", "hash", "uses.model", "uses.margin", "slots")]
 
 
 class _Rows:
-    """The rows of one model in a batch. Each has the next ``lengths[row]`` of `slots`, and the last is its brand."""
+    """The rows of one model in a batch. Each has the next ``lengths[row]`` columns of `slots`, ending in its brand."""
 
-    def __init__(self, batch: pa.StructArray, positions: np.ndarray, stored_margins: np.ndarray, state: ModelState):
+    def __init__(self, batch: _Columns, positions: np.ndarray, stored_margins: np.ndarray, state: ModelState):
         self._state = state
         self.stored_margins = stored_margins
-        self.labels, self.hashes = (batch.field(name).to_numpy()[positions] for name in ("label", "hash"))
-        slots, lengths = batch.field("slots").flatten().to_numpy(), batch.field("slots").value_lengths().to_numpy()
-        if len(positions) < len(batch):
-            slots = slots[np.repeat(np.bincount(positions, minlength=len(batch)) > 0, lengths)]
-        self._shared_slots = slots
+        self.labels, self.hashes = (column.to_numpy()[positions] for column in (batch.labels, batch.hashes))
+        words, lengths = batch.slots.flatten().to_numpy(), batch.slots.value_lengths().to_numpy()
+        if len(positions) < len(lengths):
+            words = words[np.repeat(np.bincount(positions, minlength=len(lengths)) > 0, lengths)]
+        self._words = words
         self.lengths = lengths[positions].astype(np.intp)
-        self.brands = slots[np.cumsum(self.lengths) - 1]
 
     @property
     def _numbering(self) -> Slots:
@@ -194,18 +208,23 @@ class _Rows:
 
     @cached_property
     def slots(self) -> np.ndarray:
-        return self._numbering.of_shared.take(self._shared_slots)
+        return self._numbering.unpacked(self._words)
+
+    @property
+    def brands(self) -> np.ndarray:
+        return self.slots[-1:, np.cumsum(self.lengths) - 1]
 
     @cached_property
     def bins(self) -> np.ndarray:
         """The bin in each feature (first axis) of each row (second axis)."""
         features, bin_nos, _ = self._numbering
         size = len(self.labels)
-        bins = np.zeros((len(self._state.may_use), size), np.int16)
-        places = (features * size)[self.slots]
-        places += np.repeat(np.arange(size), self.lengths)
-        bins.ravel()[places] = bin_nos[self.slots]
-        return bins
+        # The slots that only fill up words land in a spare line.
+        bins = np.zeros((len(self._state.may_use) + 1, size), np.int16)
+        line_starts, rows = features * size, np.repeat(np.arange(size), self.lengths)
+        for slots in self.slots:
+            bins.ravel()[line_starts.take(slots) + rows] = bin_nos.take(slots)
+        return bins[:-1]
 
     def staged_margins(self, offset: float, trees: Sequence[BinnedTree]) -> list[np.ndarray]:
         """The margins before `trees`, and after each of them."""
@@ -213,11 +232,11 @@ class _Rows:
         return list(accumulate(outputs, initial=self.stored_margins + offset))
 
 
-def _by_model(batch: pa.StructArray, models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
-    """Each of `models` that has rows in `batch`, its places among all ``uses`` of the batch, and its rows."""
-    uses = batch.field("uses")
-    numbers, margins = (uses.flatten().field(name).to_numpy() for name in ("model", "margin"))
-    owners = np.repeat(np.arange(len(batch)), uses.value_lengths().to_numpy())
+def _by_model(columns: Sequence[pa.Array], models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
+    """Each of `models` that has rows in a batch, its places among all ``uses`` of the batch, and its rows."""
+    batch = _Columns(*columns)
+    numbers, margins = (column.flatten().to_numpy() for column in (batch.models, batch.margins))
+    owners = np.repeat(np.arange(len(batch.models)), batch.models.value_lengths().to_numpy())
     for model, state in models.items():
         if len(places := np.flatnonzero(numbers == model)):
             yield model, places, _Rows(batch, owners[places], margins[places], state)
@@ -242,7 +261,7 @@ def _add_visits(state: ModelState, rows: _Rows, histograms: Sequence[Histogram])
             weights = _sample_weights(state.settings, tree, rows.hashes, in_steps(np.abs(chances - rows.labels)))
             weights *= np.bincount(tree.open_nodes, minlength=tree.size)[nodes]
             visits = weights > 0
-            slots = rows.slots if visits.all() else rows.slots[np.repeat(visits, rows.lengths)]
+            slots = rows.slots if visits.all() else rows.slots.compress(np.repeat(visits, rows.lengths), axis=1)
             derivatives = _derivatives(chances[visits], rows.labels[visits], weights[visits])
             histograms[place].add(nodes[visits], derivatives, slots, rows.lengths[visits])
         elif place == 0:

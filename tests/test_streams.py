@@ -1,5 +1,6 @@
 """The streams under shuffled arrival, several batches, restarts and a replayed batch."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from uptake.plans.inputs import LABEL_MODEL, Inputs
 from uptake.sources.schemas import FEED_SCHEMA
 from uptake.sources.tables import read_arriving
 from uptake.streaming import feed, feed_sql, score_log, score_log_sql
+from uptake.streaming.running import once_per_id
 from uptake.trees.forest import Forest
 
 STREAMS = {
@@ -98,3 +100,12 @@ def test_a_running_stream_switches_to_the_newly_saved_model(spark, awkward_dir,
         expected = dict(model.transform(inputs.feed).select("feed_id", "probability").collect())
         own = scores[scores.model_version == version]
         assert len(own) and list(own.probability) == [expected[feed_id] for feed_id in own.feed_id]
+
+
+def test_copies_are_dropped_without_sending_the_records_to_python(spark, capsys):
+    deliveries = spark.range(60, numPartitions=2).selectExpr("nullif(id % 4, 3) as record_id", "id % 4 * 10 as amount")
+    records = once_per_id(deliveries.localCheckpoint(), "record_id")
+    records.explain()
+    (trip,) = re.findall(r"(?:MapInArrow|ArrowEvalPython) .*", capsys.readouterr().out)
+    assert "record_id" in trip and "amount" not in trip
+    assert records.orderBy("amount").collect() == [(0, 0), (1, 10), (2, 20), (None, 30)]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from uptake.operators.batches import map_batches
+from uptake.session import ship_package
 from uptake.sources.versions import VersionedFolder
 
 
@@ -17,18 +16,24 @@ def once_per_id(stream: DataFrame, record_id: str) -> DataFrame:
     """Drop every later delivery of a record, however late it comes; rows with one id must be copies.
 
     The state is one id per record. Spark shuffles every delivery to the task that owns its id, so copies are
-    first dropped within each Arrow batch: a record that is sent over and over cannot flood that task.
+    first dropped within each Arrow batch: a record that is sent over and over cannot flood that task. Only the ids
+    go to Python for this, so its cost does not grow with the width of the rows.
     """
+    ship_package(stream.sparkSession)
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield first_copies(batch, record_id)
+    @F.arrow_udf("boolean")
+    def is_first_copy(ids: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(_first_places(ids), minlength=len(ids)) > 0)
 
-    return map_batches(stream, without_copies, stream.schema).dropDuplicates([record_id])
+    return stream.where(is_first_copy.asNondeterministic()(record_id)).dropDuplicates([record_id])
 
 
 def first_copies(batch: pa.RecordBatch, record_id: str) -> pa.RecordBatch:
-    return batch.take(np.unique(batch[record_id].to_numpy(zero_copy_only=False), return_index=True)[1])
+    return batch.take(_first_places(batch[record_id]))
+
+
+def _first_places(ids: pa.Array) -> np.ndarray:
+    return np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)[1]
 
 
 def append_to(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:

@@ -2,10 +2,12 @@
 
 import gc
 import re
+import tracemalloc
 import weakref
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,17 @@ def in_one_task(rows, copies):
     return rows.coalesce(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
 
 
+def peak_bytes(work) -> int:
+    """The most memory that Python and numpy hold for `work` when it runs a second time."""
+    work()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("copies", [1, 40])
 def test_a_task_gives_one_sum_per_bin_however_many_rows_it_has(training_set, state, copies):
     sums = passes.partial_histograms(in_one_task(training_set.fit_rows, copies), {0: state}).collect()
@@ -156,3 +169,11 @@ def test_packed_slots_come_back_in_their_rows_however_many_bins_there_are(edges)
     for row, words in zip(rows, packed, strict=True):
         slots = numbering.unpacked(words.values.to_numpy()).T.ravel().tolist()
         assert slots == [edges + 2] * (len(slots) - len(row)) + row
+
+
+def test_a_small_segment_does_not_go_through_the_slots_of_other_segments(state):
+    size = 20_000
+    numbers = pa.array(np.arange(size))
+    lists = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * 5, np.arange(size * 5))
+    batch = passes._Columns(numbers, numbers, lists, lists, lists)
+    assert peak_bytes(lambda: passes._Rows(batch, np.array([3, 7]), np.zeros(2), state)) < size

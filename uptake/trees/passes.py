@@ -196,11 +196,9 @@ class _Rows:
         self._state = state
         self.stored_margins = stored_margins
         self.labels, self.hashes = (column.to_numpy()[positions] for column in (batch.labels, batch.hashes))
-        words, lengths = batch.slots.flatten().to_numpy(), batch.slots.value_lengths().to_numpy()
-        if len(positions) < len(lengths):
-            words = words[np.repeat(np.bincount(positions, minlength=len(lengths)) > 0, lengths)]
-        self._words = words
-        self.lengths = lengths[positions].astype(np.intp)
+        own = batch.slots.take(positions) if len(positions) < len(batch.slots) else batch.slots
+        self._words = own.flatten().to_numpy()
+        self.lengths = own.value_lengths().to_numpy().astype(np.intp)
 
     @property
     def _numbering(self) -> Slots:

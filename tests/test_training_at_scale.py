@@ -18,6 +18,7 @@ from uptake.trees import binning, passes
 from uptake.trees.boosting import Trainer
 from uptake.trees.forest import FeatureBatch, Node, Tree
 from uptake.trees.growth import BinnedTree
+from uptake.trees.histograms import Histogram
 from uptake.trees.progress import Fit
 from uptake.trees.settings import BoostingSettings
 from uptake.trees.staging import LANES
@@ -177,3 +178,13 @@ def test_a_small_segment_does_not_go_through_the_slots_of_other_segments(state):
     lists = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * 5, np.arange(size * 5))
     batch = passes._Columns(numbers, numbers, lists, lists, lists)
     assert peak_bytes(lambda: passes._Rows(batch, np.array([3, 7]), np.zeros(2), state)) < size
+
+
+def test_a_histogram_adds_a_large_batch_in_small_strips(state):
+    size, words = 10_000, 10
+    histogram = Histogram(state.growing[0], [True] * 4, passes.MAX_RESERVED_SUMS)
+    nodes, derivatives, lengths = np.zeros(size, np.intp), np.arange(size) + 1j, np.full(size, words)
+    slots = np.repeat(np.arange(size) % 3, words)[None]
+    assert peak_bytes(lambda: histogram.add(nodes, derivatives, slots, lengths)) < words * derivatives.nbytes / 2
+    expected = [2 * words * sum(range(slot, size, 3)) for slot in range(3)]
+    assert histogram.entries(0, 0).field("first").to_pylist() == expected

@@ -52,7 +52,11 @@ class Slots(NamedTuple):
 
     def unpacked(self, words: np.ndarray) -> np.ndarray:
         """The model's slot at each place (first axis) of each of the `packed` words (second axis)."""
-        return self.of_shared.take(words.view(self._stored_type).reshape(len(words), -1).T)
+        shared = np.ascontiguousarray(words.view(self._stored_type).reshape(len(words), -1).T)
+        if len(self.features) == len(self.of_shared):
+            return shared
+        own = self.of_shared.astype(shared.dtype)
+        return np.stack([own.take(line) for line in shared])
 
 
 class Bins:

@@ -15,6 +15,9 @@ ENTRY_TYPE = pa.struct(
     | {"first": pa.float64(), "second": pa.float64(), "n_rows": pa.int64()}
 )
 
+# Adding this many rows at a time keeps their keys and amounts in the processor's cache.
+ROWS_PER_STRIP = 1024
+
 
 class Histogram:
     """The sums for the open nodes of a growing tree, in the brand and the features that are `drawn`.
@@ -51,6 +54,15 @@ class Histogram:
         """Add each row's `derivatives` at its node, in the next ``lengths[row]`` columns of the matrix `slots`."""
         places = self._places[nodes]
         self._rows += np.bincount(places, minlength=len(self._rows))
+        lengths = np.broadcast_to(lengths, len(nodes))
+        # Sums that are listed merge only within a strip, so they take the batch whole.
+        step, end = ROWS_PER_STRIP if self.reserved else max(len(nodes), 1), 0
+        for first in range(0, len(nodes), step):
+            strip = slice(first, first + step)
+            start, end = end, end + lengths[strip].sum()
+            self._add_strip(places[strip], derivatives[strip], slots[:, start:end], lengths[strip])
+
+    def _add_strip(self, places: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> None:
         starts, amounts = np.repeat(places * self._width, lengths), np.repeat(derivatives, lengths)
         sums, lines = self._reserved, (starts + line for line in slots)
         if not len(sums):

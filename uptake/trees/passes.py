@@ -220,7 +220,8 @@ class _Rows:
         # The slots that only fill up words land in a spare line.
         bins = np.zeros((len(self._state.may_use) + 1, size), np.int16)
         line_starts, rows = features * size, np.repeat(np.arange(size), self.lengths)
-        for slots in self.slots:
+        for line in self.slots:
+            slots = line.astype(np.intp)
             bins.ravel()[line_starts.take(slots) + rows] = bin_nos.take(slots)
         return bins[:-1]
 

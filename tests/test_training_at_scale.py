@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tests.support import configured
 from uptake.operators import linear
 from uptake.operators.encoding import FeatureEncoder
-from uptake.trees import binning, passes
+from uptake.trees import binning, boosting, passes
 from uptake.trees.boosting import Trainer
-from uptake.trees.forest import FeatureBatch, Node, Tree
+from uptake.trees.forest import FeatureBatch, Forest, Node, Tree
 from uptake.trees.growth import BinnedTree
 from uptake.trees.histograms import Histogram
 from uptake.trees.progress import Fit
@@ -188,3 +188,15 @@ def test_a_histogram_adds_a_large_batch_in_small_strips(state):
     assert peak_bytes(lambda: histogram.add(nodes, derivatives, slots, lengths)) < words * derivatives.nbytes / 2
     expected = [2 * words * sum(range(slot, size, 3)) for slot in range(3)]
     assert histogram.entries(0, 0).field("first").to_pylist() == expected
+
+
+def test_starting_margins_need_no_trip_to_python_of_their_own(table, training_set, monkeypatch, capsys):
+    tables, stored = [], boosting.stored
+    monkeypatch.setattr(boosting, "stored", lambda df: tables.append(df) or stored(df))
+    on_other_column = Tree(1, (Node(0.0, 2, "id", 100.0, left_no=1, right_no=2), Node(-1.0, 1), Node(2.0, 1)))
+    with TRAINER.prepared(table, [Fit(SMALL), Fit(SMALL, start=Forest((on_other_column,)))]) as continued:
+        margins = continued.fit_rows.select(F.inline("uses")).groupBy("model", "margin").count()
+        assert sorted(margins.collect()) == [(0, 0, ROWS), (1, -1, 100), (1, 2, ROWS - 100)]
+        assert continued.fit_rows.drop("uses").exceptAll(training_set.fit_rows.drop("uses")).isEmpty()
+    tables[0].explain()
+    assert re.findall("MapInArrow|ArrowEvalPython", capsys.readouterr().out) == ["MapInArrow"]

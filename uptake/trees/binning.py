@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -105,15 +105,18 @@ class Bins:
         return slots
 
 
-def sparse_rows(rows: DataFrame, brands: Sequence[str]) -> DataFrame:
+def sparse_rows(
+    rows: DataFrame, brands: Sequence[str], amend: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
     """Keep of the array ``values`` only what is not zero, null or NaN, and list its positions in ``features``.
 
     About a sixth of a subscriber's values remain. The brand always follows them, as its position in `brands`.
+    `amend` may change the contents of each batch while its values are still whole, which saves a trip to Python.
     """
     others = rows.drop("values", BRAND).schema
 
     def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(amend, batches) if amend else batches:
             brand_nos = pc.index_in(batch[BRAND], pa.array(brands, batch[BRAND].type)).to_numpy()
             values = np.column_stack([matrix(batch["values"]), brand_nos])
             is_listed = (values != 0) & ~np.isnan(values)

@@ -21,14 +21,16 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.cleaning import is_class
+from uptake.functions.cleaning import BRAND, is_class
 from uptake.operators.encoding import FeatureEncoder
 from uptake.sources.storage import cached, stored
 from uptake.trees.binning import Bins, binned_rows, fit_bins, sparse_rows
+from uptake.trees.forest import FeatureBatch, Forest
 from uptake.trees.model import PropensityModel
 from uptake.trees.passes import gradient_cutoffs, node_findings, validation_metrics, with_current_margins
 from uptake.trees.progress import Fit, Progress, Training
@@ -59,8 +61,9 @@ class Trainer:
         A model's split points come from the rows that it is fitted on and from no others.
         """
         brands = self.encoder.possible_brands()
+        starts = _Starts({no: fit.start for no, fit in enumerate(fits) if fit.start.trees}, self.encoder)
         with ExitStack() as stack:
-            with stored(sparse_rows(self._rows(df, fits), brands)) as rows:
+            with stored(sparse_rows(self._rows(df, fits, starts.features), brands, starts.with_margins)) as rows:
                 by_model = rows.select("*", F.inline("uses")).drop("uses")
                 counts = by_model.groupBy("model", "is_validation", "label").count().collect()
                 to_fit, max_bins = by_model.where(~F.col("is_validation")), [fit.settings.max_bins for fit in fits]
@@ -68,20 +71,20 @@ class Trainer:
                 tables = _kept(stack, *(binned_rows(_in_role(rows, role), shared) for role in (False, True)))
             yield TrainingSet(self.encoder, bins, *tables, Counter({row[:-1]: row[-1] for row in counts}))
 
-    def _rows(self, df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    def _rows(self, df: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:
         """Each row that some model ``uses``, with its class, the hash of its key, its feature values and its brand."""
 
         def use(no: int, fit: Fit) -> Column:
-            margin = PropensityModel(fit.start, self.encoder).margin(df) if fit.start.trees else F.lit(0.0)
+            margin = F.lit(0.0).alias("margin")
             is_validation = F.lit(fit.validation).eqNullSafe(True).alias("is_validation")
-            return F.when(F.lit(fit.rows), F.struct(F.lit(no).alias("model"), is_validation, margin.alias("margin")))
+            return F.when(F.lit(fit.rows), F.struct(F.lit(no).alias("model"), is_validation, margin))
 
         self.encoder.check(df)
         return df.where(is_class(self.label) & reduce(or_, (F.lit(fit.rows) for fit in fits))).select(
             F.col(self.label).cast("int").alias("label"),
             F.xxhash64(self.key).alias("hash"),
             F.array_compact(F.array(*(use(no, fit) for no, fit in enumerate(fits)))).alias("uses"),
-            self.encoder.model_values(df, self.encoder.features).alias("values"),
+            self.encoder.model_values(df, features).alias("values"),
             self.encoder.brand(),
         )
 
@@ -119,6 +122,35 @@ class TrainingSet:
         return Progress(fit, self.encoder, self.bins[no], fit_rows, validation_rows)
 
 
+@dataclass(frozen=True)
+class _Starts:
+    """The `forests` that some of the models continue from, by the number of the model."""
+
+    forests: dict[int, Forest]
+    encoder: FeatureEncoder
+
+    @property
+    def features(self) -> list[str]:
+        """The encoder's features, followed by those that only the forests read."""
+        named = (feature for forest in self.forests.values() for feature in forest.numeric_features)
+        return [*self.encoder.features, *sorted(set(named).difference(self.encoder.features))]
+
+    def with_margins(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Given ``values`` of all `features`, fill in the margins of ``uses`` and keep only the encoder's values."""
+        if not self.forests:
+            return batch
+        rows = FeatureBatch.from_arrow(self.features, self.encoder.possible_brands(), batch["values"], batch[BRAND])
+        uses, owners = batch["uses"], pc.list_parent_indices(batch["uses"])
+        models, is_validation, margins = uses.flatten().flatten()
+        for no, forest in self.forests.items():
+            margins = pc.if_else(pc.equal(models, no), pc.take(forest.margins(rows), owners), margins)
+        filled = pa.StructArray.from_arrays([models, is_validation, margins], uses.type.value_type.names)
+        amended = {"uses": pa.ListArray.from_arrays(pc.subtract(uses.offsets, uses.offsets[0]), filled)}
+        if len(self.features) > len(self.encoder.features):
+            amended["values"] = pc.list_slice(batch["values"], 0, len(self.encoder.features))
+        return pa.record_batch({name: amended.get(name, batch[name]) for name in batch.schema.names})
+
+
 def _in_role(rows: DataFrame, is_validation: bool) -> DataFrame:
     """The rows that some model validates on, or else fits on, with only those ``uses``."""
     own = F.filter("uses", lambda use: use["is_validation"] == is_validation)

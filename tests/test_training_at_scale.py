@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured
-from uptake.operators import linear
+from uptake.operators import encoding, linear
 from uptake.operators.encoding import FeatureEncoder
 from uptake.trees import binning, boosting, passes
 from uptake.trees.boosting import Trainer
@@ -200,3 +200,23 @@ def test_starting_margins_need_no_trip_to_python_of_their_own(table, training_se
         assert continued.fit_rows.drop("uses").exceptAll(training_set.fit_rows.drop("uses")).isEmpty()
     tables[0].explain()
     assert re.findall("MapInArrow|ArrowEvalPython", capsys.readouterr().out) == ["MapInArrow"]
+
+
+def test_fitting_the_encoder_and_thinning_rows_never_copy_the_empty_cells(spark, table, monkeypatch):
+    size, width = 2000, 200
+    cells = np.zeros((size, width))
+    cells[:, 0], cells[0, 1], cells[1, 1] = 3, -2, np.nan
+    flat = pa.array(cells.ravel(), mask=np.arange(cells.size) % width == 2)
+    values = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * width, flat)
+    batches, in_tasks = [pa.record_batch({"values": values, "brand": ["a"] * size})], []
+    for module in (encoding, binning):
+        monkeypatch.setattr(
+            module, "map_batches", lambda _, work, schema: in_tasks.append(work) or spark.createDataFrame([], schema)
+        )
+    encoding.few_valued_features(table, ["signed"] * width, 10)
+    binning.sparse_rows(spark.sql("SELECT array(0d) AS values, 'a' AS brand"), ["a"])
+
+    find_values, thin = in_tasks
+    assert next(find_values(batches))["seen"][0].as_py()[:3] == [[3], [-2, 0], [0]]
+    assert next(thin(batches))["features"][:2].to_pylist() == [[0, 1, width], [0, width]]
+    assert peak_bytes(lambda: [list(work(batches)) for work in in_tasks]) < cells.nbytes / 4

@@ -32,6 +32,17 @@ def filled_columns(arrays: pa.ListArray) -> np.ndarray:
     return columns
 
 
+def filled_cells(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and value of all that is not zero, null or NaN in a column of equally long arrays, row by row.
+
+    Unlike `matrix`, this never copies the empty cells.
+    """
+    flat = arrays.flatten()
+    places = pc.indices_nonzero(pc.or_(pc.less(flat, 0.0), pc.greater(flat, 0.0)))
+    rows, positions = np.divmod(places.to_numpy().astype(np.int32), max(len(flat) // max(len(arrays), 1), 1))
+    return rows, positions, flat.take(places).to_numpy()
+
+
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """A column of arrays that takes the next ``lengths[row]`` of `values` for each row."""
     return pa.ListArray.from_arrays(_offsets(lengths), values.ravel())

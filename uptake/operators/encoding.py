@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.arrays import filled_columns
+from uptake.functions.arrays import filled_cells
 from uptake.functions.cleaning import BRAND, MINOR_BRAND, UNKNOWN_BRAND, normalized_brand, zero_filled_sql
 from uptake.functions.sql import double_array, doubles_sql, quoted, strings
 from uptake.operators.batches import map_batches
@@ -29,9 +29,7 @@ def few_valued_features(df: DataFrame, features: Sequence[str], limit: int) -> d
     def lowest_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [np.zeros(0) for _ in features]
         for batch in batches:
-            for position, column in enumerate(filled_columns(batch["values"])):
-                if len(seen[position]) <= limit:
-                    seen[position] = np.union1d(seen[position], column + 0.0)[: limit + 1]
+            seen = _with_values_of(batch["values"], seen, limit)
         yield pa.record_batch({"seen": pa.array([seen], pa.list_(pa.list_(pa.float64())))})
 
     rows = df.select(double_array(map(quoted, features)).alias("values"))
@@ -48,6 +46,19 @@ def few_valued_features(df: DataFrame, features: Sequence[str], limit: int) -> d
     }
 
 
+def _with_values_of(arrays: pa.ListArray, seen: Sequence[np.ndarray], limit: int) -> list[np.ndarray]:
+    """The values `seen` at each position, extended by those in `arrays` unless they are more than `limit` already."""
+    _, positions, values = filled_cells(arrays)
+    is_open = np.array([len(own) <= limit for own in seen], bool)
+    wanted = np.flatnonzero(is_open[positions])
+    positions, values, extended = positions[wanted], values[wanted], list(seen)
+    for position in np.flatnonzero(is_open):
+        filled = values[positions == position]
+        zero = np.zeros(int(len(filled) < len(arrays)))
+        extended[position] = np.unique(np.concatenate([seen[position], filled, zero]))[: limit + 1]
+    return extended
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Turns raw subscriber columns into the numbers that a model reads, with built-in expressions only.

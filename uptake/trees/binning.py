@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptake.functions.arrays import list_column, matrix
+from uptake.functions.arrays import filled_cells, list_column
 from uptake.functions.cleaning import BRAND
 from uptake.operators.batches import map_batches
 
@@ -118,14 +118,14 @@ def sparse_rows(
     def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(amend, batches) if amend else batches:
             brand_nos = pc.index_in(batch[BRAND], pa.array(brands, batch[BRAND].type)).to_numpy()
-            values = np.column_stack([matrix(batch["values"]), brand_nos])
-            is_listed = (values != 0) & ~np.isnan(values)
-            is_listed[:, -1] = True
-            listed, lengths = np.flatnonzero(is_listed), is_listed.sum(axis=1)
+            owners, features, values = filled_cells(batch["values"])
+            lengths = np.bincount(owners, minlength=len(batch))
+            ends = np.cumsum(lengths)
+            features = np.insert(features.astype(np.int16), ends, batch["values"].value_lengths().to_numpy())
             yield (
                 batch.select(others.names)
-                .append_column("features", list_column((listed % values.shape[1]).astype(np.int16), lengths))
-                .append_column("values", list_column(values.take(listed), lengths))
+                .append_column("features", list_column(features, lengths + 1))
+                .append_column("values", list_column(np.insert(values, ends, brand_nos), lengths + 1))
             )
 
     sparse = StructType.fromDDL("features array<smallint>, values array<double>")

@@ -220,3 +220,12 @@ def test_fitting_the_encoder_and_thinning_rows_never_copy_the_empty_cells(spark,
     assert next(find_values(batches))["seen"][0].as_py()[:3] == [[3], [-2, 0], [0]]
     assert next(thin(batches))["features"][:2].to_pylist() == [[0, 1, width], [0, width]]
     assert peak_bytes(lambda: [list(work(batches)) for work in in_tasks]) < cells.nbytes / 4
+
+
+@pytest.mark.parametrize("validated", [0, 100])
+def test_the_rows_are_searched_for_validation_rows_only_if_there_are_some(table, monkeypatch, capsys, validated):
+    stored = boosting.stored
+    monkeypatch.setattr(boosting, "stored", lambda df: df.explain() or stored(df))
+    with TRAINER.prepared(table, [Fit(SMALL, validation=F.col("id") < validated)]) as prepared:
+        assert (prepared.fit_rows.count(), prepared.validation_rows.count()) == (ROWS - validated, validated)
+    assert capsys.readouterr().out.count("FileScan parquet") == (2 if validated else 1)

@@ -68,7 +68,10 @@ class Trainer:
                 counts = by_model.groupBy("model", "is_validation", "label").count().collect()
                 to_fit, max_bins = by_model.where(~F.col("is_validation")), [fit.settings.max_bins for fit in fits]
                 shared, bins = fit_bins(to_fit, self.encoder.features, brands, max_bins)
-                tables = _kept(stack, *(binned_rows(_in_role(rows, role), shared) for role in (False, True)))
+                # A role that the counts show to be empty is not worth another scan of all rows.
+                roles = {row.is_validation for row in counts}
+                by_role = (_in_role(rows if role in roles else rows.limit(0), role) for role in (False, True))
+                tables = _kept(stack, *(binned_rows(own, shared) for own in by_role))
             yield TrainingSet(self.encoder, bins, *tables, Counter({row[:-1]: row[-1] for row in counts}))
 
     def _rows(self, df: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:

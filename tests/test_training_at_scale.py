@@ -190,6 +190,23 @@ def test_a_histogram_adds_a_large_batch_in_small_strips(state):
     assert histogram.entries(0, 0).field("first").to_pylist() == expected
 
 
+def test_a_tree_spends_no_additions_on_features_that_it_has_not_drawn(training_set, state):
+    models = {0: state._replace(may_use=np.array([False, True, True, True]))}
+    (batch,) = training_set.fit_rows.select(passes._flat_columns()).toArrow().combine_chunks().to_batches()
+    ((_, _, rows),) = passes._by_model(batch.columns, models)
+    (histogram,) = passes._empty_histograms(models, passes.MAX_RESERVED_SUMS)[0]
+    passes._add_visits(models[0], rows, [histogram])
+    assert set(training_set.bins[0].slots.features[histogram._reserved != 0]) == {1, 3}
+
+
+def test_deep_trees_are_the_same_whether_summed_by_feature_or_by_row(spark, training_set, monkeypatch):
+    fits = [Fit(replace(SMALL, max_depth=7, min_child_weight=0.5, feature_share=0.75, row_share=0.9))]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        by_feature = training_set.boost(fits)
+    monkeypatch.setattr(passes, "MAX_RESERVED_SUMS", 0)
+    assert training_set.boost(fits) == by_feature
+
+
 def test_starting_margins_need_no_trip_to_python_of_their_own(table, training_set, monkeypatch, capsys):
     tables, stored = [], boosting.stored
     monkeypatch.setattr(boosting, "stored", lambda df: tables.append(df) or stored(df))

@@ -67,12 +67,14 @@ class BinnedTree(NamedTuple):
         size = row_bins.shape[1]
         nodes = np.full(size, self._reached(row_bins, 0, _TOP_LEVELS), np.intp)
         if self.depth > _TOP_LEVELS:
-            all_bins, is_left_brand = row_bins.ravel(), self.left_brands.ravel()
-            rows, brands = np.arange(size), row_bins[-1].astype(np.intp)
+            all_bins, is_right_brand, rows = row_bins.ravel(), ~self.left_brands.ravel(), np.arange(size)
             line_starts, set_starts = self.feature * size, self.brand_set * self.left_brands.shape[1]
             for _ in range(_TOP_LEVELS, self.depth):
-                goes_right = all_bins[line_starts[nodes] + rows] >= self.first_right[nodes]
-                nodes = self.left[nodes] + (goes_right & ~is_left_brand[set_starts[nodes] + brands])
+                own, first_right = all_bins.take(line_starts.take(nodes) + rows), self.first_right.take(nodes)
+                goes_right = own >= first_right
+                by_brand = np.flatnonzero(first_right == _BIN_RANGE.min)
+                goes_right[by_brand] = is_right_brand.take(set_starts.take(nodes.take(by_brand)) + own.take(by_brand))
+                nodes = self.left.take(nodes) + goes_right
         return nodes
 
     def _reached(self, row_bins: np.ndarray, node: int, levels: int) -> np.ndarray | np.int8:

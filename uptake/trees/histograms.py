@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,14 @@ ENTRY_TYPE = pa.struct(
 ROWS_PER_STRIP = 1024
 
 
+class FeatureSlots(NamedTuple):
+    """The `slots` that some `rows` of a batch, or else all of them, have in one numeric `feature`."""
+
+    feature: int
+    rows: np.ndarray | None
+    slots: np.ndarray
+
+
 class Histogram:
     """The sums for the open nodes of a growing tree, in the brand and the features that are `drawn`.
 
@@ -29,6 +38,7 @@ class Histogram:
     """
 
     def __init__(self, tree: BinnedTree, drawn: Sequence[bool], room: int):
+        self._drawn = drawn
         self._features, self._bins, _ = tree.slots
         self._is_wanted = np.append(np.array(drawn[:-1], bool), [True, False])[self._features]
         if len(tree.open_nodes):
@@ -62,6 +72,23 @@ class Histogram:
             start, end = end, end + lengths[strip].sum()
             self._add_strip(places[strip], derivatives[strip], slots[:, start:end], lengths[strip])
 
+    def add_by_feature(
+        self, nodes: np.ndarray, derivatives: np.ndarray, brands: np.ndarray, features: Iterable[FeatureSlots]
+    ) -> None:
+        """Like `add`, for reserved sums and all rows of a batch; those that make no visit have `derivatives` of 0.
+
+        One feature's sums fit the processor's cache, unlike those of a whole level, and undrawn features cost nothing.
+        """
+        places = self._places.take(nodes)
+        self._rows += np.bincount(places[derivatives.imag > 0], minlength=len(self._rows))
+        starts = places * self._width
+        np.add.at(self._reserved, starts + brands, derivatives)
+        for _, rows, slots in (own for own in features if self._drawn[own.feature]):
+            if rows is None:
+                np.add.at(self._reserved, starts + slots, derivatives)
+            else:
+                np.add.at(self._reserved, starts.take(rows) + slots, derivatives.take(rows))
+
     def _add_strip(self, places: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> None:
         starts, amounts = np.repeat(places * self._width, lengths), np.repeat(derivatives, lengths)
         sums, lines = self._reserved, (starts + line for line in slots)

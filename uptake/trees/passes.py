@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from uptake.operators.metrics import auc_of_slices
 from uptake.trees.binning import Slots
 from uptake.trees.forest import VALUE_STEP, sigmoid
 from uptake.trees.growth import BinnedTree, in_steps
-from uptake.trees.histograms import ENTRY_TYPE, Histogram
+from uptake.trees.histograms import ENTRY_TYPE, FeatureSlots, Histogram
 from uptake.trees.settings import BoostingSettings
 from uptake.trees.splitting import best_splits
 from uptake.trees.staging import PIECE_SCHEMA, judged_slices, margin_pieces
@@ -32,6 +32,12 @@ MAX_BACKLOG = 2**20
 # A task's sums come back in the results of up to this many of its rows, so that no single result is large.
 _CARRYING_ROWS = 4096
 
+# This many batches are summed at once, so that a sum gets several additions while it is in the processor's cache.
+_JOINED_BATCHES = 3
+
+# From this share of a batch on, going through all of its rows is faster than picking out the wanted ones.
+_MOST_ROWS = 0.5
+
 
 class ModelState(NamedTuple):
     """What the tasks need to know about one model.
@@ -77,7 +83,7 @@ def partial_histograms(rows: DataFrame, models: Models) -> DataFrame:
     @F.arrow_udf(from_arrow_type(result_type))
     def sums(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         histograms, waiting = _empty_histograms(models, room), 0
-        for batch in batches:
+        for batch in _joined(batches):
             for model, _, own in _by_model(batch, models):
                 _add_visits(models[model], own, histograms[model])
             waiting += len(batch[0])
@@ -225,12 +231,33 @@ class _Rows:
             bins.ravel()[line_starts.take(slots) + rows] = bin_nos.take(slots)
         return bins[:-1]
 
+    @cached_property
+    def by_feature(self) -> list[FeatureSlots]:
+        """The slots of each numeric feature that some row fills. Rows that do not are left out or given the filler."""
+        features, bin_nos, _ = self._numbering
+        zero_slots = np.flatnonzero((bin_nos == 0) & (features < len(self.bins) - 1))
+        listed = []
+        for feature, (line, zero_slot) in enumerate(zip(self.bins[:-1], zero_slots, strict=True)):
+            is_filled = line != 0
+            if (filled := np.count_nonzero(is_filled)) >= _MOST_ROWS * len(line):
+                listed.append(FeatureSlots(feature, None, np.where(is_filled, line + zero_slot, len(features) - 1)))
+            elif filled:
+                rows = np.flatnonzero(is_filled)
+                listed.append(FeatureSlots(feature, rows, line.take(rows) + zero_slot))
+        return listed
+
     def staged_margins(self, offset: float, trees: Sequence[BinnedTree]) -> list[np.ndarray]:
         """The margins before `trees`, and after each of them."""
         outputs = (tree.value[tree.route(self.bins)] for tree in trees)
         return list(accumulate(outputs, initial=self.stored_margins + offset))
 
 
+def _joined(batches: Iterable[Sequence[pa.Array]]) -> Iterator[list[pa.Array]]:
+    """The same rows in fewer, longer batches."""
+    for parts in batched(batches, _JOINED_BATCHES):
+        yield [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
+
+
 def _by_model(columns: Sequence[pa.Array], models: Models) -> Iterator[tuple[int, np.ndarray, _Rows]]:
     """Each of `models` that has rows in a batch, its places among all ``uses`` of the batch, and its rows."""
     batch = _Columns(*columns)
@@ -260,9 +287,14 @@ def _add_visits(state: ModelState, rows: _Rows, histograms: Sequence[Histogram])
             weights = _sample_weights(state.settings, tree, rows.hashes, in_steps(np.abs(chances - rows.labels)))
             weights *= np.bincount(tree.open_nodes, minlength=tree.size)[nodes]
             visits = weights > 0
-            slots = rows.slots if visits.all() else rows.slots.compress(np.repeat(visits, rows.lengths), axis=1)
-            derivatives = _derivatives(chances[visits], rows.labels[visits], weights[visits])
-            histograms[place].add(nodes[visits], derivatives, slots, rows.lengths[visits])
+            if histograms[place].reserved and np.count_nonzero(visits) >= _MOST_ROWS * len(visits):
+                derivatives = _derivatives(chances, rows.labels, weights)
+                derivatives[~visits] = 0
+                histograms[place].add_by_feature(nodes, derivatives, rows.bins[-1], rows.by_feature)
+            else:
+                slots = rows.slots if visits.all() else rows.slots.compress(np.repeat(visits, rows.lengths), axis=1)
+                derivatives = _derivatives(chances[visits], rows.labels[visits], weights[visits])
+                histograms[place].add(nodes[visits], derivatives, slots, rows.lengths[visits])
         elif place == 0:
             histograms[place].add(nodes, _derivatives(chances, rows.labels, 1.0), rows.brands, 1)
         margins = margins + tree.value[nodes]

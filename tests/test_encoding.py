@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 
+from uptake.functions.sql import nonzero_positions
 from uptake.operators.dictionaries import encode_by_frequency
 from uptake.operators.encoding import FeatureEncoder, few_valued_features
 from uptake.plans import features
@@ -47,6 +48,22 @@ def test_unseen_values_get_the_next_number_even_if_they_are_zero(spark, encoder)
     assert list(map(tuple, encoded)) == [([3.0, 0.0, 3.0], 2), ([2.0, 7.0, 1.0], 0)]
 
 
+@pytest.mark.parametrize(
+    ("vector", "size", "positions"),
+    [
+        ([-1.0, 0.0, -0.0, None, float("nan"), 2.5], 6, [0, 4, 5]),
+        ([0.0, 0.0], 2, []),
+        (None, 2, []),
+        ([], 0, []),
+    ],
+)
+def test_positions_leave_out_zeros_and_nulls_in_every_copy_of_a_row(spark, vector, size, positions):
+    rows = small_table(spark, [(vector,)] * 2, "`a.b` array<double>")
+    found = rows.select(nonzero_positions("a.b", size).alias("positions"))
+    assert found.dtypes == [("positions", "array<int>")]
+    assert [row.positions for row in found.collect()] == [positions] * 2
+
+
 def test_missing_columns_are_named(spark, encoder):
     with pytest.raises(ValueError, match="lacks columns: amount, term_brand"):
         encoder.check(small_table(spark, [], "code int"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import configured
 from uptake.operators import metrics, ordering
 from uptake.plans import evaluation, features, scoring, splits
 from uptake.plans.inputs import LABEL_MODEL, Inputs
@@ -53,6 +54,15 @@ def test_preparing_and_sampling_take_one_scan_and_no_shuffle_or_python(spark, ti
     assert set(own) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
 
 
+def test_sparse_vectors_generate_no_method_too_long_for_the_jvm_to_compile(spark, tiny_dir, capsys):
+    # Spark's default, which a session that is not made by `build_session` has.
+    with configured(spark, {"spark.sql.codegen.hugeMethodLimit": "65535"}):
+        features.flag_sparse_vectors(spark, tiny_dir).explain("codegen")
+    code = capsys.readouterr().out
+    assert "WholeStageCodegen subtrees" in code
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) <= 8000
+
+
 def test_scoring_reads_only_what_the_trees_name_and_needs_no_shuffle(inputs, plan_of):
     model = inputs.saved_model(LABEL_MODEL)
     plan = plan_of(model.transform(inputs.feed).select("feed_id", "probability", "prediction"))

flag_sparse_vectors: find non-zero positions with one loop

Symptom: Encoding sparse vectors took far more CPU than reading and numbering the same rows, in sessions with Spark's default settings.
Evidence: On 507,324 rows the writing stage took 83 JVM CPU seconds. Its 187 spelled-out tests made one generated method of 46,130 bytes, and the JVM compiles none over 8,000.
Fix: nonzero_positions filters a constant list of positions, so its code no longer grows with the width of the vector.
Effect: at 1 GB of input CPU 2124 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 182 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12628 -> 1853 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 388 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2233 -> 497 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 181 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -31,10 +31,10 @@ def double_array(expressions: Iterable[str]) -> Column:
 def nonzero_positions(vector: str, size: int) -> Column:
     """The ascending positions at which the named array of `size` numbers is not zero.
 
-    Spelled out per position, this is compiled, whereas a lambda in ``filter`` would be interpreted.
+    A test spelled out per position would make one generated method that is too long for the JVM to compile.
     """
-    marked = ", ".join(f"if({quoted(vector)}[{position}] != 0, {position}, -1)" for position in range(size))
-    return F.array_remove(F.expr(f"array({marked})"), -1)
+    positions = F.expr(f"slice(sequence(0, {size}), 1, {size})")
+    return F.filter(positions, lambda position: F.col(quoted(vector))[position] != 0)
 
 
 def doubles_sql(values: Iterable[float]) -> str:

pseudonymised_documents (op3): keep clean texts out of the shuffle

Symptom: Replacing personal data shuffled more bytes than it read, however few texts it changed.
Evidence: On 0.10 GB, 116 of 118 shuffled MB were all 51,282 texts on their way to the join with the edits; only 3,619 of them match any pattern.
Fix: A cheap search for parts that every mention must have splits the input. Texts that match are stored, searched in full and joined as before; the others go straight to the output. No broadcast is added.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 409 -> 345 s, shuffle 0.72 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2561 -> 2219 s, shuffle 7.23 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.12 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 135 -> 136 MB; with hot keys, at 0.6 GB of input CPU 256 -> 310 s, shuffle 0.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -27,10 +27,11 @@ _HEX = "[0-9A-Fa-f]"
 _HEXTET = f"{_HEX}{{1,4}}+"
 _HEX_ENDS = rf"(?![\p{{L}}\p{{N}}]|:{_HEX}|::)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_AT_DOMAIN = r"@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 
 # What each kind looks like from its first character on. Where two fit, the earlier wins.
 _FORMATS = {
-    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+" + _AT_DOMAIN,
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "card": rf"\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_ENDS}",
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}",
@@ -51,10 +52,29 @@ _NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?!\p{L})"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.?"
 _GIVEN_NAME = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 # Initials and these particles may stand between the names of one person.
-_NEXT_NAME = rf" (?:(?:\p{{Lu}}\.|da|de|del|den|der|di|la|le|van|von) ){{0,2}}(?!{_TITLE} ){_NAME}"
+_PARTICLE = "(?:da|de|del|den|der|di|la|le|van|von)"
+_NEXT_NAME = rf" (?:(?:\p{{Lu}}\.|{_PARTICLE}) ){{0,2}}(?!{_TITLE} ){_NAME}"
 _PERSON_STARTS = rf"(?=\p{{Lu}}){_WORD_STARTS}(?:(?:{_TITLE} ){{1,3}}|(?={_GIVEN_NAME}{_NEXT_NAME}))"
 _PERSON = rf"{_PERSON_STARTS}({_NAME}(?:{_NEXT_NAME}){{0,3}})"
 
+# For each format, a part that all its mentions have. It must start with a character from "!" to "Z", that is an ASCII
+# digit, capital or mark, so that a search can pass over all others with a single test.
+_CLUES = {
+    **{kind: _FORMATS[kind] for kind in ("ipv4", "card", "ssn", "phone", "access_key", "iban")},
+    "email": _AT_DOMAIN,
+    "ipv6": f"::{_HEX}|(?::{_HEXTET}){{7}}",
+    "mac": f"(?::{_HEX}{{2}}){{5}}",
+}
+_SECRET_CLUE = f"[=:](?<={_ASSIGNMENT})"
+# Most capitalised words stand alone, and need not be compared with the titles and given names.
+_PERSON_CLUE = rf"(?={_NAME}\.? (?:{_PARTICLE} ){{0,2}}\p{{Lu}}){_PERSON}"
+
+
+def may_have_mentions(text: Column) -> Column:
+    """True for every text with a mention and for few others, at a fraction of the cost of finding them. Never null."""
+    clues = "|".join([_SECRET_CLUE, *(_CLUES[kind] for kind in _FORMATS)])
+    return text.isNotNull() & (text.rlike(f"(?=[!-Z])(?:{clues})") | text.rlike(_PERSON_CLUE))
+
 
 def names_in(text: Column) -> Column:
     """The given and family names of the people that a text introduces."""

@@ -23,6 +23,7 @@ from uptake.llm.entities import (
     is_number,
     kind_of,
     luhn_remainder,
+    may_have_mentions,
     mention_pattern,
     names_in,
 )
@@ -74,7 +75,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a key")
-    mentions = cut_lineage(_mentions(docs))
+    is_suspect = may_have_mentions(F.col("text").cast("string"))
+    suspects, clean = cut_lineage(docs.where(is_suspect)), docs.where(~is_suspect)
+    mentions = cut_lineage(_mentions(suspects))
     entities = mentions.where(F.isnotnull("entity.kind")).select("entity").distinct()
 
     replacement = F.coalesce(_spelled_like(F.col("mention"), F.col("entity.kind"), F.col("surrogate")), "mention")
@@ -94,7 +97,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     pieces = F.zip_with(gaps, "edits.replacement", lambda gap, replaced: F.concat_ws("", gap, replaced))
     outputs = with_new_text(docs, F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, "")))
     outputs["entities"] = F.coalesce(F.filter("edits.span", lambda span: span["kind"].isNotNull()), F.array())
-    return unpacked(packed(docs).join(edits, DOC, "left"), outputs)
+    # Only texts that may have edits are shuffled to meet them.
+    rows = packed(suspects).join(edits, DOC, "left").unionByName(packed(clean), allowMissingColumns=True)
+    return unpacked(rows, outputs)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:

@@ -4,14 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCS, Doc, lowered_words, stored_docs, table, with_clashing_columns
-from uptake.llm import jobs
+from uptake.llm import backoff_lm, jobs
 from uptake.llm.backoff_lm import Smoothing, score_texts
-from uptake.llm.word_blocks import Blocking
+from uptake.llm.word_blocks import Blocking, map_blocks
 
 END = " "
 DOCS = [Doc(no, " ".join(random.Random(no).choices([*"aAbcÉé", f"w{no}"], k=no))) for no in range(60)]
@@ -71,6 +72,22 @@ def test_a_follower_counts_once_however_many_blocks_have_it_and_only_from_traini
     assert min(rows).score == pytest.approx(math.log10(first * second * end))
 
 
+def test_only_the_keys_of_repeated_histories_are_sent_a_second_time(spark):
+    def keys_sent(blocks, tally, _) -> int:
+        return map_blocks(blocks, lambda block: {"n": [len(tally(block).keys)]}, "n bigint").first().n
+
+    trained, held_out = [Doc(1, "a b c"), Doc(1, "a b d"), Doc(2, None)], [Doc(None, "b c e"), Doc(3, "")]
+    with (
+        patch.object(backoff_lm, "corpus_totals", wraps=backoff_lm.corpus_totals) as totals,
+        patch.object(backoff_lm, "with_further_counts", wraps=backoff_lm.with_further_counts) as followers,
+    ):
+        rows = score_texts(table(spark, trained + held_out).coalesce(1), F.col("doc_id") < 3).collect()
+    model = CountedModel([doc.text for doc in trained], Smoothing())
+    assert_same_scores(rows, [model.row(doc, doc in trained) for doc in trained + held_out])
+    assert keys_sent(*totals.call_args.args) == 1
+    assert keys_sent(*followers.call_args.args) == len([(), (END,), ("a",), ("b",), (END, "a"), ("a", "b")])
+
+
 def test_the_formula_gives_each_history_a_distribution():
     model = CountedModel([doc.text for doc in DOCS], Smoothing(3))
     for history in [(END,), (END, "a"), ("a", "b"), ("unseen", "c")]:

@@ -76,6 +76,11 @@ class NGrams(NamedTuple):
         start, stop = self.levels[shortest - 1].start, self.levels[longest - 1].stop
         return start + np.argsort(self.key[start:stop])
 
+    def repeated_histories(self, counts: np.ndarray) -> np.ndarray:
+        """The numbers of the empty history and then of those with `counts` above one, in order of their keys."""
+        repeated = 1 + np.flatnonzero(counts[1 : self.levels[-1].start] > 1)
+        return np.append(0, repeated[np.argsort(self.key[repeated])])
+
 
 class BackoffAutomaton:
     """A state is a history. Its arcs are the words seen after it; for any other, a failure arc leads to its suffix."""
@@ -143,8 +148,7 @@ def score_texts(
     """
     tag = F.struct(doc_id(), F.coalesce(learn_from, F.lit(False)).alias("trained_on"))
     blocks = word_blocks(docs, tag, blocking)
-    vocabulary, train_tokens = corpus_totals(blocks, partial(_tally, shortest=1, longest=1), blocking)
-    unigram_total = train_tokens + vocabulary + 1
+    _, train_tokens = corpus_totals(blocks, _empty_history_tally, blocking)
 
     # Single words are few enough to be counted along with the pairs.
     length_ranges = [(1, min(smoothing.order, 2)), *((length, length) for length in range(3, smoothing.order + 1))]
@@ -162,22 +166,27 @@ def score_texts(
     def follower_shares(block: Block) -> Tally:
         """A block with k of an n-gram's c occurrences adds k / c to its history, so all blocks together add one."""
         ngrams = ngrams_of(block, smoothing.order)
-        shares = ngrams.train_count / np.maximum(counts_of(block, ngrams), 1)
-        histories = ngrams.by_key(1, smoothing.order - 1)
+        counts = counts_of(block, ngrams)
+        shares = ngrams.train_count / np.maximum(counts, 1)
+        histories = ngrams.repeated_histories(counts)
         own = np.bincount(ngrams.history, shares, minlength=len(shares))[histories]
         return Tally(ngrams.key[histories], np.rint(own * parts).astype(np.int64))
 
-    def unseen_mass(block: Block, ngrams: NGrams) -> np.ndarray:
-        mass = np.zeros(len(ngrams.key))
-        if smoothing.order > 1:
-            histories = ngrams.by_key(1, smoothing.order - 1)
-            mass[histories] = smoothing.novelty * np.rint(block.corpus_counts[-len(histories) :] / parts)
+    def followers_of(block: Block, ngrams: NGrams) -> np.ndarray:
+        """How many distinct words follow each repeated history. Those after the empty one are the vocabulary."""
+        return np.rint(block.corpus_counts[len(ngrams.key) - 1 :] / parts)
+
+    def unseen_mass(block: Block, ngrams: NGrams, counts: np.ndarray) -> np.ndarray:
+        """A history that was seen once has one follower, so only the repeated ones need a sum over all blocks."""
+        mass = np.where(counts > 0, smoothing.novelty, 0.0)
+        mass[ngrams.repeated_histories(counts)] = smoothing.novelty * followers_of(block, ngrams)
         return mass
 
     def score(block: Block) -> dict:
         ngrams, tokens = ngrams_of(block, smoothing.order), _tokens(block)
         counts = counts_of(block, ngrams)
-        weights = BackoffAutomaton(ngrams, counts, unigram_total, unseen_mass(block, ngrams)).walk(tokens)
+        unigram_total = train_tokens + int(followers_of(block, ngrams)[0]) + 1
+        weights = BackoffAutomaton(ngrams, counts, unigram_total, unseen_mass(block, ngrams, counts)).walk(tokens)
         seen, text_starts = counts[ngrams.levels[0]], starts_of(block.lengths + 1)[:-1]
         return {
             "doc_id": block.tags.field("doc_id"),
@@ -191,8 +200,7 @@ def score_texts(
 
     tallies = [partial(_tally, shortest=shortest, longest=longest) for shortest, longest in length_ranges]
     counted = with_corpus_counts(blocks, tallies, blocking)
-    if smoothing.order > 1:
-        counted = with_further_counts(counted, follower_shares, blocking)
+    counted = with_further_counts(counted, follower_shares, blocking)
     scores = map_blocks(counted, score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -232,6 +240,12 @@ def _tokens(block: Block) -> np.ndarray:
     return np.insert(block.ids, np.cumsum(block.lengths), len(block.word_hashes))
 
 
+def _empty_history_tally(block: Block) -> Tally:
+    """The empty history stands before every training token."""
+    ngrams = ngrams_of(block, 1)
+    return Tally(ngrams.key[:1], ngrams.train_count.sum(keepdims=True))
+
+
 def _tally(block: Block, shortest: int, longest: int) -> Tally:
     ngrams = ngrams_of(block, longest)
     numbers = ngrams.by_key(shortest, longest)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from unittest.mock import patch
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCS, Doc, lowered_words, stored_docs, table, with_clashing_columns
+from tests.support import configured
 from uptake.llm import backoff_lm, jobs
 from uptake.llm.backoff_lm import Smoothing, score_texts
 from uptake.llm.word_blocks import Blocking, map_blocks
@@ -88,6 +90,14 @@ def test_only_the_keys_of_repeated_histories_are_sent_a_second_time(spark):
     assert keys_sent(*followers.call_args.args) == len([(), (END,), ("a",), ("b",), (END, "a"), ("a", "b")])
 
 
+def test_counting_followers_and_scoring_share_one_shuffle_of_the_blocks(spark, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = score_texts(table(spark, DOCS), F.lit(True), blocking=Blocking(block_bytes=2000))
+        assert len(scores.collect()) == len(DOCS)
+    scores.explain("formatted")
+    assert re.search(r"ReusedExchange .*\nOutput .*spellings#", capsys.readouterr().out)
+
+
 def test_the_formula_gives_each_history_a_distribution():
     model = CountedModel([doc.text for doc in DOCS], Smoothing(3))
     for history in [(END,), (END, "a"), ("a", "b"), ("unseen", "c")]:

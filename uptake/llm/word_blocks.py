@@ -100,8 +100,11 @@ def with_corpus_counts(blocks: DataFrame, tallies: Sequence[Callable[[Block], Ta
 
 
 def with_further_counts(counted: DataFrame, tally: Callable[[Block], Tally], blocking: Blocking) -> DataFrame:
-    """Sum one more `tally`, which may use the counts that `with_corpus_counts` gave. Its sums follow those counts."""
-    replies = stored_without_shuffles(_replies(counted, tally, blocking)).toDF("sender", "further")
+    """Sum one more `tally`, which may use the counts that `with_corpus_counts` gave. Its sums follow those counts.
+
+    The sums are not stored. Within one query, making them and joining them back share a single shuffle of the blocks.
+    """
+    replies = _replies(counted, tally, blocking).toDF("sender", "further")
     totals = F.flatten(F.array_compact(F.array("totals", "further")))
     return counted.join(replies, "sender", "left").withColumn("totals", totals).drop("further")
 
